@@ -1,0 +1,21 @@
+"""Recent days as arrays, from which a model's examples for several days can be cut."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def by_age(aggregate: Callable[[Column], Column], value: str, day: str, target_day: date, days: int) -> Column:
+    """Aggregate ``value`` per day into an array: the target day at 0, the day before at 1, up to ``days``."""
+    age = F.datediff(F.lit(target_day), day)
+    return F.array(*[aggregate(F.when(age == n, F.col(value))) for n in range(days + 1)])
+
+
+def feature_vector(*features: Column) -> Column:
+    """The ``features`` column that Spark ML estimators expect."""
+    return array_to_vector(F.array(*[feature.cast("double") for feature in features])).alias("features")

@@ -1,0 +1,38 @@
+"""Ranks and running totals over a whole table, without sorting it in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stockweave.functions.numeric import total_before, total_so_far
+from stockweave.sources.scratch import durable
+
+
+def with_running_total(rows: DataFrame, order: Sequence[Column], amount: str) -> DataFrame:
+    """Add each row's ``position`` in ``order``, its ``running_total`` and the ``grand_total``.
+
+    The order is cut into ranges that are totalled in parallel; only one summary row per range
+    meets in a single task. ``order`` must have no ties and ``amount`` no nulls.
+    """
+    # Range bounds come from a sample, so they are fixed before two branches depend on them.
+    ranged = durable(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.sum(amount).alias("total"))
+    across = Window.orderBy("_range")
+    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = ranges.select(
+        "_range",
+        total_before(F.col("size"), across).alias("_rows_before"),
+        total_before(F.col("total"), across).alias("_total_before"),
+        F.sum("total").over(everything).alias("grand_total"),
+    )
+    within = Window.partitionBy("_range").orderBy(*order)
+    # The offsets have one row per shuffle partition, whatever the size of the table.
+    return ranged.join(F.broadcast(offsets), "_range").select(
+        *rows.columns,
+        (F.col("_rows_before") + F.row_number().over(within)).alias("position"),
+        (F.col("_total_before") + total_so_far(F.col(amount), within)).alias("running_total"),
+        "grand_total",
+    )
