@@ -1,4 +1,4 @@
-"""The store side: which pairs need a transfer, and of how many units."""
+"""The store side: which pairs are planned for, and which of them need a transfer."""
 
 from __future__ import annotations
 
@@ -36,19 +36,3 @@ def pair_eligibility(base: DataFrame, purchase_orders: DataFrame) -> DataFrame:
             (1 - flag(any_open)).alias("eligible"),
         )
     )
-
-
-def checked_requirement(requirement: DataFrame) -> DataFrame:
-    """The requirement of each pair. Any job that reads it fails if the table repeats a pair.
-
-    A repeat would be served twice. The check rides on the shuffle that the join to the planned
-    pairs needs anyway, so it costs no pass of its own and fires before anything is published.
-    """
-    n_rows = F.col("n_rows")
-    complaint = F.format_string("the requirement table repeats store %s and product %s", *PAIR)
-    return (
-        requirement.groupBy(*PAIR)
-        .agg(F.count("*").alias("n_rows"), F.max("requirement").alias("requirement"))
-        .where(F.assert_true(n_rows == 1, complaint).isNull())
-        .drop(n_rows)
-    )

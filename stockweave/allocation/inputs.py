@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockweave.sources.tables import Namespace
 
@@ -35,6 +36,12 @@ class PlanningInputs:
     stock_lots: DataFrame
     requirement: DataFrame
 
+    def __post_init__(self) -> None:
+        """Refuse a requirement table that repeats a pair, since that pair would be served twice."""
+        repeated = self.requirement.groupBy(*PAIR).count().where(F.col("count") > 1).first()
+        if repeated:
+            raise ValueError(f"the requirement table repeats store {repeated.store_id} and product {repeated[PRODUCT]}")
+
     @classmethod
     def read(cls, tables: Namespace, requirement: DataFrame | None = None) -> PlanningInputs:
         """The inputs under their usual names, with ``requirement`` instead of the stored one if given."""

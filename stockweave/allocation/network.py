@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockweave.allocation.demand import checked_requirement, pair_eligibility, planned_pairs
+from stockweave.allocation.demand import pair_eligibility, planned_pairs
 from stockweave.allocation.inputs import EDGE, PAIR, PRODUCT, WAREHOUSE_PRODUCT, PlanningInputs
 from stockweave.allocation.supply import buying_warehouses, stock_pools
 from stockweave.functions.text import is_filled
@@ -54,9 +54,8 @@ def supply_edges(inputs: PlanningInputs, run_date: date) -> DataFrame:
     Each input is reduced to one row per key before it is joined, so repeated rows multiply
     nothing. All that is keyed by pair is joined first, which leaves one change of key.
     """
-    pairs = pair_eligibility(inputs.base, inputs.purchase_orders).join(
-        checked_requirement(inputs.requirement), PAIR, "left"
-    )
+    needs = inputs.requirement.select(*PAIR, "requirement")
+    pairs = pair_eligibility(inputs.base, inputs.purchase_orders).join(needs, PAIR, "left")
     buying = buying_warehouses(inputs.purchase_orders).withColumn("buys", F.lit(True))
     mh_type = F.when(F.col("buys"), BUYING).when(F.col("mh_id").isNotNull(), DEAD)
     return (

@@ -63,6 +63,12 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
+def quote(text: Column) -> Column:
+    """``text`` as a CSV field, in quotes only if it needs them."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+
 def unquote(field: Column) -> Column:
     """A field without its enclosing quotes, and with doubled quotes made single."""
     inside = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))

@@ -6,34 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.functions.money import money_as_double
 from stockweave.ingest.headers import header_fields, weekly_order_drift
-from stockweave.ingest.records import RecordReader, accepted_rows
+from stockweave.ingest.records import RecordReader
 from stockweave.sources.csv_files import Delivery
 from stockweave.sources.tables import Namespace
 
 
-def delivered_rows(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
-    """What the delivery in ``data_dir`` holds for a staging table, in that table's exact types."""
-    return accepted_rows(_reader(spark, data_dir).parse(table_name))
-
-
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both weekly order feeds as one typed table of order lines."""
-    return money_as_double(delivered_rows(spark, data_dir, "stg_orders"))
+    return money_as_double(_reader(spark, data_dir).rows("stg_orders"))
 
 
 def ingest_store_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store master as a typed table."""
-    return delivered_rows(spark, data_dir, "stg_store_master")
+    return _reader(spark, data_dir).rows("stg_store_master")
 
 
 def ingest_sku_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product master as a typed table."""
-    return money_as_double(delivered_rows(spark, data_dir, "stg_sku_master"))
+    return money_as_double(_reader(spark, data_dir).rows("stg_sku_master"))
 
 
 def ingest_inventory_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily stock counts as a typed table."""
-    return delivered_rows(spark, data_dir, "stg_inventory_snapshots")
+    return _reader(spark, data_dir).rows("stg_inventory_snapshots")
 
 
 def clean_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:

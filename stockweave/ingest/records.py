@@ -39,6 +39,10 @@ class RecordReader:
         table = STAGING_TABLES[table_name]
         return self._parse(self._records.where(F.col("feed").isin(*table.feeds)), table.schema)
 
+    def rows(self, table_name: str) -> DataFrame:
+        """What the delivery holds for a staging table, in that table's declared types."""
+        return accepted_rows(self.parse(table_name))
+
     def faults(self) -> DataFrame:
         """The faulty records of the whole delivery, as :func:`faulty_records` gives them."""
         return faulty_records(self._parse(self._records, TYPED_COLUMNS))

@@ -22,8 +22,8 @@ def category_predictions(dim_sku: DataFrame) -> DataFrame:
     """Each product's known and predicted category, and its part in fitting and testing the model."""
     known = F.lower(trimmed_or_null("category"))
     split = F.when(known.isNull(), "unlabelled").when(F.col("id") % HOLD_OUT_EVERY == 0, "test").otherwise("train")
-    # Going through upper case also folds letters with two lower-case forms.
-    words = F.regexp_extract_all(F.lower(F.upper(F.coalesce("name", F.lit("")))), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
+    # Going through both cases also folds letters that have two forms in one of them.
+    words = F.regexp_extract_all(F.upper(F.coalesce(F.lower("name"), F.lit(""))), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
     products = durable(
         dim_sku.dropna(subset="id").select(
             F.col("id").alias("sku_id"), known.alias("known_category"), split.alias("data_split"), words.alias("words")

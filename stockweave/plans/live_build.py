@@ -8,7 +8,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockweave.functions.local_time import as_utc
 from stockweave.models.star import LIVE_MODELS, Model
 from stockweave.operators.rows import by_table
 from stockweave.plans.steps import step
@@ -28,8 +27,8 @@ def build_star(
 ) -> DataFrame:
     """Build ``models`` in order, stopping at the first that fails, and check their keys.
 
-    Each table is published with a note of the run time and the input it was built from. With
-    ``resume``, a table whose note still matches is finished and is not built again.
+    Each table is published with a note of the input it was built from. With ``resume``, a table
+    whose input has not changed since is finished and is not built again.
 
     Returns the stored ``key_report``. Key violations are logged, but do not stop the job.
     """
@@ -37,11 +36,11 @@ def build_star(
     for model in models:
         with step(model.name):
             table = live.table(model.name)
-            build = {"run_time": as_utc(run_time).isoformat(), "built_from": staging.signature(model.source)}
-            if resume and build.items() <= table.progress().items():
+            built_from = staging.signature(model.source)
+            if resume and table.progress().get("built_from") == built_from:
                 log.info("%s was finished by an earlier attempt", model.name)
             else:
-                table.replace(model.build(staging.read(model.source), run_time), build)
+                table.replace(model.build(staging.read(model.source), run_time), {"built_from": built_from})
 
     with step("key_report"):
         summaries = by_table({model.name: key_summary(live.read(model.name), model.key) for model in models})

@@ -9,16 +9,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.functions.local_time import as_utc, utc_literal
+from stockweave.ingest.records import RecordReader
 from stockweave.models.dimensions import PRODUCT_ATTRIBUTES, run_stamp
 from stockweave.models.facts import STOCK_KEY, line_facts, lines_in_period, stock_facts, with_line_columns
 from stockweave.operators.joins import null_safe_lookup
 from stockweave.operators.rows import first_per_key, union_all
 from stockweave.operators.upsert import upsert
+from stockweave.plans.steps import step
 from stockweave.sales.trends import sales_date, sales_totals
+from stockweave.sources.csv_files import Delivery
 from stockweave.sources.scratch import durable
 from stockweave.sources.tables import Namespace
 
 
+def merge_delivery(delivery: Delivery, target: Namespace, run_time: datetime) -> None:
+    """Merge a delivery's orders and stock counts into the live tables, and set its faults aside."""
+    reader = RecordReader(delivery)
+    with step("order_lines"):
+        merge_orders(reader.rows("stg_orders"), target)
+    with step("closing_inv_snapshot"):
+        merge_stock_counts(reader.rows("stg_inventory_snapshots"), target, run_time)
+    with step("merge_quarantine"):
+        target.table("merge_quarantine").replace(reader.faults())
+
+
 def merge_product_updates(updates: DataFrame, target: Namespace, run_time: datetime) -> DataFrame:
     """Merge later exports of the product master into the stored ``dim_sku``.
 

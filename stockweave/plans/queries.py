@@ -13,13 +13,14 @@ from stockweave.allocation.two_pass import allocate
 from stockweave.defaults import FIRST_LOAD_CUTOFF, REPORT_DATE, RUN_TIME
 from stockweave.functions.local_time import utc_literal
 from stockweave.functions.money import money_as_double
-from stockweave.ingest.queries import delivered_rows
+from stockweave.ingest.records import RecordReader
 from stockweave.models.dimensions import PRODUCT_ATTRIBUTES
 from stockweave.models.facts import STOCK_KEY
 from stockweave.models.star import StagedStar
 from stockweave.operators.joins import null_safe_lookup
 from stockweave.plans import merges, replenishment
 from stockweave.plans.live_build import build_star
+from stockweave.sources.csv_files import Delivery
 from stockweave.sources.scratch import scratch_path
 from stockweave.sources.tables import Namespace
 
@@ -89,7 +90,7 @@ def merge_late_snapshots(
     """Store the closing stock, merge the CSV delivery's counts into it and show what they changed."""
     tables = Namespace.create(spark, target)
     tables.table("closing_inv_snapshot").replace(StagedStar(spark, data_dir, run_time).model("closing_inv_snapshot"))
-    changes = merges.merge_stock_counts(delivered_rows(spark, data_dir, "stg_inventory_snapshots"), tables, run_time)
+    changes = merges.merge_stock_counts(_delivered(spark, data_dir, "stg_inventory_snapshots"), tables, run_time)
     return _with_change_type(tables.read("closing_inv_snapshot").select(*STOCK_KEY, "closing_qty"), changes, STOCK_KEY)
 
 
@@ -98,7 +99,7 @@ def merge_resent_orders(spark: SparkSession, data_dir: str, target: str | None =
     tables = Namespace.create(spark, target)
     staged_lines = StagedStar(spark, data_dir).model("order_lines")
     tables.table("order_lines").replace(staged_lines.withColumn("origin", F.lit("staging")))
-    merges.merge_orders(delivered_rows(spark, data_dir, "stg_orders"), tables)
+    merges.merge_orders(_delivered(spark, data_dir, "stg_orders"), tables)
     return money_as_double(tables.read("order_lines"))
 
 
@@ -118,5 +119,9 @@ def refresh_daily_sales(
     return money_as_double(days.drop("first_loaded_at", "last_loaded_at"))
 
 
+def _delivered(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
+    return RecordReader(Delivery.from_records(Namespace(spark, data_dir).read("csv_records"))).rows(table_name)
+
+
 def _with_change_type(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return null_safe_lookup(stored, changes, keys).fillna("unchanged", "change_type")

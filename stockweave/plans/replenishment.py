@@ -34,10 +34,7 @@ def store_requirement(
 
 
 def store_allocation(inputs: PlanningInputs, target: Namespace, run_date: date) -> DataFrame:
-    """Replace the allocation table; returns it as stored.
-
-    A requirement table that repeats a pair fails the job and leaves the earlier allocation.
-    """
+    """Replace the allocation table; returns it as stored."""
     with step(ALLOCATION_TABLE):
         return target.replace(ALLOCATION_TABLE, allocate(inputs, run_date))
 

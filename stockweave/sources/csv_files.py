@@ -15,6 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockweave.functions.csv_text import quote
 from stockweave.operators.rows import union_all
 
 _RECORD_COLUMNS = ("feed", "file_name", "header_line", "record_text")
@@ -91,8 +92,7 @@ def _read_records(spark: SparkSession, paths: list[str], spans_lines: bool) -> D
             escape='"',
             columnNameOfCorruptRecord="whole",
         )
-        requoted = F.concat(F.lit('"'), F.replace("only_field", F.lit('"'), F.lit('""')), F.lit('"'))
-        text = F.coalesce(F.btrim("whole", F.lit("\r\n")), requoted, F.lit(""))
+        text = F.coalesce(F.btrim("whole", F.lit("\r\n")), quote(F.col("only_field")), F.lit(""))
     else:
         records = spark.read.csv(paths, "whole string", header=True, sep="\uffff", quote="")
         text = F.col("whole")
