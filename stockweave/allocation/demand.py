@@ -14,19 +14,23 @@ def planned_pairs(base: DataFrame) -> DataFrame:
     return base.select(*PAIR).distinct()
 
 
-def pair_eligibility(base: DataFrame, purchase_orders: DataFrame) -> DataFrame:
-    """Each planned pair with the state of its purchase orders; an open one makes it ineligible."""
+def purchase_status(purchase_orders: DataFrame) -> DataFrame:
+    """Per pair with purchase orders: how many rows they have, and whether any is open or closed."""
     status = F.lower("validation_status")
-    orders = purchase_orders.groupBy(*PAIR).agg(
+    return purchase_orders.groupBy(*PAIR).agg(
         F.count("*").alias("po_row_cnt"),
-        F.bool_or(status == "open").alias("any_open"),
-        F.bool_or(status == "closed").alias("any_closed"),
+        flag(F.bool_or(status == "open")).alias("has_open_po"),
+        flag(F.bool_or(status == "closed")).alias("has_closed_po"),
     )
-    any_open, any_closed = F.col("any_open"), F.col("any_closed")
+
+
+def pair_eligibility(base: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Each planned pair with the state of its purchase orders; an open one makes it ineligible."""
+    any_open, any_closed = F.col("has_open_po") == 1, F.col("has_closed_po") == 1
     overall = F.when(any_open, "OPEN").when(any_closed, "CLOSED").when(F.col("po_row_cnt") > 0, "OTHER")
     return (
         planned_pairs(base)
-        .join(orders, PAIR, "left")
+        .join(purchase_status(purchase_orders), PAIR, "left")
         .select(
             *PAIR,
             "po_row_cnt",

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockweave.operators.hot_keys import row_limit
+from stockweave.sources.schemas import WAREHOUSE_SLOTS
 from stockweave.sources.tables import Namespace
 
 PRODUCT = "product_variant_id"
@@ -15,6 +18,9 @@ WAREHOUSE_PRODUCT = ["mh_id", PRODUCT]
 POOL = [*WAREHOUSE_PRODUCT, "expiry_bucket"]
 EDGE = [*PAIR, "mh_id", "expiry_bucket"]
 
+# A pair with every slot filled, and stock in both expiry buckets of each.
+EDGES_PER_PAIR = 2 * len(WAREHOUSE_SLOTS)
+
 
 @dataclass(frozen=True)
 class PlanningInputs:
@@ -42,6 +48,13 @@ class PlanningInputs:
         if repeated:
             raise ValueError(f"the requirement table repeats store {repeated.store_id} and product {repeated[PRODUCT]}")
 
+    @cached_property
+    def has_hot_product(self) -> bool:
+        """Whether a product is planned for so many stores that its edges must be split over tasks."""
+        n_edges = F.approx_count_distinct("store_id", rsd=0.2) * EDGES_PER_PAIR
+        products = self.base.groupBy(PRODUCT).agg(n_edges.alias("n_edges"))
+        return not products.where(F.col("n_edges") > row_limit(self.base.sparkSession)).isEmpty()
+
     @classmethod
     def read(cls, tables: Namespace, requirement: DataFrame | None = None) -> PlanningInputs:
         """The inputs under their usual names, with ``requirement`` instead of the stored one if given."""

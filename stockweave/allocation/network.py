@@ -12,8 +12,10 @@ from stockweave.allocation.inputs import EDGE, PAIR, PRODUCT, WAREHOUSE_PRODUCT,
 from stockweave.allocation.supply import buying_warehouses, stock_pools
 from stockweave.functions.text import is_filled
 from stockweave.operators.components import connected_components
+from stockweave.operators.joins import lookup
 from stockweave.operators.rows import union_all
 from stockweave.sources.schemas import WAREHOUSE_SLOTS
+from stockweave.sources.scratch import durable
 
 # Values of ``mh_source``, and the preference rank that every fallback warehouse gets.
 SELECTED, FALLBACK = "final_sec_mh_selection", "store_master_live"
@@ -25,21 +27,32 @@ BUYING, DEAD = "buying", "dead"
 ELIGIBILITY_COLUMNS = ["base_validation_status", "eligible", "po_row_cnt", "has_open_po", "has_closed_po"]
 
 
+def selected_warehouses(selection: DataFrame) -> DataFrame:
+    """One row per filled slot of the selection, ranked by the slot; repeats are kept."""
+    return _with_source(_filled_slots(selection, PAIR))
+
+
+def store_warehouses(store_links: DataFrame) -> DataFrame:
+    """Each warehouse that a store is linked to, whatever the product and the slot."""
+    return _filled_slots(store_links, ["store_id"]).select("store_id", "mh_id").distinct()
+
+
+def fallback_warehouses(base: DataFrame, selection: DataFrame, store_links: DataFrame) -> DataFrame:
+    """The store's own warehouses, for each planned pair that has none selected."""
+    unselected = planned_pairs(base).join(selected_warehouses(selection).select(*PAIR).distinct(), PAIR, "left_anti")
+    linked = lookup(unselected, store_warehouses(store_links), ["store_id"], "inner")
+    return _with_source(linked.select(*PAIR, "mh_id", F.lit(FALLBACK_RANK).alias("mh_pref_rank")))
+
+
 def candidate_warehouses(base: DataFrame, selection: DataFrame, store_links: DataFrame) -> DataFrame:
     """Every selected warehouse, planned for or not, and the fallbacks of planned pairs without one."""
-    selected = _filled_slots(selection, PAIR)
-    fallbacks = (
-        planned_pairs(base)
-        .join(selected.select(*PAIR).distinct(), PAIR, "left_anti")
-        .join(_store_fallbacks(store_links), "store_id")
-        .withColumn("mh_pref_rank", F.lit(FALLBACK_RANK))
-    )
-    return _with_source(_best_ranks(union_all([selected, fallbacks])))
+    both = union_all([selected_warehouses(selection), fallback_warehouses(base, selection, store_links)])
+    return _with_source(_best_ranks(both))
 
 
 def with_candidates(pairs: DataFrame, selection: DataFrame, store_links: DataFrame) -> DataFrame:
     """One row per pair and warehouse that may supply it; a pair with none keeps a row of nulls."""
-    fallbacks = _store_fallbacks(store_links).toDF("linked_store", "linked_mh")
+    fallbacks = store_warehouses(store_links).toDF("linked_store", "linked_mh")
     falls_back = (F.col("store_id") == F.col("linked_store")) & F.col("mh_id").isNull() & F.col(PRODUCT).isNotNull()
     linked = pairs.join(_best_ranks(_filled_slots(selection, PAIR)), PAIR, "left").join(fallbacks, falls_back, "left")
     rank = F.when(F.col("linked_mh").isNotNull(), FALLBACK_RANK).otherwise(F.col("mh_pref_rank"))
@@ -52,25 +65,22 @@ def supply_edges(inputs: PlanningInputs, run_date: date) -> DataFrame:
     """Every planned pair with its requirement, its candidate warehouses and their pools.
 
     Each input is reduced to one row per key before it is joined, so repeated rows multiply
-    nothing. All that is keyed by pair is joined first, which leaves one change of key.
+    nothing. The store side and the warehouse side are each put together first and then meet in
+    one join, which Spark can split where most stores draw on the same pool.
     """
     needs = inputs.requirement.select(*PAIR, "requirement")
     pairs = pair_eligibility(inputs.base, inputs.purchase_orders).join(needs, PAIR, "left")
     buying = buying_warehouses(inputs.purchase_orders).withColumn("buys", F.lit(True))
+    offers = stock_pools(inputs.stock_lots, run_date).join(buying, WAREHOUSE_PRODUCT, "full")
     mh_type = F.when(F.col("buys"), BUYING).when(F.col("mh_id").isNotNull(), DEAD)
-    return (
-        with_candidates(pairs, inputs.selection, inputs.store_links)
-        .join(buying, WAREHOUSE_PRODUCT, "left")
-        .join(stock_pools(inputs.stock_lots, run_date), WAREHOUSE_PRODUCT, "left")
-        .select(
-            *EDGE,
-            *ELIGIBILITY_COLUMNS,
-            "mh_source",
-            "mh_pref_rank",
-            mh_type.alias("mh_type"),
-            "mh_inventory_qty",
-            "requirement",
-        )
+    return lookup(with_candidates(pairs, inputs.selection, inputs.store_links), offers, WAREHOUSE_PRODUCT).select(
+        *EDGE,
+        *ELIGIBILITY_COLUMNS,
+        "mh_source",
+        "mh_pref_rank",
+        mh_type.alias("mh_type"),
+        "mh_inventory_qty",
+        "requirement",
     )
 
 
@@ -80,21 +90,25 @@ def planning_groups(base: DataFrame, selection: DataFrame, store_links: DataFram
     Each store is represented by its first warehouse and ties that one to its others. The graph
     to be searched then has only warehouses in it, however many stores sell the product.
     """
-    links = (
+    links = durable(
         with_candidates(planned_pairs(base), selection, store_links)
         .dropna(subset="mh_id")
-        .withColumn("first_mh", F.min("mh_id").over(Window.partitionBy(*PAIR)))
+        .select(*PAIR, "mh_id", F.min("mh_id").over(Window.partitionBy(*PAIR)).alias("node"))
     )
-    warehouse_groups = connected_components(links, graph=PRODUCT, ends=("first_mh", "mh_id"))
-    stores = links.where(F.col("mh_id") == F.col("first_mh")).select(*PAIR, F.col("mh_id").alias("node"))
+    stores, node = links.where(F.col("mh_id") == F.col("node")), [PRODUCT, "node"]
     group = Window.partitionBy(PRODUCT, "component")
-    return stores.join(warehouse_groups, [PRODUCT, "node"]).select(
-        PRODUCT,
-        "store_id",
-        F.min("store_id").over(group).alias("component_id"),
-        F.count("*").over(group).alias("n_stores"),
-        F.col("n_nodes").alias("n_warehouses"),
+    groups = (
+        stores.groupBy(*node)
+        .agg(F.min("store_id").alias("first_store"), F.count("*").alias("n_represented"))
+        .join(connected_components(links, graph=PRODUCT, ends=("node", "mh_id")), node)
+        .select(
+            *node,
+            F.min("first_store").over(group).alias("component_id"),
+            F.sum("n_represented").over(group).alias("n_stores"),
+            F.col("n_nodes").alias("n_warehouses"),
+        )
     )
+    return lookup(stores, groups, node).select(PRODUCT, "store_id", "component_id", "n_stores", "n_warehouses")
 
 
 def _filled_slots(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -103,10 +117,6 @@ def _filled_slots(rows: DataFrame, keys: list[str]) -> DataFrame:
     return slots.where(is_filled("mh_id")).select(*keys, "mh_id", (F.col("slot") + 1).alias("mh_pref_rank"))
 
 
-def _store_fallbacks(store_links: DataFrame) -> DataFrame:
-    return _filled_slots(store_links, ["store_id"]).select("store_id", "mh_id").distinct()
-
-
 def _best_ranks(slots: DataFrame) -> DataFrame:
     return slots.groupBy(*PAIR, "mh_id").agg(F.min("mh_pref_rank").alias("mh_pref_rank"))
 

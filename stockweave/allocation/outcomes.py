@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.allocation.inputs import PAIR, POOL, PRODUCT
 from stockweave.functions.numeric import or_zero, ratio, sum_or_zero
 from stockweave.models.dimensions import with_store
+from stockweave.operators.joins import lookup
+from stockweave.operators.running import key_total, with_running
 
 
 def reason_totals(allocation: DataFrame) -> DataFrame:
@@ -43,7 +45,11 @@ def fill_rates(allocation: DataFrame, dim_store: DataFrame) -> DataFrame:
 
 def pool_usage(allocation: DataFrame, pools: DataFrame) -> DataFrame:
     """What each pool gave and has left, including pools that no store can reach."""
-    measures = {"n_stores": F.count("*"), "desired_units": F.sum("desired_alloc"), "allocated_units": F.sum("final_alloc")}
+    measures = {
+        "n_stores": F.count("*"),
+        "desired_units": F.sum("desired_alloc"),
+        "allocated_units": F.sum("final_alloc"),
+    }
     drawn = allocation.groupBy(*POOL).agg(*[total.alias(name) for name, total in measures.items()])
     status = (
         F.when(F.col("n_stores") == 0, "unreachable")
@@ -59,20 +65,19 @@ def pool_usage(allocation: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def shortage_causes(allocation: DataFrame, pools: DataFrame) -> DataFrame:
+def shortage_causes(allocation: DataFrame, pools: DataFrame, split: bool = False) -> DataFrame:
     """One cause for each pair left short, telling real shortage from stock in the wrong place."""
-    pool_leftover = F.col("mh_inventory_qty") - F.sum("final_alloc").over(Window.partitionBy(*POOL))
-    short_pairs = (
-        allocation.withColumn("pool_leftover", pool_leftover)
+    by_store = [F.asc("store_id")]
+    pairs = (
+        with_running(allocation, POOL, by_store, split, drawn=key_total(F.col("final_alloc")))
         .groupBy(*PAIR, "eligible", "store_unmet")
         .agg(
             F.count("mh_id").alias("n_candidates"),
             F.sum("final_alloc").alias("allocated"),
-            sum_or_zero("pool_leftover").alias("reachable_leftover"),
+            sum_or_zero(F.col("mh_inventory_qty") - F.col("drawn")).alias("reachable_leftover"),
         )
-        .withColumn("network_allocated", F.sum("allocated").over(Window.partitionBy(PRODUCT)))
-        .where(F.col("store_unmet") > 0)
     )
+    pairs = with_running(pairs, [PRODUCT], by_store, split, network_allocated=key_total(F.col("allocated")))
     network = pools.dropna(subset="mh_id").groupBy(PRODUCT).agg(F.sum("mh_inventory_qty").alias("network_stock"))
     cause = (
         F.when(F.col("eligible") == 0, "open_po")
@@ -82,7 +87,7 @@ def shortage_causes(allocation: DataFrame, pools: DataFrame) -> DataFrame:
         .otherwise("network_shortage")
     )
     return (
-        short_pairs.join(network, PRODUCT, "left")
+        lookup(pairs.where(F.col("store_unmet") > 0), network, [PRODUCT])
         .withColumn("network_leftover", or_zero("network_stock") - F.col("network_allocated"))
         .select(*PAIR, "store_unmet", "reachable_leftover", "network_leftover", cause.alias("cause"))
     )

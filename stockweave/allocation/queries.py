@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockweave.allocation import demand, network, outcomes, refinement, supply, transfers, two_pass
+from stockweave.allocation import demand, follow_up, network, outcomes, refinement, supply, transfers, two_pass
 from stockweave.allocation.inputs import EDGE, PlanningInputs
 from stockweave.defaults import NEXT_PLANNING_DATE, REPORT_DATE
 from stockweave.functions.money import money_as_double
@@ -27,12 +27,37 @@ def alloc_buying_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.buying_warehouses(Namespace(spark, data_dir).read("po_base_table"))
 
 
+def alloc_to_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store and product that transfers are planned for."""
+    return demand.planned_pairs(Namespace(spark, data_dir).read("to_base_table"))
+
+
+def alloc_po_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of the purchase orders of every pair that has any, planned for or not."""
+    return demand.purchase_status(Namespace(spark, data_dir).read("po_base_table"))
+
+
 def alloc_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each planned pair needs a transfer or already has an open purchase order."""
     tables = Namespace(spark, data_dir)
     return demand.pair_eligibility(tables.read("to_base_table"), tables.read("po_base_table"))
 
 
+def alloc_cand_primary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouses selected for each pair, slot by slot."""
+    return network.selected_warehouses(Namespace(spark, data_dir).read("final_sec_mh_selection"))
+
+
+def alloc_store_master_mh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouses that each store can fall back on."""
+    return network.store_warehouses(Namespace(spark, data_dir).read("store_master_live"))
+
+
+def alloc_cand_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned pairs without a selection, with the warehouses they fall back on."""
+    return network.fallback_warehouses(*map(Namespace(spark, data_dir).read, _LINK_TABLES))
+
+
 def alloc_candidate_mh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouses that may supply each pair."""
     return network.candidate_warehouses(*map(Namespace(spark, data_dir).read, _LINK_TABLES))
@@ -48,9 +73,17 @@ def alloc_all_edges(spark: SparkSession, data_dir: str, run_date: date = REPORT_
     return network.supply_edges(_inputs(spark, data_dir), run_date)
 
 
+def alloc_input(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """The part of the supply network that stock can flow through, with each edge's priority tier."""
+    edges = alloc_all_edges(spark, data_dir, run_date)
+    return edges.where(two_pass.can_be_served()).select("*", two_pass.priority_tier())
+
+
 def alloc_pass1_desired(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """What each store would take from each pool if it had them to itself."""
-    return _desired(spark, data_dir, run_date).select(
+    edges = alloc_all_edges(spark, data_dir, run_date).where(two_pass.can_be_served())
+    # With no second pass to follow, there is nothing to gain from keeping a product together.
+    return two_pass.spread_requirements(edges, split=True).select(
         *EDGE,
         "priority_tier",
         "mh_inventory_qty",
@@ -63,25 +96,30 @@ def alloc_pass1_desired(spark: SparkSession, data_dir: str, run_date: date = REP
 
 def alloc_pass2_capped(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """What each store gets once every pool is shared among the stores that ask it."""
-    return two_pass.share_pools(_desired(spark, data_dir, run_date)).select(
+    return two_pass.serve(_inputs(spark, data_dir), run_date).select(
         *EDGE, "mh_inventory_qty", "desired_alloc", "mh_demand_before", "mh_remaining_before", "final_alloc"
     )
 
 
 def alloc_respill_rounds(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """The two-pass allocation, topped up from the other pools of stores that were cut short."""
-    return refinement.respill(alloc_all_edges(spark, data_dir, run_date))
+    return refinement.respill(_inputs(spark, data_dir), run_date)
 
 
 def alloc_exact_greedy(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """The strict store-by-store allocation that the two passes approximate."""
-    return refinement.exact_greedy(alloc_all_edges(spark, data_dir, run_date))
+    return refinement.exact_greedy(_inputs(spark, data_dir), run_date)
+
+
+def alloc_fair_share(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """What each store would get if scarce stock were shared pro rata instead of largest first."""
+    return refinement.fair_share(_inputs(spark, data_dir), run_date)
 
 
 def transfer_pick_list(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """The lots from which each store's units are to be picked."""
     inputs = _inputs(spark, data_dir)
-    return transfers.pick_list(two_pass.allocate(inputs, run_date), inputs.stock_lots, run_date)
+    return transfers.pick_list(two_pass.serve(inputs, run_date), inputs.stock_lots, run_date, inputs.has_hot_product)
 
 
 def alloc_run_changes(
@@ -89,7 +127,7 @@ def alloc_run_changes(
 ) -> DataFrame:
     """Transfers that change between two run dates, as stock moves closer to expiry."""
     inputs = _inputs(spark, data_dir)
-    return transfers.changed_transfers(two_pass.allocate(inputs, old_date), two_pass.allocate(inputs, new_date))
+    return transfers.changed_transfers(two_pass.serve(inputs, old_date), two_pass.serve(inputs, new_date))
 
 
 def alloc_reason_summary(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
@@ -110,15 +148,28 @@ def warehouse_pool_usage(spark: SparkSession, data_dir: str, run_date: date = RE
 
 def unmet_demand_causes(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """The root cause for each pair that is left short."""
-    pools = alloc_inv_by_bucket(spark, data_dir, run_date)
-    return outcomes.shortage_causes(_allocation(spark, data_dir, run_date), pools)
+    inputs = _inputs(spark, data_dir)
+    pools = supply.stock_pools(inputs.stock_lots, run_date)
+    return outcomes.shortage_causes(two_pass.allocate(inputs, run_date), pools, inputs.has_hot_product)
+
+
+def purchase_suggestions(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """What each warehouse should buy to fill the stores that the allocation left short."""
+    return follow_up.purchase_needs(_allocation(spark, data_dir, run_date))
+
+
+def expiry_write_off_risk(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """The soon-expiring lots that the allocation leaves in the warehouses, and what they are worth."""
+    inputs, dim_sku = _inputs(spark, data_dir), StagedStar(spark, data_dir).dim_sku
+    lots = follow_up.unclaimed_expiring_lots(two_pass.serve(inputs, run_date), inputs.stock_lots, dim_sku, run_date)
+    return money_as_double(lots)
 
 
 def cover_after_allocation(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Days of cover in the stores before and after the allocated stock arrives."""
     star = StagedStar(spark, data_dir)
     before = cover.cover_on(star.lines, star.stock_counts, run_date)
-    return cover.cover_with_deliveries(before, _allocation(spark, data_dir, run_date))
+    return cover.cover_with_deliveries(before, two_pass.serve(_inputs(spark, data_dir), run_date))
 
 
 def warehouse_expiry_ageing(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
@@ -131,9 +182,5 @@ def _inputs(spark: SparkSession, data_dir: str) -> PlanningInputs:
     return PlanningInputs.read(Namespace(spark, data_dir))
 
 
-def _desired(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    return two_pass.spread_requirements(alloc_all_edges(spark, data_dir, run_date).where(two_pass.can_be_served()))
-
-
 def _allocation(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     return two_pass.allocate(_inputs(spark, data_dir), run_date)

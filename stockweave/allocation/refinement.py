@@ -1,43 +1,72 @@
-"""Two allocations that leave no store short while one of its own pools still has stock."""
+"""Alternatives to the two-pass allocation.
+
+:func:`respill` and :func:`exact_greedy` leave no store short while one of its own pools still has
+stock. :func:`fair_share` spreads a shortage over all stores instead of leaving the smallest empty.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from datetime import date
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from stockweave.allocation.inputs import EDGE, PRODUCT
+from stockweave.allocation.inputs import EDGE, PAIR, POOL, PRODUCT, PlanningInputs
+from stockweave.allocation.network import supply_edges
 from stockweave.allocation.two_pass import (
     can_be_served,
     pool_preference,
     pools_of_pair,
     portion,
-    share_pools,
-    spread_requirements,
+    serve,
     store_precedence,
-    stores_of_pool,
     with_priority,
 )
-from stockweave.functions.numeric import total_before
+from stockweave.functions.numeric import at_least_zero, quotient_rounded_up, total_before
+from stockweave.operators.hot_keys import keys_above, row_limit
+from stockweave.operators.joins import broadcast_if_small, lookup
 from stockweave.operators.rows import union_all
+from stockweave.operators.running import key_total, sum_before, with_running
 from stockweave.sources.scratch import durable
 
 log = logging.getLogger(__name__)
 
+# Settling a product takes many passes and walking it one, so walks may exceed the row limit this many times.
+WALK_ALLOWANCE = 20
+
+
+def fair_share(inputs: PlanningInputs, run_date: date) -> DataFrame:
+    """Ration each pool in proportion to what its stores ask of it, beside the two-pass result.
+
+    Running totals are rounded rather than single shares, so a pool gives exactly what it has
+    and each store is less than one unit from its exact share.
+    """
+    ask, stock, asked = F.col("desired_alloc"), F.col("mh_inventory_qty"), F.col("asked")
+    before = F.col("mh_demand_before")
 
-def respill(edges: DataFrame) -> DataFrame:
+    def share_of(claims: Column) -> Column:
+        return quotient_rounded_up(claims.cast("decimal(19,0)") * stock, asked)
+
+    rationed = F.when(asked > stock, share_of(before + ask) - share_of(before)).otherwise(ask)
+    edges = serve(inputs, run_date)
+    edges = with_running(edges, POOL, store_precedence(), inputs.has_hot_product, asked=key_total(ask))
+    return edges.select(*EDGE, ask, rationed.alias("fair_alloc"), F.col("final_alloc").alias("two_pass_alloc"))
+
+
+def respill(inputs: PlanningInputs, run_date: date) -> DataFrame:
     """Repeat the two passes on what is still needed and still in stock, keeping earlier grants.
 
     An edge is settled once its pair is filled or its pool is empty, and only open edges go on
     to the next round. A pair that stays short has just seen one of its pools run dry, so there
     are never more rounds than one pair has pools.
     """
-    open_edges = with_priority(edges.where(can_be_served())).select(
+    split = inputs.has_hot_product
+    open_edges = with_priority(supply_edges(inputs, run_date).where(can_be_served()), split).select(
         *EDGE,
         "priority_tier",
         "mh_inventory_qty",
@@ -51,52 +80,65 @@ def respill(edges: DataFrame) -> DataFrame:
     is_open = (F.col("unmet") > 0) & (F.col("pool_left") > 0)
     settled = []
     for number in count(1):
-        played = durable(_grant_once(open_edges, number))
+        played = durable(_grant_once(open_edges, number, split))
         settled.append(played.where(~is_open))
-        if played.where(is_open).isEmpty():
+        open_edges = played.where(is_open)
+        if open_edges.isEmpty():
             break
-        open_edges = played.where(is_open).repartition(PRODUCT)
+        if not split:
+            open_edges = open_edges.repartition(PRODUCT)
     log.info("all edges were settled after %d respill rounds", len(settled))
     return union_all(settled).select(*EDGE, "first_round_alloc", "total_alloc", "last_round")
 
 
-def _grant_once(edges: DataFrame, number: int) -> DataFrame:
+def _grant_once(edges: DataFrame, number: int, split: bool) -> DataFrame:
     unmet, pool_left, ask, grant = F.col("unmet"), F.col("pool_left"), F.col("ask"), F.col("grant")
+    asking = edges.withColumn("ask", portion(pool_left, unmet, total_before(pool_left, pools_of_pair())))
     return (
-        edges.withColumn("ask", portion(pool_left, unmet, total_before(pool_left, pools_of_pair())))
-        .withColumn("grant", portion(ask, pool_left, total_before(ask, stores_of_pool())))
-        .withColumn("pool_left", pool_left - _total(grant, stores_of_pool()))
+        with_running(asking, POOL, store_precedence(), split, asked_before=sum_before(ask), asked=key_total(ask))
+        .withColumn("grant", portion(ask, pool_left, F.col("asked_before")))
         .withColumns(
             {
-                "unmet": unmet - _total(grant, pools_of_pair()),
+                "pool_left": at_least_zero(pool_left - F.col("asked")),
+                "unmet": unmet - F.sum(grant).over(Window.partitionBy(*PAIR)),
                 "first_round_alloc": F.coalesce("first_round_alloc", grant),
                 "total_alloc": F.col("total_alloc") + grant,
                 "last_round": F.when(grant > 0, number).otherwise(F.col("last_round")),
             }
         )
-        .drop("ask", "grant")
+        .select(edges.columns)
     )
 
 
-def _total(amount: Column, queue: WindowSpec) -> Column:
-    return F.sum(amount).over(queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-
-
-def exact_greedy(edges: DataFrame) -> DataFrame:
+def exact_greedy(inputs: PlanningInputs, run_date: date) -> DataFrame:
     """Serve a product's stores strictly one after another, beside the two-pass result.
 
-    What a store gets depends on every store before it, which no window can state. Spark
-    partitions and sorts the edges; each task then walks through them batch by batch and keeps
-    only the balances of the current product's pools.
+    What a store gets depends on every store before it, which no single window can state. A
+    product's edges are therefore walked in order, or settled in parallel if they are too many.
     """
+    queue = serve(inputs, run_date).select(*EDGE, "priority_tier", "mh_inventory_qty", "requirement", "final_alloc")
+    if inputs.has_hot_product:
+        longest_walk = WALK_ALLOWANCE * row_limit(queue.sparkSession)
+        hot = broadcast_if_small(durable(keys_above(queue, [PRODUCT], longest_walk)))
+        ordinary, too_long = (lookup(queue, hot, [PRODUCT], how) for how in ("left_anti", "left_semi"))
+        served = [_walk(ordinary), _settle(too_long)]
+    else:
+        served = [_walk(queue)]
+    two_pass_alloc = F.col("final_alloc").alias("two_pass_alloc")
+    return union_all(served).select(*EDGE, "pool_left_before", "greedy_alloc", two_pass_alloc)
+
+
+def _walk(queue: DataFrame) -> DataFrame:
+    """Spark partitions and sorts the edges; a task streams through them and keeps one product's balances."""
     walked = [PRODUCT, "store_id", "mh_id", "expiry_bucket", "mh_inventory_qty", "requirement"]
 
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def take_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_product = current_store = None
         balances, need = {}, 0
         for batch in batches:
+            columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in walked]
             found, taken = [], []
-            for product, store, mh, bucket, stock, requirement in zip(*(batch[name].to_pylist() for name in walked)):
+            for product, store, mh, bucket, stock, requirement in zip(*columns):
                 if product != current_product:
                     current_product, current_store, balances = product, None, {}
                 if store != current_store:
@@ -110,13 +152,27 @@ def exact_greedy(edges: DataFrame) -> DataFrame:
             batch = batch.append_column("pool_left_before", pa.array(found, pa.int64()))
             yield batch.append_column("greedy_alloc", pa.array(taken, pa.int64()))
 
-    queue = (
-        share_pools(spread_requirements(edges.where(can_be_served())))
-        .repartition(PRODUCT)
-        .sortWithinPartitions(PRODUCT, *store_precedence(), *pool_preference())
-        .select(*walked, "final_alloc")
-    )
     results = [StructField("pool_left_before", LongType()), StructField("greedy_alloc", LongType())]
-    return queue.mapInArrow(serve, StructType([*queue.schema, *results])).select(
-        *EDGE, "pool_left_before", "greedy_alloc", F.col("final_alloc").alias("two_pass_alloc")
+    return (
+        queue.repartition(PRODUCT)
+        .sortWithinPartitions(PRODUCT, *store_precedence(), *pool_preference())
+        .mapInArrow(take_in_turn, StructType([*queue.schema, *results]))
     )
+
+
+def _settle(queue: DataFrame) -> DataFrame:
+    """The result of :func:`_walk` as a fixed point, with each pool's stores spread over many tasks.
+
+    Every store first expects full pools. What it would then need of each lowers what later stores
+    can expect, which only raises their need elsewhere. Each pass gets at least the next pool to
+    run dry right, so expectations stop falling after as many passes as a product has pools.
+    """
+    left, need = F.col("pool_left_before"), F.col("need")
+    edges = queue.withColumn("pool_left_before", F.col("mh_inventory_qty"))
+    while True:
+        needing = edges.withColumn("need", at_least_zero(F.col("requirement") - total_before(left, pools_of_pair())))
+        queued = with_running(needing, POOL, store_precedence(), split=True, needed_before=sum_before(need))
+        really_left = at_least_zero(F.col("mh_inventory_qty") - F.col("needed_before"))
+        if queued.where(really_left != left).isEmpty():
+            return queued.select(*edges.columns, F.least(need, left).alias("greedy_alloc"))
+        edges = queued.select(*queue.columns, really_left.alias("pool_left_before"))

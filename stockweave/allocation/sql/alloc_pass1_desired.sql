@@ -1,12 +1,8 @@
 -- Each edge is compared with every other edge of its pair, as a check on the windows.
--- uses: alloc_all_edges
+-- uses: alloc_input
 WITH servable AS (
     SELECT store_id, product_variant_id, mh_id, expiry_bucket, priority_tier, mh_inventory_qty, requirement
-    FROM alloc_all_edges
-    NATURAL JOIN (
-        VALUES (1, 'in_30', 'dead'), (2, 'in_30', 'buying'), (3, 'post_30', 'dead'), (4, 'post_30', 'buying')
-    ) AS tiers(priority_tier, expiry_bucket, mh_type)
-    WHERE eligible = 1 AND requirement > 0
+    FROM alloc_input
 )
 SELECT e.*,
        coalesce(sum(o.mh_inventory_qty), 0)::BIGINT AS store_supply_before,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.allocation.inputs import POOL, PRODUCT, WAREHOUSE_PRODUCT
@@ -33,6 +33,21 @@ def usable_lots(stock_lots: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def netted_lots(stock_lots: DataFrame, run_date: date) -> DataFrame:
+    """Each pool's picking dates that hold anything once the corrections of that date are netted off."""
+    return (
+        usable_lots(stock_lots, run_date)
+        .groupBy(*POOL, "picking_date")
+        .agg(F.sum("available_qty").alias("available_qty"))
+        .where(F.col("available_qty") > 0)
+    )
+
+
+def picking_order() -> list[Column]:
+    """The order in which a pool's lots are used up: earliest first, undated last."""
+    return [F.asc_nulls_last("picking_date")]
+
+
 def stock_pools(stock_lots: DataFrame, run_date: date) -> DataFrame:
     """The pools that hold anything once negative corrections are netted off."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.allocation.inputs import PAIR, POOL
-from stockweave.allocation.supply import EXPIRING, LASTING, usable_lots
+from stockweave.allocation.supply import EXPIRING, LASTING, netted_lots, picking_order
 from stockweave.allocation.two_pass import store_precedence
 from stockweave.functions.numeric import sum_or_zero
 from stockweave.operators.queues import match_queues
@@ -30,17 +30,11 @@ def transfer_lines(allocation: DataFrame) -> DataFrame:
     )
 
 
-def pick_list(allocation: DataFrame, stock_lots: DataFrame, run_date: date) -> DataFrame:
+def pick_list(allocation: DataFrame, stock_lots: DataFrame, run_date: date, split: bool = False) -> DataFrame:
     """The picking dates to take each store's units from: earliest first, undated lots last."""
-    lots = (
-        usable_lots(stock_lots, run_date)
-        .groupBy(*POOL, "picking_date")
-        .agg(F.sum("available_qty").alias("pick_qty"))
-        .where(F.col("pick_qty") > 0)
-    )
+    lots = netted_lots(stock_lots, run_date).withColumnRenamed("available_qty", "pick_qty")
     orders = _grants(allocation).select(*POOL, "store_id", "requirement", F.col("final_alloc").alias("pick_qty"))
-    picks = match_queues(orders, lots, POOL, store_precedence(), [F.asc_nulls_last("picking_date")], "pick_qty")
-    return picks.drop("requirement")
+    return match_queues(orders, lots, POOL, store_precedence(), picking_order(), "pick_qty", split).drop("requirement")
 
 
 def changed_transfers(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 Stock that expires soon goes first and, within that, stock that a warehouse no longer buys. A
 store that a pool cuts short does not try another; :mod:`stockweave.allocation.refinement` does.
+
+Pairs and pools both lie within one product, so one shuffle by product normally serves every
+step. With ``split``, for when a product is too large for one task, pairs are spread by their own
+key and the queue of each pool is cut into ranges.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from stockweave.allocation.inputs import PAIR, POOL, PRODUCT, PlanningInputs
 from stockweave.allocation.network import BUYING, ELIGIBILITY_COLUMNS, supply_edges
 from stockweave.allocation.supply import LASTING
 from stockweave.functions.numeric import at_least_zero, flag, or_zero, total_before
+from stockweave.operators.running import sum_before, with_running
 
 
 def allocate(inputs: PlanningInputs, run_date: date) -> DataFrame:
@@ -23,7 +28,8 @@ def allocate(inputs: PlanningInputs, run_date: date) -> DataFrame:
     Edges that cannot be served stay in the same flow without a tier, so the network is
     computed once and never joined back to its own result.
     """
-    granted = share_pools(spread_requirements(supply_edges(inputs, run_date)))
+    split = inputs.has_hot_product
+    granted = share_pools(spread_requirements(supply_edges(inputs, run_date), split), split)
     store_total = F.sum("final_alloc").over(Window.partitionBy(*PAIR))
     return granted.withColumn("store_total_allocated", store_total).select(
         *PAIR,
@@ -49,6 +55,12 @@ def allocate(inputs: PlanningInputs, run_date: date) -> DataFrame:
     )
 
 
+def serve(inputs: PlanningInputs, run_date: date) -> DataFrame:
+    """Both passes over just the edges that can be served, for when the others need no explaining."""
+    split = inputs.has_hot_product
+    return share_pools(spread_requirements(supply_edges(inputs, run_date).where(can_be_served()), split), split)
+
+
 def can_be_served() -> Column:
     """Whether an edge joins an eligible pair that needs something to a pool that has something."""
     return (F.col("eligible") == 1) & (F.col("requirement") > 0) & (F.col("mh_inventory_qty") > 0)
@@ -64,13 +76,8 @@ def pool_preference() -> list[Column]:
     return [F.asc("priority_tier"), F.desc("mh_inventory_qty"), F.asc("mh_id")]
 
 
-def stores_of_pool() -> WindowSpec:
-    """A pool's stores in the order in which it serves them: the largest requirement first."""
-    return Window.partitionBy(*POOL).orderBy(*store_precedence())
-
-
 def store_precedence() -> list[Column]:
-    """The ordering of :func:`stores_of_pool`."""
+    """The order in which a pool serves its stores: the largest requirement first."""
     return [F.desc("requirement"), F.asc("store_id")]
 
 
@@ -79,22 +86,22 @@ def portion(claim: Column, budget: Column, claimed_before: Column) -> Column:
     return or_zero(F.least(claim, at_least_zero(budget - claimed_before)))
 
 
-def with_priority(edges: DataFrame) -> DataFrame:
-    """Give the edges that can be served their tier, 1 to 4, and bring each product's together.
-
-    Pairs and pools both lie within one product, so this one shuffle serves every window that
-    follows. Edges are unique, so a product has at most one per store and candidate pool,
-    whatever its share of the input rows was.
-    """
+def priority_tier() -> Column:
+    """1 to 4 for expiring dead, expiring bought, lasting dead and lasting bought stock that can be served."""
     tier = 1 + 2 * flag(F.col("expiry_bucket") == LASTING) + flag(F.col("mh_type") == BUYING)
-    return edges.repartition(PRODUCT).withColumn("priority_tier", F.when(can_be_served(), tier))
+    return F.when(can_be_served(), tier).alias("priority_tier")
+
+
+def with_priority(edges: DataFrame, split: bool = False) -> DataFrame:
+    """The edges with their tier and, unless ``split``, with those of each product brought together."""
+    return (edges if split else edges.repartition(PRODUCT)).select("*", priority_tier())
 
 
-def spread_requirements(edges: DataFrame) -> DataFrame:
+def spread_requirements(edges: DataFrame, split: bool = False) -> DataFrame:
     """First pass: what each pair would take from each of its pools if no other store competed."""
     stock, before = F.when(can_be_served(), F.col("mh_inventory_qty")), F.col("store_supply_before")
     return (
-        with_priority(edges)
+        with_priority(edges, split)
         .withColumn("store_supply_before", total_before(stock, pools_of_pair()))
         .withColumns(
             {"store_supply_cumsum": before + stock, "desired_alloc": portion(stock, F.col("requirement"), before)}
@@ -102,12 +109,12 @@ def spread_requirements(edges: DataFrame) -> DataFrame:
     )
 
 
-def share_pools(desired: DataFrame) -> DataFrame:
+def share_pools(desired: DataFrame, split: bool = False) -> DataFrame:
     """Second pass: what each pool can really give to the stores that ask it."""
-    ask, before = F.when(can_be_served(), F.col("desired_alloc")), F.col("mh_demand_before")
-    stock = F.col("mh_inventory_qty")
-    return desired.withColumn("mh_demand_before", total_before(ask, stores_of_pool())).withColumns(
+    ask, stock, before = F.col("desired_alloc"), F.col("mh_inventory_qty"), F.col("mh_demand_before")
+    return with_running(desired, POOL, store_precedence(), split, mh_demand_before=sum_before(ask)).withColumns(
         {
+            "mh_demand_before": F.when(can_be_served(), before),
             "mh_remaining_before": F.when(can_be_served(), at_least_zero(stock - before)),
             "final_alloc": portion(ask, stock, before),
         }

@@ -1,4 +1,4 @@
-"""Command line for the jobs: ``stockweave COMMAND SOURCE TARGET [options]``."""
+"""Command line for the jobs: ``stockweave COMMAND [SOURCE] TARGET [options]``."""
 
 from __future__ import annotations
 
@@ -6,31 +6,21 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from stockweave.allocation.inputs import PlanningInputs
 from stockweave.functions.local_time import IST_OFFSET
 from stockweave.ingest.feeds import FEEDS
-from stockweave.plans import live_build, merges, replenishment, reporting, staging
-from stockweave.registry import ready_made_queries
+from stockweave.plans import live_build, merges, replenishment, reporting, sql_models, staging
+from stockweave.registry import STREAMS, query_arguments, ready_made_queries
 from stockweave.session import get_session
+from stockweave.sources.catalog import register_views
 from stockweave.sources.csv_files import Delivery
 from stockweave.sources.tables import Namespace
-from stockweave.streaming import lines, sales, stock
 from stockweave.streaming.batches import arriving_files
 
-# Each stream with the kind of files it reads and the live tables it looks things up in.
-_STREAMS = {
-    "order-lines": (lines.append_lines, "stg_orders", ()),
-    "distinct-lines": (lines.append_first_copies, "stg_orders", ()),
-    "order-totals": (lines.keep_order_totals, "stg_orders", ()),
-    "hourly-revenue": (sales.keep_hourly_revenue, "stg_orders", ("dim_store", "dim_sku")),
-    "daily-trend": (sales.keep_daily_trend, "stg_orders", ()),
-    "current-stock": (stock.keep_current_stock, "stg_inventory_snapshots", ()),
-    "sellout-alerts": (stock.raise_sellout_alerts, "stg_orders", ("closing_inv_snapshot",)),
-}
-
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command; a failure ends it with an exception and a non-zero exit status."""
@@ -61,15 +51,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _allocate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Allocate warehouse stock from the planning tables and issue the transfer orders."""
+    """Allocate warehouse stock from the planning tables, audit the result and issue the transfer orders."""
     target, requirement = Namespace.create(spark, options.target), None
     if options.from_sales:
         live = Namespace(spark, options.from_sales)
         requirement = replenishment.store_requirement(
             live.read("order_lines"), live.read("closing_inv_snapshot"), target, options.date, options.cover_days
         )
-    inputs = PlanningInputs.read(Namespace(spark, options.source), requirement)
-    replenishment.issue_transfers(replenishment.store_allocation(inputs, target, options.date), target, options.date)
+    replenishment.replenish(PlanningInputs.read(Namespace(spark, options.source), requirement), target, options.date)
 
 
 def _merge_delivery(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,50 +81,78 @@ def _refresh_sales(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
-    start, file_kind, lookups = _STREAMS[options.name]
-    target = Namespace.create(spark, options.target)
-    arriving = arriving_files(spark, options.source, file_kind)
-    start(arriving, *map(target.read, lookups), target, options.every).awaitTermination()
+    stream, target = STREAMS[options.name], Namespace.create(spark, options.target)
+    arriving = arriving_files(spark, options.source, stream.reads)
+    stream.start(arriving, *map(target.read, stream.lookups), target, options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query and store what it returns as result_NAME."""
-    result = ready_made_queries()[options.name](spark, options.source)
+    query = ready_made_queries()[options.name]
+    result = query(spark, options.source, **query_arguments(query, options.set))
     Namespace.create(spark, options.target).replace(f"result_{options.name}", result).show(truncate=False)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run your own Spark SQL files on a folder of tables and store each result under its file's name."""
+    source, target = Namespace(spark, options.source), Namespace.create(spark, options.target)
+    sql_models.build_sql_models(options.files, source, target)
+
+
+def _register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make the stored tables available as views in a database of the Spark catalog."""
+    register_views(Namespace(spark, options.target), options.database)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that streams leave, and print the folders that no table uses any more."""
+    target = Namespace(spark, options.target)
+    for table in map(target.table, target.published()):
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockweave", description="Retail data jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     now = datetime.now(timezone.utc)
     shared = {
+        "source": dict(help="folder to read"),
+        "target": dict(help="folder of the stored tables"),
         "--run-time": dict(type=datetime.fromisoformat, default=now, help="UTC time to stamp rows with (default: now)"),
         "--date": dict(type=date.fromisoformat, default=(now + IST_OFFSET).date(), help="local day (default: today)"),
     }
 
-    def command(name: str, run: Callable, *flags: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *arguments: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         if names:
             added.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
-        added.add_argument("source", help="folder to read")
-        added.add_argument("target", help="folder of the tables to write")
-        for flag in flags:
-            added.add_argument(flag, **shared[flag])
+        for argument in arguments:
+            added.add_argument(argument, **shared[argument])
         return added
 
-    command("ingest", _ingest)
-    build = command("build", _build, "--run-time")
+    folders = ("source", "target")
+    command("ingest", _ingest, *folders)
+    build = command("build", _build, *folders, "--run-time")
     build.add_argument("--resume", action="store_true", help="keep tables already built from the same input")
-    command("report", _report, "--date")
-    command("run", _run, "--run-time", "--date")
-    allocate = command("allocate", _allocate, "--date")
-    allocate.add_argument("--from-sales", metavar="LIVE", help="derive requirements from the live tables in this folder")
-    allocate.add_argument("--cover-days", type=int, default=replenishment.TARGET_COVER_DAYS, help="days to stock up for")
-    command("merge-delivery", _merge_delivery, "--run-time")
-    command("merge-products", _merge_products, "--run-time")
-    command("refresh-sales", _refresh_sales)
-    stream = command("stream", _stream, names=list(_STREAMS))
+    command("report", _report, *folders, "--date")
+    command("run", _run, *folders, "--run-time", "--date")
+
+    allocate = command("allocate", _allocate, *folders, "--date")
+    allocate.add_argument("--from-sales", metavar="LIVE", help="derive requirements from this folder's live tables")
+    allocate.add_argument("--cover-days", type=int, default=replenishment.TARGET_COVER_DAYS, help="days to stock for")
+
+    command("merge-delivery", _merge_delivery, *folders, "--run-time")
+    command("merge-products", _merge_products, *folders, "--run-time")
+    command("refresh-sales", _refresh_sales, *folders)
+    stream = command("stream", _stream, *folders, names=list(STREAMS))
     stream.add_argument("--every", help='polling interval such as "5 minutes" (default: catch up and stop)')
-    command("query", _query, names=list(ready_made_queries()))
+
+    query = command("query", _query, *folders, names=list(ready_made_queries()))
+    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="such as ranks=5")
+    command("sql", _sql, *folders).add_argument("files", nargs="+", type=Path, help="one query each, run in this order")
+    command("register", _register, "target").add_argument("database", help="created if it is missing")
+    command("compact", _compact, "target")
     return parser

@@ -44,6 +44,7 @@ MISSING_MARKERS = (
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_UNFINISHED_RECORD = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 # How a valid value of each type is spelled; the first group is the part that is cast.
 _WHOLE_NUMBER = r"([+-]?\d++)(?:\.0)?"
@@ -57,6 +58,16 @@ _SPELLINGS = {
 }
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line has an odd number of quotes, as where a quoted field begins or ends on another."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def ends_inside_quotes(record: Column) -> Column:
+    """Whether the last field of a record opens a quote that it does not close."""
+    return record.contains('"') & record.rlike(_UNFINISHED_RECORD)
+
+
 def split_fields(record: Column) -> Column:
     """Array of a record's fields, each still in its quotes."""
     around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))

@@ -39,11 +39,11 @@ def whole_quotient(numerator: Column, denominator: Column) -> Column:
     return F.call_function("div", numerator, denominator)
 
 
-def total_so_far(amount: Column, queue: WindowSpec) -> Column:
-    """Sum of ``amount`` over the rows of an ordered window up to and including this one."""
-    return F.sum(amount).over(queue.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def quotient_rounded_up(numerator: Column, denominator: Column) -> Column:
+    """Exact integer division of numbers that are not negative, rounded up."""
+    return whole_quotient(numerator + denominator - 1, denominator)
 
 
 def total_before(amount: Column, queue: WindowSpec) -> Column:
-    """Sum of ``amount`` over the earlier rows: 0 for the first, null where ``amount`` is."""
-    return total_so_far(amount, queue) - amount
+    """Sum of ``amount`` over the earlier rows of an ordered window: 0 for the first, null where ``amount`` is."""
+    return F.sum(amount).over(queue.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - amount

@@ -80,4 +80,6 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
 
 def faulty_records(parsed: DataFrame) -> DataFrame:
     """The parsed records that have a problem, exactly as they were delivered."""
-    return parsed.where(F.col("problem").isNotNull()).select("source.*", "problem", "refused")
+    fault = F.when(F.col("problem").isNotNull(), F.array(F.struct("source", "problem", "refused")))
+    # A plain filter would be pushed below the parsing, and repeat all of it for each field that it tests.
+    return parsed.select(F.inline(fault)).select("source.*", "problem", "refused")

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockweave.functions.numeric import at_least_zero, or_zero, ratio, whole_quotient
+from stockweave.functions.numeric import at_least_zero, or_zero, quotient_rounded_up, ratio
 from stockweave.inventory.ledger import PAIR, complete_counts, daily_ledger
 from stockweave.models.dimensions import with_product
 from stockweave.models.facts import lines_in_period
@@ -21,7 +21,7 @@ ENDLESS_COVER = 9999.0
 
 def cover_on(lines: DataFrame, stock_counts: DataFrame, report_date: date) -> DataFrame:
     """Days of cover of every store and product that has a count on ``report_date``."""
-    return _with_cover(_stock_and_recent_units(lines, stock_counts, report_date))
+    return _with_cover(stock_and_recent_units(lines, stock_counts, report_date))
 
 
 def cover_by_day(lines: DataFrame, stock_counts: DataFrame) -> DataFrame:
@@ -51,13 +51,12 @@ def cover_with_deliveries(cover: DataFrame, allocation: DataFrame) -> DataFrame:
 def top_up_requirement(lines: DataFrame, stock_counts: DataFrame, report_date: date, target_days: int) -> DataFrame:
     """Whole units that each store lacks for ``target_days`` of cover, as the allocation takes them."""
     on_hand = at_least_zero("closing_qty")
-    target_stock = whole_quotient(F.col("recent_units") * target_days + RATE_DAYS - 1, F.lit(RATE_DAYS))
-    return _stock_and_recent_units(lines, complete_counts(stock_counts), report_date).select(
+    return stock_and_recent_units(lines, complete_counts(stock_counts), report_date).select(
         "store_id",
         F.col("sku_id").alias("product_variant_id"),
         on_hand.alias("on_hand"),
         F.col("recent_units").alias("units_7d"),
-        at_least_zero(target_stock - on_hand).alias("requirement"),
+        at_least_zero(stock_for(target_days) - on_hand).alias("requirement"),
     )
 
 
@@ -79,18 +78,26 @@ def unsold_stock(lines: DataFrame, stock_counts: DataFrame, dim_sku: DataFrame,
     )
 
 
-def _stock_on(stock_counts: DataFrame, day: date) -> DataFrame:
-    counts = stock_counts.where(F.col("snapshot_date") == day)
-    return counts.groupBy(*PAIR).agg(F.min("closing_qty").alias("closing_qty"))
+def stock_for(days: int) -> Column:
+    """Whole units that last ``days`` at the rate of ``recent_units``."""
+    return at_least_zero(quotient_rounded_up(F.col("recent_units") * days, F.lit(RATE_DAYS)))
 
 
-def _stock_and_recent_units(lines: DataFrame, stock_counts: DataFrame, day: date) -> DataFrame:
-    """Both sides are grouped by the join key, so the join itself shuffles nothing."""
+def stock_and_recent_units(lines: DataFrame, stock_counts: DataFrame, day: date) -> DataFrame:
+    """Each pair counted on ``day`` with its ``closing_qty`` and the ``recent_units`` of the week before.
+
+    Both sides are grouped by the join key, so the join itself shuffles nothing.
+    """
     recent = lines_in_period(lines, since=day - timedelta(days=RATE_DAYS), before=day)
     sales = recent.groupBy(*PAIR).agg(F.sum("quantity").alias("recent_units"))
     return _stock_on(stock_counts, day).join(sales, PAIR, "left").withColumn("recent_units", or_zero("recent_units"))
 
 
+def _stock_on(stock_counts: DataFrame, day: date) -> DataFrame:
+    counts = stock_counts.where(F.col("snapshot_date") == day)
+    return counts.groupBy(*PAIR).agg(F.min("closing_qty").alias("closing_qty"))
+
+
 def _with_cover(stock: DataFrame) -> DataFrame:
     rated = stock.withColumn("avg_daily_sales", F.col("recent_units") / RATE_DAYS).drop("recent_units")
     return rated.withColumn("days_of_cover", _days_lasted_by(F.col("closing_qty")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.defaults import REPORT_DATE
 from stockweave.functions.money import money_as_double
-from stockweave.inventory import availability, cover
+from stockweave.inventory import availability, cover, rebalancing, signals
 from stockweave.models.star import StagedStar
 from stockweave.sources.tables import Namespace
 
@@ -53,3 +53,29 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implied deliveries and unexplained losses per store and day."""
     star = StagedStar(spark, data_dir)
     return availability.implied_movements(star.lines, star.stock_counts)
+
+
+def reorder_points(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, lead_days: int = 2, service_level: float = 0.95
+) -> DataFrame:
+    """Safety stock and the level at which to reorder, from how much each pair's daily sales vary."""
+    star = StagedStar(spark, data_dir)
+    return signals.reorder_levels(star.lines, star.stock_counts, report_date, lead_days, service_level)
+
+
+def phantom_stock(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, max_chance: float = 0.01
+) -> DataFrame:
+    """Stock to recount, because a product that used to sell has stopped although it shows as available."""
+    star = StagedStar(spark, data_dir)
+    return signals.suspicious_silences(star.lines, star.stock_counts, report_date, max_chance)
+
+
+def store_to_store_transfers(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, need_days: int = 3, keep_days: int = 14
+) -> DataFrame:
+    """Stock that overstocked stores can pass to stores in the same city that are about to run out."""
+    star = StagedStar(spark, data_dir)
+    return rebalancing.moves_within_cities(
+        star.lines, star.stock_counts, star.dim_store, report_date, need_days, keep_days
+    )

@@ -29,7 +29,8 @@ def category_predictions(dim_sku: DataFrame) -> DataFrame:
             F.col("id").alias("sku_id"), known.alias("known_category"), split.alias("data_split"), words.alias("words")
         )
     )
-    products = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True).transform(products)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
+    products = hashing.transform(products)
 
     train = products.where(F.col("data_split") == "train")
     categories = StringIndexer(inputCol="known_category", outputCol="label").fit(train)

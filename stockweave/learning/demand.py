@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockweave.functions.numeric import at_least_zero, sum_or_zero
 from stockweave.inventory.cover import RATE_DAYS
 from stockweave.inventory.ledger import PAIR
-from stockweave.learning.history import by_age, feature_vector
+from stockweave.learning.history import by_age, feature_vector, weighted
 from stockweave.models.facts import lines_in_period
 from stockweave.sources.scratch import durable
 
@@ -71,8 +71,8 @@ def _with_prediction(history: DataFrame) -> DataFrame:
     days = [F.struct(_units_on([age]).alias("label"), *_estimates(chain, age, chain[age])) for age in training_ages]
     # Slow movers' shares are mostly chance; the last feature lets them be pulled towards the norm.
     features = feature_vector(*map(F.col, SHARE_SPANS), 1 / (1 + F.col("month")))
-    examples = history.select(F.inline(F.array(*days))).where(F.col("month") > 0).select("label", features)
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
+    examples = weighted(history.select(F.inline(F.array(*days))).where(F.col("month") > 0))
+    model = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(examples.select("*", features))
 
     level = _expected_level(chain)
     return model.transform(history.select("*", *_estimates(chain, 0, level)).select("*", features))

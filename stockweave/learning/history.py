@@ -1,4 +1,4 @@
-"""Recent days as arrays, from which a model's examples for several days can be cut."""
+"""Training examples: recent days as arrays, from which the examples of several days can be cut."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockweave.sources.scratch import durable
+
 
 def by_age(aggregate: Callable[[Column], Column], value: str, day: str, target_day: date, days: int) -> Column:
     """Aggregate ``value`` per day into an array: the target day at 0, the day before at 1, up to ``days``."""
@@ -16,6 +18,15 @@ def by_age(aggregate: Callable[[Column], Column], value: str, day: str, target_d
     return F.array(*[aggregate(F.when(age == n, F.col(value))) for n in range(days + 1)])
 
 
+def weighted(examples: DataFrame) -> DataFrame:
+    """Each distinct example once, with its number of copies as ``weight``.
+
+    Most pairs sell a handful of units, so their examples repeat. A weighted fit gives the same
+    model from a small part of the rows.
+    """
+    return durable(examples.groupBy(examples.columns).agg(F.count("*").alias("weight")))
+
+
 def feature_vector(*features: Column) -> Column:
     """The ``features`` column that Spark ML estimators expect."""
     return array_to_vector(F.array(*[feature.cast("double") for feature in features])).alias("features")

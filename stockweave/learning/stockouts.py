@@ -6,12 +6,12 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.functions.numeric import at_least_zero, ratio, sum_or_zero, total_before
 from stockweave.inventory.ledger import PAIR, complete_counts, ledger_entries
-from stockweave.learning.history import by_age, feature_vector
+from stockweave.learning.history import by_age, feature_vector, weighted
 from stockweave.models.facts import lines_in_period
 from stockweave.sources.scratch import durable
 
@@ -36,21 +36,24 @@ def stockout_risk(lines: DataFrame, stock_counts: DataFrame, target_day: date) -
             by_age(sum_or_zero, "quantity", "snapshot_date", target_day, HISTORY_DAYS).alias("sold"),
         )
     )
-    training = _examples(history, range(1, TRAINING_DAYS + 1)).dropna(subset="label")
+    training = weighted(_examples(history, range(1, TRAINING_DAYS + 1)).dropna(subset="label").drop(*PAIR))
     cases = _examples(history, range(1))
 
-    n_examples, n_stockouts = training.agg(F.count("*"), sum_or_zero("label")).first()
+    weight = F.col("weight")
+    n_examples, n_stockouts = training.agg(sum_or_zero(weight), sum_or_zero(weight * F.col("label"))).first()
     if 0 < n_stockouts < n_examples:
-        cases = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(training).transform(cases)
+        regression = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4, weightCol="weight")
+        cases = regression.fit(training.select("*", _features())).transform(cases.select("*", _features()))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         # With one outcome or none there is nothing to tell apart, and the rule of succession applies.
         probability = F.lit((n_stockouts + 1) / (n_examples + 2))
-    return cases.select(*PAIR, "prev_qty", probability.alias("stockout_probability"), F.col("label").alias("actual_stockout"))
+    outcome = F.col("label").alias("actual_stockout")
+    return cases.select(*PAIR, "prev_qty", probability.alias("stockout_probability"), outcome)
 
 
 def _examples(history: DataFrame, ages: range) -> DataFrame:
-    """A row per pair and day at one of ``ages``: its outcome, and features from the days before it alone."""
+    """A row per pair and day at one of ``ages``: its outcome, and what was known the evening before."""
     age = F.col("age")
     earlier = [age + n for n in range(1, LOOKBACK_DAYS + 1)]
     stocks, sales = [F.get("stock", n) for n in earlier], [F.get("sold", n) for n in earlier]
@@ -62,8 +65,12 @@ def _examples(history: DataFrame, ages: range) -> DataFrame:
         (sum(sales) / LOOKBACK_DAYS).alias("rate"),
         sum(F.when(stock <= 0, 1).otherwise(0) for stock in stocks).alias("days_out"),
     )
+    return days.dropna(subset="prev_qty")
+
+
+def _features() -> Column:
     on_hand, rate = at_least_zero("prev_qty"), F.col("rate")
-    features = feature_vector(
+    return feature_vector(
         on_hand == 0,
         F.log1p(on_hand),
         F.log1p(rate),
@@ -71,7 +78,6 @@ def _examples(history: DataFrame, ages: range) -> DataFrame:
         on_hand / (1 + F.col("peak")),
         F.col("days_out"),
     )
-    return days.dropna(subset="prev_qty").select(*PAIR, "prev_qty", "label", features)
 
 
 def risk_quality(risk: DataFrame) -> DataFrame:

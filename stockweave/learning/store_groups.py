@@ -39,9 +39,10 @@ def category_mixes(lines: DataFrame, dim_sku: DataFrame) -> DataFrame:
     sold = lines.where(F.col("quantity") > 0).dropna(subset="store_id")
     per_product = sold.groupBy("store_id", "sku_id").agg(F.sum("quantity").alias("units"))
     categorised = dim_sku.withColumn("category", F.lower(trimmed_or_null("category"))).dropna(subset="category")
-    categories = sorted(category for (category,) in categorised.select("category").distinct().collect())
+    # The model has one dimension per category.
+    categories = categorised.select("category").distinct().agg(F.sort_array(F.collect_list("category"))).scalar()
 
-    shares = [or_zero(F.col("units")[category]) / F.col("total_units") for category in categories]
+    shares = F.transform("categories", lambda category: or_zero(F.col("units")[category]) / F.col("total_units"))
     return (
         with_product(per_product, categorised, "category")
         .dropna(subset="category")
@@ -52,5 +53,6 @@ def category_mixes(lines: DataFrame, dim_sku: DataFrame) -> DataFrame:
             F.sum("units").alias("total_units"),
             F.map_from_entries(F.collect_list(F.struct("category", "units"))).alias("units"),
         )
-        .select("store_id", "total_units", F.array(*shares).cast("array<double>").alias("mix"))
+        .withColumn("categories", categories)
+        .select("store_id", "total_units", shares.alias("mix"))
     )

@@ -39,7 +39,7 @@ def _dimension(master: DataFrame, key: str, attributes: Sequence[str], run_time:
 
 def with_store(rows: DataFrame, dim_store: DataFrame, *attributes: str) -> DataFrame:
     """Add attributes of each row's ``store_id``; rows of unknown stores stay, with nulls."""
-    return lookup(rows, dim_store.select(F.col("id").alias("store_id"), *attributes), "store_id")
+    return lookup(rows, dim_store.select(F.col("id").alias("store_id"), *attributes), ["store_id"])
 
 
 def with_product(rows: DataFrame, dim_sku: DataFrame, *attributes: str) -> DataFrame:
@@ -48,4 +48,4 @@ def with_product(rows: DataFrame, dim_sku: DataFrame, *attributes: str) -> DataF
     The category comes lower-cased, because the master spells it in several casings.
     """
     products = dim_sku.withColumn("category", F.lower("category"))
-    return lookup(rows, products.select(F.col("id").alias("sku_id"), *attributes), "sku_id")
+    return lookup(rows, products.select(F.col("id").alias("sku_id"), *attributes), ["sku_id"])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockweave.operators.hot_keys import has_hot_key
 from stockweave.operators.rows import union_all
+from stockweave.operators.running import key_total, last_before, sum_before, with_running
 
 
 def mrp_versions(dim_sku: DataFrame, updates: DataFrame) -> DataFrame:
@@ -16,22 +18,22 @@ def mrp_versions(dim_sku: DataFrame, updates: DataFrame) -> DataFrame:
     """
     priced = ["sku_id", "mrp"]
     opening = dim_sku.select(F.col("id").alias("sku_id"), "mrp").dropna(subset=priced)
-    exported = (
-        updates.dropna(subset=priced)
-        .groupBy("sku_id", F.col("exported_at").alias("valid_from"))
-        .agg(F.max_by("mrp", "update_id").alias("mrp"))
+    updates = updates.dropna(subset=priced)
+    exported = updates.groupBy("sku_id", F.col("exported_at").alias("valid_from")).agg(
+        F.max_by("mrp", "update_id").alias("mrp")
     )
-    # After the grouping above, a product has at most one row per export.
-    in_time_order = Window.partitionBy("sku_id").orderBy(F.asc_nulls_first("valid_from"))
-    return (
-        union_all([opening, exported])
-        .withColumn("repeats_price", F.col("mrp").eqNullSafe(F.lag("mrp").over(in_time_order)))
-        .where(~F.col("repeats_price"))
-        .select(
-            "sku_id",
-            F.row_number().over(in_time_order).alias("version_no"),
-            "mrp",
-            "valid_from",
-            F.lead("valid_from").over(in_time_order).alias("valid_to"),
-        )
+    mrp, valid_from, split = F.col("mrp"), F.col("valid_from"), has_hot_key(updates, ["sku_id"])
+    observed = with_running(
+        union_all([opening, exported]), ["sku_id"], [valid_from.asc_nulls_first()], split, last_mrp=last_before(mrp)
     )
+    newest_first = with_running(
+        observed.where(~mrp.eqNullSafe(F.col("last_mrp"))),
+        ["sku_id"],
+        [valid_from.desc_nulls_last()],
+        split,
+        valid_to=last_before(valid_from),
+        n_newer=sum_before(F.lit(1)),
+        n_versions=key_total(F.lit(1)),
+    )
+    version_no = (F.col("n_versions") - F.col("n_newer")).cast("int").alias("version_no")
+    return newest_first.select("sku_id", version_no, "mrp", "valid_from", "valid_to")

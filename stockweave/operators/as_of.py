@@ -5,42 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockweave.operators.hot_keys import keys_above
+from stockweave.operators.joins import broadcast_if_small, null_safe_lookup
 from stockweave.operators.rows import union_all
+from stockweave.operators.running import last_before, with_running
+from stockweave.sources.scratch import durable
 
-# Order of timeline entries that share a moment.
-_CARRIED_OVER, _CHANGE, _EVENT = range(3)
+# An event is compared with each change of its key only if there are no more than this many.
+SHORT_HISTORY = 32
 
 
-def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, changes: DataFrame, key: str, time: str, value: str, short_history: int = SHORT_HISTORY
+) -> DataFrame:
     """Give each event the ``value`` of its key's latest change at or before its ``time``.
 
     ``changes`` has at most one row per key and time, none with a null key or value; a null time
     means "from the beginning". Events before a key's first change get null.
 
-    Events and changes are sorted into one timeline instead of being paired. The timeline is
-    cut into days, each opened with the value carried over, so a hot key spreads over many tasks.
+    Most keys change seldom, and their events just look the right stretch of time up. Keys that
+    change often would make that quadratic, so their moments are sorted into a timeline instead.
     """
-    day = F.col(time).cast("date").alias("_day")
-    changes = changes.select(key, time, value, day, F.lit(_CHANGE).alias("_entry"))
-
-    days = (
-        union_all([changes, events.select(key, day).distinct()])
-        .groupBy(key, "_day")
-        .agg(F.max_by(value, F.struct("_entry", time)).alias(value))
-    )
-    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried_over = days.withColumns(
-        {value: F.last(value, ignorenulls=True).over(earlier_days), "_entry": F.lit(_CARRIED_OVER)}
-    )
-
-    timeline = union_all([events.select("*", day, F.lit(_EVENT).alias("_entry")), changes, carried_over])
-    so_far = (
-        Window.partitionBy(key, "_day")
-        .orderBy(F.asc_nulls_first(time), "_entry")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-        .where(F.col("_entry") == _EVENT)
-        .select(*events.columns, value)
-    )
+    changes = durable(changes.select(key, time, value))
+    restless = durable(keys_above(changes, [key], short_history))
+    if restless.isEmpty():
+        return _by_lookup(events, changes, key, time, value)
+
+    restless = broadcast_if_small(restless)
+    return union_all(
+        method(events.join(restless, key, how), changes.join(restless, key, how), key, time, value)
+        for method, how in ((_by_lookup, "left_anti"), (_by_timeline, "left_semi"))
+    ).select(*events.columns, value)
+
+
+def _by_lookup(events: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    next_change = F.lead(time).over(Window.partitionBy(key).orderBy(F.asc_nulls_first(time)))
+    stretches = changes.select(key, time, next_change, value).toDF("_key", "_since", "_until", value)
+    since, until = F.col("_since"), F.col("_until")
+    in_force = (since.isNull() | (since <= F.col(time))) & (until.isNull() | (F.col(time) < until))
+    # Null-safe for the same reason as in null_safe_lookup: it lets Spark split hot keys.
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    return events.join(stretches, same_key & in_force, "left").select(*events.columns, value)
+
+
+def _by_timeline(events: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    moments = union_all([changes, events.select(key, time)]).groupBy(key, time).agg(F.max(value).alias(value))
+    timeline = with_running(moments, [key], [F.asc_nulls_first(time)], split=True, _earlier=last_before(F.col(value)))
+    return null_safe_lookup(events, timeline.select(key, time, F.coalesce(value, "_earlier").alias(value)), [key, time])

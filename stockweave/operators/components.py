@@ -55,4 +55,5 @@ def connected_components(edges: DataFrame, graph: str, ends: tuple[str, str]) ->
         while chunk := list(islice(nodes, _ROWS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
-    return edges.select(graph, *ends).distinct().repartition(graph).sortWithinPartitions(graph).mapInArrow(label, schema)
+    by_graph = edges.select(graph, *ends).distinct().repartition(graph).sortWithinPartitions(graph)
+    return by_graph.mapInArrow(label, schema)

@@ -32,28 +32,42 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     ``lift``: how many times more often they meet than independent items would.
     """
     members = members.select(*_MEMBER).dropna()
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = broadcast_if_small(durable(sizes.where(F.col("size") > block_size)))
+    # One row for each large basket, and one under a null basket for all the small ones.
+    census = durable(
+        members.groupBy("basket")
+        .agg(F.count("*").alias("size"))
+        .groupBy(F.when(F.col("size") > block_size, F.col("basket")).alias("basket"))
+        .agg(F.max("size").alias("size"), F.count("*").alias("n_baskets"))
+    )
+    large = broadcast_if_small(census.dropna().select("basket", "size"))
 
-    small_baskets = members.join(large, "basket", "left_anti").groupBy("basket").agg(F.collect_set("item").alias("items"))
-    in_large = durable(_mark_sitting_out(members.join(large, "basket").distinct(), min_baskets - 1))
+    in_small = lookup(members, large, ["basket"], "left_anti")
+    small_baskets = in_small.groupBy("basket").agg(F.collect_set("item").alias("items"))
+    in_large = _mark_sitting_out(durable(lookup(members, large, ["basket"], "inner").distinct()), min_baskets - 1)
 
     meetings = union_all([_pairs_within(small_baskets), _pairs_by_blocks(in_large.where("not sits_out"), block_size)])
     pairs = _complete_counts(meetings.groupBy(*_PAIR).agg(F.count("*").alias("n_met")), in_large, min_baskets)
 
     items = union_all([small_baskets.select(F.explode("items").alias("item")), in_large.select("item")])
-    supports = items.groupBy("item").count()
-    n_baskets = sizes.agg(F.count("*")).scalar()
-    counted = lookup(lookup(pairs, supports.toDF("item_a", "n_a"), "item_a"), supports.toDF("item_b", "n_b"), "item_b")
+    n_baskets = census.agg(F.sum("n_baskets")).scalar()
+    counted = _describe_both(pairs, items.groupBy("item").count(), "n")
     lift = F.col("n_both").cast("double") * n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))
     return counted.select(*_PAIR, "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
+def _describe_both(pairs: DataFrame, per_item: DataFrame, name: str) -> DataFrame:
+    """Add the one value that ``per_item`` has for each item of a pair, as ``name_a`` and ``name_b``."""
+    for side in "ab":
+        pairs = lookup(pairs, per_item.toDF(f"item_{side}", f"{name}_{side}"), [f"item_{side}"])
+    return pairs
+
+
 def _mark_sitting_out(members: DataFrame, n_baskets: int) -> DataFrame:
     """Mark each item's ``n_baskets`` largest baskets; only that many rows per item are ranked together."""
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     largest = members.select(*_MEMBER, place.alias("place")).where(F.col("place") <= n_baskets)
-    return members.join(largest, _MEMBER, "left").select(*_MEMBER, F.col("place").isNotNull().alias("sits_out"))
+    sits_out = F.col("place").isNotNull().alias("sits_out")
+    return durable(members.join(largest, _MEMBER, "left").select(*_MEMBER, sits_out))
 
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
@@ -65,7 +79,7 @@ def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Pairs of large baskets, cut into blocks so that the work spreads over many tasks."""
     cuts = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     blocks = (
-        lookup(members, cuts, "basket")
+        lookup(members, cuts, ["basket"])
         .groupBy("basket", F.pmod(F.xxhash64("item"), "n_blocks").alias("block"))
         .agg(F.collect_list("item").alias("items"))
     )
@@ -87,14 +101,14 @@ def _complete_counts(met: DataFrame, in_large: DataFrame, min_baskets: int) -> D
     out_a, out_b = F.col("out_a"), F.col("out_b")
     most_missed = F.least(or_zero(F.array_size(out_a)), or_zero(F.array_size(out_b)))
     other_item = F.when(F.array_contains(out_a, F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
-    hopeful = lookup(lookup(met, sat_out.toDF("item_a", "out_a"), "item_a"), sat_out.toDF("item_b", "out_b"), "item_b")
     probes = (
-        hopeful.where(F.col("n_met") + most_missed >= min_baskets)
+        _describe_both(met, sat_out, "out")
+        .where(F.col("n_met") + most_missed >= min_baskets)
         .withColumn("basket", F.explode_outer(F.array_union(out_a, out_b)))
         .select(*_PAIR, "n_met", "basket", other_item.alias("item"))
     )
     return (
-        probes.join(in_large, _MEMBER, "left")
+        lookup(probes, in_large, _MEMBER)
         .groupBy(*_PAIR)
         .agg((F.max("n_met") + F.count("sits_out")).alias("n_both"))
         .where(F.col("n_both") >= min_baskets)

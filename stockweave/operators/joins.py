@@ -2,36 +2,53 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# Spark keeps a row as one word per column and one more, plus the bytes of values of variable length.
+_WORD_BYTES = 8
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
-def lookup(rows: DataFrame, index: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to an ``index`` of any size.
-
-    Spark broadcasts the index while its size is below the session's threshold. Beyond that it
-    shuffles both sides and splits the partitions of hot keys, but only if both come straight
-    from a shuffle. An index that was just grouped by the key does not, hence the rebalance.
-    """
-    return rows.join(index.hint("rebalance"), on, how)
+def lookup(rows: DataFrame, index: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, in which one key may be very frequent, to an ``index`` of any size; null matches nothing."""
+    return null_safe_lookup(rows, index.dropna(subset=on), on, how)
 
 
 def null_safe_lookup(rows: DataFrame, index: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """:func:`lookup` in which null matches null; such a join always shuffles both sides afresh."""
+    """:func:`lookup` in which null matches null.
+
+    Spark broadcasts the index while its size is below the session's threshold. Beyond that it
+    shuffles both sides and splits the partitions of hot keys, but not if a grouping before or
+    after the join shares its partitioning. No grouping does with a null-safe comparison.
+    """
     aliases = {key: f"_index_{key}" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(index.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure ``rows`` and mark them for broadcast only if they fit ``limit_bytes``.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` against the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    texts = [F.col(c.name).cast("string") for c in rows.schema if not isinstance(c.dataType, _FIXED_WIDTH)]
+    n_rows, *text_bytes = rows.agg(F.count("*"), *[F.sum(F.octet_length(text)) for text in texts]).first()
+    size = n_rows * (len(rows.columns) + 1) * _WORD_BYTES + sum(filter(None, text_bytes))
+    return size <= _broadcast_limit(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast only if they have been measured to fit.
 
     For a digest of a large table, which Spark would take to be as large as that table until it
     has already shuffled the other side of the join.
     """
-    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(rows) if (size or 0) <= limit_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

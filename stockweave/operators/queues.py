@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.functions.numeric import total_so_far
 from stockweave.operators.rows import union_all
+from stockweave.operators.running import last_before, sum_before, with_running
 
 
 def match_queues(
@@ -18,29 +18,37 @@ def match_queues(
     demand_order: Sequence[Column],
     supply_order: Sequence[Column],
     quantity: str,
+    split: bool = False,
 ) -> DataFrame:
     """Within each key, serve the demands in order from the earliest supplies that are left.
 
     Returns one row per demand and supply that meet, with the other columns of both and the
-    ``quantity`` that passes between them. Quantities must be positive.
+    ``quantity`` that passes between them. Quantities must be positive. ``split`` spreads the
+    queues of one key over several tasks.
 
-    Both queues are laid along one axis of units. Each stretch between two neighbouring ends
+    Both queues are laid along one axis of units. Each stretch between two neighbouring starts
     belongs to one demand and one supply, so the work is a sort and no pairs are tried.
     """
 
-    def ends(queue: DataFrame, order: Sequence[Column], side: str) -> DataFrame:
-        details = [name for name in queue.columns if name not in (*keys, quantity)]
-        end = total_so_far(F.col(quantity), Window.partitionBy(*keys).orderBy(*order))
-        return queue.select(*keys, end.alias("_end"), F.struct(*details).alias(side))
-
-    axis = union_all([ends(demands, demand_order, "_demand"), ends(supplies, supply_order, "_supply")])
-    backwards = Window.partitionBy(*keys).orderBy(F.desc("_end"))
-    from_the_far_end = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stretches = axis.select(
-        *keys,
-        F.last("_demand", ignorenulls=True).over(from_the_far_end).alias("_demand"),
-        F.last("_supply", ignorenulls=True).over(from_the_far_end).alias("_supply"),
-        (F.col("_end") - F.lead("_end", default=0).over(backwards)).alias(quantity),
+    def laid_out(queue: DataFrame, order: Sequence[Column], side: str) -> DataFrame:
+        details = F.struct(*[name for name in queue.columns if name not in (*keys, quantity)]).alias("details")
+        entry = F.struct(details, (F.col("_start") + F.col(quantity)).alias("end"))
+        placed = with_running(queue, keys, order, split, _start=sum_before(F.col(quantity)))
+        return placed.select(*keys, "_start", entry.alias(side))
+
+    axis = with_running(
+        union_all([laid_out(demands, demand_order, "_demand"), laid_out(supplies, supply_order, "_supply")]),
+        keys,
+        [F.asc("_start")],
+        split,
+        _open_demand=last_before(F.col("_demand")),
+        _open_supply=last_before(F.col("_supply")),
+    )
+    demand, supply = F.coalesce("_demand", "_open_demand"), F.coalesce("_supply", "_open_supply")
+    # Where both start at the same unit, the first of the two rows meets an entry that ends there.
+    passed = F.least(demand["end"], supply["end"]) - F.col("_start")
+    return (
+        axis.where(demand.isNotNull() & supply.isNotNull() & (passed > 0))
+        .select(*keys, demand["details"].alias("_taker"), supply["details"].alias("_giver"), passed.alias(quantity))
+        .select(*keys, "_taker.*", "_giver.*", quantity)
     )
-    met = F.col("_demand").isNotNull() & F.col("_supply").isNotNull() & (F.col(quantity) > 0)
-    return stretches.where(met).select(*keys, "_demand.*", "_supply.*", quantity)

@@ -8,10 +8,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.functions.local_time import as_utc, utc_literal
+from stockweave.functions.local_time import as_utc, start_of_local_day, utc_literal
 from stockweave.ingest.records import RecordReader
 from stockweave.models.dimensions import PRODUCT_ATTRIBUTES, run_stamp
-from stockweave.models.facts import STOCK_KEY, line_facts, lines_in_period, stock_facts, with_line_columns
+from stockweave.models.facts import STOCK_KEY, line_facts, stock_facts, with_line_columns
 from stockweave.operators.joins import null_safe_lookup
 from stockweave.operators.rows import first_per_key, union_all
 from stockweave.operators.upsert import upsert
@@ -116,18 +116,19 @@ def update_daily_sales(staged_orders: DataFrame, target: Namespace, arrived_befo
     complete_before = as_utc(arrived_before or just_after_last)
 
     days = (
-        _lines_on(lines.where(loaded_at < utc_literal(complete_before)), last_arrivals)
+        lines.where((loaded_at < utc_literal(complete_before)) & _ordered_on(last_arrivals))
         .groupBy(sales_date(), "store_id", "sku_id")
         .agg(*sales_totals(), F.min(loaded_at).alias("first_loaded_at"), F.max(loaded_at).alias("last_loaded_at"))
     )
     table.replace_partitions(days, last_arrivals, {"arrived_before": complete_before.isoformat()})
 
 
-def _lines_on(lines: DataFrame, days: Collection[date | None]) -> DataFrame:
-    """Lines of the given local days, by filters that let the scan skip the rest; ``None`` is undated."""
-    undated = lines.where(F.col("order_ts").isNull() & F.lit(None in days))
+def _ordered_on(days: Collection[date | None]) -> Column:
+    """Whether a line is of one of the local days, ``None`` being undated; the scan can skip the rest by it."""
+    ordered_at = F.col("order_ts")
+    undated = ordered_at.isNull() & F.lit(None in days)
     dated = [day for day in days if day]
     if not dated:
         return undated
-    span = lines_in_period(lines, since=min(dated), before=max(dated) + timedelta(days=1))
-    return union_all([span.where(F.col("order_date_ist").isin(dated)), undated])
+    span = ordered_at.between(start_of_local_day(min(dated)), start_of_local_day(max(dated)) + timedelta(days=1))
+    return undated | (span & F.col("order_date_ist").isin(dated))

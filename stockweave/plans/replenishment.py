@@ -12,15 +12,27 @@ from stockweave.allocation.transfers import transfer_lines
 from stockweave.allocation.two_pass import allocate
 from stockweave.inventory.cover import top_up_requirement
 from stockweave.plans.steps import step
+from stockweave.quality.balances import allocation_audit
 from stockweave.sources.tables import Namespace
 
 ALLOCATION_TABLE = "to_network_allocation_rca"
+AUDIT_TABLE = "allocation_audit"
 REQUIREMENT_TABLE = "requirement_from_sales"
 TRANSFER_TABLE = "transfer_orders"
 
 TARGET_COVER_DAYS = 7
 
 
+def replenish(inputs: PlanningInputs, target: Namespace, run_date: date) -> DataFrame:
+    """Store the allocation and its audit and, only if that finds nothing, issue the transfers; returns those."""
+    allocation = store_allocation(inputs, target, run_date)
+    with step(AUDIT_TABLE):
+        audit = target.replace(AUDIT_TABLE, allocation_audit(allocation, inputs, run_date))
+        if broken := audit.where(F.col("n_violations") > 0).first():
+            raise ValueError(f"the allocation breaks the rule {broken.rule} in {broken.n_violations} cases")
+    return issue_transfers(allocation, target, run_date)
+
+
 def store_requirement(
     lines: DataFrame,
     stock_counts: DataFrame,

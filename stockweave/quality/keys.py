@@ -60,7 +60,7 @@ def conflicting_attributes(master: DataFrame, key: str, attributes: Sequence[str
 def orphan_lines(lines: DataFrame, store_master: DataFrame, sku_master: DataFrame) -> DataFrame:
     """Order lines whose store or product is not in its master, with the revenue at stake."""
     for key, master, marker in (("store_id", store_master, "store_found"), ("sku_id", sku_master, "sku_found")):
-        lines = lookup(lines, master.select(key).distinct().withColumn(marker, F.lit(True)), key)
+        lines = lookup(lines, master.select(key).distinct().withColumn(marker, F.lit(True)), [key])
     no_store, no_product = F.col("store_found").isNull(), F.col("sku_found").isNull()
     return lines.where(no_store | no_product).select(
         "order_id",

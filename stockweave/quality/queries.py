@@ -6,13 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockweave.allocation.inputs import EDGE, PlanningInputs
+from stockweave.allocation.two_pass import allocate
 from stockweave.defaults import REPORT_DATE
 from stockweave.functions.money import money_as_double
 from stockweave.ingest.feeds import STAGING_TABLES
 from stockweave.models.dimensions import PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES
 from stockweave.models.star import LIVE_MODELS, StagedStar
 from stockweave.operators.rows import by_table
-from stockweave.quality import completeness, keys
+from stockweave.quality import balances, completeness, keys, prices
+from stockweave.sources.scratch import durable
 from stockweave.sources.tables import Namespace
 
 
@@ -54,6 +57,17 @@ def check_late_lines(spark: SparkSession, data_dir: str, allowed_seconds: int =
     return money_as_double(completeness.late_arrivals(StagedStar(spark, data_dir).lines, allowed_seconds))
 
 
+def check_price_outliers(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
+    """Selling prices far from a product's usual one, and the revenue that they gained or lost."""
+    return money_as_double(prices.unusual_prices(StagedStar(spark, data_dir).lines, factor))
+
+
+def check_allocation_balances(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """Whether the allocation stays within the stock, the requirements and the pairs it was given."""
+    inputs = PlanningInputs.read(Namespace(spark, data_dir))
+    return balances.allocation_audit(durable(allocate(inputs, run_date).select(*EDGE, "final_alloc")), inputs, run_date)
+
+
 def reconcile_orders_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines and how much revenue each of the two orders tables keeps, per day."""
     return money_as_double(completeness.dedup_reconciliation(StagedStar(spark, data_dir).lines))

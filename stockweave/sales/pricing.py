@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.functions.money import line_revenue
-from stockweave.functions.numeric import or_zero, ratio, sum_or_zero
+from stockweave.functions.numeric import or_zero, ratio
 from stockweave.functions.text import trimmed_or_null
 from stockweave.models.dimensions import with_product
 from stockweave.operators.as_of import as_of_join
+from stockweave.operators.joins import null_safe_lookup
 from stockweave.sales.trends import sales_date, sales_totals
+from stockweave.sources.scratch import durable
 
 # Below this sum of squares a category's prices did not really move, and it gets no slope.
 MIN_PRICE_VARIATION = 1e-9
@@ -19,10 +21,16 @@ MIN_PRICE_VARIATION = 1e-9
 def promotion_totals(lines: DataFrame) -> DataFrame:
     """Sales and share of the day's revenue per promotion code; null stands for no code."""
     code = F.upper(trimmed_or_null("promo")).alias("promo_code")
-    totals = lines.groupBy(sales_date(), code).agg(*sales_totals())
-    day_revenue = F.sum("total_revenue").over(Window.partitionBy("sales_date"))
-    return totals.withColumns({name: or_zero(name) for name in ("total_units", "total_revenue")}).withColumn(
-        "revenue_share", ratio(F.col("total_revenue"), day_revenue)
+    totals = durable(lines.groupBy(sales_date(), code).agg(*sales_totals()))
+    # Codes may be as many as the orders, but there is just one of these rows per calendar day.
+    days = F.broadcast(totals.groupBy("sales_date").agg(F.sum("total_revenue").alias("day_revenue")))
+    return null_safe_lookup(totals, days, ["sales_date"]).select(
+        "sales_date",
+        "promo_code",
+        "total_orders",
+        or_zero("total_units").alias("total_units"),
+        or_zero("total_revenue").alias("total_revenue"),
+        ratio(or_zero("total_revenue"), F.col("day_revenue")).alias("revenue_share"),
     )
 
 
@@ -31,13 +39,7 @@ def mrp_discounts(lines: DataFrame, mrp_versions: DataFrame) -> DataFrame:
 
     ``lines`` must still have their ``order_ts``. Sales from before a product's first MRP are left out.
     """
-    sale = ["sku_id", "order_ts", "unit_price"]
-    sales = (
-        lines.where(F.col("quantity") > 0)
-        .dropna(subset=sale)
-        .groupBy(*sale)
-        .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("quantity"))
-    )
+    sales = lines.where(F.col("quantity") > 0).select("sku_id", "order_ts", "quantity", "unit_price").dropna()
     changes = mrp_versions.withColumnRenamed("valid_from", "order_ts")
     revenue, mrp_value = F.sum(line_revenue()), F.sum(F.col("quantity") * F.col("mrp"))
     return (
@@ -45,11 +47,11 @@ def mrp_discounts(lines: DataFrame, mrp_versions: DataFrame) -> DataFrame:
         .dropna(subset="mrp")
         .groupBy("sku_id")
         .agg(
-            F.sum("n_lines").alias("n_lines"),
+            F.count("*").alias("n_lines"),
             revenue.alias("revenue"),
             mrp_value.alias("mrp_value"),
             (mrp_value - revenue).alias("discount"),
-            sum_or_zero(F.when(F.col("unit_price") > F.col("mrp"), F.col("n_lines"))).alias("lines_above_mrp"),
+            F.count_if(F.col("unit_price") > F.col("mrp")).alias("lines_above_mrp"),
         )
     )
 

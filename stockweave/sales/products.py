@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockweave.functions.money import line_revenue
 from stockweave.functions.numeric import ratio
 from stockweave.operators.frequent_pairs import frequent_pairs
-from stockweave.operators.ranking import with_running_total
+from stockweave.operators.running import key_total, sum_before, with_running
 
 # A product is in a class while the products ahead of it hold less than this share of revenue.
 CLASS_A_SHARE = Decimal("0.80")
@@ -34,13 +34,21 @@ def abc_classes(lines: DataFrame) -> DataFrame:
     """Rank the products that earned anything and class them by cumulative share of revenue."""
     revenue = F.col("revenue")
     products = lines.dropna(subset="sku_id").groupBy("sku_id").agg(F.sum(line_revenue()).alias("revenue"))
-    ranked = with_running_total(products.where(revenue > 0), [revenue.desc(), F.asc("sku_id")], "revenue")
-    ahead, total = F.col("running_total") - revenue, F.col("grand_total")
+    ranked = with_running(
+        products.where(revenue > 0),
+        keys=[],
+        order=[revenue.desc(), F.asc("sku_id")],
+        split=True,
+        n_ahead=sum_before(F.lit(1)),
+        ahead=sum_before(revenue),
+        total=key_total(revenue),
+    )
+    ahead, total = F.col("ahead"), F.col("total")
     return ranked.select(
         "sku_id",
         "revenue",
-        F.col("position").alias("revenue_rank"),
-        ratio(F.col("running_total"), total).alias("cumulative_share"),
+        (F.col("n_ahead") + 1).alias("revenue_rank"),
+        ratio(ahead + revenue, total).alias("cumulative_share"),
         F.when(ahead < total * CLASS_A_SHARE, "A")
         .when(ahead < total * CLASS_B_SHARE, "B")
         .otherwise("C")

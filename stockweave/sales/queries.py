@@ -55,6 +55,17 @@ def week_over_week_sales(spark: SparkSession, data_dir: str, first_day: date = P
     return money_as_double(trends.week_over_week(star.lines, star.dim_sku, first_day))
 
 
+def weekly_revenue_bridge(spark: SparkSession, data_dir: str, first_day: date = PERIOD_START) -> DataFrame:
+    """How much of each category's change between two weeks is due to volume, price and range."""
+    star = StagedStar(spark, data_dir)
+    return money_as_double(trends.weekly_revenue_bridge(star.lines, star.dim_sku, first_day))
+
+
+def hourly_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average and peak orders per store and hour of the day, to plan shifts by."""
+    return trends.hourly_workload(StagedStar(spark, data_dir).lines)
+
+
 def top_skus_per_store(spark: SparkSession, data_dir: str, ranks: int = 3) -> DataFrame:
     """Each store's best-selling products, ties included."""
     return products.best_sellers_per_store(StagedStar(spark, data_dir).lines, ranks)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.functions.money import line_revenue
+from stockweave.functions.numeric import flag
 from stockweave.models.dimensions import with_product, with_store
 
+# The levels of the store hierarchy from the top, each with the columns that name its groups.
+_LEVELS = {"total": [], "region": ["region"], "city": ["region", "city"], "store": ["region", "city", "store_id"]}
+
 
 def order_revenue_by_city_category(
     orders: DataFrame, lines: DataFrame, dim_store: DataFrame, dim_sku: DataFrame
@@ -46,25 +50,36 @@ def line_revenue_by_city_category(lines: DataFrame, dim_store: DataFrame, dim_sk
 
 
 def hierarchy_totals(lines: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """Orders, units and revenue per store, city, region and for the whole chain."""
-    # The rollup copies each input row four times, so lines are reduced to orders first.
+    """Orders, units and revenue per store, city, region and for the whole chain.
+
+    An order that spans stores is credited, at each level, to the first of them in its group.
+    Distinct orders then add up like any other measure, and the rollup sees one row per store.
+    """
+    stores_of_order = Window.partitionBy("order_id").orderBy(*_LEVELS["store"])
+    credited = []
+    for level, columns in _LEVELS.items():
+        group = F.struct("order_id", *columns)
+        is_first = F.col("order_id").isNotNull() & ~group.eqNullSafe(F.lag(group).over(stores_of_order))
+        credited.append(flag(is_first).alias(f"{level}_count"))
+    measures = ["units", "revenue", *[f"{level}_count" for level in _LEVELS]]
+
     orders = lines.groupBy("store_id", "order_id").agg(
         F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue")
     )
-    level = (
-        F.when(F.grouping("region") == 1, "total")
-        .when(F.grouping("city") == 1, "region")
-        .when(F.grouping("store_id") == 1, "city")
-        .otherwise("store")
+    stores = (
+        with_store(orders, dim_store, "region", "city")
+        .select("*", *credited)
+        .groupBy(*_LEVELS["store"])
+        .agg(*[F.sum(name).alias(name) for name in measures])
     )
+    depth = sum(1 - F.grouping(name) for name in _LEVELS["store"])
     return (
-        with_store(orders, dim_store, "region", "city")
-        .rollup("region", "city", "store_id")
+        stores.rollup(*_LEVELS["store"])
         .agg(
-            level.alias("rollup_level"),
-            F.count_distinct("order_id").alias("total_orders"),
+            F.get(F.lit(list(_LEVELS)), depth).alias("rollup_level"),
+            F.get(F.array(*[F.sum(f"{level}_count") for level in _LEVELS]), depth).alias("total_orders"),
             F.sum("units").alias("total_units"),
             F.sum("revenue").alias("total_revenue"),
         )
-        .select("rollup_level", "region", "city", "store_id", "total_orders", "total_units", "total_revenue")
+        .select("rollup_level", *_LEVELS["store"], "total_orders", "total_units", "total_revenue")
     )

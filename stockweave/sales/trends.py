@@ -1,4 +1,4 @@
-"""Sales over time: daily totals, revenue drops and their causes, and weekly comparison."""
+"""Sales over time: daily totals, revenue drops and their causes, weekly comparison and busy hours."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockweave.functions.local_time import local_time
 from stockweave.functions.money import line_revenue
 from stockweave.functions.numeric import flag, ratio, sum_or_zero
 from stockweave.models.dimensions import with_product, with_store
@@ -17,6 +18,8 @@ from stockweave.models.facts import lines_in_period
 # A day is flagged when its revenue is more than this share below the day before.
 DROP_THRESHOLD = Decimal("0.20")
 
+_WEEKLY_MEASURES = ("week1_units", "week2_units", "week1_revenue", "week2_revenue")
+
 
 def sales_date() -> Column:
     """A line's local day under the name that the reports give it."""
@@ -103,22 +106,69 @@ def drop_contributions(lines: DataFrame, dim_store: DataFrame, dim_sku: DataFram
 
 def week_over_week(lines: DataFrame, dim_sku: DataFrame, first_day: date) -> DataFrame:
     """Units and revenue per store and category in the week from ``first_day`` and the next."""
-    in_week1 = F.col("order_date_ist") < first_day + timedelta(weeks=1)
-    measures = {
-        "week1_units": F.when(in_week1, F.col("quantity")),
-        "week2_units": F.when(~in_week1, F.col("quantity")),
-        "week1_revenue": F.when(in_week1, line_revenue()),
-        "week2_revenue": F.when(~in_week1, line_revenue()),
-    }
-    per_product = (
-        lines_in_period(lines, since=first_day, before=first_day + timedelta(weeks=2))
-        .groupBy("store_id", "sku_id")
-        .agg(*[F.sum(value).alias(name) for name, value in measures.items()])
-    )
     first, second = F.col("week1_revenue"), F.col("week2_revenue")
     return (
-        with_product(per_product, dim_sku, "category")
+        with_product(_two_weeks(lines, first_day, "store_id", "sku_id"), dim_sku, "category")
         .groupBy("store_id", "category")
-        .agg(*[sum_or_zero(name).alias(name) for name in measures])
+        .agg(*[F.sum(name).alias(name) for name in _WEEKLY_MEASURES])
         .withColumn("revenue_ratio", F.when(first > 0, ratio(second, first)))
     )
+
+
+def weekly_revenue_bridge(lines: DataFrame, dim_sku: DataFrame, first_day: date) -> DataFrame:
+    """Each category's change in revenue from the week of ``first_day`` to the next, split by cause.
+
+    For products with positive units in both weeks, ``volume_effect`` values the change in units
+    at the first week's average price and ``price_effect`` is the rest. All other products make up
+    ``range_effect``. Lines without a price are left out.
+    """
+    units1, units2, revenue1, revenue2 = map(F.col, _WEEKLY_MEASURES)
+    change, sold_in_both = revenue2 - revenue1, (units1 > 0) & (units2 > 0)
+    volume = ratio(revenue1, units1) * (units2 - units1)
+    products = _two_weeks(lines.dropna(subset="unit_price"), first_day, "sku_id")
+    return (
+        with_product(products, dim_sku, "category")
+        .groupBy("category")
+        .agg(
+            F.sum(revenue1).alias("week1_revenue"),
+            F.sum(revenue2).alias("week2_revenue"),
+            sum_or_zero(F.when(sold_in_both, volume)).alias("volume_effect"),
+            sum_or_zero(F.when(sold_in_both, change - volume)).alias("price_effect"),
+            sum_or_zero(F.when(~sold_in_both, change)).alias("range_effect"),
+        )
+    )
+
+
+def _two_weeks(lines: DataFrame, first_day: date, *keys: str) -> DataFrame:
+    in_week1 = F.col("order_date_ist") < first_day + timedelta(weeks=1)
+    values = [F.when(week, value) for value in (F.col("quantity"), line_revenue()) for week in (in_week1, ~in_week1)]
+    return (
+        lines_in_period(lines, since=first_day, before=first_day + timedelta(weeks=2))
+        .groupBy(*keys)
+        .agg(*[sum_or_zero(value).alias(name) for name, value in zip(_WEEKLY_MEASURES, values)])
+    )
+
+
+def hourly_workload(lines: DataFrame) -> DataFrame:
+    """Orders per store and local hour of the day: on an average trading day and on the busiest.
+
+    An order counts once in a store, at the time of its first line there. A store's trading days are
+    those with an order. ``lines`` must still have their ``order_ts``.
+    """
+    placed_at, n_orders = F.col("placed_at"), F.col("n_orders")
+    # With one row per hour, only the calendar sets the size of a store's window.
+    trading_days = F.size(F.collect_set("day").over(Window.partitionBy("store_id")))
+    return (
+        lines.dropna(subset=["store_id", "order_id", "order_ts"])
+        .groupBy("store_id", "order_id")
+        .agg(local_time(F.min("order_ts")).alias("placed_at"))
+        .groupBy("store_id", placed_at.cast("date").alias("day"), F.hour(placed_at).alias("hour_of_day"))
+        .agg(F.count("*").alias("n_orders"))
+        .withColumn("trading_days", trading_days)
+        .groupBy("store_id", "hour_of_day", "trading_days")
+        .agg(
+            F.sum(n_orders).alias("total_orders"),
+            (F.sum(n_orders) / F.col("trading_days")).alias("avg_orders"),
+            F.max(n_orders).alias("peak_orders"),
+        )
+    )

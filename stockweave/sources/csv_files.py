@@ -15,11 +15,16 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockweave.functions.csv_text import quote
+from stockweave.functions.csv_text import has_odd_quotes
 from stockweave.operators.rows import union_all
+from stockweave.sources.csv_records import single_line_records, stitched_records, whole_file_records
+
+# The largest file that one task is left to read alone because it has line breaks inside fields.
+WHOLE_FILE_BYTES = 64 * 1024**2
 
 _RECORD_COLUMNS = ("feed", "file_name", "header_line", "record_text")
 _BYTE_ORDER_MARK = "\ufeff"
+_READERS = {"by line": single_line_records, "whole": whole_file_records, "stitched": stitched_records}
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,9 @@ class Delivery:
         return cls(records, records.select("header_line").distinct())
 
     @classmethod
-    def from_files(cls, spark: SparkSession, folder: str, feeds: Collection[str]) -> Delivery:
+    def from_files(
+        cls, spark: SparkSession, folder: str, feeds: Collection[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    ) -> Delivery:
         """The files of ``feeds`` anywhere below ``folder``; all other files are ignored.
 
         A file belongs to the feed that it or its own folder is named after, optionally with a
@@ -48,52 +55,38 @@ class Delivery:
         """
         parts = [spark.range(0).select([F.lit("").alias(name) for name in _RECORD_COLUMNS])]
         headers = set()
-        for feed, header, spans_lines, paths in _file_groups(spark, folder, feeds):
-            texts = _read_records(spark, paths, spans_lines)
+        for feed, header, reader, uris in _file_groups(spark, folder, feeds, whole_file_bytes).collect():
+            if header.count('"') % 2:
+                raise ValueError(f"the header of {unquote(uris[0])} does not end on its first line")
+            texts = _READERS[reader](spark, [_literal_path(uri) for uri in sorted(uris)])
             parts.append(texts.withColumns({"feed": F.lit(feed), "header_line": F.lit(header)}))
             headers.add(header)
         listed = F.lit(sorted(headers)).cast("array<string>")
         return cls(union_all(parts), spark.range(1, numPartitions=1).select(F.explode(listed).alias("header_line")))
 
 
-def _file_groups(spark: SparkSession, folder: str, feeds: Collection[str]) -> list[tuple[str, str, bool, list[str]]]:
-    """File paths by feed, header and whether a quoted field runs over a line break somewhere."""
+def _file_groups(spark: SparkSession, folder: str, feeds: Collection[str], whole_file_bytes: int) -> DataFrame:
+    """The files' addresses by feed, header and the reader that they need."""
     named_after_feed = rf"[/=]({'|'.join(map(re.escape, feeds))})(?:[_-]\d+)*(?:\.[^/]*|/[^/]+)\z"
     line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    files = (
+    reader = F.when(~F.col("spans_lines"), "by line").when(F.col("file_size") <= whole_file_bytes, "whole")
+    return (
         spark.read.text(folder, recursiveFileLookup=True)
-        .select(line, "_metadata.file_path", "_metadata.file_block_start")
+        .select(line, "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
         .where(F.col("file_path").rlike(named_after_feed) & (F.trim(line) != ""))
+        .where((F.col("file_block_start") == 0) | has_odd_quotes(line))
         .withColumn("position", F.struct("file_block_start", F.monotonically_increasing_id()))
-        .groupBy("file_path")
-        .agg(F.min_by(line, "position").alias("header"), F.collect_set(quotes % 2).alias("quote_parities"))
-        .groupBy(F.regexp_extract("file_path", named_after_feed, 1), "header", F.array_contains("quote_parities", 1))
+        .groupBy("file_path", "file_size")
+        .agg(
+            F.ltrim(F.min_by(line, "position"), F.lit(_BYTE_ORDER_MARK)).alias("header"),
+            # Unlike bool_or, a set lets Spark group by hashing although the other aggregate holds text.
+            F.array_contains(F.collect_set(has_odd_quotes(line)), True).alias("spans_lines"),
+        )
+        .groupBy(F.regexp_extract("file_path", named_after_feed, 1), "header", reader.otherwise("stitched"))
         .agg(F.collect_list("file_path"))
     )
-    groups = []
-    for feed, header, spans_lines, uris in files.collect():
-        paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri)) for uri in sorted(uris)]
-        if header.count('"') % 2:
-            raise ValueError(f"the header of {unquote(uris[0])} does not end on its first line")
-        groups.append((feed, header.removeprefix(_BYTE_ORDER_MARK), spans_lines, paths))
-    return groups
-
-
-def _read_records(spark: SparkSession, paths: list[str], spans_lines: bool) -> DataFrame:
-    """The unsplit text of each record. Only files with line breaks inside fields take one task each."""
-    if spans_lines:
-        # A record that does not fit the one declared field is handed back whole.
-        records = spark.read.csv(
-            paths,
-            "only_field string, whole string",
-            header=True,
-            multiLine=True,
-            escape='"',
-            columnNameOfCorruptRecord="whole",
-        )
-        text = F.coalesce(F.btrim("whole", F.lit("\r\n")), quote(F.col("only_field")), F.lit(""))
-    else:
-        records = spark.read.csv(paths, "whole string", header=True, sep="\uffff", quote="")
-        text = F.col("whole")
-    return records.select(F.col("_metadata.file_name"), text.alias("record_text"))
+
+
+def _literal_path(uri: str) -> str:
+    """A file's address as a path in which Spark finds no wildcards."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))

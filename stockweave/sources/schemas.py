@@ -74,3 +74,6 @@ PARTITION_COLUMNS = {
     "current_stock": ("store_group",),
     "transfer_orders": ("run_date", "warehouse"),
 }
+
+# Tables whose rows are written in their order of arrival, and so are already grouped by date.
+WRITTEN_AS_THEY_ARRIVE = {"order_lines", "sale_moments"}

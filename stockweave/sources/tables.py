@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockweave.sources.files import Folder
-from stockweave.sources.schemas import INPUT_SCHEMAS, PARTITION_COLUMNS
+from stockweave.sources.schemas import INPUT_SCHEMAS, PARTITION_COLUMNS, WRITTEN_AS_THEY_ARRIVE
 from stockweave.sources.scratch import scratch_path
 
 # What Spark calls the folder of a null partition value.
@@ -43,11 +44,15 @@ class _Version:
 
 
 class Table:
-    """One stored table. Its partitions are the dates or integers in its first partition column."""
+    """One stored table. Its partitions are the dates or integers in its first partition column.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    Rows are shuffled by partition before they are written, unless they come ``grouped`` already.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), grouped: bool = False):
         self.spark = spark
         self.partition_by = tuple(partition_by)
+        self._grouped = grouped
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -86,11 +91,23 @@ class Table:
         """Add ``rows`` to the table."""
         self._publish(rows, progress or {}, keep=lambda folder: True)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection, progress: Progress | None = None) -> None:
-        """Put ``rows`` in place of ``partitions``; the files of all others stay as they are."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection | None, progress: Progress | None = None
+    ) -> None:
+        """Put ``rows`` in place of what :meth:`read` gives for ``partitions``; all other files stay as they are."""
         replaced = self._folder_endings(partitions)
         self._publish(rows, progress or {}, keep=lambda folder: not folder.endswith(replaced))
 
+    def compact(self) -> None:
+        """Rewrite, in evenly sized files, the partitions that appends have spread over several folders."""
+        folders = self._current().folders
+        if self.partition_by:
+            n_folders = Counter(folder.rpartition("=")[2] for folder in folders)
+            if scattered := [partition for partition, n in n_folders.items() if n > 1]:
+                self.replace_partitions(self._evened(self.read(scattered)), scattered)
+        elif len(folders) > 1:
+            self.replace_partitions(self._evened(self.read()), None)
+
     def folders(self, partitions: Collection | None = None) -> list[str]:
         """Paths of the plain Parquet folders that hold the table now, for other tools to read."""
         return self._paths(self._current(), partitions)
@@ -115,23 +132,28 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid.uuid4()}"
-        if self.partition_by:
-            # Gives evenly sized files: small partitions share a task and a hot one is split.
-            rows = rows.hint("rebalance", *self.partition_by)
+        if self.partition_by and not self._grouped:
+            rows = self._evened(rows)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
+    def _evened(self, rows: DataFrame) -> DataFrame:
+        """Gives evenly sized files: small partitions share a task and a hot one is split."""
+        return rows.hint("rebalance", *self.partition_by)
+
     def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]
         return [f"{write}/{name}" for name in self._folder.names(f"{write}/{self.partition_by[0]}=*")]
 
-    def _folder_endings(self, partitions: Collection) -> tuple[str, ...]:
+    def _folder_endings(self, partitions: Collection | None) -> tuple[str, ...]:
+        if partitions is None:
+            return ("",)
         values = (NULL_PARTITION if value is None else value for value in partitions)
         return tuple(f"/{self.partition_by[0]}={value}" for value in values)
 
     def _paths(self, version: _Version, partitions: Collection | None) -> list[str]:
-        wanted = "" if partitions is None else self._folder_endings(partitions)
+        wanted = self._folder_endings(partitions)
         return [f"{self.path}/{folder}" for folder in version.folders if folder.endswith(wanted)]
 
     def _current(self) -> _Version:
@@ -163,7 +185,16 @@ class Namespace:
 
     def table(self, name: str) -> Table:
         """The stored table ``name``, whether or not it exists yet."""
-        return Table(self.spark, f"{self.path}/{name}", PARTITION_COLUMNS.get(name, ()))
+        return Table(self.spark, f"{self.path}/{name}", PARTITION_COLUMNS.get(name, ()), name in WRITTEN_AS_THEY_ARRIVE)
+
+    def published(self) -> list[str]:
+        """Names of the tables that jobs have published here."""
+        return [name for name in self._folder.names("*") if self.table(name).exists()]
+
+    def exported(self) -> list[str]:
+        """Names of the input tables that lie here as ``name.parquet``."""
+        exports = self._folder.names("*.parquet")
+        return [name for name in INPUT_SCHEMAS if f"{name}.parquet" in exports]
 
     def read(self, name: str) -> DataFrame:
         """The table that a job published as ``name``, or else the export ``name.parquet``."""

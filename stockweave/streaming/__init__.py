@@ -1,6 +1,6 @@
 """Tables that are kept current from files as they arrive.
 
-A line counts however late it comes, so no watermark may ever drop state. Results that grow
-with the number of lines therefore keep their memory in the stored table, of which a batch
-reads only the partitions that it concerns, rather than in Spark's state store.
+A line counts however late it comes, so no watermark may ever drop state, and Spark's state store
+would grow without end. The streams keep their memory in the stored tables instead: a batch is
+reduced to partial results, which are merged into just the partitions that they concern.
 """

@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockweave.functions.local_time import local_hour
-from stockweave.functions.numeric import total_before, total_so_far
 from stockweave.inventory.ledger import PAIR, known_stock
 from stockweave.models.facts import STOCK_KEY, with_line_columns
+from stockweave.operators.hot_keys import row_limit
+from stockweave.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from stockweave.operators.rows import first_per_key
+from stockweave.operators.running import sum_before, with_running
 from stockweave.operators.upsert import fold_in, upsert
 from stockweave.sales.trends import sales_date
-from stockweave.sources.scratch import persisted
+from stockweave.sources.scratch import durable, persisted
 from stockweave.sources.tables import Namespace, Progress
 from stockweave.streaming.batches import feed_table, has_batch
 
@@ -51,15 +52,19 @@ def raise_sellout_alerts(
 
     A late line can move the moment of selling out back to any earlier sale, so sales are kept
     in ``sale_moments`` and the pairs and days in a batch are judged again from all of theirs.
+    A batch that is too large to pick its pairs out cheaply has its whole days judged again.
     """
     alerts, moments = target.table("sellout_alerts"), target.table("sale_moments")
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
         if not has_batch(moments, progress):
             moments.append(batch, progress)
-        days = moments.partitions_of(batch)
-        opening = _opening_stock(stock_counts, days).join(batch.select(*_PAIR_DAY).distinct(), _PAIR_DAY, "left_semi")
-        with persisted(sellouts(moments.read(days), opening)) as raised:
+        touched = durable(batch.select(*_PAIR_DAY).distinct())
+        days = moments.partitions_of(touched)
+        sales_so_far = moments.read(days)
+        if fits_broadcast(touched):
+            sales_so_far = sales_so_far.join(F.broadcast(touched), _PAIR_DAY, "left_semi")
+        with persisted(sellouts(sales_so_far, _opening_stock(stock_counts, days))) as raised:
             upsert(alerts, raised, _PAIR_DAY, progress)
 
     sales = with_line_columns(orders).where(F.col("quantity") > 0).select(sales_date(), *PAIR, "order_ts", "quantity")
@@ -78,27 +83,20 @@ def _opening_stock(stock_counts: DataFrame, days: Collection[date]) -> DataFrame
 def sellouts(sales: DataFrame, opening: DataFrame) -> DataFrame:
     """The pairs and days whose ``sales`` reach their ``opening_qty``, and the moment they did.
 
-    The hour is found first, from hourly totals. Only that hour's sales are then put in order,
-    so a pair that dominates the trade never has its whole day sorted by one task.
+    Daily totals tell which pairs sold out, and only the sales of those are put in order.
     """
     units, opening_qty, sold_earlier = F.col("quantity"), F.col("opening_qty"), F.col("sold_earlier")
-    sales = sales.withColumn("hour", local_hour(F.col("order_ts")))
-    pair_day = Window.partitionBy(*_PAIR_DAY)
-    last_hours = (
-        sales.groupBy(*_PAIR_DAY, "hour")
+    totals = sales.groupBy(*_PAIR_DAY).agg(F.sum(units).alias("units_sold"), F.count("*").alias("n_sales"))
+    sold_out = durable(totals.join(opening, _PAIR_DAY).where(F.col("units_sold") >= opening_qty))
+    split = not sold_out.where(F.col("n_sales") > row_limit(sales.sparkSession)).isEmpty()
+
+    moments = (
+        lookup(sales, broadcast_if_small(sold_out.drop("n_sales")), _PAIR_DAY, "inner")
+        .groupBy(*_PAIR_DAY, "opening_qty", "units_sold", F.col("order_ts").alias("sold_out_at"))
         .agg(F.sum(units).alias("quantity"))
-        .join(opening, _PAIR_DAY)
-        .withColumn("sold_earlier", total_before(units, pair_day.orderBy("hour")))
-        .withColumn("units_sold", F.sum(units).over(pair_day))
-        .where((sold_earlier < opening_qty) & (sold_earlier + units >= opening_qty))
-        .drop("quantity")
     )
     return (
-        sales.join(last_hours, [*_PAIR_DAY, "hour"])
-        .groupBy(*last_hours.columns, "order_ts")
-        .agg(F.sum(units).alias("quantity"))
-        .withColumn("sold_by_then", sold_earlier + total_so_far(units, pair_day.orderBy("order_ts")))
-        .where(F.col("sold_by_then") >= opening_qty)
-        .groupBy(*_PAIR_DAY, "opening_qty", "units_sold")
-        .agg(F.min("order_ts").alias("sold_out_at"))
+        with_running(moments, _PAIR_DAY, [F.asc("sold_out_at")], split, sold_earlier=sum_before(units))
+        .where((sold_earlier < opening_qty) & (sold_earlier + units >= opening_qty))
+        .select(*_PAIR_DAY, "opening_qty", "units_sold", "sold_out_at")
     )

@@ -21,10 +21,12 @@ QUANTITIES = [1, 1, 2, 3, 7, 0, -1, -4, None]
 TIMES = ["00:00:00", "06:00:00", "18:29:59", "18:29:59.999999", "18:30:00", "23:59:59"]
 DAYS = [date(2026, 4, 1) + timedelta(days=n) for n in (-24, -1, 0, 1, 2, 5, 6, 7, 8, 10, 11, 12, 12, 13, 13, 13, 14)]
 
-WHOLE_FIELDS = ["1", "2", "3", "101", " 2 ", "+3", "-1", "2.0", "2.00", "1.5", "two", "9" * 19, "3000000000", "NA", " ", ""]
+WHOLE_FIELDS = ["1", "2", "3", "101", " 2 ", "+3", "-1", "2.0"]
+WHOLE_FIELDS += ["2.00", "1.5", "two", "9" * 19, "3000000000", "NA", " ", ""]
 MONEY_FIELDS = ["10", "12.50", " 1.005 ", "-0.995", "9999999999.995", "1e3", "₹45", "1,250.00", "nan", "#N/A N/A", ""]
 DAY_FIELDS = ["2026-04-13", "2026-04-14", " 2026-04-16", "2026-02-30", "2026-4-1", "2026-04-14 00:00:00", "None", ""]
-TIME_FIELDS = ["2026-04-13 18:30:00", "2026-04-02T06:00:00", "2026-03-08 02:30:00", "2026-04-13 24:00:00", "2026-04-13", ""]
+TIME_FIELDS = ["2026-04-13 18:30:00", "2026-04-02T06:00:00", "2026-03-08 02:30:00"]
+TIME_FIELDS += ["2026-04-13 24:00:00", "2026-04-13", ""]
 TEXT_FIELDS = [*filter(None, NAMES), " padded ", "NULL", " NA", '"', ",", ""]
 FEED_HEADERS = {
     "orders_week1": [
@@ -39,9 +41,17 @@ FEED_HEADERS = {
             **dict.fromkeys(["ORDER_ID", "store id", "sku__id", "_Quantity_"], WHOLE_FIELDS),
         }
     ],
-    "store_master": [{"Launched On": DAY_FIELDS, "Store ID": WHOLE_FIELDS, 'the "name"': TEXT_FIELDS, "City": TEXT_FIELDS}],
+    "store_master": [
+        {"Launched On": DAY_FIELDS, "Store ID": WHOLE_FIELDS, 'the "name"': TEXT_FIELDS, "City": TEXT_FIELDS}
+    ],
     "sku_master": [
-        {"SKU ID": WHOLE_FIELDS, "Name": TEXT_FIELDS, "MRP": MONEY_FIELDS, "Pack Size": WHOLE_FIELDS, "₹": TEXT_FIELDS},
+        {
+            "SKU ID": WHOLE_FIELDS,
+            "Name": TEXT_FIELDS,
+            "MRP": MONEY_FIELDS,
+            "Pack Size": WHOLE_FIELDS,
+            "₹": TEXT_FIELDS,
+        },
         {"Name": TEXT_FIELDS},
     ],
     "inventory_snapshots": [
@@ -72,9 +82,10 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
 
     moments = [datetime.fromisoformat(f"{day} {time}") for day in DAYS for time in TIMES]
     delays = [timedelta(seconds=s) for s in (-0.5, 0, 3600, 3600.9, 3601, 200_000)]
-    lines = rows(
-        700, [*range(1, 60), None], moments + [None] * 4, STORES, PRODUCTS, QUANTITIES, PRICES, ["A", " a ", "B", "", None]
-    )
+    promos = ["A", " a ", "B", "", None]
+    lines = rows(700, [*range(1, 60), None], moments + [None] * 4, STORES, PRODUCTS, QUANTITIES, PRICES, promos)
+    cities = ["Pune", "pune", "Agra", None]
+    statuses = ["closed", "Closed"] * 3 + ["OPEN", "open ", "draft", None]
     product = (PRODUCTS[2:] + [900], NAMES, CATEGORIES, PRICES, [1, 6, None])
     updates = rows(50, PRODUCTS + [901], *product[1:], random.sample(moments, 8))
     updates = [(number, *update) for number, update in enumerate(updates)]
@@ -85,14 +96,12 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "csv_records": _csv_records(random),
         "stg_orders": [(*line, (line[1] or moments[-1]) + random.choice(delays)) for line in lines],
         "stg_inventory_snapshots": rows(1200, DAYS + [None], STORES, PRODUCTS + [113], [0, 0, -2, 1, 3, 8, 40, None]),
-        "stg_store_master": rows(14, STORES[2:8] + [None], NAMES, ["Pune", "pune", "Agra", None], ["N", "S", None], DAYS),
+        "stg_store_master": rows(14, STORES[2:8] + [None], NAMES, cities, ["N", "S", None], DAYS),
         "stg_sku_master": rows(24, *product),
         "sku_master_updates": updates + updates[:5],
         "to_base_table": rows(600, competing_stores, PRODUCTS),
         "ds_requirement": [(*pair, random.choice([5, 5, 5, 12, 12, 30, 70, 0, -2, None])) for pair in pairs],
-        "po_base_table": rows(
-            120, STORES, PRODUCTS, WAREHOUSES, ["closed", "Closed"] * 3 + ["OPEN", "open ", "draft", None], ["live", "LIVE", None]
-        ),
+        "po_base_table": rows(120, STORES, PRODUCTS, WAREHOUSES, statuses, ["live", "LIVE", None]),
         "expiry_raw_data_summary": rows(
             420,
             WAREHOUSES[:-6] + WAREHOUSES[-5:],

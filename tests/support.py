@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
 
+from stockweave.operators.hot_keys import ROW_LIMIT_SETTING
 from stockweave.sources.schemas import INPUT_SCHEMAS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+# Settings under which every key counts as hot and no table as small.
+AS_IF_HUGE = {**NO_BROADCASTS, **NO_COALESCING, ROW_LIMIT_SETTING: "1"}
+
 _FROM_TEXT = {DateType: date.fromisoformat, TimestampNTZType: datetime.fromisoformat, DecimalType: Decimal}
 _SQL_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 

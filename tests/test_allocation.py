@@ -10,7 +10,9 @@ from stockweave.allocation import queries
 from stockweave.allocation.inputs import PlanningInputs
 from stockweave.allocation.two_pass import allocate
 from stockweave.plans import queries as jobs
-from stockweave.plans.replenishment import ALLOCATION_TABLE, TRANSFER_TABLE
+from stockweave.plans import replenishment
+from stockweave.plans.replenishment import ALLOCATION_TABLE, AUDIT_TABLE, TRANSFER_TABLE
+from stockweave.plans.steps import StepFailed
 from stockweave.sources.tables import Namespace
 from stockweave.sql_specs import load_sql
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
@@ -48,7 +50,8 @@ def test_expiry_buckets_and_netting(spark, tmp_path):
 def test_expiring_and_dead_stock_goes_first_whatever_the_preference(spark, tmp_path):
     lots = [lot(warehouse, day, 10) for warehouse in ("BUYS", "DEAD") for day in (SOON, LATER)]
     folder = plan(tmp_path, lots, {1: 25}, {1: ["BUYS", "DEAD"]}, po_base_table=[(2, MILK, "BUYS", "closed", "live")])
-    assert rows_of(allocation_of(spark, folder), "priority_tier", "mh_id", "expiry_bucket", "final_alloc", "reason") == [
+    allocation = allocation_of(spark, folder)
+    assert rows_of(allocation, "priority_tier", "mh_id", "expiry_bucket", "final_alloc", "reason") == [
         (1, "DEAD", "in_30", 10, "ALLOCATED"),
         (2, "BUYS", "in_30", 10, "ALLOCATED"),
         (3, "DEAD", "post_30", 5, "ALLOCATED"),
@@ -121,7 +124,8 @@ def servable_network(data_dir):
 
 
 def test_exact_greedy_equals_serving_stores_one_by_one(spark, data_dir, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.execution.arrow.maxBytesPerBatch": "300"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "300"})
     pools_of, stock, need = servable_network(data_dir)
     two_pass = {row[:4]: row[-1] for row in run_sql(data_dir, load_sql("alloc_pass2_capped"))[1]}
     expected = []
@@ -163,7 +167,8 @@ def test_respill_goes_on_for_as_long_as_a_store_has_pools_to_try(spark, tmp_path
     # Everyone asks the same warehouse first, and only the first in line is served each time.
     stores, warehouses = range(1, 9), [f"W{n}" for n in range(1, 9)]
     links = [(store, *warehouses[half : half + 4]) for store in stores for half in (0, 4)]
-    folder = plan(tmp_path, [lot(w, SOON, 3) for w in warehouses], dict.fromkeys(stores, 3), {}, store_master_live=links)
+    lots = [lot(warehouse, SOON, 3) for warehouse in warehouses]
+    folder = plan(tmp_path, lots, dict.fromkeys(stores, 3), {}, store_master_live=links)
     served = queries.alloc_respill_rounds(spark, folder).where("total_alloc > 0")
     assert rows_of(served, "store_id", "mh_id", "total_alloc", "last_round") == [(n, f"W{n}", 3, n) for n in stores]
 
@@ -173,8 +178,9 @@ def test_run_changes_are_the_differences_between_two_allocations(spark, data_dir
     for units, run_date in ((old, RUN_DATE), (new, date(2026, 4, 21))):
         for edge in allocation_of(spark, data_dir, run_date).collect():
             units[edge.store_id, edge.product_variant_id, edge.mh_id] += edge.final_alloc
+    kinds = {(True, True): "changed", (False, True): "added", (True, False): "removed"}
     expected = [
-        (*route, old[route], new[route], "changed" if old[route] and new[route] else "added" if new[route] else "removed")
+        (*route, old[route], new[route], kinds[old[route] > 0, new[route] > 0])
         for route in {*old, *new}
         if old[route] != new[route]
     ]
@@ -189,7 +195,8 @@ def test_equal_run_dates_change_nothing(spark, messy_dir):
 def test_a_long_chain_of_shared_warehouses_is_one_group(spark, tmp_path):
     chain = {store: [f"W{store * 37 % 401}", f"W{(store + 1) * 37 % 401}"] for store in range(10, 400)}
     folder = plan(tmp_path, [], dict.fromkeys([1, *chain], 1), {1: ["APART"], **chain})
-    groups = queries.supply_network_components(spark, folder).groupBy("component_id", "n_stores", "n_warehouses").count()
+    stores = queries.supply_network_components(spark, folder)
+    groups = stores.groupBy("component_id", "n_stores", "n_warehouses").count()
     assert rows_of(groups) == [(1, 1, 1, 1), (10, 390, 391, 390)]
 
 
@@ -216,3 +223,46 @@ def test_each_warehouse_gets_a_folder_and_a_rerun_replaces_only_its_date(spark,
     (first_run,) = table.folders([date(2026, 4, 13)])
     handed_over = [spark.read.parquet(str(folder)).first().mh_id for folder in (tmp_path / first_run).iterdir()]
     assert sorted(handed_over) == sorted(warehouses)
+
+
+@pytest.mark.parametrize("scale", [1, 10**12], ids=["small", "beyond 64 bits when multiplied"])
+def test_a_fair_share_spreads_a_shortage_and_empties_the_pool(spark, tmp_path, scale):
+    needs = {1: 10 * scale, 2: 6 * scale, 3: 4 * scale}
+    folder = plan(tmp_path, [lot("A", SOON, 10 * scale + 1)], needs, dict.fromkeys(needs, ["A"]))
+    assert rows_of(queries.alloc_fair_share(spark, folder), "store_id", "fair_alloc", "two_pass_alloc") == [
+        (1, 5 * scale + 1, 10 * scale),
+        (2, 3 * scale, 1),
+        (3, 2 * scale, 0),
+    ]
+
+
+def test_a_shortfall_is_bought_by_a_warehouse_that_still_buys(spark, tmp_path):
+    lots, bought = [lot("DEAD", SOON, 10), lot("BUYS", LATER, 3)], [(9, MILK, "BUYS", "closed", "live")]
+    folder = plan(tmp_path, lots, {1: 10, 2: 8}, dict.fromkeys([1, 2], ["DEAD", "BUYS"]), po_base_table=bought)
+    assert rows_of(queries.purchase_suggestions(spark, folder)) == [("BUYS", MILK, "buying", 1, 8, 3, 5)]
+
+
+def test_the_lots_left_to_expire_add_up_to_what_their_pool_has_left(spark, tmp_path):
+    lots = [lot("A", f"2026-04-{day}", units) for day, units in {10: 2, 15: 4, 16: -1, 20: 5}.items()]
+    folder = plan(tmp_path, [*lots, lot("A", LATER, 9)], {1: 3}, {1: ["A"]}, stg_sku_master=[(MILK, "", "", "2.50")])
+    left = queries.expiry_write_off_risk(spark, folder)
+    assert rows_of(left, "days_left", "units", "stock_value") == [(1, 3, 7.5), (6, 4, 10.0)]
+
+
+def test_no_transfers_are_issued_for_an_allocation_that_fails_its_audit(spark, tmp_path, target, monkeypatch):
+    folder = plan(tmp_path, [lot("A", SOON, 5)], {1: 5, 2: 5, 3: 5}, {}, po_base_table=[(2, MILK, "A", "open")])
+    grants = [(store, MILK, "A", "in_30", units) for store, units in [(1, 4), (1, 4), (2, 1), (9, -1)]]
+    columns = "store_id long, product_variant_id long, mh_id string, expiry_bucket string, final_alloc long"
+    monkeypatch.setattr(replenishment, "allocate", lambda inputs, run_date: spark.createDataFrame(grants, columns))
+
+    with pytest.raises(StepFailed, match=AUDIT_TABLE):
+        replenishment.replenish(PlanningInputs.read(Namespace(spark, folder)), target, RUN_DATE)
+    assert not target.table(TRANSFER_TABLE).exists()
+    assert dict(rows_of(target.read(AUDIT_TABLE), "rule", "n_violations")) == {
+        "one_row_per_edge": 1,
+        "no_negative_grant": 1,
+        "within_pool_stock": 1,
+        "within_requirement": 1,
+        "nothing_while_order_open": 1,
+        "exactly_the_planned_pairs": 2,
+    }

@@ -3,13 +3,18 @@
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+import pytest
+
 from stockweave.inventory.cover import cover_by_day, cover_on, top_up_requirement
+from stockweave.inventory.rebalancing import moves_within_cities
+from stockweave.inventory.signals import reorder_levels, suspicious_silences
 from stockweave.models.dimensions import product_dimension
 from stockweave.models.facts import PER_ORDER_AND_PRODUCT, line_facts, order_facts, stock_facts, with_line_columns
 from stockweave.quality.completeness import late_arrivals
 from stockweave.quality.keys import key_violations
+from stockweave.quality.prices import unusual_prices
 from stockweave.sales.products import abc_classes, best_sellers_per_store
-from stockweave.sales.trends import daily_trend
+from stockweave.sales.trends import daily_trend, hourly_workload, weekly_revenue_bridge
 from tests.support import frame, rows_of
 
 RUN_TIME = datetime(2026, 4, 15)
@@ -97,3 +102,43 @@ def test_delays_round_down_and_ignore_clock_changes(spark):
     lines = staged(spark, *[line(store=n, at="2026-03-08 01:30", loaded=at) for n, at in enumerate(arrivals)])
     late = late_arrivals(with_line_columns(lines), allowed_seconds=3600)
     assert rows_of(late, "max_delay_seconds", "late_lines") == [(-1, 0), (3600, 0), (7200, 1)]
+
+
+def test_stock_moves_within_a_city_from_the_largest_surplus(spark):
+    cities = {1: "Pune", 2: " PUNE", 3: "pune", 4: "Agra"}
+    stores = spark.createDataFrame(list(cities.items()), "id long, city string")
+    lines = line_facts(staged(spark, line(store=1, quantity=21), line(store=2, quantity=7)))
+    on_hand = {1: -5, 2: 20, 3: 4, 4: 99}
+    stock = frame(spark, "stg_inventory_snapshots", [(REPORT_DATE, store, 1, n) for store, n in on_hand.items()])
+    moves = moves_within_cities(lines, stock, stores, REPORT_DATE, need_days=3, keep_days=14)
+    assert rows_of(moves) == [("pune", 1, 2, 1, 6), ("pune", 1, 3, 1, 3)]
+
+
+def test_days_without_stock_neither_lower_demand_nor_raise_suspicion(spark):
+    days = [date(2026, 4, n) for n in range(1, 15)]
+    sales = [line(at=str(day), sku=sku, quantity=2) for day in days[:8] for sku in (1, 2)]
+    shelf = [(day, 1, sku, 0 if sku == 2 and day in days[8:13] else 3) for day in days for sku in (1, 2)]
+    lines, stock = line_facts(staged(spark, *sales)), frame(spark, "stg_inventory_snapshots", shelf)
+
+    levels = reorder_levels(lines, stock, days[12], lead_days=2, service_level=0.95).where("sku_id = 2")
+    assert rows_of(levels, "in_days", "safety_stock", "reorder_point", "reorder_now") == [(8, 0, 4, 1)]
+    suspects = suspicious_silences(lines, stock, REPORT_DATE, max_chance=0.01)
+    assert rows_of(suspects, "sku_id", "silent_days", "chance") == [(1, 6, pytest.approx(0.1**6))]
+
+
+def test_a_slipped_decimal_point_is_an_unusual_price_and_a_discount_is_not(spark):
+    lines = staged(spark, *[line(price=price, quantity=2) for price in ("30", "30", "10", "3", "300")])
+    assert rows_of(unusual_prices(line_facts(lines), factor=3), "unit_price", "revenue_gap") == [(3, 54), (300, -540)]
+
+
+def test_volume_price_and_range_add_up_to_the_change_in_revenue(spark):
+    sales = [line(at="2026-04-07", quantity=10, price="5"), line(quantity=14, price="4"), line(sku=2, price="9")]
+    dim_sku = spark.createDataFrame([(1, "Dairy"), (2, "DAIRY")], "id long, category string")
+    bridge = weekly_revenue_bridge(line_facts(staged(spark, *sales)), dim_sku, date(2026, 4, 1))
+    assert rows_of(bridge) == [("dairy", 50, 65, 20, -14, 9)]
+
+
+def test_an_order_counts_in_the_local_hour_of_its_first_line(spark):
+    moments = [(1, "01 03:29"), (1, "01 03:31"), (2, "01 02:30"), (3, "02 03:30")]
+    lines = with_line_columns(staged(spark, *[line(order, f"2026-04-{at}") for order, at in moments]))
+    assert rows_of(hourly_workload(lines), "hour_of_day", "avg_orders", "peak_orders") == [(8, 1.0, 2), (9, 0.5, 1)]

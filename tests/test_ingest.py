@@ -44,11 +44,13 @@ def applied(spark, expression, texts):
 
 
 def awkward_fields(random, n):
-    return ["".join(random.choices(["a", " ", ",", '"', "\n", "\\", "é", "#"], k=random.randrange(6))) for _ in range(n)]
+    characters = ["a", " ", ",", '"', "\n", "\\", "é", "#"]
+    return ["".join(random.choices(characters, k=random.randrange(6))) for _ in range(n)]
 
 
-def records_in(spark, folder):
-    return rows_of(Delivery.from_files(spark, str(folder), FEEDS).records, "feed", "header_line", "record_text")
+def records_in(spark, folder, **options):
+    records = Delivery.from_files(spark, str(folder), FEEDS, **options).records
+    return rows_of(records, "feed", "header_line", "record_text")
 
 
 @pytest.mark.parametrize("data_type", SPELLINGS, ids=str)
@@ -69,7 +71,8 @@ def test_fields_survive_a_round_trip_through_csv(spark):
 
 
 def test_weekly_feeds_are_aligned_and_faults_are_told_apart(spark):
-    week1, week2 = ("orders_week1", "a", "Channel, Order ID ,Quantity"), ("orders_week2", "b", "order_id,Promo!,quantity")
+    week1 = ("orders_week1", "a", "Channel, Order ID ,Quantity")
+    week2 = ("orders_week2", "b", "order_id,Promo!,quantity")
     delivered = [
         (*week1, "app,1,2"),
         (*week2, "2,Flash ,3"),
@@ -116,13 +119,35 @@ def test_files_are_found_by_feed_and_keep_their_own_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["small file", "large file"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
-def test_records_with_line_breaks_come_back_exactly(spark, tmp_path, line_end):
+def test_records_with_line_breaks_come_back_exactly(spark, tmp_path, line_end, whole_file_bytes):
     random = Random(2)
     texts = [csv_line([str(n), *awkward_fields(random, 2)]) for n in range(2000)]
     texts += ['1,"a\r\nb\n\nc",z', '2,5" nail,z', f'3,"{"long, " * 5000}\n",z', "4", "\\"]
     (tmp_path / "sku_master.csv").write_bytes(line_end.join(["id,name,category", *texts]).encode())
-    assert records_in(spark, tmp_path) == in_order(("sku_master", "id,name,category", text) for text in texts)
+    expected = in_order(("sku_master", "id,name,category", text) for text in texts)
+    assert records_in(spark, tmp_path, whole_file_bytes=whole_file_bytes) == expected
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    random = Random(3)
+    texts = [csv_line(awkward_fields(random, 3)) for _ in range(2000)] + [csv_line(["1", "a\r\n\n" * 3000, "z"])]
+    (tmp_path / "sku_master.csv").write_bytes(line_end.join(["\ufeffid,name,category", "", *texts, ""]).encode())
+
+    records = Delivery.from_files(spark, str(tmp_path), FEEDS, whole_file_bytes=0).records
+    assert records.select(F.spark_partition_id()).distinct().count() >= 4
+    assert rows_of(records, "header_line", "record_text") == in_order(("id,name,category", text) for text in texts)
+
+
+@pytest.mark.parametrize(
+    "content", ['a,b\n1,"never closed\n2,x\n', 'a,b\n1,5" nail\n2,x\n3,6" nail\n', 'a,b\r1,"x\ry"\r2,z\r']
+)
+def test_counting_quotes_is_given_up_where_it_would_misread_a_file(spark, tmp_path, content):
+    (tmp_path / "sku_master.csv").write_bytes(content.encode())
+    assert records_in(spark, tmp_path, whole_file_bytes=0) == records_in(spark, tmp_path) != []
 
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):

@@ -139,3 +139,23 @@ def test_reports_and_allocation_from_stored_live_tables(spark, messy_dir, target
 def test_any_ready_made_query_runs_from_the_command_line(spark, messy_dir, target):
     main(["query", "check_warehouse_ids", messy_dir, target.path], spark)
     assert_matches_sql(target.read("result_check_warehouse_ids"), messy_dir, load_sql("check_warehouse_ids"))
+
+
+def test_a_querys_parameters_can_be_set_from_the_command_line(spark, messy_dir, target):
+    command = ["query", "days_of_cover", messy_dir, target.path, "--set"]
+    main([*command, "report_date=2026-04-09"], spark)
+    history = load_sql("rolling_days_of_cover")
+    that_day = f"SELECT * EXCLUDE (snapshot_date) FROM ({history}) WHERE snapshot_date = '2026-04-09'"
+    assert_matches_sql(target.read("result_days_of_cover"), messy_dir, that_day)
+    with pytest.raises(ValueError, match="no parameter day; it takes report_date"):
+        main([*command, "day=2026-04-09"], spark)
+
+
+def test_compacting_lists_unused_folders_and_leaves_them_in_place(spark, target, capsys):
+    table = target.table("numbers")
+    for _ in range(2):
+        table.append(spark.range(1))
+    appended = table.folders()
+    main(["compact", target.path], spark)
+    assert sorted(capsys.readouterr().out.split()) == sorted(appended)
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(*appended)) == [(0,), (0,)]

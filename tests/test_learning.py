@@ -101,7 +101,8 @@ def test_category_predictions(spark, data_dir, has_signal, target):
 
 def test_categories_ignore_case_and_never_learn_from_held_out_products(spark):
     products = [(1, "Süße Milch", "Dairy"), (2, "chips", "Snacks"), (3, "nuts", "Snacks"), (5, "SÜSSE", "Held out")]
-    dim_sku = spark.createDataFrame([*products, (6, "süße", None), (7, None, " ")], "id long, name string, category string")
+    products += [(6, "süße", None), (7, None, " ")]
+    dim_sku = spark.createDataFrame(products, "id long, name string, category string")
     predicted = dict(rows_of(category_predictions(dim_sku), "sku_id", "predicted_category"))
     assert [predicted[sku] for sku in (5, 6, 7)] == ["dairy", "dairy", "snacks"]
 

@@ -67,7 +67,8 @@ def test_a_resent_order_replaces_all_its_lines_on_any_date(spark, target):
 
     for _ in range(2):
         merges.merge_orders(delivery, target)
-        assert rows_of(table.read(), "order_id", "order_date_ist") == [(None, FIRST), (1, THIRD), (1, THIRD), (2, SECOND)]
+        merged = rows_of(table.read(), "order_id", "order_date_ist")
+        assert merged == [(None, FIRST), (1, THIRD), (1, THIRD), (2, SECOND)]
     assert table.folders([SECOND]) == untouched
     assert rows_of(target.read("lines_without_order"), "order_date_ist") == [(THIRD,)]
 
@@ -75,7 +76,8 @@ def test_a_resent_order_replaces_all_its_lines_on_any_date(spark, target):
 def test_daily_sales_redo_only_the_days_with_new_lines(spark, tmp_path, target):
     table = target.table("daily_sales")
     early = [line(1, FIRST), line(2, SECOND), line(3, None)]
-    late = [line(2, SECOND, 4, "2026-04-05 00:00:00.000001"), line(4, None, 1, "2026-04-06"), line(5, THIRD, 1, "2026-04-06")]
+    late = [line(2, SECOND, 4, "2026-04-05 00:00:00.000001")]
+    late += [line(4, None, 1, "2026-04-06"), line(5, THIRD, 1, "2026-04-06")]
     main(["refresh-sales", write_tables(tmp_path / "early", stg_orders=early), target.path], spark)
     untouched = table.folders([FIRST])
 

@@ -11,32 +11,66 @@ from pyspark.sql import functions as F
 from stockweave.operators.as_of import as_of_join
 from stockweave.operators.components import connected_components
 from stockweave.operators.frequent_pairs import frequent_pairs
+from stockweave.operators.joins import fits_broadcast
 from stockweave.operators.queues import match_queues
-from stockweave.operators.ranking import with_running_total
+from stockweave.operators.running import key_total, last_before, sum_before, with_running
 from tests.support import assert_same_rows, rows_of
 
 
-def test_running_total_is_exact_across_ranges(spark, configure):
+@pytest.fixture
+def seven_ranges(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
+
+
+def test_running_total_is_exact_across_ranges(spark, seven_ranges):
     random = Random(1)
     rows = sorted(((n, random.choice([5, 5, 5, n])) for n in range(300)), key=lambda row: (-row[1], row[0]))
     totals = list(accumulate(amount for _, amount in rows))
 
     shuffled = spark.createDataFrame(random.sample(rows, len(rows)), "id int, amount int")
-    result = with_running_total(shuffled, [F.desc("amount"), F.asc("id")], "amount")
+    amount = F.col("amount")
+    running = {"n_before": sum_before(F.lit(1)), "before": sum_before(amount), "total": key_total(amount)}
+    result = with_running(shuffled, [], [F.desc("amount"), F.asc("id")], split=True, **running)
     assert result.select(F.spark_partition_id()).distinct().count() == 7
-    assert_same_rows(result.collect(), [(*row, n + 1, totals[n], totals[-1]) for n, row in enumerate(rows)])
+    assert_same_rows(result.collect(), [(*row, n, totals[n] - row[1], totals[-1]) for n, row in enumerate(rows)])
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_running_values_are_the_same_whether_or_not_keys_are_cut(spark, seven_ranges, split):
+    random = Random(6)
+    keys = [random.choice(["hot", "hot", None, f"key {n % 40}"]) for n in range(600)]
+    rows = [
+        (key, n, None if 100 < n < 500 and key == "hot" else random.choice([None, -3, n])) for n, key in enumerate(keys)
+    ]
+    expected = []
+    for key, place, value in rows:
+        values = {n: v for k, n, v in rows if k == key and v is not None}
+        earlier = [v for n, v in values.items() if n < place]
+        total = sum(values.values()) if values else None
+        expected.append((key, place, value, sum(earlier), earlier[-1] if earlier else None, total))
 
+    value = F.col("value")
+    running = {"before": sum_before(value), "last": last_before(value), "total": key_total(value)}
+    shuffled = spark.createDataFrame(random.sample(rows, len(rows)), "key string, place int, value int")
+    assert_same_rows(with_running(shuffled, ["key"], [F.asc("place")], split, **running).collect(), expected)
 
-def test_as_of_join_takes_the_latest_change_at_or_before_each_event(spark):
+
+@pytest.mark.parametrize(("threshold", "fits"), [("2k", True), ("1KB", False), ("1240b", True), ("-1", False)])
+def test_a_broadcast_is_measured_against_the_sessions_threshold(spark, configure, threshold, fits):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    assert fits_broadcast(spark.range(10).withColumn("text", F.lit("é" * 50))) == fits
+
+
+@pytest.mark.parametrize("short_history", [0, 5, 32], ids=["timeline", "both", "lookup"])
+def test_as_of_join_takes_the_latest_change_at_or_before_each_event(spark, seven_ranges, short_history):
     random = Random(2)
     moments = [datetime(2026, 4, 1) + timedelta(hours=6 * n) for n in range(40)]
-    changes = [(key, moment, random.randrange(100)) for key in range(1, 6) for moment in random.sample(moments, 2 * key)]
+    changes = [(key, at, random.randrange(100)) for key in range(1, 6) for at in random.sample(moments, 2 * key)]
     changes += [(1, None, -1), (6, None, -6)]
     events = [(key, moment) for key in range(7) for moment in moments] * 2
 
     def in_force(key, moment):
-        earlier = [(since or datetime.min, value) for k, since, value in changes if k == key and (since or moment) <= moment]
+        earlier = [(at or datetime.min, value) for k, at, value in changes if k == key and (at or moment) <= moment]
         return max(earlier)[1] if earlier else None
 
     result = as_of_join(
@@ -45,11 +79,13 @@ def test_as_of_join_takes_the_latest_change_at_or_before_each_event(spark):
         key="key",
         time="at",
         value="price",
+        short_history=short_history,
     )
     assert_same_rows(result.collect(), [(*event, in_force(*event)) for event in events])
 
 
-def test_queues_are_matched_unit_by_unit(spark):
+@pytest.mark.parametrize("split", [False, True])
+def test_queues_are_matched_unit_by_unit(spark, seven_ranges, split):
     random = Random(3)
     demands, supplies = (
         [(key, n, random.randint(1, 4)) for key in range(30) for n in range(random.randrange(6))] for _ in range(2)
@@ -66,6 +102,7 @@ def test_queues_are_matched_unit_by_unit(spark):
         [F.asc("taker")],
         [F.asc("lot")],
         "units",
+        split,
     )
     assert_same_rows(result.collect(), [(*met, quantity) for met, quantity in expected.items()])
 
@@ -86,9 +123,8 @@ def test_components_are_found_within_each_graph(spark, configure):
 @pytest.mark.parametrize(("min_baskets", "block_size"), [(1, 4), (3, 2), (5, 6)])
 def test_frequent_pairs_equal_counting_every_pair(spark, min_baskets, block_size):
     random = Random(5)
-    members = [
-        (basket, int(random.triangular(0, 60, 0))) for basket in range(40) for _ in range(random.choice([1, 3, 6, 15, 50]))
-    ]
+    sizes = [1, 3, 6, 15, 50]
+    members = [(basket, int(random.triangular(0, 60, 0))) for basket in range(40) for _ in range(random.choice(sizes))]
     baskets = defaultdict(set)
     for basket, item in members:
         baskets[basket].add(item)

@@ -23,7 +23,12 @@ WITHOUT_SQL = {
 }
 
 # The only results that have rows when every input is empty.
-ROWS_WITHOUT_INPUT = {"build_live_tables": 5, "order_schema_drift": 1, "profile_staging_columns": 22}
+ROWS_WITHOUT_INPUT = {
+    "build_live_tables": 5,
+    "check_allocation_balances": 6,
+    "order_schema_drift": 1,
+    "profile_staging_columns": 22,
+}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))

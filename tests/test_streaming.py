@@ -14,7 +14,7 @@ from stockweave.sources.tables import Namespace
 from stockweave.streaming.batches import arriving_files
 from stockweave.streaming.lines import append_lines
 from tests.messy_tables import messy_tables
-from tests.support import arrow_table, rows_of, write_tables
+from tests.support import AS_IF_HUGE, arrow_table, rows_of, write_tables
 
 ORDERS, COUNTS = "stg_orders", "stg_inventory_snapshots"
 
@@ -87,19 +87,23 @@ def test_batches_order_and_a_crash_do_not_change_the_result(spark, tmp_path, mes
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, stream):
     backlog = stream("order-lines").deliver([line(1, None)]).deliver([]).deliver([line(1, None)])
-    append_lines(arriving_files(spark, str(backlog.inbox), ORDERS, bytes_per_batch=1), backlog.target).awaitTermination()
+    file_by_file = arriving_files(spark, str(backlog.inbox), ORDERS, bytes_per_batch=1)
+    append_lines(file_by_file, backlog.target).awaitTermination()
     table = backlog.target.table("order_lines")
     assert (table.progress(), rows_of(table.read(), "id")) == ({"batch_id": 2}, [("1__7",), ("1__7",)])
 
 
 def test_a_stream_refuses_a_table_that_is_ahead_of_its_checkpoint(spark, stream):
     lines = stream("order-lines").deliver([line(1, None)])
-    lines.target.table("order_lines").replace(spark.sql("SELECT 1 AS id, current_date AS order_date_ist"), {"batch_id": 9})
+    stored = spark.sql("SELECT 1 AS id, current_date AS order_date_ist")
+    lines.target.table("order_lines").replace(stored, {"batch_id": 9})
     with pytest.raises(StreamingQueryException, match="count rows twice"):
         lines.run()
 
 
-def test_a_repeat_is_dropped_however_late_it_comes(stream):
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["ordinary", "as if huge"])
+def test_a_repeat_is_dropped_however_late_it_comes(stream, configure, settings):
+    configure(settings)
     distinct = stream("distinct-lines")
     distinct.deliver([line(1, "2026-04-01"), line(2, None), line(3, "2030-01-01")]).run()
     stored = distinct.deliver([line(1, "2026-04-01", loaded="2031-01-01"), line(2, None), line(4, "2001-01-01")]).run()
@@ -125,7 +129,8 @@ def test_a_late_line_corrects_its_local_hour(stream):
 
 def test_a_late_line_revises_the_next_days_flag_and_its_order_counts_once(stream):
     trend = stream("daily-trend")
-    assert trend.deliver([line(1, "2026-04-01"), line(2, "2026-04-02")]).run().where("is_20_pct_drop_flag = 1").isEmpty()
+    level = trend.deliver([line(1, "2026-04-01"), line(2, "2026-04-02")]).run()
+    assert level.where("is_20_pct_drop_flag = 1").isEmpty()
     assert rows_of(trend.deliver([line(1, "2026-04-01")]).run()) == [
         (date(2026, 4, 1), 1, 2, 20, None, 0),
         (date(2026, 4, 2), 1, 1, 10, 20, 1),
@@ -139,7 +144,9 @@ def test_an_older_count_never_replaces_a_newer_one(stream):
     assert rows_of(stored.drop("store_group")) == [(1, 7, date(2026, 4, 2), None), (1, 8, date(2026, 4, 2), 4)]
 
 
-def test_a_late_sale_moves_the_sellout_earlier(stream):
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["ordinary", "as if huge"])
+def test_a_late_sale_moves_the_sellout_earlier(stream, configure, settings):
+    configure(settings)
     alerts = stream("sellout-alerts")
     assert alerts.deliver([line(1, "2026-04-02 08:00", 2), line(2, "2026-04-02 08:10", 2)]).run().isEmpty()
     raised = alerts.deliver([line(3, "2026-04-02 12:00")]).run()

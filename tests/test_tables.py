@@ -81,6 +81,15 @@ def test_columns_may_be_added_but_not_lost(table, days):
         table.append(days((4, MONDAY, 1)))
 
 
+def test_compacting_rewrites_only_scattered_partitions_and_keeps_the_progress(table, days):
+    table.append(days((3, MONDAY, 1), (4, None, 1)), {"batch_id": 4})
+    rows, tuesday = rows_of(table.read()), table.folders([TUESDAY])
+    for _ in range(2):
+        table.compact()
+        assert (rows_of(table.read()), table.folders([TUESDAY]), len(table.folders())) == (rows, tuesday, 3)
+        assert (table.version(), table.progress()) == (3, {"loaded": 1, "batch_id": 4})
+
+
 def test_a_published_version_is_never_overwritten(spark, table):
     with pytest.raises(FileExistsError):
         Folder(spark, table.path).add_text("_published/0000000001.json", "{}")
