@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockweave.allocation.inputs import PAIR
 from stockweave.functions.numeric import flag
+from stockweave.operators.joins import peer
 
 
 def planned_pairs(base: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def pair_eligibility(base: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     overall = F.when(any_open, "OPEN").when(any_closed, "CLOSED").when(F.col("po_row_cnt") > 0, "OTHER")
     return (
         planned_pairs(base)
-        .join(purchase_status(purchase_orders), PAIR, "left")
+        .join(peer(purchase_status(purchase_orders)), PAIR, "left")
         .select(
             *PAIR,
             "po_row_cnt",

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockweave.allocation.inputs import PAIR, POOL, PRODUCT, WAREHOUSE_PRODUCT
+from stockweave.allocation.inputs import BY_PAIR, BY_POOL, POOL, PRODUCT, WAREHOUSE_PRODUCT
 from stockweave.allocation.network import BUYING
 from stockweave.allocation.supply import EXPIRING, netted_lots, picking_order, stock_pools
 from stockweave.functions.numeric import at_least_zero, or_zero, sum_or_zero, total_before
@@ -20,7 +20,7 @@ def purchase_needs(allocation: DataFrame) -> DataFrame:
     A store's shortfall goes to its most preferred warehouse, among those that still buy the
     product if there are any. What that warehouse has left over is used up first.
     """
-    preference = Window.partitionBy(*PAIR).orderBy(F.col("mh_type") != BUYING, "mh_pref_rank", "mh_id")
+    preference = Window.partitionBy(*BY_PAIR).orderBy(F.col("mh_type") != BUYING, "mh_pref_rank", "mh_id")
     is_short = (F.col("eligible") == 1) & (F.col("store_unmet") > 0)
     return (
         allocation.dropna(subset="mh_id")
@@ -54,7 +54,7 @@ def unclaimed_expiring_lots(
     drawn = allocation.groupBy(*POOL).agg(F.sum("final_alloc").alias("drawn"))
     pools = stock_pools(stock_lots, run_date).where(is_expiring).join(drawn, POOL, "left")
     # A pool has one lot per picking date, so only the calendar sets the size of this window.
-    start = total_before(F.col("available_qty"), Window.partitionBy(*POOL).orderBy(*picking_order()))
+    start = total_before(F.col("available_qty"), Window.partitionBy(*BY_POOL).orderBy(*picking_order()))
     units = F.least(start + F.col("available_qty"), F.col("mh_inventory_qty")) - F.greatest(start, or_zero("drawn"))
     lots = (
         netted_lots(stock_lots, run_date)

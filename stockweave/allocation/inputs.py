@@ -18,6 +18,10 @@ WAREHOUSE_PRODUCT = ["mh_id", PRODUCT]
 POOL = [*WAREHOUSE_PRODUCT, "expiry_bucket"]
 EDGE = [*PAIR, "mh_id", "expiry_bucket"]
 
+# The same keys for windows. With the product first, each sort leaves the rows nearly in order for the next.
+BY_PAIR = [PRODUCT, "store_id"]
+BY_POOL = [PRODUCT, "mh_id", "expiry_bucket"]
+
 # A pair with every slot filled, and stock in both expiry buckets of each.
 EDGES_PER_PAIR = 2 * len(WAREHOUSE_SLOTS)
 
@@ -43,8 +47,11 @@ class PlanningInputs:
     requirement: DataFrame
 
     def __post_init__(self) -> None:
-        """Refuse a requirement table that repeats a pair, since that pair would be served twice."""
-        repeated = self.requirement.groupBy(*PAIR).count().where(F.col("count") > 1).first()
+        """Refuse a requirement table that repeats a pair, since that pair would be served twice.
+
+        Rows without a store or a product match no pair, so they are no reason to stop.
+        """
+        repeated = self.requirement.dropna(subset=PAIR).groupBy(*PAIR).count().where(F.col("count") > 1).first()
         if repeated:
             raise ValueError(f"the requirement table repeats store {repeated.store_id} and product {repeated[PRODUCT]}")
 

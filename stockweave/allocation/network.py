@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.allocation.demand import pair_eligibility, planned_pairs
-from stockweave.allocation.inputs import EDGE, PAIR, PRODUCT, WAREHOUSE_PRODUCT, PlanningInputs
+from stockweave.allocation.inputs import BY_PAIR, EDGE, PAIR, PRODUCT, WAREHOUSE_PRODUCT, PlanningInputs
 from stockweave.allocation.supply import buying_warehouses, stock_pools
 from stockweave.functions.text import is_filled
 from stockweave.operators.components import connected_components
-from stockweave.operators.joins import lookup
+from stockweave.operators.joins import lookup, peer
 from stockweave.operators.rows import union_all
 from stockweave.sources.schemas import WAREHOUSE_SLOTS
 from stockweave.sources.scratch import durable
@@ -54,7 +54,8 @@ def with_candidates(pairs: DataFrame, selection: DataFrame, store_links: DataFra
     """One row per pair and warehouse that may supply it; a pair with none keeps a row of nulls."""
     fallbacks = store_warehouses(store_links).toDF("linked_store", "linked_mh")
     falls_back = (F.col("store_id") == F.col("linked_store")) & F.col("mh_id").isNull() & F.col(PRODUCT).isNotNull()
-    linked = pairs.join(_best_ranks(_filled_slots(selection, PAIR)), PAIR, "left").join(fallbacks, falls_back, "left")
+    selected = _best_ranks(_filled_slots(selection, PAIR))
+    linked = pairs.join(peer(selected), PAIR, "left").join(fallbacks, falls_back, "left")
     rank = F.when(F.col("linked_mh").isNotNull(), FALLBACK_RANK).otherwise(F.col("mh_pref_rank"))
     return _with_source(
         linked.select(*pairs.columns, F.coalesce("mh_id", "linked_mh").alias("mh_id"), rank.alias("mh_pref_rank"))
@@ -69,7 +70,7 @@ def supply_edges(inputs: PlanningInputs, run_date: date) -> DataFrame:
     one join, which Spark can split where most stores draw on the same pool.
     """
     needs = inputs.requirement.select(*PAIR, "requirement")
-    pairs = pair_eligibility(inputs.base, inputs.purchase_orders).join(needs, PAIR, "left")
+    pairs = pair_eligibility(inputs.base, inputs.purchase_orders).join(peer(needs), PAIR, "left")
     buying = buying_warehouses(inputs.purchase_orders).withColumn("buys", F.lit(True))
     offers = stock_pools(inputs.stock_lots, run_date).join(buying, WAREHOUSE_PRODUCT, "full")
     mh_type = F.when(F.col("buys"), BUYING).when(F.col("mh_id").isNotNull(), DEAD)
@@ -93,7 +94,7 @@ def planning_groups(base: DataFrame, selection: DataFrame, store_links: DataFram
     links = durable(
         with_candidates(planned_pairs(base), selection, store_links)
         .dropna(subset="mh_id")
-        .select(*PAIR, "mh_id", F.min("mh_id").over(Window.partitionBy(*PAIR)).alias("node"))
+        .select(*PAIR, "mh_id", F.min("mh_id").over(Window.partitionBy(*BY_PAIR)).alias("node"))
     )
     stores, node = links.where(F.col("mh_id") == F.col("node")), [PRODUCT, "node"]
     group = Window.partitionBy(PRODUCT, "component")

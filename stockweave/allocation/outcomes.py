@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.allocation.inputs import PAIR, POOL, PRODUCT
+from stockweave.allocation.inputs import BY_POOL, PAIR, POOL, PRODUCT
 from stockweave.functions.numeric import or_zero, ratio, sum_or_zero
 from stockweave.models.dimensions import with_store
 from stockweave.operators.joins import lookup
@@ -69,7 +69,7 @@ def shortage_causes(allocation: DataFrame, pools: DataFrame, split: bool = False
     """One cause for each pair left short, telling real shortage from stock in the wrong place."""
     by_store = [F.asc("store_id")]
     pairs = (
-        with_running(allocation, POOL, by_store, split, drawn=key_total(F.col("final_alloc")))
+        with_running(allocation, BY_POOL, by_store, split, drawn=key_total(F.col("final_alloc")))
         .groupBy(*PAIR, "eligible", "store_unmet")
         .agg(
             F.count("mh_id").alias("n_candidates"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from stockweave.allocation.inputs import EDGE, PAIR, POOL, PRODUCT, PlanningInputs
+from stockweave.allocation.inputs import BY_PAIR, BY_POOL, EDGE, PRODUCT, PlanningInputs
 from stockweave.allocation.network import supply_edges
 from stockweave.allocation.two_pass import (
     can_be_served,
@@ -54,7 +54,7 @@ def fair_share(inputs: PlanningInputs, run_date: date) -> DataFrame:
 
     rationed = F.when(asked > stock, share_of(before + ask) - share_of(before)).otherwise(ask)
     edges = serve(inputs, run_date)
-    edges = with_running(edges, POOL, store_precedence(), inputs.has_hot_product, asked=key_total(ask))
+    edges = with_running(edges, BY_POOL, store_precedence(), inputs.has_hot_product, asked=key_total(ask))
     return edges.select(*EDGE, ask, rationed.alias("fair_alloc"), F.col("final_alloc").alias("two_pass_alloc"))
 
 
@@ -95,12 +95,12 @@ def _grant_once(edges: DataFrame, number: int, split: bool) -> DataFrame:
     unmet, pool_left, ask, grant = F.col("unmet"), F.col("pool_left"), F.col("ask"), F.col("grant")
     asking = edges.withColumn("ask", portion(pool_left, unmet, total_before(pool_left, pools_of_pair())))
     return (
-        with_running(asking, POOL, store_precedence(), split, asked_before=sum_before(ask), asked=key_total(ask))
+        with_running(asking, BY_POOL, store_precedence(), split, asked_before=sum_before(ask), asked=key_total(ask))
         .withColumn("grant", portion(ask, pool_left, F.col("asked_before")))
         .withColumns(
             {
                 "pool_left": at_least_zero(pool_left - F.col("asked")),
-                "unmet": unmet - F.sum(grant).over(Window.partitionBy(*PAIR)),
+                "unmet": unmet - F.sum(grant).over(Window.partitionBy(*BY_PAIR)),
                 "first_round_alloc": F.coalesce("first_round_alloc", grant),
                 "total_alloc": F.col("total_alloc") + grant,
                 "last_round": F.when(grant > 0, number).otherwise(F.col("last_round")),
@@ -171,7 +171,7 @@ def _settle(queue: DataFrame) -> DataFrame:
     edges = queue.withColumn("pool_left_before", F.col("mh_inventory_qty"))
     while True:
         needing = edges.withColumn("need", at_least_zero(F.col("requirement") - total_before(left, pools_of_pair())))
-        queued = with_running(needing, POOL, store_precedence(), split=True, needed_before=sum_before(need))
+        queued = with_running(needing, BY_POOL, store_precedence(), split=True, needed_before=sum_before(need))
         really_left = at_least_zero(F.col("mh_inventory_qty") - F.col("needed_before"))
         if queued.where(really_left != left).isEmpty():
             return queued.select(*edges.columns, F.least(need, left).alias("greedy_alloc"))

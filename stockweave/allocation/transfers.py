@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.allocation.inputs import PAIR, POOL
+from stockweave.allocation.inputs import BY_POOL, PAIR, POOL
 from stockweave.allocation.supply import EXPIRING, LASTING, netted_lots, picking_order
 from stockweave.allocation.two_pass import store_precedence
 from stockweave.functions.numeric import sum_or_zero
@@ -34,7 +34,8 @@ def pick_list(allocation: DataFrame, stock_lots: DataFrame, run_date: date, spli
     """The picking dates to take each store's units from: earliest first, undated lots last."""
     lots = netted_lots(stock_lots, run_date).withColumnRenamed("available_qty", "pick_qty")
     orders = _grants(allocation).select(*POOL, "store_id", "requirement", F.col("final_alloc").alias("pick_qty"))
-    return match_queues(orders, lots, POOL, store_precedence(), picking_order(), "pick_qty", split).drop("requirement")
+    picks = match_queues(orders, lots, BY_POOL, store_precedence(), picking_order(), "pick_qty", split)
+    return picks.select(*POOL, "store_id", "picking_date", "pick_qty")
 
 
 def changed_transfers(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockweave.allocation.inputs import PAIR, POOL, PRODUCT, PlanningInputs
+from stockweave.allocation.inputs import BY_PAIR, BY_POOL, PAIR, PRODUCT, PlanningInputs
 from stockweave.allocation.network import BUYING, ELIGIBILITY_COLUMNS, supply_edges
 from stockweave.allocation.supply import LASTING
 from stockweave.functions.numeric import at_least_zero, flag, or_zero, total_before
@@ -30,7 +30,7 @@ def allocate(inputs: PlanningInputs, run_date: date) -> DataFrame:
     """
     split = inputs.has_hot_product
     granted = share_pools(spread_requirements(supply_edges(inputs, run_date), split), split)
-    store_total = F.sum("final_alloc").over(Window.partitionBy(*PAIR))
+    store_total = F.sum("final_alloc").over(Window.partitionBy(*BY_PAIR))
     return granted.withColumn("store_total_allocated", store_total).select(
         *PAIR,
         *ELIGIBILITY_COLUMNS,
@@ -68,7 +68,7 @@ def can_be_served() -> Column:
 
 def pools_of_pair() -> WindowSpec:
     """A pair's pools in the order in which it asks them: by tier, then the fullest first."""
-    return Window.partitionBy(*PAIR).orderBy(*pool_preference())
+    return Window.partitionBy(*BY_PAIR).orderBy(*pool_preference())
 
 
 def pool_preference() -> list[Column]:
@@ -112,7 +112,7 @@ def spread_requirements(edges: DataFrame, split: bool = False) -> DataFrame:
 def share_pools(desired: DataFrame, split: bool = False) -> DataFrame:
     """Second pass: what each pool can really give to the stores that ask it."""
     ask, stock, before = F.col("desired_alloc"), F.col("mh_inventory_qty"), F.col("mh_demand_before")
-    return with_running(desired, POOL, store_precedence(), split, mh_demand_before=sum_before(ask)).withColumns(
+    return with_running(desired, BY_POOL, store_precedence(), split, mh_demand_before=sum_before(ask)).withColumns(
         {
             "mh_demand_before": F.when(can_be_served(), before),
             "mh_remaining_before": F.when(can_be_served(), at_least_zero(stock - before)),

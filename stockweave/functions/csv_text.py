@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     IntegerType,
+    IntegralType,
     LongType,
     StringType,
     TimestampNTZType,
@@ -42,19 +43,20 @@ MISSING_MARKERS = (
 )
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+_OPENED = r'"([^"]*+(?:""[^"]*+)*+)'
+_QUOTED = _OPENED + '"'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
-_UNFINISHED_RECORD = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+\z'
+_UNFINISHED_RECORD = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_OPENED}\z'
 
-# How a valid value of each type is spelled; the first group is the part that is cast.
-_WHOLE_NUMBER = r"([+-]?\d++)(?:\.0)?"
+# How a valid value of each type is spelled.
+_WHOLE_NUMBER = r"[+-]?\d++(?:\.0)?"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _SPELLINGS = {
     IntegerType: _WHOLE_NUMBER,
     LongType: _WHOLE_NUMBER,
-    DecimalType: r"([+-]?(?:\d++\.?\d*+|\.\d++))",
-    DateType: rf"({_DAY})",
-    TimestampNTZType: rf"({_DAY}[ T]\d\d:\d\d:\d\d)",
+    DecimalType: r"[+-]?(?:\d++\.?\d*+|\.\d++)",
+    DateType: _DAY,
+    TimestampNTZType: rf"{_DAY}[ T]\d\d:\d\d:\d\d",
 }
 
 
@@ -69,9 +71,14 @@ def ends_inside_quotes(record: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """Array of a record's fields, each still in its quotes."""
+    """Array of a record's fields, without their enclosing quotes and with doubled quotes made single."""
     around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(around_quotes, _unquote)).otherwise(F.split(record, ","))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def quote(text: Column) -> Column:
@@ -80,20 +87,16 @@ def quote(text: Column) -> Column:
     return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
 
 
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes, and with doubled quotes made single."""
-    inside = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
-
-
 def is_given(text: Column) -> Column:
-    """Whether an unquoted field is present, not empty and not a missing-value marker."""
-    return text.isNotNull() & ~text.isin(*MISSING_MARKERS)
+    """Whether an unquoted field is neither empty nor a missing-value marker; null for an absent one."""
+    return ~text.isin(*MISSING_MARKERS)
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:
     """An unquoted field as ``data_type``; null if it is missing, misspelled or does not fit."""
     if isinstance(data_type, StringType):
         return F.when(is_given(text), text)
-    spelled = F.regexp_extract(text, rf"\A *+{_SPELLINGS[type(data_type)]} *+\z", 1)
-    return F.nullif(spelled, F.lit("")).try_cast(data_type)
+    well_spelled = text.rlike(rf"\A *+{_SPELLINGS[type(data_type)]} *+\z")
+    if isinstance(data_type, IntegralType):
+        text = F.substring_index(text, ".", 1)
+    return F.when(well_spelled, text.try_cast(data_type))

@@ -5,7 +5,7 @@ Everything here is arithmetic on ``timestamp_ntz``, so the session's time zone p
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,9 +39,9 @@ def local_hour(utc: Column) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(local_time(utc)))
 
 
-def start_of_local_day(day: date) -> Column:
+def start_of_local_day(day: Column | date) -> Column:
     """UTC timestamp at which a local day begins."""
-    return utc_literal(datetime.combine(day, time.min) - IST_OFFSET)
+    return F.lit(day).cast("timestamp_ntz") - F.lit(IST_OFFSET)
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 KEY_SEPARATOR = "__"
 
+# What stands between the words of a lower-cased column name.
+NAME_SEPARATORS = "[^a-z0-9]+"
+
 
 def surrogate_key(first: str, *others: str) -> Column:
     """The named columns joined into one text key; null if any of them is."""
@@ -28,4 +31,10 @@ def trimmed_or_null(text: Column | str) -> Column:
 
 def clean_name(raw_name: Column) -> Column:
     """Standard column name for a header field: ``" Store-ID "`` becomes ``store_id``."""
-    return F.btrim(F.regexp_replace(F.lower(raw_name), "[^a-z0-9]+", "_"), F.lit("_"))
+    return F.btrim(F.regexp_replace(F.lower(raw_name), NAME_SEPARATORS, "_"), F.lit("_"))
+
+
+def folder_name(text: Column) -> Column:
+    """``text`` if it is a plain upper-case id; else a name with its hash, which any file system keeps apart."""
+    hashed = F.concat_ws("-", F.lit("id"), F.substring(clean_name(text), 1, 32), F.md5(text))
+    return F.when(text.rlike(r"\A[A-Z][A-Z0-9_-]{0,63}\z"), text).otherwise(hashed)

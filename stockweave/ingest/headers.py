@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.functions.csv_text import split_fields, unquote
+from stockweave.functions.csv_text import split_fields
 from stockweave.functions.numeric import flag, sum_or_zero
 from stockweave.functions.text import clean_name
 from stockweave.ingest.feeds import KNOWN_COLUMNS, WEEK1_ORDERS, WEEK2_ORDERS
@@ -80,7 +80,7 @@ def weekly_order_drift(records: DataFrame) -> DataFrame:
 
 
 def _raw_names() -> Column:
-    return F.transform(split_fields(F.col("header_line")), unquote)
+    return split_fields(F.col("header_line"))
 
 
 def _clean_names() -> Column:

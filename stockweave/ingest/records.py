@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockweave.functions.csv_text import is_given, split_fields, typed_value, unquote
+from stockweave.functions.csv_text import is_given, split_fields, typed_value
 from stockweave.functions.numeric import flag
 from stockweave.ingest.feeds import STAGING_TABLES, TYPED_COLUMNS
 from stockweave.ingest.headers import header_layouts, position_of
-from stockweave.operators.joins import broadcast_if_small
+from stockweave.operators.joins import broadcast_if_small, lookup
 from stockweave.sources.csv_files import Delivery
 from stockweave.sources.scratch import durable
 
+# With these problems there is no telling which field is which, so the record is not loaded.
+REFUSED_PROBLEMS = ("header_clash", "too_many_fields")
+
 
 class RecordReader:
     """Reads a delivery's records into declared columns.
@@ -48,30 +48,46 @@ class RecordReader:
         return faulty_records(self._parse(self._records, TYPED_COLUMNS))
 
     def _parse(self, records: DataFrame, schema: StructType) -> DataFrame:
-        def text(name: str) -> Column:
-            return F.col(f"{name}_text")
-
-        n_fields, width, clash = F.size("fields"), F.col("header_width"), F.col("header_clash")
-        problem = (
-            F.when(clash, "header_clash")
+        n_fields, width = F.size("fields"), F.col("header_width")
+        misfit = (
+            F.when(F.col("header_clash"), "header_clash")
             .when(n_fields > width, "too_many_fields")
             .when(n_fields < width, "too_few_fields")
-            .when(reduce(or_, (is_given(text(name)) & F.col(name).isNull() for name in schema.names)), "bad_value")
         )
-        return (
-            records.withColumn("fields", split_fields(F.col("record_text")))
-            .join(self._layouts, "header_line")
-            .withColumns({f"{name}_text": unquote(F.get("fields", position_of(name))) for name in schema.names})
-            .withColumns({column.name: typed_value(text(column.name), column.dataType) for column in schema})
-            .withColumn("problem", problem)
-            .select(
-                *schema.names,
-                "problem",
-                flag(clash | (n_fields > width)).alias("refused"),
-                F.when(F.col("problem").isNotNull(), F.struct(*records.columns)).alias("source"),
-            )
+        texts = _computed_once(
+            lookup(records.withColumn("fields", split_fields(F.col("record_text"))), self._layouts, ["header_line"]),
+            *[F.get("fields", position_of(name)).alias(name) for name in schema.names],
+            misfit.alias("problem"),
+            F.struct(*records.columns).alias("source"),
         )
 
+        checked = [name for name in schema.names if name in TYPED_COLUMNS.names]
+        values = _computed_once(
+            texts,
+            *[typed_value(F.col(column.name), column.dataType).alias(column.name) for column in schema],
+            sum(flag(is_given(F.col(name))) for name in checked).alias("n_given"),
+            F.col("problem"),
+            F.col("source"),
+        )
+
+        n_valid = sum(flag(F.col(name).isNotNull()) for name in checked)
+        problem = F.coalesce("problem", F.when(n_valid < F.col("n_given"), "bad_value"))
+        return values.withColumn("problem", problem).select(
+            *schema.names,
+            "problem",
+            flag(F.col("problem").isin(*REFUSED_PROBLEMS)).alias("refused"),
+            F.when(F.col("problem").isNotNull(), F.col("source")).alias("source"),
+        )
+
+
+def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """A ``select`` that Spark keeps apart from the steps around it.
+
+    Otherwise it copies the parsing into every later filter, and generates one method for all of
+    it that is too long for the JVM to compile. Either makes reading several times slower.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))
+
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The typed rows of all parsed records that were not refused."""
@@ -80,6 +96,4 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
 
 def faulty_records(parsed: DataFrame) -> DataFrame:
     """The parsed records that have a problem, exactly as they were delivered."""
-    fault = F.when(F.col("problem").isNotNull(), F.array(F.struct("source", "problem", "refused")))
-    # A plain filter would be pushed below the parsing, and repeat all of it for each field that it tests.
-    return parsed.select(F.inline(fault)).select("source.*", "problem", "refused")
+    return parsed.where(F.col("problem").isNotNull()).select("source.*", "problem", "refused")

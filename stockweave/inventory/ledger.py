@@ -52,4 +52,4 @@ def daily_ledger(lines: DataFrame, stock_counts: DataFrame) -> DataFrame:
 
 def pair_history() -> WindowSpec:
     """A store and product's days in order. With one row per day, only the calendar sets its size."""
-    return Window.partitionBy(*PAIR).orderBy("snapshot_date")
+    return Window.partitionBy("sku_id", "store_id").orderBy("snapshot_date")

@@ -59,7 +59,7 @@ def suspicious_silences(lines: DataFrame, stock_counts: DataFrame, report_date:
     return (
         _recent_days(lines, stock_counts, report_date)
         .where(in_stock() | sold)
-        .withColumn("last_sale_date", F.max(F.when(sold, day)).over(Window.partitionBy(*PAIR)))
+        .withColumn("last_sale_date", F.max(F.when(sold, day)).over(Window.partitionBy("sku_id", "store_id")))
         .groupBy(*PAIR, "last_sale_date")
         .agg(
             _stock_on(report_date),

@@ -1 +1 @@
-"""Models fitted with Spark ML. Each comes with a measure of its quality on rows it has not seen."""
+"""Fitted models. Each that predicts comes with a measure of its quality on rows it has not seen."""

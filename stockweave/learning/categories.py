@@ -1,46 +1,67 @@
-"""A category for every product from the words in its name, by naive Bayes."""
+"""A category for every product from the words in its name.
+
+Each word learns the category it is most often seen in, and how reliably. The words of a name then
+vote, and one reliable word ("milk") outweighs several vague ones (a brand, "fresh", "x2"). The
+model is a table with a row per word, so neither words nor categories need fit on one machine.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.functions.numeric import flag
 from stockweave.functions.text import trimmed_or_null
+from stockweave.operators.joins import lookup
+from stockweave.operators.rows import first_per_key
 from stockweave.sources.scratch import durable
 
 # One product id in this many is held back to measure accuracy.
 HOLD_OUT_EVERY = 5
 
-# Words are hashed, so the model's size depends on the number of categories alone.
-WORD_BUCKETS = 2**16
+# A word's vote is its reliability to this power.
+VOTE_SHARPNESS = 3
 
 
 def category_predictions(dim_sku: DataFrame) -> DataFrame:
-    """Each product's known and predicted category, and its part in fitting and testing the model."""
+    """Each product's known and predicted category, and its part in fitting and testing the model.
+
+    A name without any known word gets the most common category.
+    """
     known = F.lower(trimmed_or_null("category"))
     split = F.when(known.isNull(), "unlabelled").when(F.col("id") % HOLD_OUT_EVERY == 0, "test").otherwise("train")
     # Going through both cases also folds letters that have two forms in one of them.
-    words = F.regexp_extract_all(F.upper(F.coalesce(F.lower("name"), F.lit(""))), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
+    words = F.array_distinct(F.regexp_extract_all(F.upper(F.lower("name")), F.lit(r"([\p{L}\p{M}\p{N}]+)")))
     products = durable(
         dim_sku.dropna(subset="id").select(
             F.col("id").alias("sku_id"), known.alias("known_category"), split.alias("data_split"), words.alias("words")
         )
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
-    products = hashing.transform(products)
-
-    train = products.where(F.col("data_split") == "train")
-    categories = StringIndexer(inputCol="known_category", outputCol="label").fit(train)
-    if categories.labels:
-        model = NaiveBayes(smoothing=0.1).fit(categories.transform(train))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels)
-        products = naming.transform(model.transform(products))
-    else:
-        products = products.withColumn("predicted_category", F.lit(None).cast("string"))
-    return products.select("sku_id", "known_category", "data_split", "predicted_category")
+    train = products.where(F.col("data_split") == "train").withColumnRenamed("known_category", "category")
+    most_common = train.groupBy("category").count().orderBy(F.desc("count"), "category").limit(1).select("category")
+
+    ballots = lookup(products.select("sku_id", F.explode("words").alias("word")), word_votes(train), ["word"], "inner")
+    tallies = ballots.groupBy("sku_id", "category").agg(F.sum("vote").alias("votes"))
+    winners = first_per_key(tallies, ["sku_id"], [F.desc("votes"), F.asc("category")])
+    predicted = F.coalesce("category", most_common.scalar()).alias("predicted_category")
+    return products.join(winners, "sku_id", "left").select("sku_id", "known_category", "data_split", predicted)
+
+
+def word_votes(train: DataFrame) -> DataFrame:
+    """Fit the model to rows of ``words`` and ``category``: each ``word``, its ``category`` and its ``vote``."""
+    # The added 1 keeps a word that was seen once from looking certain.
+    reliability = F.max("count") / (F.sum("count") + 1)
+    return (
+        train.select("category", F.explode("words").alias("word"))
+        .groupBy("word", "category")
+        .count()
+        .groupBy("word")
+        .agg(
+            F.min_by("category", F.struct(-F.col("count"), "category")).alias("category"),
+            # Decimals add up alike in any order, so equal names always get the same result.
+            (reliability**VOTE_SHARPNESS).cast("decimal(8,7)").alias("vote"),
+        )
+    )
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

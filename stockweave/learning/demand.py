@@ -7,8 +7,9 @@ the weekday pattern, so weekends and outages in the past do not distort the pair
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from itertools import pairwise
 from statistics import fmean
 
 from pyspark.ml.regression import LinearRegression
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from stockweave.functions.numeric import at_least_zero, sum_or_zero
 from stockweave.inventory.cover import RATE_DAYS
 from stockweave.inventory.ledger import PAIR
-from stockweave.learning.history import by_age, feature_vector, weighted
+from stockweave.learning.examples import feature_vector, weighted
 from stockweave.models.facts import lines_in_period
 from stockweave.sources.scratch import durable
 
@@ -29,22 +30,22 @@ SHARE_SPANS = {"yesterday": 1, "week": 7, "month": HISTORY_DAYS}
 
 def demand_forecast(lines: DataFrame, target_day: date) -> DataFrame:
     """Forecast, seven-day baseline and actual units on ``target_day`` for each pair that sold before it."""
+    age = F.datediff(F.lit(target_day), "order_date_ist")
+    # Element n is the demand from n days before the target day on, so that any span is one difference.
+    since = [F.sum(F.when(age <= n, F.col("quantity")).otherwise(0)) for n in range(HISTORY_DAYS + 1)]
     history = durable(
         lines_in_period(lines, before=target_day + timedelta(days=1))
         .where(F.col("quantity") > 0)
         .dropna(subset=PAIR)
         .groupBy(*PAIR)
-        .agg(
-            F.min("order_date_ist").alias("first_sale"),
-            by_age(sum_or_zero, "quantity", "order_date_ist", target_day, HISTORY_DAYS).alias("units"),
-        )
+        .agg(F.min("order_date_ist").alias("first_sale"), F.array(*since).alias("since"))
         .where(F.col("first_sale") < target_day)
-    ).withColumn("baseline_units", _units_on(range(1, RATE_DAYS + 1)) / RATE_DAYS)
+    ).withColumn("baseline_units", _units_before(F.lit(0), RATE_DAYS) / RATE_DAYS)
     return _with_prediction(history).select(
         *PAIR,
         at_least_zero("prediction").alias("forecast_units"),
         "baseline_units",
-        _units_on([0]).alias("actual_units"),
+        F.get("since", 0).alias("actual_units"),
     )
 
 
@@ -63,28 +64,31 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 def _with_prediction(history: DataFrame) -> DataFrame:
     """Fit on the days before the target day and predict it; without two days of trade, use the baseline."""
-    chain = history.agg(*[sum_or_zero(_units_on([age])) for age in range(HISTORY_DAYS + 1)]).first()
-    training_ages = [age for age in range(1, TRAINING_DAYS + 1) if chain[age] and any(chain[age + 1 :])]
-    if not training_ages:
+    totals = history.agg(*[sum_or_zero(F.get("since", n)) for n in range(HISTORY_DAYS + 1)]).first()
+    chain = [0, *(older - newer for newer, older in pairwise(totals))]
+    training_levels = {age: chain[age] for age in range(1, TRAINING_DAYS + 1) if chain[age] and any(chain[age + 1 :])}
+    if not training_levels:
         return history.withColumn("prediction", F.col("baseline_units"))
 
-    days = [F.struct(_units_on([age]).alias("label"), *_estimates(chain, age, chain[age])) for age in training_ages]
     # Slow movers' shares are mostly chance; the last feature lets them be pulled towards the norm.
     features = feature_vector(*map(F.col, SHARE_SPANS), 1 / (1 + F.col("month")))
-    examples = weighted(history.select(F.inline(F.array(*days))).where(F.col("month") > 0))
-    model = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(examples.select("*", features))
+    label = _units_before(F.col("age") - 1, 1).alias("label")
+    days = _with_estimates(history, chain, training_levels).where(F.col("month") > 0)
+    examples = weighted(days.select(label, *SHARE_SPANS)).select("*", features)
+    model = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(examples)
+    return model.transform(_with_estimates(history, chain, {0: _expected_level(chain)}).select("*", features))
 
-    level = _expected_level(chain)
-    return model.transform(history.select("*", *_estimates(chain, 0, level)).select("*", features))
 
+def _with_estimates(history: DataFrame, chain: Sequence[int], levels: Mapping[int, float]) -> DataFrame:
+    """A row per pair and ``age`` in ``levels``: its units if the chain sells that level and an earlier share holds.
 
-def _estimates(chain: Sequence[int], age: int, level: float) -> list[Column]:
-    """A pair's units on the day at ``age`` if the chain sells ``level`` and each earlier share holds."""
-    estimates = []
+    An age counts days before the target day, and ``chain`` has the whole chain's units at each.
+    """
+    age, estimates = F.col("age"), {}
     for name, span in SHARE_SPANS.items():
-        ages = range(age + 1, min(age + span, HISTORY_DAYS) + 1)
-        estimates.append((_units_on(ages) * (level / max(1, sum(chain[n] for n in ages)))).alias(name))
-    return estimates
+        scales = F.lit([level / max(1, sum(chain[n + 1 : n + 1 + span])) for n, level in levels.items()])
+        estimates[name] = _units_before(age, span) * F.get(scales, "place")
+    return history.select("*", F.posexplode(F.lit(list(levels))).alias("place", "age")).withColumns(estimates)
 
 
 def _expected_level(chain: Sequence[int]) -> float:
@@ -94,5 +98,6 @@ def _expected_level(chain: Sequence[int]) -> float:
     return fmean([last_week, fmean(same_weekday or [last_week])])
 
 
-def _units_on(ages: Sequence[int]) -> Column:
-    return F.expr(" + ".join(f"units[{age}]" for age in ages))
+def _units_before(age: Column, days: int) -> Column:
+    """A pair's units on the ``days`` before the day at ``age``, as far as its history goes."""
+    return F.get("since", F.least(age + days, F.lit(HISTORY_DAYS))) - F.get("since", age)

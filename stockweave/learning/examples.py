@@ -1,10 +1,7 @@
-"""Training examples: recent days as arrays, from which the examples of several days can be cut."""
+"""Training examples in the form that Spark ML takes them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +9,6 @@ from pyspark.sql import functions as F
 from stockweave.sources.scratch import durable
 
 
-def by_age(aggregate: Callable[[Column], Column], value: str, day: str, target_day: date, days: int) -> Column:
-    """Aggregate ``value`` per day into an array: the target day at 0, the day before at 1, up to ``days``."""
-    age = F.datediff(F.lit(target_day), day)
-    return F.array(*[aggregate(F.when(age == n, F.col(value))) for n in range(days + 1)])
-
-
 def weighted(examples: DataFrame) -> DataFrame:
     """Each distinct example once, with its number of copies as ``weight``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockweave.functions.numeric import at_least_zero, ratio, sum_or_zero, total_before
 from stockweave.inventory.ledger import PAIR, complete_counts, ledger_entries
-from stockweave.learning.history import by_age, feature_vector, weighted
+from stockweave.learning.examples import feature_vector, weighted
 from stockweave.models.facts import lines_in_period
 from stockweave.sources.scratch import durable
 
@@ -28,14 +28,11 @@ def stockout_risk(lines: DataFrame, stock_counts: DataFrame, target_day: date) -
     since = target_day - timedelta(days=HISTORY_DAYS)
     sales = lines_in_period(lines, since=since, before=target_day).where(F.col("quantity") > 0)
     counts = complete_counts(stock_counts).where(F.col("snapshot_date").between(since, target_day))
-    history = durable(
-        ledger_entries(sales, counts)
-        .groupBy(*PAIR)
-        .agg(
-            by_age(F.min, "closing_qty", "snapshot_date", target_day, HISTORY_DAYS).alias("stock"),
-            by_age(sum_or_zero, "quantity", "snapshot_date", target_day, HISTORY_DAYS).alias("sold"),
-        )
-    )
+    # Days become array elements: the target day at 0, the day before at 1, and so on.
+    days = [F.col("snapshot_date") == target_day - timedelta(days=age) for age in range(HISTORY_DAYS + 1)]
+    stock = F.array(*[F.min(F.when(day, F.col("closing_qty"))) for day in days]).alias("stock")
+    sold = F.array(*[sum_or_zero(F.when(day, F.col("quantity"))) for day in days]).alias("sold")
+    history = durable(ledger_entries(sales, counts).groupBy(*PAIR).agg(stock, sold))
     training = weighted(_examples(history, range(1, TRAINING_DAYS + 1)).dropna(subset="label").drop(*PAIR))
     cases = _examples(history, range(1))
 

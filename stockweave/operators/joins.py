@@ -31,6 +31,14 @@ def null_safe_lookup(rows: DataFrame, index: DataFrame, on: Sequence[str], how:
     return rows.join(index.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def peer(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the other one, so that it is merged and never broadcast.
+
+    Well compressed ids look small to Spark long after building their hash table has become the slowest step.
+    """
+    return rows.hint("merge")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     texts = [F.col(c.name).cast("string") for c in rows.schema if not isinstance(c.dataType, _FIXED_WIDTH)]
@@ -48,6 +56,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop ``rows`` that match no row of ``wanted`` in its columns, as far as that takes no shuffle.
+
+    This only saves work for a later step: rows whose hash happens to match stay, and so do all
+    if the hashes of ``wanted`` do not fit a broadcast.
+    """
+    row_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in wanted.columns])
+    hashes = wanted.select(row_hash.alias("_hash"))
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), row_hash == F.col("_hash"), "left_semi")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,7 +109,8 @@ def update_daily_sales(staged_orders: DataFrame, target: Namespace, arrived_befo
     if done_before := table.progress().get("arrived_before"):
         new_lines = lines.where(loaded_at >= utc_literal(datetime.fromisoformat(done_before)))
 
-    last_arrivals = dict(new_lines.groupBy("order_date_ist").agg(F.max(loaded_at)).collect())
+    arrivals = new_lines.groupBy("order_date_ist").agg(F.max(loaded_at).alias("last"))
+    last_arrivals = dict(arrivals.select(F.col("order_date_ist").cast("string"), "last").collect())
     if not last_arrivals and table.exists():
         return
     just_after_last = max(last_arrivals.values(), default=datetime.min) + timedelta.resolution
@@ -123,12 +124,10 @@ def update_daily_sales(staged_orders: DataFrame, target: Namespace, arrived_befo
     table.replace_partitions(days, last_arrivals, {"arrived_before": complete_before.isoformat()})
 
 
-def _ordered_on(days: Collection[date | None]) -> Column:
+def _ordered_on(days: Collection[str | None]) -> Column:
     """Whether a line is of one of the local days, ``None`` being undated; the scan can skip the rest by it."""
     ordered_at = F.col("order_ts")
     undated = ordered_at.isNull() & F.lit(None in days)
-    dated = [day for day in days if day]
-    if not dated:
-        return undated
-    span = ordered_at.between(start_of_local_day(min(dated)), start_of_local_day(max(dated)) + timedelta(days=1))
-    return undated | (span & F.col("order_date_ist").isin(dated))
+    dated = F.lit([day for day in days if day]).cast("array<date>")
+    span = ordered_at.between(start_of_local_day(F.array_min(dated)), start_of_local_day(F.array_max(dated) + 1))
+    return undated | (span & F.array_contains(dated, F.col("order_date_ist")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockweave.allocation.inputs import PlanningInputs
 from stockweave.allocation.transfers import transfer_lines
 from stockweave.allocation.two_pass import allocate
+from stockweave.functions.text import folder_name
 from stockweave.inventory.cover import top_up_requirement
 from stockweave.plans.steps import step
 from stockweave.quality.balances import allocation_audit
@@ -54,10 +55,10 @@ def store_allocation(inputs: PlanningInputs, target: Namespace, run_date: date)
 def issue_transfers(allocation: DataFrame, target: Namespace, run_date: date) -> DataFrame:
     """Write the transfer lines of ``run_date``, a folder per warehouse; other run dates stay.
 
-    Folders are named by a URL-encoded copy of ``mh_id``, so the id itself stays exactly as it is.
+    Folders are named by a tidied copy of ``mh_id``, so the id itself stays exactly as it is.
     """
     lines = transfer_lines(allocation.where(F.col("run_date") == run_date))
     table = target.table(TRANSFER_TABLE)
     with step(TRANSFER_TABLE):
-        table.replace_partitions(lines.withColumn("warehouse", F.url_encode("mh_id")), [run_date])
+        table.replace_partitions(lines.withColumn("warehouse", folder_name(F.col("mh_id"))), [run_date])
     return table.read([run_date]).select(lines.columns)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stockweave.functions.money import line_revenue
 from stockweave.functions.numeric import flag
 from stockweave.models.dimensions import with_product, with_store
+from stockweave.operators.joins import prefilter
+from stockweave.sources.scratch import durable
 
 # The levels of the store hierarchy from the top, each with the columns that name its groups.
 _LEVELS = {"total": [], "region": ["region"], "city": ["region", "city"], "store": ["region", "city", "store_id"]}
@@ -22,16 +24,16 @@ def order_revenue_by_city_category(
     counted and the lines totalled before they meet, so even a huge order pairs no more than
     its cities with its categories.
     """
-    order_rows = with_store(orders, dim_store, "city").groupBy("order_id", "city").agg(F.count("*").alias("n_rows"))
+    order_rows = durable(with_store(orders, dim_store, "city").groupBy("order_id", "city").count())
     order_values = (
-        with_product(lines, dim_sku, "category")
+        with_product(prefilter(lines, order_rows.select("order_id")), dim_sku, "category")
         .groupBy("order_id", "category")
         .agg(F.sum(line_revenue()).alias("value"))
     )
     return (
         order_rows.join(order_values, "order_id", "left")
         .groupBy("city", "category")
-        .agg(F.sum(F.col("value") * F.col("n_rows")).alias("revenue"))
+        .agg(F.sum(F.col("value") * F.col("count")).alias("revenue"))
         .orderBy(F.desc_nulls_first("revenue"))
     )
 

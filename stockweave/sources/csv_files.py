@@ -66,7 +66,7 @@ class Delivery:
 
 
 def _file_groups(spark: SparkSession, folder: str, feeds: Collection[str], whole_file_bytes: int) -> DataFrame:
-    """The files' addresses by feed, header and the reader that they need."""
+    """The files' addresses by feed, header and the reader they need: no more than Spark's own listing holds."""
     named_after_feed = rf"[/=]({'|'.join(map(re.escape, feeds))})(?:[_-]\d+)*(?:\.[^/]*|/[^/]+)\z"
     line = F.col("value")
     reader = F.when(~F.col("spans_lines"), "by line").when(F.col("file_size") <= whole_file_bytes, "whole")

@@ -79,9 +79,10 @@ class Table:
             return self.spark.range(0).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> set:
-        """The partitions that ``rows`` fall into."""
-        return {value for (value,) in rows.select(self.partition_by[0]).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The partitions that ``rows`` fall into, as text, since Python's dates end at the year 9999."""
+        column = F.col(self.partition_by[0])
+        return {value for (value,) in rows.select(column).distinct().select(column.cast("string")).collect()}
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make ``rows`` the whole table."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockweave.inventory.ledger import PAIR, known_stock
 from stockweave.models.facts import STOCK_KEY, with_line_columns
 from stockweave.operators.hot_keys import row_limit
-from stockweave.operators.joins import broadcast_if_small, fits_broadcast, lookup
+from stockweave.operators.joins import broadcast_if_small, lookup, prefilter
 from stockweave.operators.rows import first_per_key
 from stockweave.operators.running import sum_before, with_running
 from stockweave.operators.upsert import fold_in, upsert
@@ -61,9 +60,7 @@ def raise_sellout_alerts(
             moments.append(batch, progress)
         touched = durable(batch.select(*_PAIR_DAY).distinct())
         days = moments.partitions_of(touched)
-        sales_so_far = moments.read(days)
-        if fits_broadcast(touched):
-            sales_so_far = sales_so_far.join(F.broadcast(touched), _PAIR_DAY, "left_semi")
+        sales_so_far = prefilter(moments.read(days), touched)
         with persisted(sellouts(sales_so_far, _opening_stock(stock_counts, days))) as raised:
             upsert(alerts, raised, _PAIR_DAY, progress)
 
@@ -71,8 +68,8 @@ def raise_sellout_alerts(
     return feed_table(sales.dropna(), alerts, apply_batch, every)
 
 
-def _opening_stock(stock_counts: DataFrame, days: Collection[date]) -> DataFrame:
-    evenings = stock_counts.where(F.col("snapshot_date").isin([day - timedelta(days=1) for day in days]))
+def _opening_stock(stock_counts: DataFrame, days: Collection[str]) -> DataFrame:
+    evenings = stock_counts.where(F.col("snapshot_date").isin([F.date_sub(F.lit(day), 1) for day in days]))
     return (
         known_stock(evenings)
         .where(F.col("closing_qty") > 0)

@@ -86,7 +86,14 @@ def test_pairs_that_get_nothing_are_kept_with_a_reason(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("repeated_store", [1, 99, None], ids=["planned", "not planned", "null"])
+def test_requirements_without_a_store_serve_nobody_however_often_they_come(spark, tmp_path):
+    requirements = [(None, MILK, 4), (None, MILK, 3), (1, MILK, 5)]
+    folder = plan(tmp_path, [lot("A", SOON, 9)], {None: 4, 1: 5}, {None: ["A"], 1: ["A"]}, ds_requirement=requirements)
+    allocation = allocation_of(spark, folder)
+    assert rows_of(allocation, "store_id", "requirement", "final_alloc") == [(None, None, 0), (1, 5, 5)]
+
+
+@pytest.mark.parametrize("repeated_store", [1, 99], ids=["planned", "not planned"])
 def test_repeated_requirement_is_refused_and_the_last_allocation_stays(spark, tmp_path, target, repeated_store):
     tables = ([lot("A", SOON, 9)], {1: 5}, {1: ["A"]})
     before = rows_of(jobs.alloc_rca(spark, plan(tmp_path / "good", *tables), target.path))
@@ -174,10 +181,11 @@ def test_respill_goes_on_for_as_long_as_a_store_has_pools_to_try(spark, tmp_path
 
 
 def test_run_changes_are_the_differences_between_two_allocations(spark, data_dir):
+    grants = f"SELECT store_id, product_variant_id, mh_id, final_alloc FROM ({load_sql('alloc_pass2_capped')})"
     old, new = Counter(), Counter()
-    for units, run_date in ((old, RUN_DATE), (new, date(2026, 4, 21))):
-        for edge in allocation_of(spark, data_dir, run_date).collect():
-            units[edge.store_id, edge.product_variant_id, edge.mh_id] += edge.final_alloc
+    for units, run_date in ((old, "2026-04-14"), (new, "2026-04-21")):
+        for *route, granted in run_sql(data_dir, grants.replace("2026-04-14", run_date))[1]:
+            units[tuple(route)] += granted
     kinds = {(True, True): "changed", (False, True): "added", (True, False): "removed"}
     expected = [
         (*route, old[route], new[route], kinds[old[route] > 0, new[route] > 0])
@@ -212,7 +220,7 @@ def test_picks_take_the_earliest_lots_first(spark, tmp_path):
 
 
 def test_each_warehouse_gets_a_folder_and_a_rerun_replaces_only_its_date(spark, tmp_path, target):
-    warehouses = ["007", "7", " mh/1 ", "MH=1%"]
+    warehouses = ["007", "7", " mh/1 ", "MH=1%" + "é" * 300]
     lots = [lot(warehouse, SOON, 1) for warehouse in warehouses]
     jobs.transfer_orders(spark, plan(tmp_path / "first", lots, {1: 4}, {1: warehouses}), target.path, date(2026, 4, 13))
     for need in (3, 1):

@@ -8,9 +8,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from stockweave.functions.csv_text import split_fields, typed_value, unquote
+from stockweave.functions.csv_text import split_fields, typed_value
 from stockweave.functions.text import clean_name
 from stockweave.ingest.feeds import FEEDS
+from stockweave.ingest.frames import align_union, clean_columns
 from stockweave.ingest.records import RecordReader
 from stockweave.sources import schemas
 from stockweave.sources.csv_files import Delivery
@@ -63,11 +64,21 @@ def test_header_names_are_cleaned_and_clean_ones_stay(spark):
     assert applied(spark, clean_name, names) == names
 
 
+def test_dataframes_are_tidied_and_aligned_like_csv_feeds(spark):
+    week1 = clean_columns(spark.createDataFrame([("app", 1)], ["Sales.Channel", " Order ID "]))
+    week2 = clean_columns(spark.createDataFrame([(2, 5)], ["order_id", "Price (₹)"]))
+    both = align_union(week1, week2)
+    assert both.dtypes == [("order_id", "bigint"), ("price", "bigint"), ("promo", "string")]
+    assert rows_of(both) == [(1, None, None), (2, 5, None)]
+    with pytest.raises(ValueError, match="'store_id'"):
+        clean_columns(spark.createDataFrame([(1, 1)], ["Store ID", "store_id"]))
+
+
 def test_fields_survive_a_round_trip_through_csv(spark):
     random = Random(1)
     records = [awkward_fields(random, random.randint(1, 5)) for _ in range(500)] + [['x",' * 100_000, "end"]]
     expected = {csv_line(fields): fields for fields in records}
-    assert applied(spark, lambda text: F.transform(split_fields(text), unquote), expected) == expected
+    assert applied(spark, split_fields, expected) == expected
 
 
 def test_weekly_feeds_are_aligned_and_faults_are_told_apart(spark):

@@ -1,8 +1,10 @@
 """Whole jobs through the command line, and what they do when a step fails."""
 
 import logging
+import re
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from stockweave.functions.money import money_as_double
 from stockweave.models.star import LIVE_MODELS
 from stockweave.plans.live_build import build_star
 from stockweave.plans.steps import StepFailed
+from stockweave.registry import STREAMS, ready_made_queries
 from stockweave.sql_specs import load_sql
 from tests.support import assert_matches_sql, rows_of, write_tables
 
@@ -159,3 +162,8 @@ def test_compacting_lists_unused_folders_and_leaves_them_in_place(spark, target,
     main(["compact", target.path], spark)
     assert sorted(capsys.readouterr().out.split()) == sorted(appended)
     assert rows_of(table.read()) == rows_of(spark.read.parquet(*appended)) == [(0,), (0,)]
+
+
+def test_the_documentation_lists_every_query_and_stream():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `([\w-]+)`", listing, re.MULTILINE)) == {*ready_made_queries(), *STREAMS}

@@ -87,3 +87,14 @@ def test_daily_sales_redo_only_the_days_with_new_lines(spark, tmp_path, target):
     totals = rows_of(table.read(), "sales_date", "total_orders", "total_units")
     assert totals == [(None, 2, 2), (FIRST, 1, 1), (SECOND, 1, 5), (THIRD, 1, 1)]
     assert (table.version(), table.folders([FIRST])) == (2, untouched)
+
+
+def test_placeholder_timestamps_at_the_ends_of_the_calendar_stop_no_merge(spark, target):
+    moments = ["0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"]
+    staged = frame(spark, "stg_orders", [(1, at, 1, 7, 1, "2.00", None, "2026-04-05") for at in moments])
+    for _ in range(2):
+        merges.merge_orders(staged, target)
+        merges.update_daily_sales(staged, target)
+    days = [("+10000-01-01",), ("0001-01-01",), ("1582-10-10",)]
+    assert rows_of(target.read("order_lines").selectExpr("string(order_date_ist)")) == days
+    assert rows_of(target.read("daily_sales").selectExpr("string(sales_date)")) == days

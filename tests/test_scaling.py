@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from stockweave.allocation.inputs import PlanningInputs
 from stockweave.allocation.two_pass import allocate
 from stockweave.defaults import REPORT_DATE
+from stockweave.ingest.records import RecordReader
 from stockweave.operators.hot_keys import ROW_LIMIT_SETTING
 from stockweave.operators.joins import lookup
 from stockweave.registry import ready_made_queries
+from stockweave.sources.csv_files import Delivery
 from stockweave.sources.tables import Namespace
 from stockweave.sql_specs import load_sql
 from tests.support import (
@@ -134,3 +136,11 @@ def test_the_cover_report_reads_only_its_days_and_columns(query_plan):
 def test_row_by_row_work_shuffles_nothing_but_its_lookups(query_plan, name):
     way_to_the_main_scan = query_plan(name).partition("Scan parquet")[0]
     assert "Exchange" not in way_to_the_main_scan
+
+
+def test_parsing_stays_below_the_8000_bytes_that_the_jvm_compiles(spark, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    reader = RecordReader(Delivery.from_records(Namespace(spark, sample_dir("sf0.001")).read("csv_records")))
+    reader.parse("stg_orders").explain("codegen")
+    reader.faults().explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

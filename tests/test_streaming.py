@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is batched, ordered, stopped or crashed."""
 
+import shutil
 from datetime import date, datetime
 from random import Random
 
@@ -90,7 +91,7 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, stream):
     file_by_file = arriving_files(spark, str(backlog.inbox), ORDERS, bytes_per_batch=1)
     append_lines(file_by_file, backlog.target).awaitTermination()
     table = backlog.target.table("order_lines")
-    assert (table.progress(), rows_of(table.read(), "id")) == ({"batch_id": 2}, [("1__7",), ("1__7",)])
+    assert (table.progress()["batch_id"], rows_of(table.read(), "id")) == (2, [("1__7",), ("1__7",)])
 
 
 def test_a_stream_refuses_a_table_that_is_ahead_of_its_checkpoint(spark, stream):
@@ -101,6 +102,15 @@ def test_a_stream_refuses_a_table_that_is_ahead_of_its_checkpoint(spark, stream)
         lines.run()
 
 
+def test_a_table_copied_without_its_checkpoint_is_refused(spark, stream, tmp_path):
+    lines = stream("order-lines")
+    lines.deliver([line(1, None)]).run()
+    copy = shutil.copytree(lines.target.path, tmp_path / "copy", ignore=shutil.ignore_patterns("_stream"))
+    lines.target = Namespace(spark, str(copy))
+    with pytest.raises(StreamingQueryException, match="count rows twice"):
+        lines.deliver([line(2, None)]).run()
+
+
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["ordinary", "as if huge"])
 def test_a_repeat_is_dropped_however_late_it_comes(stream, configure, settings):
     configure(settings)
@@ -149,7 +159,7 @@ def test_a_late_sale_moves_the_sellout_earlier(stream, configure, settings):
     configure(settings)
     alerts = stream("sellout-alerts")
     assert alerts.deliver([line(1, "2026-04-02 08:00", 2), line(2, "2026-04-02 08:10", 2)]).run().isEmpty()
-    raised = alerts.deliver([line(3, "2026-04-02 12:00")]).run()
+    raised = alerts.deliver([line(3, "2026-04-02 12:00"), line(8, "0001-01-01"), line(9, "9999-12-31 23:59")]).run()
     assert rows_of(raised, "opening_qty", "units_sold", "sold_out_at") == [(5, 5, datetime(2026, 4, 2, 12))]
     revised = alerts.deliver([line(4, "2026-04-01 18:30", 3)]).run()
     assert rows_of(revised, "opening_qty", "units_sold", "sold_out_at") == [(5, 8, datetime(2026, 4, 2, 8))]
