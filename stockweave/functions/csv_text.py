@@ -62,7 +62,8 @@ _SPELLINGS = {
 
 def has_odd_quotes(line: Column) -> Column:
     """Whether a line has an odd number of quotes, as where a quoted field begins or ends on another."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return line.contains('"') & (n_quotes % 2 == 1)
 
 
 def ends_inside_quotes(record: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,19 @@ from stockweave.functions.numeric import sum_or_zero
 from stockweave.ingest.feeds import FEEDS, STAGING_TABLES
 from stockweave.ingest.records import RecordReader, accepted_rows, faulty_records
 from stockweave.operators.rows import by_table, union_all
-from stockweave.plans.steps import step
+from stockweave.plans.steps import side_by_side, step
 from stockweave.sources.csv_files import Delivery
-from stockweave.sources.scratch import persisted
+from stockweave.sources.scratch import durable, persisted
 from stockweave.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
 
 
+class _Load(NamedTuple):
+    faults: DataFrame
+    counts: DataFrame
+
+
 def load_csv_files(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load the CSV files below ``source`` into the namespace ``target``; see :func:`load_delivery`."""
     with step("finding files"):
@@ -34,26 +39,23 @@ def load_delivery(delivery: Delivery, target: Namespace) -> DataFrame:
     stored, per staging table.
     """
     reader = RecordReader(delivery)
-    with ExitStack() as caches:
-        parsed = {name: caches.enter_context(persisted(reader.parse(name))) for name in STAGING_TABLES}
-        counts = {}
-        for name, records in parsed.items():
-            with step(name):
-                counts[name] = _counts(records, target.replace(name, accepted_rows(records)))
-        with step("quarantine"):
-            target.table("quarantine").replace(union_all(map(faulty_records, parsed.values())))
-        with step("load_report"):
-            report = target.replace("load_report", _totals(by_table(counts)))
-    for row in report.collect():
-        log.info("%s: loaded %d rows, refused %d records", row.table_name, row.n_rows, row.n_refused)
-    return report
-
-
-def _counts(records: DataFrame, stored: DataFrame) -> DataFrame:
-    null_cells = sum(F.count("*") - F.count(name) for name in stored.columns)
-    received = records.agg(F.count("*").alias("n_records"), F.sum("refused").alias("n_refused"))
-    return union_all([received, stored.agg(F.count("*").alias("n_rows"), null_cells.alias("n_null_values"))])
-
-
-def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("table_name").agg(*[sum_or_zero(name).alias(name) for name in counts.columns[1:]])
+    loads = side_by_side(target.spark, STAGING_TABLES, lambda name: _load_table(reader.parse(name), target, name))
+    with step("quarantine"):
+        target.table("quarantine").replace(union_all(load.faults for load in loads.values()))
+    with step("load_report"):
+        return target.replace("load_report", by_table({name: load.counts for name, load in loads.items()}))
+
+
+def _load_table(records: DataFrame, target: Namespace, name: str) -> _Load:
+    with persisted(records):
+        stored = target.replace(name, accepted_rows(records))
+        n_records, n_refused = records.agg(F.count("*"), sum_or_zero("refused")).first()
+        faults = durable(faulty_records(records))
+    log.info("%s: loaded %d rows, refused %d records", name, n_records - n_refused, n_refused)
+    counts = stored.agg(
+        F.lit(n_records).cast("bigint").alias("n_records"),
+        F.lit(n_refused).cast("bigint").alias("n_refused"),
+        F.count("*").alias("n_rows"),
+        sum(F.count("*") - F.count(column) for column in stored.columns).alias("n_null_values"),
+    )
+    return _Load(faults, counts)

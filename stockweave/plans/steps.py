@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 
 class StepFailed(RuntimeError):
     """A job stopped at the step called ``step``; the original error is its cause."""
@@ -27,3 +34,18 @@ def step(name: str) -> Iterator[None]:
     except Exception as error:
         raise StepFailed(name) from error
     log.info("%s finished in %.1f s", name, time.monotonic() - started)
+
+
+def side_by_side(spark: SparkSession, names: Collection[str], work: Callable[[str], Result]) -> dict[str, Result]:
+    """Do ``work`` for each name as steps that run at once, so that small ones do not leave the cluster idle.
+
+    All steps run to their end; if any fail, the first in the order of ``names`` is raised.
+    """
+
+    def run(name: str) -> Result:
+        with step(name):
+            return work(name)
+
+    with ThreadPoolExecutor(len(names)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+    return {name: finished.result() for name, finished in running.items()}

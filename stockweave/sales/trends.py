@@ -157,14 +157,15 @@ def hourly_workload(lines: DataFrame) -> DataFrame:
     """
     placed_at, n_orders = F.col("placed_at"), F.col("n_orders")
     # With one row per hour, only the calendar sets the size of a store's window.
-    trading_days = F.size(F.collect_set("day").over(Window.partitionBy("store_id")))
+    store = Window.partitionBy("store_id")
     return (
         lines.dropna(subset=["store_id", "order_id", "order_ts"])
         .groupBy("store_id", "order_id")
         .agg(local_time(F.min("order_ts")).alias("placed_at"))
         .groupBy("store_id", placed_at.cast("date").alias("day"), F.hour(placed_at).alias("hour_of_day"))
         .agg(F.count("*").alias("n_orders"))
-        .withColumn("trading_days", trading_days)
+        .withColumn("day_number", F.dense_rank().over(store.orderBy("day")))
+        .withColumn("trading_days", F.max("day_number").over(store))
         .groupBy("store_id", "hour_of_day", "trading_days")
         .agg(
             F.sum(n_orders).alias("total_orders"),

@@ -8,7 +8,8 @@ reader is only asked to find where records begin and end.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -24,7 +25,6 @@ WHOLE_FILE_BYTES = 64 * 1024**2
 
 _RECORD_COLUMNS = ("feed", "file_name", "header_line", "record_text")
 _BYTE_ORDER_MARK = "\ufeff"
-_READERS = {"by line": single_line_records, "whole": whole_file_records, "stitched": stitched_records}
 
 
 @dataclass(frozen=True)
@@ -55,35 +55,47 @@ class Delivery:
         """
         parts = [spark.range(0).select([F.lit("").alias(name) for name in _RECORD_COLUMNS])]
         headers = set()
-        for feed, header, reader, uris in _file_groups(spark, folder, feeds, whole_file_bytes).collect():
-            if header.count('"') % 2:
-                raise ValueError(f"the header of {unquote(uris[0])} does not end on its first line")
-            texts = _READERS[reader](spark, [_literal_path(uri) for uri in sorted(uris)])
-            parts.append(texts.withColumns({"feed": F.lit(feed), "header_line": F.lit(header)}))
+        for (feed, header, read), paths in _file_groups(spark, folder, feeds, whole_file_bytes).items():
+            parts.append(read(spark, paths).withColumns({"feed": F.lit(feed), "header_line": F.lit(header)}))
             headers.add(header)
         listed = F.lit(sorted(headers)).cast("array<string>")
         return cls(union_all(parts), spark.range(1, numPartitions=1).select(F.explode(listed).alias("header_line")))
 
 
-def _file_groups(spark: SparkSession, folder: str, feeds: Collection[str], whole_file_bytes: int) -> DataFrame:
-    """The files' addresses by feed, header and the reader they need: no more than Spark's own listing holds."""
-    named_after_feed = rf"[/=]({'|'.join(map(re.escape, feeds))})(?:[_-]\d+)*(?:\.[^/]*|/[^/]+)\z"
-    line = F.col("value")
-    reader = F.when(~F.col("spans_lines"), "by line").when(F.col("file_size") <= whole_file_bytes, "whole")
+def _file_groups(
+    spark: SparkSession, folder: str, feeds: Collection[str], whole_file_bytes: int
+) -> dict[tuple[str, str, Callable], list[str]]:
+    """File paths by feed, header and the reader they need: no more than Spark's own listing holds."""
+    named_after_feed = re.compile(rf"[/=]({'|'.join(map(re.escape, feeds))})(?:[_-]\d+)*(?:\.[^/]*|/[^/]+)\Z")
+    listed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    wanted = [_literal_path(uri) for uri in listed if named_after_feed.search(uri)]
+
+    groups = defaultdict(list)
+    for file in sorted(_file_facts(spark, wanted).collect()) if wanted else []:
+        if file.header.count('"') % 2:
+            raise ValueError(f"the header of {unquote(file.file_path)} does not end on its first line")
+        if not file.spans_lines:
+            read = single_line_records
+        else:
+            read = whole_file_records if file.file_size <= whole_file_bytes else stitched_records
+        groups[named_after_feed.search(file.file_path)[1], file.header, read].append(_literal_path(file.file_path))
+    return groups
+
+
+def _file_facts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per file that is not blank: its ``header``, and whether a quoted field ``spans_lines``."""
+    line, in_first_split = F.col("value"), F.col("file_block_start") == 0
     return (
-        spark.read.text(folder, recursiveFileLookup=True)
+        spark.read.text(paths)
         .select(line, "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
-        .where(F.col("file_path").rlike(named_after_feed) & (F.trim(line) != ""))
-        .where((F.col("file_block_start") == 0) | has_odd_quotes(line))
-        .withColumn("position", F.struct("file_block_start", F.monotonically_increasing_id()))
+        .where((F.trim(line) != "") & (in_first_split | has_odd_quotes(line)))
+        .withColumn("position", F.when(in_first_split, F.monotonically_increasing_id()))
         .groupBy("file_path", "file_size")
         .agg(
             F.ltrim(F.min_by(line, "position"), F.lit(_BYTE_ORDER_MARK)).alias("header"),
             # Unlike bool_or, a set lets Spark group by hashing although the other aggregate holds text.
-            F.array_contains(F.collect_set(has_odd_quotes(line)), True).alias("spans_lines"),
+            F.array_contains(F.collect_set(F.when(has_odd_quotes(line), True)), True).alias("spans_lines"),
         )
-        .groupBy(F.regexp_extract("file_path", named_after_feed, 1), "header", reader.otherwise("stitched"))
-        .agg(F.collect_list("file_path"))
     )
 
 

@@ -244,6 +244,20 @@ def test_a_fair_share_spreads_a_shortage_and_empties_the_pool(spark, tmp_path, s
     ]
 
 
+def test_a_store_cut_short_by_the_two_passes_is_served_by_each_alternative(spark, tmp_path):
+    lots, bought = [lot("A", SOON, 10), lot("B", LATER, 20)], [(9, MILK, "B", "closed", "live")]
+    folder = plan(tmp_path, lots, {1: 12, 2: 6}, dict.fromkeys([1, 2], ["A", "B"]), po_base_table=bought)
+
+    def received(query, units):
+        return dict(rows_of(query(spark, folder).groupBy("store_id").sum(units)))
+
+    assert rows_of(queries.unmet_demand_causes(spark, folder), "store_id", "cause") == [(2, "not_respilled")]
+    assert received(queries.alloc_pass2_capped, "final_alloc") == {1: 12, 2: 0}
+    assert received(queries.alloc_respill_rounds, "total_alloc") == {1: 12, 2: 6}
+    assert received(queries.alloc_exact_greedy, "greedy_alloc") == {1: 12, 2: 6}
+    assert received(queries.alloc_fair_share, "fair_alloc") == {1: 9, 2: 3}
+
+
 def test_a_shortfall_is_bought_by_a_warehouse_that_still_buys(spark, tmp_path):
     lots, bought = [lot("DEAD", SOON, 10), lot("BUYS", LATER, 3)], [(9, MILK, "BUYS", "closed", "live")]
     folder = plan(tmp_path, lots, {1: 10, 2: 8}, dict.fromkeys([1, 2], ["DEAD", "BUYS"]), po_base_table=bought)

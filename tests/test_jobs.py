@@ -5,6 +5,7 @@ import re
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from stockweave.cli import main
 from stockweave.functions.money import money_as_double
 from stockweave.models.star import LIVE_MODELS
 from stockweave.plans.live_build import build_star
-from stockweave.plans.steps import StepFailed
+from stockweave.plans.steps import StepFailed, side_by_side
 from stockweave.registry import STREAMS, ready_made_queries
 from stockweave.sql_specs import load_sql
 from tests.support import assert_matches_sql, rows_of, write_tables
@@ -79,7 +80,7 @@ def test_csv_files_become_reports_and_later_deliveries_are_merged(spark, tmp_pat
 
 def test_loading_again_replaces_the_staging_tables(spark, tmp_path, target, caplog):
     source = deliver(tmp_path / "csv", {name: DELIVERY[name] for name in ("orders_week1.csv", "orders_week2.csv")})
-    with caplog.at_level(logging.INFO):
+    with caplog.at_level(logging.INFO, logger="stockweave"):
         main(["ingest", source, target.path], spark)
         main(["ingest", source, target.path], spark)
     assert "stg_orders: loaded 3 rows, refused 1 records" in caplog.messages
@@ -101,6 +102,18 @@ def test_a_run_stops_at_its_first_failing_stage(spark, tmp_path, target):
     assert versions(target) == [0] * 5
 
 
+def test_steps_side_by_side_all_finish_and_the_first_failure_is_named(spark):
+    all_started, finished = Barrier(3), []
+
+    def work(name):
+        all_started.wait(timeout=30)
+        finished.append(int(name))
+
+    with pytest.raises(StepFailed, match="stopped at one"):
+        side_by_side(spark, ["one", "two", "3"], work)
+    assert finished == [3]
+
+
 def test_a_failed_build_names_its_model_and_resumes_from_it(spark, messy_dir, target):
     with pytest.raises(StepFailed, match="order_lines"):
         build_star(spark, messy_dir, target.path, RUN_TIME, models=failing_at("order_lines"))
