@@ -51,7 +51,8 @@ def _load_table(records: DataFrame, target: Namespace, name: str) -> _Load:
         stored = target.replace(name, accepted_rows(records))
         n_records, n_refused = records.agg(F.count("*"), sum_or_zero("refused")).first()
         faults = durable(faulty_records(records))
-    log.info("%s: loaded %d rows, refused %d records", name, n_records - n_refused, n_refused)
+    level = logging.WARNING if n_refused or not n_records else logging.INFO
+    log.log(level, "%s: loaded %d rows, refused %d records", name, n_records - n_refused, n_refused)
     counts = stored.agg(
         F.lit(n_records).cast("bigint").alias("n_records"),
         F.lit(n_refused).cast("bigint").alias("n_refused"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stockweave.functions.csv_text import has_odd_quotes
 from stockweave.operators.rows import union_all
 from stockweave.sources.csv_records import single_line_records, stitched_records, whole_file_records
+from stockweave.sources.files import literal_path
 
 # The largest file that one task is left to read alone because it has line breaks inside fields.
 WHOLE_FILE_BYTES = 64 * 1024**2
@@ -68,7 +69,7 @@ def _file_groups(
     """File paths by feed, header and the reader they need: no more than Spark's own listing holds."""
     named_after_feed = re.compile(rf"[/=]({'|'.join(map(re.escape, feeds))})(?:[_-]\d+)*(?:\.[^/]*|/[^/]+)\Z")
     listed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    wanted = [_literal_path(uri) for uri in listed if named_after_feed.search(uri)]
+    wanted = [literal_path(uri) for uri in listed if named_after_feed.search(uri)]
 
     groups = defaultdict(list)
     for file in sorted(_file_facts(spark, wanted).collect()) if wanted else []:
@@ -78,7 +79,7 @@ def _file_groups(
             read = single_line_records
         else:
             read = whole_file_records if file.file_size <= whole_file_bytes else stitched_records
-        groups[named_after_feed.search(file.file_path)[1], file.header, read].append(_literal_path(file.file_path))
+        groups[named_after_feed.search(file.file_path)[1], file.header, read].append(literal_path(file.file_path))
     return groups
 
 
@@ -97,8 +98,3 @@ def _file_facts(spark: SparkSession, paths: list[str]) -> DataFrame:
             F.array_contains(F.collect_set(F.when(has_odd_quotes(line), True)), True).alias("spans_lines"),
         )
     )
-
-
-def _literal_path(uri: str) -> str:
-    """A file's address as a path in which Spark finds no wildcards."""
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))

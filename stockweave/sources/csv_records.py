@@ -9,6 +9,7 @@ from stockweave.functions.csv_text import ends_inside_quotes, has_odd_quotes, qu
 from stockweave.functions.numeric import flag
 from stockweave.operators.rows import union_all
 from stockweave.operators.running import key_total, sum_before, with_running
+from stockweave.sources.files import literal_path
 
 
 def single_line_records(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -59,8 +60,8 @@ def stitched_records(spark: SparkSession, paths: list[str]) -> DataFrame:
         | (F.col("all_flips") % 2 == 1)
         | (is_header & bare_line.contains("\r"))
     )
-    if not lines.where(misread).isEmpty():
-        return whole_file_records(spark, paths)
+    misread_files = [uri for (uri,) in lines.where(misread).select("file_path").distinct().collect()]
+    lines = lines.where(~F.col("file_path").isin(misread_files))
 
     is_part = starts_inside | ends_inside
     in_order = F.sort_array(F.collect_list(F.struct("position", line)))["value"]
@@ -70,4 +71,7 @@ def stitched_records(spark: SparkSession, paths: list[str]) -> DataFrame:
         .agg(F.array_join(in_order, "\n").alias("value"))
     )
     complete = lines.where(~is_part & ~is_header & (bare_line != ""))
-    return union_all(records.select("file_name", bare_line.alias("record_text")) for records in (complete, rejoined))
+    parts = [records.select("file_name", bare_line.alias("record_text")) for records in (complete, rejoined)]
+    if misread_files:
+        parts.append(whole_file_records(spark, [literal_path(uri) for uri in misread_files]))
+    return union_all(parts)

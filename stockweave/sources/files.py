@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(uri: str) -> str:
+    """A file's address as a path in which Spark finds no wildcards."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
 class Folder:
     """A local, HDFS or object-store location; names given to its methods are relative to it."""
 

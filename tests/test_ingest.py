@@ -158,7 +158,10 @@ def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, co
 )
 def test_counting_quotes_is_given_up_where_it_would_misread_a_file(spark, tmp_path, content):
     (tmp_path / "sku_master.csv").write_bytes(content.encode())
-    assert records_in(spark, tmp_path, whole_file_bytes=0) == records_in(spark, tmp_path) != []
+    (tmp_path / "sku_master_2.csv").write_text('a,b\n9,"well\nformed"\n')
+    expected = records_in(spark, tmp_path)
+    assert len(expected) > 1
+    assert records_in(spark, tmp_path, whole_file_bytes=0) == expected
 
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):

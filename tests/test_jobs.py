@@ -84,6 +84,8 @@ def test_loading_again_replaces_the_staging_tables(spark, tmp_path, target, capl
         main(["ingest", source, target.path], spark)
         main(["ingest", source, target.path], spark)
     assert "stg_orders: loaded 3 rows, refused 1 records" in caplog.messages
+    warnings = [record.message for record in caplog.records if record.levelno == logging.WARNING]
+    assert "stg_sku_master: loaded 0 rows, refused 0 records" in warnings
     assert rows_of(target.read("load_report")) == [
         ("stg_inventory_snapshots", 0, 0, 0, 0),
         ("stg_orders", 4, 1, 3, 3),
