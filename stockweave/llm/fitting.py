@@ -82,3 +82,9 @@ def descend(weights: Sequence[np.ndarray], gradients: Callable[[], Sequence], n_
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Log odds as probabilities."""
     return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
+def softened(labels: np.ndarray) -> np.ndarray:
+    """Labels of 0 and 1 moved inwards as Platt (1999) proposes, so that few examples never yield certainty."""
+    n_positive = labels.sum()
+    return np.where(labels == 1, (n_positive + 1) / (n_positive + 2), 1 / (len(labels) - n_positive + 2))

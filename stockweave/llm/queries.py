@@ -10,9 +10,20 @@ from stockweave.llm.jaccard import similar_groups
 from stockweave.llm.language import fit_languages, identify_languages
 from stockweave.llm.line_dedup import dedup_lines
 from stockweave.llm.mixing import plan_mix
+from stockweave.llm.quality import fit_quality, score_quality
+from stockweave.llm.secret_examples import planted_examples
+from stockweave.llm.secret_scan import PATTERNS, TAGGED, find_secrets, fit_secret_tagger
+from stockweave.llm.top_k import quantised, top_inner_products
+from stockweave.llm.toxicity import fit_lexicon, score_toxicity
+from stockweave.llm.web_archives import locate_records, read_records, resolve_revisits, write_packages
+from stockweave.llm.workspace import stored, temporary_workspace
 
 # Sources weigh 5, 2 and 1 in turn, share one and a half times the corpus, and are taken twice at most.
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_repeats": 2}
+# The score from which a classifier predicts the label 1.
+CUT_OFF = 0.3
+# The pages do not say when they were fetched.
+CAPTURE_DATE = "1970-01-01T00:00:00Z"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,8 +43,41 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(read_table(spark, data_dir, "documents"), threshold=0.9, width=3)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: counts by kind, a digest of those that patterns match, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+
+    return find_secrets(docs, fit_secret_tagger(planted_examples(docs))).select(
+        "doc_id",
+        *map(counted, PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        counted(TAGGED),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it is read back from web archives, in which repeated payloads are stored once."""
+    with temporary_workspace(spark) as workspace:
+        packages = write_packages(read_table(spark, data_dir, "pages"), workspace.path, CAPTURE_DATE)
+        measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+        records = read_records(locate_records(packages)).withColumns(measures)
+        records = stored(records.select("page_id", *measures, "record_type", "record_id", "refers_to"))
+    original = F.col("original_page_id").alias("refers_to")
+    return resolve_revisits(records, list(measures)).select("page_id", *measures, "record_type", original)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat benchmark items, which items those are, and where."""
+    """How many words of each document repeat benchmark items, and which items those are."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return find_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
@@ -42,7 +86,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "hit_spans",
     )
 
 
@@ -52,6 +95,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from four fifths of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(0, of=5)
+    model = fit_quality(docs, _labels(spark, data_dir, "quality").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out, *_verdict("quality_score"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside the target of its source."""
     planned = plan_mix(read_table(spark, data_dir, "documents"), **MIX)
@@ -59,5 +109,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and why, learned from three quarters of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(2, of=4)
+    lexicon = fit_lexicon(docs, _labels(spark, data_dir, "toxic").where(~held_out))
+    return score_toxicity(docs, lexicon).select("doc_id", held_out, *_verdict("toxicity_score"), "toxic_terms")
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"), scale=256)
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def _verdict(score: str) -> list[Column]:
+    return [F.col(score).alias("score"), (F.col(score) >= CUT_OFF).cast("int").alias("predicted")]
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")

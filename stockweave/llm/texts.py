@@ -20,9 +20,12 @@ from stockweave.llm.arrays import bounds_of, run_bounds, slice_hashes
 CHUNK_BYTES = 1024**2
 
 
-def byte_class(pattern: bytes) -> bytes:
-    """A table for ``bytes.translate`` that gives 1 for the bytes in a regular-expression class and 0 for others."""
-    return bytes(re.fullmatch(pattern, bytes([value])) is not None for value in range(256))
+def byte_class(*patterns: bytes) -> bytes:
+    """A table for ``bytes.translate``: for each byte the number, from 1, of the first pattern that it matches, or 0."""
+    return bytes(
+        next((number for number, pattern in enumerate(patterns, 1) if re.fullmatch(pattern, bytes([value]))), 0)
+        for value in range(256)
+    )
 
 
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
@@ -102,7 +105,7 @@ def annotate(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches, chunk_bytes):
-            results = [pa.array(values).cast(kind) for values, kind in zip(compute(texts), added_types)]
+            results = [pa.array(values, kind) for values, kind in zip(compute(texts), added_types)]
             yield pa.record_batch(rows.columns[:-1] + results, schema.names)
 
     return numbered.mapInArrow(run, schema).toDF(*[column.name for column in kept.values()], *added.names)
