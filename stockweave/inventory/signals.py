@@ -1,5 +1,6 @@
 """What the days with stock say about demand: when to reorder, and which stock is probably not there.
 
+All history up to the report date counts.
 A lack of sales says little on days without stock or without a count, so it is not held against a pair.
 """
 
@@ -17,9 +18,6 @@ from stockweave.inventory.availability import in_stock
 from stockweave.inventory.ledger import PAIR, complete_counts, daily_ledger
 from stockweave.models.facts import lines_in_period
 
-# Demand is judged by this many days, up to and including the report date.
-HISTORY_DAYS = 28
-
 
 def reorder_levels(
     lines: DataFrame, stock_counts: DataFrame, report_date: date, lead_days: int, service_level: float
@@ -32,7 +30,7 @@ def reorder_levels(
     demand = F.when(in_stock(), F.col("sold_units"))
     safety_stock = F.col("stddev_units") * (NormalDist().inv_cdf(service_level) * math.sqrt(lead_days))
     return (
-        _recent_days(lines, stock_counts, report_date)
+        _days_up_to(lines, stock_counts, report_date)
         .groupBy(*PAIR)
         .agg(
             _stock_on(report_date),
@@ -57,7 +55,7 @@ def suspicious_silences(lines: DataFrame, stock_counts: DataFrame, report_date:
     # One day of each kind is added, so that a short history never makes a sale look certain.
     quiet_share = (F.count_if(~is_silent & ~sold) + 1) / (F.count_if(~is_silent) + 2)
     return (
-        _recent_days(lines, stock_counts, report_date)
+        _days_up_to(lines, stock_counts, report_date)
         .where(in_stock() | sold)
         .withColumn("last_sale_date", F.max(F.when(sold, day)).over(Window.partitionBy("sku_id", "store_id")))
         .groupBy(*PAIR, "last_sale_date")
@@ -70,11 +68,9 @@ def suspicious_silences(lines: DataFrame, stock_counts: DataFrame, report_date:
     )
 
 
-def _recent_days(lines: DataFrame, stock_counts: DataFrame, report_date: date) -> DataFrame:
-    since = report_date - timedelta(days=HISTORY_DAYS - 1)
-    recent_lines = lines_in_period(lines, since=since, before=report_date + timedelta(days=1))
-    recent_counts = complete_counts(stock_counts).where(F.col("snapshot_date").between(since, report_date))
-    return daily_ledger(recent_lines, recent_counts)
+def _days_up_to(lines: DataFrame, stock_counts: DataFrame, report_date: date) -> DataFrame:
+    counts = complete_counts(stock_counts).where(F.col("snapshot_date") <= report_date)
+    return daily_ledger(lines_in_period(lines, before=report_date + timedelta(days=1)), counts)
 
 
 def _stock_on(day: date) -> Column:

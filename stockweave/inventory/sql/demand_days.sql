@@ -7,4 +7,4 @@ FULL JOIN (
     WHERE quantity > 0
     GROUP BY ALL
 ) USING (snapshot_date, store_id, sku_id)
-WHERE snapshot_date BETWEEN '2026-03-18' AND '2026-04-14'
+WHERE snapshot_date <= '2026-04-14'

@@ -1,7 +1,7 @@
--- uses: recent_demand_days
+-- uses: demand_days
 WITH selling AS (
     SELECT store_id, sku_id, max(snapshot_date) AS last_sale_date, count(*) AS selling_days
-    FROM recent_demand_days
+    FROM demand_days
     WHERE sold > 0
     GROUP BY ALL
 ), quiet AS (
@@ -9,7 +9,7 @@ WITH selling AS (
            count(*) FILTER (snapshot_date < last_sale_date) AS quiet_days,
            count(*) FILTER (snapshot_date > last_sale_date) AS silent_days
     FROM selling
-    JOIN recent_demand_days USING (store_id, sku_id)
+    JOIN demand_days USING (store_id, sku_id)
     WHERE sold IS NULL AND closing_qty > 0
     GROUP BY ALL
 )

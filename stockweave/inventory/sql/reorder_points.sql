@@ -1,8 +1,8 @@
--- uses: recent_demand_days
+-- uses: demand_days
 WITH demand AS (
     SELECT store_id, sku_id, count(*) AS in_days, avg(coalesce(sold, 0)) AS mean_units,
            stddev_samp(coalesce(sold, 0)) AS stddev_units
-    FROM recent_demand_days
+    FROM demand_days
     WHERE closing_qty > 0
     GROUP BY ALL
 )

@@ -1,51 +1,47 @@
 """Next-day demand per store and product.
 
-A pair's demand is modelled as its share of the chain's. A regression over the last week learns
-how to blend the share of yesterday, of the week and of the month. The chain's own level carries
-the weekday pattern, so weekends and outages in the past do not distort the pairs.
+A pair's demand is modelled as its share of the chain's. A regression over every trading day since
+the pair's first sale learns how to blend its share of yesterday, of the last week and of all time.
+The chain's own level carries the weekday pattern, so weekends and outages do not distort the pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, timedelta
-from itertools import pairwise
 from statistics import fmean
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockweave.functions.numeric import at_least_zero, sum_or_zero
+from stockweave.functions.numeric import at_least_zero, or_zero
 from stockweave.inventory.cover import RATE_DAYS
 from stockweave.inventory.ledger import PAIR
 from stockweave.learning.examples import feature_vector, weighted
 from stockweave.models.facts import lines_in_period
+from stockweave.operators.rows import literal_rows
 from stockweave.sources.scratch import durable
 
-HISTORY_DAYS = 28
-TRAINING_DAYS = 7
-SHARE_SPANS = {"yesterday": 1, "week": 7, "month": HISTORY_DAYS}
+# The first day of each span that a share is taken over, counted from the day to be predicted.
+SHARE_SPANS = {"yesterday": -1, "week": -RATE_DAYS, "ever": Window.unboundedPreceding}
 
 
 def demand_forecast(lines: DataFrame, target_day: date) -> DataFrame:
     """Forecast, seven-day baseline and actual units on ``target_day`` for each pair that sold before it."""
-    age = F.datediff(F.lit(target_day), "order_date_ist")
-    # Element n is the demand from n days before the target day on, so that any span is one difference.
-    since = [F.sum(F.when(age <= n, F.col("quantity")).otherwise(0)) for n in range(HISTORY_DAYS + 1)]
-    history = durable(
+    sales = durable(
         lines_in_period(lines, before=target_day + timedelta(days=1))
         .where(F.col("quantity") > 0)
         .dropna(subset=PAIR)
-        .groupBy(*PAIR)
-        .agg(F.min("order_date_ist").alias("first_sale"), F.array(*since).alias("since"))
-        .where(F.col("first_sale") < target_day)
-    ).withColumn("baseline_units", _units_before(F.lit(0), RATE_DAYS) / RATE_DAYS)
-    return _with_prediction(history).select(
+        .groupBy(*PAIR, F.datediff("order_date_ist", F.lit(target_day)).alias("day"))
+        .agg(F.sum("quantity").alias("units"))
+    )
+    calendar = durable(_trading_days(sales))
+    return _with_prediction(durable(_pair_days(sales, calendar)), calendar).select(
         *PAIR,
         at_least_zero("prediction").alias("forecast_units"),
-        "baseline_units",
-        F.get("since", 0).alias("actual_units"),
+        (F.col("week") / RATE_DAYS).alias("baseline_units"),
+        F.col("units").alias("actual_units"),
     )
 
 
@@ -62,42 +58,52 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _with_prediction(history: DataFrame) -> DataFrame:
-    """Fit on the days before the target day and predict it; without two days of trade, use the baseline."""
-    totals = history.agg(*[sum_or_zero(F.get("since", n)) for n in range(HISTORY_DAYS + 1)]).first()
-    chain = [0, *(older - newer for newer, older in pairwise(totals))]
-    training_levels = {age: chain[age] for age in range(1, TRAINING_DAYS + 1) if chain[age] and any(chain[age + 1 :])}
-    if not training_levels:
-        return history.withColumn("prediction", F.col("baseline_units"))
+def _trading_days(sales: DataFrame) -> DataFrame:
+    """The days with sales and the target day, 0: their ``place`` in order, and the chain's units on and before them."""
+    levels = dict(sales.where("day < 0").groupBy("day").agg(F.sum("units").cast("double")).collect())
+    days = literal_rows(sales.sparkSession, [*levels.items(), (0, _expected_level(levels))], "day int, level double")
+    in_order = Window.orderBy("day")
+    earlier = {f"chain_{name}": units for name, units in _units_before("level", in_order).items()}
+    return days.withColumns({"place": F.row_number().over(in_order), **earlier})
 
-    # Slow movers' shares are mostly chance; the last feature lets them be pulled towards the norm.
-    features = feature_vector(*map(F.col, SHARE_SPANS), 1 / (1 + F.col("month")))
-    label = _units_before(F.col("age") - 1, 1).alias("label")
-    days = _with_estimates(history, chain, training_levels).where(F.col("month") > 0)
-    examples = weighted(days.select(label, *SHARE_SPANS)).select("*", features)
-    model = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(examples)
-    return model.transform(_with_estimates(history, chain, {0: _expected_level(chain)}).select("*", features))
 
+def _expected_level(levels: Mapping[int, float]) -> float:
+    """The chain's units on the target day: halfway between the mean of its last week of trade and its weekday's."""
+    last_week = fmean([levels[day] for day in sorted(levels)[-7:]] or [0])
+    same_weekday = [day for day in levels if day % 7 == 0]
+    if not same_weekday:
+        return last_week
+    # Earlier weeks count for less, so that a growing chain is not held to its past.
+    weekday = sum(levels[day] / day**2 for day in same_weekday) / sum(1 / day**2 for day in same_weekday)
+    return fmean([last_week, weekday])
 
-def _with_estimates(history: DataFrame, chain: Sequence[int], levels: Mapping[int, float]) -> DataFrame:
-    """A row per pair and ``age`` in ``levels``: its units if the chain sells that level and an earlier share holds.
 
-    An age counts days before the target day, and ``chain`` has the whole chain's units at each.
-    """
-    age, estimates = F.col("age"), {}
-    for name, span in SHARE_SPANS.items():
-        scales = F.lit([level / max(1, sum(chain[n + 1 : n + 1 + span])) for n, level in levels.items()])
-        estimates[name] = _units_before(age, span) * F.get(scales, "place")
-    return history.select("*", F.posexplode(F.lit(list(levels))).alias("place", "age")).withColumns(estimates)
+def _pair_days(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """A row per pair and trading day after its first sale, with its ``units`` on that day and in each span before."""
+    # The calendar has one row per day.
+    places, by_day = F.broadcast(calendar.select("day", "place")), Window.partitionBy(*PAIR).orderBy("day")
+    following = F.lead("place", default=calendar.count() + 1).over(by_day).alias("following")
+    spells = sales.join(places, "day").select(*PAIR, "units", F.col("place").alias("sold_at"), following)
+    days = spells.withColumn("place", F.explode(F.sequence("sold_at", F.col("following") - 1))).join(places, "place")
+    days = days.select(*PAIR, "day", or_zero(F.when(F.col("place") == F.col("sold_at"), F.col("units"))).alias("units"))
+    return days.withColumns(_units_before("units", by_day)).where("ever > 0")
 
 
-def _expected_level(chain: Sequence[int]) -> float:
-    """The chain's units on the target day: halfway between last week's mean and its weekday's."""
-    last_week = fmean(units for units in chain[1:8] if units)
-    same_weekday = [units for units in chain[7::7] if units]
-    return fmean([last_week, fmean(same_weekday or [last_week])])
+def _units_before(units: str, by_day: WindowSpec) -> dict[str, Column]:
+    return {name: or_zero(F.sum(units).over(by_day.rangeBetween(first, -1))) for name, first in SHARE_SPANS.items()}
 
 
-def _units_before(age: Column, days: int) -> Column:
-    """A pair's units on the ``days`` before the day at ``age``, as far as its history goes."""
-    return F.get("since", F.least(age + days, F.lit(HISTORY_DAYS))) - F.get("since", age)
+def _with_prediction(pair_days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Fit on the days before the target day and predict it; without two days of trade, use the baseline."""
+    cases, examples = pair_days.where("day = 0"), weighted(pair_days.where("day < 0").drop(*PAIR))
+    if examples.isEmpty():
+        return cases.withColumn("prediction", F.col("week") / RATE_DAYS)
+
+    estimates = [F.col(name) * F.col("level") / F.greatest(f"chain_{name}", F.lit(1)) for name in SHARE_SPANS]
+    # Slow movers' shares are mostly chance; the last feature lets them be pulled towards the norm.
+    features = feature_vector(*estimates, 1 / (1 + estimates[-1]))
+    cases, examples = (days.join(F.broadcast(calendar), "day").select("*", features) for days in (cases, examples))
+    # Later days count for more: like the target day, they have more history behind them.
+    examples = examples.withColumn("weight", F.col("weight") * F.col("place") ** 2)
+    regression = LinearRegression(solver="normal", regParam=1e-3, labelCol="units", weightCol="weight")
+    return regression.fit(examples).transform(cases)

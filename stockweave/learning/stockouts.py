@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -10,31 +10,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.functions.numeric import at_least_zero, ratio, sum_or_zero, total_before
-from stockweave.inventory.ledger import PAIR, complete_counts, ledger_entries
+from stockweave.inventory.ledger import PAIR, complete_counts, daily_ledger
 from stockweave.learning.examples import feature_vector, weighted
 from stockweave.models.facts import lines_in_period
 from stockweave.sources.scratch import durable
 
-TRAINING_DAYS = 7
+# An example describes a pair by this many days up to the evening before.
 LOOKBACK_DAYS = 7
-HISTORY_DAYS = TRAINING_DAYS + LOOKBACK_DAYS
 
 # Probabilities are compared to this many places when their ranking is judged.
 RANKING_PLACES = 4
 
 
 def stockout_risk(lines: DataFrame, stock_counts: DataFrame, target_day: date) -> DataFrame:
-    """Probability and outcome of a stockout on ``target_day`` for each pair counted the day before."""
-    since = target_day - timedelta(days=HISTORY_DAYS)
-    sales = lines_in_period(lines, since=since, before=target_day).where(F.col("quantity") > 0)
-    counts = complete_counts(stock_counts).where(F.col("snapshot_date").between(since, target_day))
-    # Days become array elements: the target day at 0, the day before at 1, and so on.
-    days = [F.col("snapshot_date") == target_day - timedelta(days=age) for age in range(HISTORY_DAYS + 1)]
-    stock = F.array(*[F.min(F.when(day, F.col("closing_qty"))) for day in days]).alias("stock")
-    sold = F.array(*[sum_or_zero(F.when(day, F.col("quantity"))) for day in days]).alias("sold")
-    history = durable(ledger_entries(sales, counts).groupBy(*PAIR).agg(stock, sold))
-    training = weighted(_examples(history, range(1, TRAINING_DAYS + 1)).dropna(subset="label").drop(*PAIR))
-    cases = _examples(history, range(1))
+    """Probability and outcome of a stockout on ``target_day`` for each pair counted the day before.
+
+    The model is fitted on every earlier day on which a pair was counted, as it was the evening before.
+    """
+    counts = complete_counts(stock_counts).where(F.col("snapshot_date") <= target_day)
+    examples = durable(_examples(daily_ledger(lines_in_period(lines, before=target_day), counts)))
+    earlier, cases = examples.where(F.col("day") < target_day), examples.where(F.col("day") == target_day)
+    training = weighted(earlier.dropna(subset="label").drop("day", *PAIR))
 
     weight = F.col("weight")
     n_examples, n_stockouts = training.agg(sum_or_zero(weight), sum_or_zero(weight * F.col("label"))).first()
@@ -49,18 +45,18 @@ def stockout_risk(lines: DataFrame, stock_counts: DataFrame, target_day: date) -
     return cases.select(*PAIR, "prev_qty", probability.alias("stockout_probability"), outcome)
 
 
-def _examples(history: DataFrame, ages: range) -> DataFrame:
-    """A row per pair and day at one of ``ages``: its outcome, and what was known the evening before."""
-    age = F.col("age")
-    earlier = [age + n for n in range(1, LOOKBACK_DAYS + 1)]
-    stocks, sales = [F.get("stock", n) for n in earlier], [F.get("sold", n) for n in earlier]
-    days = history.select("*", F.explode(F.lit(list(ages))).alias("age")).select(
+def _examples(ledger: DataFrame) -> DataFrame:
+    """A row per pair and ``day`` after a count: its outcome, and what was known the evening before."""
+    stock, by_day = F.col("closing_qty"), Window.partitionBy(*PAIR).orderBy("day_number")
+    lookback = by_day.rangeBetween(1 - LOOKBACK_DAYS, 0)
+    days = ledger.withColumn("day_number", F.unix_date("snapshot_date")).select(
         *PAIR,
-        (F.get("stock", age) <= 0).cast("int").alias("label"),
-        stocks[0].alias("prev_qty"),
-        at_least_zero(F.greatest(*stocks)).alias("peak"),
-        (sum(sales) / LOOKBACK_DAYS).alias("rate"),
-        sum(F.when(stock <= 0, 1).otherwise(0) for stock in stocks).alias("days_out"),
+        F.date_add("snapshot_date", 1).alias("day"),
+        (F.min(stock).over(by_day.rangeBetween(1, 1)) <= 0).cast("int").alias("label"),
+        stock.alias("prev_qty"),
+        at_least_zero(F.max(stock).over(lookback)).alias("peak"),
+        (F.sum("sold_units").over(lookback) / LOOKBACK_DAYS).alias("rate"),
+        F.count_if(stock <= 0).over(lookback).alias("days_out"),
     )
     return days.dropna(subset="prev_qty")
 

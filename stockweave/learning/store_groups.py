@@ -1,58 +1,91 @@
-"""Groups of stores that sell a similar mix of categories, by k-means."""
+"""Groups of stores that sell a similar mix of categories, by k-means.
+
+Categories are free text, so there may be any number of them, and mixes are kept as one row per
+store and category. A first grouping is found on a sketch of fixed width; exact rounds on the
+rows then move stores until each is with its nearest mean.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.functions.numeric import or_zero
+from stockweave.functions.numeric import at_least_zero, or_zero
 from stockweave.functions.text import trimmed_or_null
 from stockweave.models.dimensions import with_product
+from stockweave.operators.joins import lookup
 from stockweave.sources.scratch import durable
 
 # k-means can settle on a poor grouping, so the best of a few starts is kept.
 SEEDS = (1, 2, 3)
+SKETCH_WIDTH = 512
+MAX_ROUNDS = 50
 
 
 def store_clusters(lines: DataFrame, dim_sku: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Each store's cluster and the distance of its category mix from that cluster's mean mix."""
-    mixes = durable(category_mixes(lines, dim_sku)).withColumn("features", array_to_vector(F.col("mix")))
+    mixes = durable(category_mixes(lines, dim_sku))
     if mixes.isEmpty():
-        stores = mixes.withColumn("cluster_id", F.lit(0))
-    else:
-        models = [KMeans(k=n_clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(mixes) for seed in SEEDS]
-        stores = min(models, key=lambda model: model.summary.trainingCost).transform(mixes)
+        return mixes.select("store_id", "total_units", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
-    centres = stores.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("mix", "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There is one centre per cluster.
-    placed = stores.join(F.broadcast(centres), "cluster_id")
-    return placed.select("store_id", "total_units", "cluster_id", distance.alias("distance"))
+    clusters = _sketched_clusters(mixes, n_clusters)
+    for _ in range(MAX_ROUNDS):
+        stores = durable(_measured(mixes, clusters))
+        if stores.where("nearest != cluster_id").isEmpty():
+            break
+        clusters = stores.select("store_id", F.col("nearest").alias("cluster_id"))
+    return stores.drop("nearest")
 
 
 def category_mixes(lines: DataFrame, dim_sku: DataFrame) -> DataFrame:
-    """Per store, its units of categorised products and the array of each category's share in them."""
+    """Per store and category, the category's ``share`` in the store's ``total_units`` of categorised products."""
     sold = lines.where(F.col("quantity") > 0).dropna(subset="store_id")
     per_product = sold.groupBy("store_id", "sku_id").agg(F.sum("quantity").alias("units"))
-    categorised = dim_sku.withColumn("category", F.lower(trimmed_or_null("category"))).dropna(subset="category")
-    # The model has one dimension per category.
-    categories = categorised.select("category").distinct().agg(F.sort_array(F.collect_list("category"))).scalar()
+    categorised = dim_sku.withColumn("category", trimmed_or_null("category"))
+    described = with_product(per_product, categorised, "category").dropna(subset="category")
+    units = described.groupBy("store_id", "category").agg(F.sum("units").alias("units"))
+    totals = units.groupBy("store_id").agg(F.sum("units").alias("total_units"))
+    return lookup(units, totals, ["store_id"]).withColumn("share", F.col("units") / F.col("total_units")).drop("units")
+
+
+def _sketched_clusters(mixes: DataFrame, n_clusters: int) -> DataFrame:
+    """k-means on shares that are hashed, with random signs, into a few slots; that roughly keeps distances."""
+    category = F.xxhash64("category")
+    slots = mixes.groupBy("store_id", F.pmod(category, F.lit(SKETCH_WIDTH)).alias("slot"))
+    entries = slots.agg(F.sum(F.col("share") * F.signum(category)).alias("value")).groupBy("store_id")
+    sparse = entries.agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("values"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(SKETCH_WIDTH - 1)), lambda slot: or_zero(F.col("values")[slot]))
+    sketches = durable(sparse.select("store_id", array_to_vector(dense).alias("features")))
+    k = sketches.select("features").distinct().limit(n_clusters).count()
+    if k < 2:
+        return sketches.select("store_id", F.lit(0).alias("cluster_id"))
+    models = [KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster_id").fit(sketches) for seed in SEEDS]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(sketches).drop("features")
+
+
+def _measured(mixes: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each store with the ``distance`` from its cluster's mean, and the cluster whose mean is ``nearest``."""
+    share, cluster_id = F.col("share"), F.col("cluster_id")
+    sizes = dict(clusters.groupBy("cluster_id").count().collect())
+    mixes = lookup(mixes, clusters, ["store_id"])
+    mean_shares = [(F.sum(F.when(cluster_id == n, share)) / size).alias(f"mean_{n}") for n, size in sizes.items()]
+    means = durable(mixes.groupBy("category").agg(*mean_shares))
+    extents = means.agg(*[F.struct(F.count(f"mean_{n}"), F.sum(F.col(f"mean_{n}") ** 2)) for n in sizes]).first()
+
+    def choice(n: int, n_categories: int, squared_length: float) -> Column:
+        mean = F.col(f"mean_{n}")
+        not_sold = at_least_zero(F.when(F.count(mean) < n_categories, squared_length - or_zero(F.sum(mean**2))))
+        distance = F.sqrt(F.sum((share - or_zero(mean)) ** 2) + not_sold).alias("distance")
+        return F.struct(distance, (cluster_id != n).alias("moves"), F.lit(n).alias("cluster_id"))
 
-    shares = F.transform("categories", lambda category: or_zero(F.col("units")[category]) / F.col("total_units"))
+    choices = F.array(*[choice(n, *extent) for n, extent in zip(sizes, extents)])
     return (
-        with_product(per_product, categorised, "category")
-        .dropna(subset="category")
-        .groupBy("store_id", "category")
-        .agg(F.sum("units").alias("units"))
-        .groupBy("store_id")
+        lookup(mixes, means, ["category"])
+        .groupBy("store_id", "total_units", "cluster_id")
         .agg(
-            F.sum("units").alias("total_units"),
-            F.map_from_entries(F.collect_list(F.struct("category", "units"))).alias("units"),
+            F.filter(choices, lambda each: ~each["moves"])[0]["distance"].alias("distance"),
+            F.array_min(choices)["cluster_id"].alias("nearest"),
         )
-        .withColumn("categories", categories)
-        .select("store_id", "total_units", shares.alias("mix"))
     )

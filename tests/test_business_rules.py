@@ -142,3 +142,13 @@ def test_an_order_counts_in_the_local_hour_of_its_first_line(spark):
     moments = [(1, "01 03:29"), (1, "01 03:31"), (2, "01 02:30"), (3, "02 03:30")]
     lines = with_line_columns(staged(spark, *[line(order, f"2026-04-{at}") for order, at in moments]))
     assert rows_of(hourly_workload(lines), "hour_of_day", "avg_orders", "peak_orders") == [(8, 1.0, 2), (9, 0.5, 1)]
+
+
+def test_long_silences_and_old_sales_count(spark):
+    silences, days = (5, 28, 40), [REPORT_DATE - timedelta(days=age) for age in range(90)]
+    sales = [(1, f"{day} 06:00", 1, silence, 1) for silence in silences for day in days[silence:]]
+    stock = frame(spark, "stg_inventory_snapshots", [(day, 1, silence, 9) for silence in silences for day in days])
+    lines = line_facts(frame(spark, "stg_orders", sales))
+    assert rows_of(suspicious_silences(lines, stock, REPORT_DATE, 0.01), "silent_days") == [(5,), (28,), (40,)]
+    levels = reorder_levels(lines, stock, REPORT_DATE, lead_days=2, service_level=0.95).where("sku_id = 40")
+    assert rows_of(levels, "in_days", "mean_units") == [(90, 50 / 90)]

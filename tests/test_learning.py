@@ -11,6 +11,7 @@ from stockweave.learning import queries
 from stockweave.learning.categories import category_predictions
 from stockweave.learning.demand import demand_forecast
 from stockweave.learning.stockouts import stockout_risk
+from stockweave.learning.store_groups import store_clusters
 from stockweave.models.star import StagedStar
 from stockweave.sql_specs import complete_sql
 from tests.support import assert_same_rows, rows_of, run_sql, sample_dir, write_tables
@@ -129,6 +130,31 @@ def test_store_clusters(spark, data_dir):
     assert np.sum(distances.min(axis=0) ** 2) < 0.7 * np.sum((mixes - mixes.mean(axis=0)) ** 2)
 
 
+def test_stores_are_clustered_however_many_categories_there_are(spark):
+    dim_sku = spark.range(40_000).selectExpr("id", "concat('category ', id) AS category")
+    favourites = spark.range(40).selectExpr("id AS store_id", "id % 4 AS sku_id", "1000L AS quantity")
+    rarities = spark.range(4, 40_000).selectExpr("id % 40", "id", "1L")
+    stores = store_clusters(favourites.union(rarities), dim_sku).collect()
+    assert len({row.cluster_id for row in stores}) == len({(row.store_id % 4, row.cluster_id) for row in stores}) == 4
+    assert [row.distance for row in stores] == pytest.approx([(0.9 * 1000) ** 0.5 / 2000] * 40, rel=0.01)
+
+
+def test_the_oldest_history_shapes_both_models(spark):
+    days = spark.range(270).selectExpr(
+        "1L AS store_id",
+        "id % 3 AS sku_id",
+        "date'2026-04-14' - int(id div 3) AS day",
+        "pmod(xxhash64(id), 5) AS amount",
+    )
+    predictions = []
+    for history in (days, days.withColumn("amount", F.expr("if(day < '2026-02-01' AND sku_id = 0, 9, amount)"))):
+        lines = history.toDF("store_id", "sku_id", "order_date_ist", "quantity")
+        counts = history.toDF("store_id", "sku_id", "snapshot_date", "closing_qty")
+        risk = stockout_risk(lines, counts, TARGET_DAY)
+        predictions.append([rows_of(demand_forecast(lines, TARGET_DAY))[0][2], rows_of(risk)[0][3]])
+    assert np.all(np.abs(np.diff(predictions, axis=0)) > 1e-4)
+
+
 @pytest.mark.parametrize("days", [["13"], ["11", "12", "13"]], ids=["one day", "equal days"])
 @pytest.mark.parametrize(
     "query", [queries.forecast_demand, queries.predict_stockouts, queries.infer_sku_category, queries.cluster_stores]
