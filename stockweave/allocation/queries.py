@@ -122,6 +122,12 @@ def transfer_pick_list(spark: SparkSession, data_dir: str, run_date: date = REPO
     return transfers.pick_list(two_pass.serve(inputs, run_date), inputs.stock_lots, run_date, inputs.has_hot_product)
 
 
+def transfers_in_case_packs(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """The allocated transfers in whole cases, never beyond what a pool holds."""
+    inputs, case_sizes = _inputs(spark, data_dir), Namespace(spark, data_dir).read("warehouse_case_sizes")
+    return transfers.in_whole_cases(two_pass.serve(inputs, run_date), case_sizes, inputs.has_hot_product)
+
+
 def alloc_run_changes(
     spark: SparkSession, data_dir: str, old_date: date = REPORT_DATE, new_date: date = NEXT_PLANNING_DATE
 ) -> DataFrame:

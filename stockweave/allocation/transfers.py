@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.allocation.inputs import BY_POOL, PAIR, POOL
+from stockweave.allocation.inputs import BY_POOL, PAIR, POOL, WAREHOUSE_PRODUCT
 from stockweave.allocation.supply import EXPIRING, LASTING, netted_lots, picking_order
-from stockweave.allocation.two_pass import store_precedence
-from stockweave.functions.numeric import sum_or_zero
+from stockweave.allocation.two_pass import portion, store_precedence
+from stockweave.functions.numeric import flag, sum_or_zero, whole_quotient
+from stockweave.operators.joins import lookup
 from stockweave.operators.queues import match_queues
 from stockweave.operators.rows import union_all
+from stockweave.operators.running import key_total, sum_before, with_running
 
 
 def transfer_lines(allocation: DataFrame) -> DataFrame:
@@ -38,6 +40,26 @@ def pick_list(allocation: DataFrame, stock_lots: DataFrame, run_date: date, spli
     return picks.select(*POOL, "store_id", "picking_date", "pick_qty")
 
 
+def in_whole_cases(allocation: DataFrame, case_sizes: DataFrame, split: bool = False) -> DataFrame:
+    """Each grant rounded to whole cases, without taking more from a pool than it holds.
+
+    Every grant is first rounded down. The cases that the pool then has left go, one each, to the
+    grants that lost half a case or more, the largest requirement first. Of several case sizes the
+    smallest positive one counts, and a product without any is shipped in single units.
+    """
+    size, units = F.col("case_size"), F.col("final_alloc")
+    smallest = case_sizes.where(size > 0).groupBy(*WAREHOUSE_PRODUCT).agg(F.min(size).alias("case_size"))
+    grants = _grants(allocation).select(*POOL, "store_id", "requirement", "mh_inventory_qty", units)
+    grants = lookup(grants, smallest, WAREHOUSE_PRODUCT).fillna(1, "case_size")
+
+    whole, asks = whole_quotient(units, size), flag(2 * (units % size) >= size)
+    queue = with_running(grants, BY_POOL, store_precedence(), split, given=key_total(whole), ahead=sum_before(asks))
+    spare = whole_quotient(F.col("mh_inventory_qty"), size) - F.col("given")
+    n_cases = whole + portion(asks, spare, F.col("ahead"))
+    rounded = queue.select(*POOL, "store_id", units, size, n_cases.alias("n_cases"))
+    return rounded.withColumn("transfer_qty", F.col("n_cases") * size)
+
+
 def changed_transfers(old: DataFrame, new: DataFrame) -> DataFrame:
     """The transfers whose quantity differs between two allocations."""
     route = [*PAIR, "mh_id"]

@@ -16,7 +16,6 @@ from stockweave.ingest.feeds import FEEDS
 from stockweave.plans import live_build, merges, replenishment, reporting, sql_models, staging
 from stockweave.registry import STREAMS, query_arguments, ready_made_queries
 from stockweave.session import get_session
-from stockweave.sources.catalog import register_views
 from stockweave.sources.csv_files import Delivery
 from stockweave.sources.tables import Namespace
 from stockweave.streaming.batches import arriving_files
@@ -27,12 +26,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stockweave").setLevel(logging.INFO)
-    options.run(spark or get_session(f"stockweave {options.command}"), options)
+    spark = spark or get_session(f"stockweave {options.command}")
+    if options.database and options.run is not _register:
+        _register(spark, options)
+    options.run(spark, options)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of CSV files into the staging tables."""
-    staging.load_csv_files(spark, options.source, options.target)
+    staging.load_csv_files(spark, options.source, options.target, options.allow_missing_feeds)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -47,7 +49,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest, build and report in one go."""
-    reporting.run_from_csv(spark, options.source, options.target, options.run_time, options.date)
+    folders = options.source, options.target
+    reporting.run_from_csv(spark, *folders, options.run_time, options.date, options.allow_missing_feeds)
 
 
 def _allocate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -62,9 +65,9 @@ def _allocate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge_delivery(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the orders and stock counts in a folder of CSV files into the live tables."""
+    """Merge a folder of CSV files into the live tables and bring the reports up to date."""
     delivery = Delivery.from_files(spark, options.source, FEEDS)
-    merges.merge_delivery(delivery, Namespace(spark, options.target), options.run_time)
+    merges.apply_delivery(delivery, Namespace(spark, options.target), options.run_time, options.date)
 
 
 def _merge_products(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,8 +103,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Make the stored tables available as views in a database of the Spark catalog."""
-    register_views(Namespace(spark, options.target), options.database)
+    """Make the stored tables available by name in a database of the Spark catalog, from now on."""
+    Namespace.create(spark, options.target).register(options.database)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         "target": dict(help="folder of the stored tables"),
         "--run-time": dict(type=datetime.fromisoformat, default=now, help="UTC time to stamp rows with (default: now)"),
         "--date": dict(type=date.fromisoformat, default=(now + IST_OFFSET).date(), help="local day (default: today)"),
+        "--allow-missing-feeds": dict(action="store_true", help="load a delivery even if a feed has no file"),
     }
 
     def command(name: str, run: Callable, *arguments: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
@@ -131,20 +135,22 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
         for argument in arguments:
             added.add_argument(argument, **shared[argument])
+        database = "database" if run is _register else "--database"
+        added.add_argument(database, help="catalog database, made if missing, that names the target's tables")
         return added
 
     folders = ("source", "target")
-    command("ingest", _ingest, *folders)
+    command("ingest", _ingest, *folders, "--allow-missing-feeds")
     build = command("build", _build, *folders, "--run-time")
     build.add_argument("--resume", action="store_true", help="keep tables already built from the same input")
     command("report", _report, *folders, "--date")
-    command("run", _run, *folders, "--run-time", "--date")
+    command("run", _run, *folders, "--run-time", "--date", "--allow-missing-feeds")
 
     allocate = command("allocate", _allocate, *folders, "--date")
     allocate.add_argument("--from-sales", metavar="LIVE", help="derive requirements from this folder's live tables")
     allocate.add_argument("--cover-days", type=int, default=replenishment.TARGET_COVER_DAYS, help="days to stock for")
 
-    command("merge-delivery", _merge_delivery, *folders, "--run-time")
+    command("merge-delivery", _merge_delivery, *folders, "--run-time", "--date")
     command("merge-products", _merge_products, *folders, "--run-time")
     command("refresh-sales", _refresh_sales, *folders)
     stream = command("stream", _stream, *folders, names=list(STREAMS))
@@ -153,6 +159,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, *folders, names=list(ready_made_queries()))
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="such as ranks=5")
     command("sql", _sql, *folders).add_argument("files", nargs="+", type=Path, help="one query each, run in this order")
-    command("register", _register, "target").add_argument("database", help="created if it is missing")
+    command("register", _register, "target")
     command("compact", _compact, "target")
     return parser

@@ -60,10 +60,14 @@ _SPELLINGS = {
 }
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a line has an odd number of quotes, as where a quoted field begins or ends on another."""
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return line.contains('"') & (n_quotes % 2 == 1)
+def is_blank(line: Column) -> Column:
+    """Whether a line has nothing but spaces and control characters."""
+    return line.rlike(r"\A[\x00-\x20]*+\z")
+
+
+def can_continue_quotes(line: Column) -> Column:
+    """Whether a quoted field that runs into a line goes on past it, or is closed before a comma or its end."""
+    return line.rlike(r'\A[^"]*+(?:""[^"]*+)*+(?:",|"?\z)')
 
 
 def ends_inside_quotes(record: Column) -> Column:
@@ -82,12 +86,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inside).otherwise(field)
 
 
-def quote(text: Column) -> Column:
-    """``text`` as a CSV field, in quotes only if it needs them."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
-
-
 def is_given(text: Column) -> Column:
     """Whether an unquoted field is neither empty nor a missing-value marker; null for an absent one."""
     return ~text.isin(*MISSING_MARKERS)

@@ -11,6 +11,7 @@ from stockweave.functions.numeric import flag
 from stockweave.ingest.feeds import STAGING_TABLES, TYPED_COLUMNS
 from stockweave.ingest.headers import header_layouts, position_of
 from stockweave.operators.joins import broadcast_if_small, lookup
+from stockweave.operators.rows import literal_rows
 from stockweave.sources.csv_files import Delivery
 from stockweave.sources.scratch import durable
 
@@ -28,7 +29,12 @@ class RecordReader:
 
     def __init__(self, delivery: Delivery):
         self._records = delivery.records
-        self._layouts = broadcast_if_small(durable(header_layouts(delivery.headers)))
+        layouts = header_layouts(delivery.headers)
+        if delivery.headers.isLocal():
+            # Otherwise Spark would work them out while it plans each load, which is not safe from several threads.
+            self._layouts = literal_rows(layouts.sparkSession, layouts.collect(), layouts.schema.toDDL())
+        else:
+            self._layouts = broadcast_if_small(durable(layouts))
 
     def parse(self, table_name: str) -> DataFrame:
         """All records of a staging table's feeds, as its columns with a verdict beside them.

@@ -34,17 +34,22 @@ def line_facts(staged_orders: DataFrame) -> DataFrame:
     return with_line_columns(staged_orders).select(*LINE_COLUMNS)
 
 
+def stored_lines(staged_orders: DataFrame, origin: str = "staging") -> DataFrame:
+    """:func:`line_facts` as they are stored: with their ``origin``, and the time that orders are rebuilt from."""
+    return with_line_columns(staged_orders).select(*LINE_COLUMNS, "order_ts", F.lit(origin).alias("origin"))
+
+
 def lines_in_period(lines: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
     """Lines of the local days from ``since`` up to, but not including, ``before``.
 
-    The stored line table is pruned by its date folders. Lines that come straight from staging
-    are filtered on their timestamp instead, because only that test reaches the Parquet scan.
+    The stored line table is pruned by its date folders. Lines are also filtered on their timestamp,
+    because for those that come straight from staging only that test reaches the Parquet scan.
     """
-    column, bound = ("order_ts", start_of_local_day) if "order_ts" in lines.columns else ("order_date_ist", F.lit)
-    if since:
-        lines = lines.where(F.col(column) >= bound(since))
-    if before:
-        lines = lines.where(F.col(column) < bound(before))
+    for column, bound in (("order_ts", start_of_local_day), ("order_date_ist", F.lit)):
+        if since and column in lines.columns:
+            lines = lines.where(F.col(column) >= bound(since))
+        if before and column in lines.columns:
+            lines = lines.where(F.col(column) < bound(before))
     return lines
 
 
@@ -60,7 +65,7 @@ def order_facts(
     """The orders table: totals per order, timestamp and store, after dropping repeated lines.
 
     By default only the last sale of each product in each store is kept, so most older orders
-    drop out. Pass ``PER_ORDER_AND_PRODUCT`` to keep every order.
+    drop out. Pass ``PER_ORDER_AND_PRODUCT`` to keep every order. Stored lines serve as well as staged ones.
     """
     ordered_at = F.col("order_ts")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.defaults import RUN_TIME
 from stockweave.functions.money import money_as_double
-from stockweave.models.facts import PER_ORDER_AND_PRODUCT, order_facts
+from stockweave.models.facts import LINE_COLUMNS, PER_ORDER_AND_PRODUCT, order_facts
 from stockweave.models.price_history import mrp_versions
 from stockweave.models.star import StagedStar, wide_lines
 from stockweave.sources.tables import Namespace
@@ -49,7 +49,7 @@ def orders_line_dedup(spark: SparkSession, data_dir: str, run_time: datetime = R
 
 def order_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The line table, stored by date."""
-    return _stored(target, "order_lines", StagedStar(spark, data_dir).model("order_lines"))
+    return _stored(target, "order_lines", StagedStar(spark, data_dir).model("order_lines")).select(*LINE_COLUMNS)
 
 
 def order_lines_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -11,25 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from stockweave.defaults import RUN_TIME
 from stockweave.functions.money import line_revenue
 from stockweave.models.dimensions import product_dimension, store_dimension, with_product, with_store
-from stockweave.models.facts import line_facts, order_facts, stock_facts, with_line_columns
+from stockweave.models.facts import STOCK_KEY, order_facts, stock_facts, stored_lines, with_line_columns
 from stockweave.sources.tables import Namespace
 
 
 @dataclass(frozen=True)
 class Model:
-    """A live table: the staging table it comes from, how it is built and its declared key."""
+    """A live table: the staging table it comes from, how it is built and the columns that its key is made of."""
 
     name: str
     source: str
     build: Callable[[DataFrame, datetime], DataFrame]
-    key: str = "id"
+    key: tuple[str, ...] = ("id",)
 
 
 # In build order.
 LIVE_MODELS = (
-    Model("closing_inv_snapshot", "stg_inventory_snapshots", stock_facts),
-    Model("orders", "stg_orders", order_facts, key="order_id"),
-    Model("order_lines", "stg_orders", lambda staged, run_time: line_facts(staged)),
+    Model("closing_inv_snapshot", "stg_inventory_snapshots", stock_facts, key=STOCK_KEY),
+    Model("orders", "stg_orders", order_facts, key=("order_id",)),
+    Model("order_lines", "stg_orders", lambda staged, run_time: stored_lines(staged), key=("order_id", "sku_id")),
     Model("dim_sku", "stg_sku_master", product_dimension),
     Model("dim_store", "stg_store_master", store_dimension),
 )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.models.star import LIVE_MODELS, Model
@@ -25,7 +27,7 @@ def build_star(
     resume: bool = False,
     models: Sequence[Model] = LIVE_MODELS,
 ) -> DataFrame:
-    """Build ``models`` in order, stopping at the first that fails, and check their keys.
+    """Write ``models`` side by side, publish them in order up to the first that fails, and check their keys.
 
     Each table is published with a note of the input it was built from. With ``resume``, a table
     whose input has not changed since is finished and is not built again.
@@ -33,17 +35,22 @@ def build_star(
     Returns the stored ``key_report``. Key violations are logged, but do not stop the job.
     """
     staging, live = Namespace(spark, source), Namespace.create(spark, target)
-    for model in models:
-        with step(model.name):
-            table = live.table(model.name)
-            built_from = staging.signature(model.source)
-            if resume and table.progress().get("built_from") == built_from:
-                log.info("%s was finished by an earlier attempt", model.name)
-            else:
-                table.replace(model.build(staging.read(model.source), run_time), {"built_from": built_from})
+
+    def write(model: Model) -> Callable[[], None]:
+        table, built_from = live.table(model.name), staging.signature(model.source)
+        if resume and table.progress().get("built_from") == built_from:
+            return lambda: log.info("%s was finished by an earlier attempt", model.name)
+        return table.prepare(model.build(staging.read(model.source), run_time), {"built_from": built_from})
+
+    with ThreadPoolExecutor(len(models)) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(write), model) for model in models]
+        for model, written in zip(models, writes):
+            with step(model.name):
+                publish = written.result()
+                publish()
 
     with step("key_report"):
-        summaries = by_table({model.name: key_summary(live.read(model.name), model.key) for model in models})
+        summaries = by_table({model.name: key_summary(live.read(model.name), *model.key) for model in models})
         report = live.replace("key_report", summaries)
     for row in report.collect():
         level = logging.WARNING if row.n_null_keys or row.n_repeated_keys else logging.INFO

@@ -3,34 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.functions.local_time import as_utc, start_of_local_day, utc_literal
+from stockweave.functions.local_time import start_of_local_day, utc_literal
+from stockweave.functions.numeric import sum_or_zero
 from stockweave.ingest.records import RecordReader
-from stockweave.models.dimensions import PRODUCT_ATTRIBUTES, run_stamp
-from stockweave.models.facts import STOCK_KEY, line_facts, stock_facts, with_line_columns
+from stockweave.models.dimensions import PRODUCT_ATTRIBUTES, product_dimension, run_stamp, store_dimension
+from stockweave.models.facts import STOCK_KEY, order_facts, stock_facts, stored_lines, with_line_columns
 from stockweave.operators.joins import null_safe_lookup
 from stockweave.operators.rows import first_per_key, union_all
 from stockweave.operators.upsert import upsert
+from stockweave.plans.reporting import store_reports
 from stockweave.plans.steps import step
 from stockweave.sales.trends import sales_date, sales_totals
 from stockweave.sources.csv_files import Delivery
 from stockweave.sources.scratch import durable
-from stockweave.sources.tables import Namespace
+from stockweave.sources.tables import Namespace, Table
 
 
-def merge_delivery(delivery: Delivery, target: Namespace, run_time: datetime) -> None:
-    """Merge a delivery's orders and stock counts into the live tables, and set its faults aside."""
+def apply_delivery(delivery: Delivery, target: Namespace, run_time: datetime, report_date: date) -> None:
+    """Merge a delivery into the five live tables, set its faults aside and bring the four reports up to date.
+
+    A delivery may hold any of the feeds. The job stops at the first step that fails, and can then be run again.
+    """
     reader = RecordReader(delivery)
     with step("order_lines"):
         merge_orders(reader.rows("stg_orders"), target)
+    with step("orders"):
+        lines = target.table("order_lines")
+        progress = lines.progress()
+        target.table("orders").replace(order_facts(lines.read(), run_time), progress)
     with step("closing_inv_snapshot"):
         merge_stock_counts(reader.rows("stg_inventory_snapshots"), target, run_time)
+    with step("dim_store"):
+        _merge_master(store_dimension(reader.rows("stg_store_master"), run_time), target.table("dim_store"))
+    with step("dim_sku"):
+        _merge_master(product_dimension(reader.rows("stg_sku_master"), run_time), target.table("dim_sku"))
     with step("merge_quarantine"):
         target.table("merge_quarantine").replace(reader.faults())
+    store_reports(target.spark, target.path, target.path, report_date)
+
+
+def _merge_master(delivered: DataFrame, dimension: Table) -> None:
+    """A delivered row replaces the stored one with its id, or is added. Those without an id are ignored."""
+    delivered = durable(delivered.dropna(subset="id"))
+    if not delivered.isEmpty():
+        upsert(dimension, delivered, ["id"])
 
 
 def merge_product_updates(updates: DataFrame, target: Namespace, run_time: datetime) -> DataFrame:
@@ -88,40 +109,53 @@ def merge_orders(delivered_orders: DataFrame, target: Namespace) -> None:
     Merged lines have the ``origin`` "delivery". Lines without an order id could never be
     replaced again, so they go to ``lines_without_order`` instead.
     """
-    lines = durable(line_facts(delivered_orders))
+    table, lines = target.table("order_lines"), durable(stored_lines(delivered_orders, origin="delivery"))
     has_order = F.col("order_id").isNotNull()
     target.table("lines_without_order").replace(lines.where(~has_order))
-    upsert(target.table("order_lines"), lines.where(has_order).withColumn("origin", F.lit("delivery")), ["order_id"])
+    upsert(table, lines.where(has_order), ["order_id"], {"n_merges": table.progress().get("n_merges", 0) + 1})
 
 
 def update_daily_sales(staged_orders: DataFrame, target: Namespace, arrived_before: datetime | None = None) -> None:
     """Bring ``daily_sales`` up to the lines loaded before ``arrived_before``, by default all.
 
-    The table records the ``loaded_at`` that it is complete up to; lines added to staging later
-    must not be dated before it. Days with newer lines are totalled again from all their lines,
-    which keeps the distinct order counts exact, and no other day is read or rewritten.
+    The table records the latest ``loaded_at`` that it has seen and how many lines had it. Lines
+    added to staging later may have that stamp too, but no earlier one. Days with new lines are
+    totalled again from all their lines, which keeps the distinct order counts exact, and no other
+    day is read or rewritten.
     """
     table = target.table("daily_sales")
-    loaded_at = F.col("loaded_at")
-    lines = new_lines = with_line_columns(staged_orders)
+    loaded_at, seen = F.col("loaded_at"), table.progress()
+    mark = utc_literal(datetime.fromisoformat(seen.get("last_arrival", datetime.min.isoformat())))
+    lines = with_line_columns(staged_orders)
     if arrived_before:
-        lines = new_lines = lines.where(loaded_at < utc_literal(arrived_before))
-    if done_before := table.progress().get("arrived_before"):
-        new_lines = lines.where(loaded_at >= utc_literal(datetime.fromisoformat(done_before)))
-
-    arrivals = new_lines.groupBy("order_date_ist").agg(F.max(loaded_at).alias("last"))
-    last_arrivals = dict(arrivals.select(F.col("order_date_ist").cast("string"), "last").collect())
-    if not last_arrivals and table.exists():
+        lines = lines.where(loaded_at < utc_literal(arrived_before))
+
+    arrivals = (
+        lines.where(loaded_at >= mark)
+        .groupBy("order_date_ist", loaded_at)
+        .agg(F.count("*").alias("n_lines"))
+        .groupBy(F.col("order_date_ist").cast("string").alias("day"))
+        .agg(
+            F.max(loaded_at).alias("last"),
+            F.max_by("n_lines", loaded_at).alias("n_at_last"),
+            sum_or_zero(F.when(loaded_at == mark, F.col("n_lines"))).alias("n_at_mark"),
+            F.bool_or(loaded_at > mark).alias("has_later"),
+        )
+        .collect()
+    )
+    mark_has_grown = sum(row.n_at_mark for row in arrivals) != seen.get("n_at_last_arrival", 0)
+    days = [row.day for row in arrivals if row.has_later or mark_has_grown]
+    if not days and table.exists():
         return
-    just_after_last = max(last_arrivals.values(), default=datetime.min) + timedelta.resolution
-    complete_before = as_utc(arrived_before or just_after_last)
+    last = max((row.last for row in arrivals), default=datetime.min)
+    n_at_last = sum(row.n_at_last for row in arrivals if row.last == last)
 
-    days = (
-        lines.where((loaded_at < utc_literal(complete_before)) & _ordered_on(last_arrivals))
+    totals = (
+        lines.where((loaded_at <= utc_literal(last)) & _ordered_on(days))
         .groupBy(sales_date(), "store_id", "sku_id")
         .agg(*sales_totals(), F.min(loaded_at).alias("first_loaded_at"), F.max(loaded_at).alias("last_loaded_at"))
     )
-    table.replace_partitions(days, last_arrivals, {"arrived_before": complete_before.isoformat()})
+    table.replace_partitions(totals, days, {"last_arrival": last.isoformat(), "n_at_last_arrival": n_at_last})
 
 
 def _ordered_on(days: Collection[str | None]) -> Column:

@@ -18,8 +18,10 @@ from stockweave.models.dimensions import PRODUCT_ATTRIBUTES
 from stockweave.models.facts import STOCK_KEY
 from stockweave.models.star import StagedStar
 from stockweave.operators.joins import null_safe_lookup
+from stockweave.operators.rows import union_all
 from stockweave.plans import merges, replenishment
 from stockweave.plans.live_build import build_star
+from stockweave.plans.reporting import store_reports
 from stockweave.sources.csv_files import Delivery
 from stockweave.sources.scratch import scratch_path
 from stockweave.sources.tables import Namespace
@@ -97,10 +99,26 @@ def merge_late_snapshots(
 def merge_resent_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the line table, merge the CSV delivery's orders into it and show each line's origin."""
     tables = Namespace.create(spark, target)
-    staged_lines = StagedStar(spark, data_dir).model("order_lines")
-    tables.table("order_lines").replace(staged_lines.withColumn("origin", F.lit("staging")))
+    tables.table("order_lines").replace(StagedStar(spark, data_dir).model("order_lines"))
     merges.merge_orders(_delivered(spark, data_dir, "stg_orders"), tables)
-    return money_as_double(tables.read("order_lines"))
+    return money_as_double(tables.read("order_lines").drop("order_ts"))
+
+
+def apply_delivery_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_time: datetime = RUN_TIME,
+    report_date: date = REPORT_DATE,
+) -> DataFrame:
+    """Store the live tables and reports, merge the CSV delivery into all of them and show how revenue changed."""
+    tables = Namespace.create(spark, target)
+    build_star(spark, data_dir, tables.path, run_time)
+    before = store_reports(spark, tables.path, tables.path, report_date)["revenue_by_city_category"]
+    merges.apply_delivery(_delivery(spark, data_dir), tables, run_time, report_date)
+    reports = {"revenue_before": before, "revenue_after": tables.read("revenue_by_city_category")}
+    both = union_all(report.withColumnRenamed("revenue", name) for name, report in reports.items())
+    return money_as_double(both.groupBy("city", "category").agg(*[F.max(name).alias(name) for name in reports]))
 
 
 def refresh_daily_sales(
@@ -119,8 +137,12 @@ def refresh_daily_sales(
     return money_as_double(days.drop("first_loaded_at", "last_loaded_at"))
 
 
+def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    return Delivery.from_records(Namespace(spark, data_dir).read("csv_records"))
+
+
 def _delivered(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
-    return RecordReader(Delivery.from_records(Namespace(spark, data_dir).read("csv_records"))).rows(table_name)
+    return RecordReader(_delivery(spark, data_dir)).rows(table_name)
 
 
 def _with_change_type(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,60 +3,71 @@
 from __future__ import annotations
 
 import logging
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stockweave.functions.numeric import sum_or_zero
 from stockweave.ingest.feeds import FEEDS, STAGING_TABLES
-from stockweave.ingest.records import RecordReader, accepted_rows, faulty_records
-from stockweave.operators.rows import by_table, union_all
+from stockweave.ingest.records import RecordReader, accepted_rows
+from stockweave.operators.rows import literal_rows
 from stockweave.plans.steps import side_by_side, step
 from stockweave.sources.csv_files import Delivery
-from stockweave.sources.scratch import durable, persisted
 from stockweave.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
 
+_QUARANTINE = "quarantine"
+_LOAD_REPORT = "table_name string, n_records bigint, n_refused bigint, n_rows bigint, n_null_values bigint"
 
-class _Load(NamedTuple):
-    faults: DataFrame
-    counts: DataFrame
 
+class IncompleteDelivery(ValueError):
+    """A delivery has no file of the feeds in ``missing``."""
 
-def load_csv_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    def __init__(self, missing: list[str]):
+        super().__init__(f"nothing was loaded, because the delivery has no file of {', '.join(missing)}")
+        self.missing = missing
+
+
+def load_csv_files(spark: SparkSession, source: str, target: str, allow_missing_feeds: bool = False) -> DataFrame:
     """Load the CSV files below ``source`` into the namespace ``target``; see :func:`load_delivery`."""
     with step("finding files"):
         delivery = Delivery.from_files(spark, source, FEEDS)
-    return load_delivery(delivery, Namespace.create(spark, target))
+    return load_delivery(delivery, Namespace.create(spark, target), allow_missing_feeds)
 
 
-def load_delivery(delivery: Delivery, target: Namespace) -> DataFrame:
+def load_delivery(delivery: Delivery, target: Namespace, allow_missing_feeds: bool = False) -> DataFrame:
     """Replace the staging tables and the ``quarantine`` of faulty records.
 
+    A late or misnamed export would empty its table. So unless ``allow_missing_feeds`` is set, a
+    delivery that lacks a feed raises :class:`IncompleteDelivery` before anything is written.
+
     Returns the stored ``load_report``: records received and refused, and rows and null cells
     stored, per staging table.
     """
-    reader = RecordReader(delivery)
-    loads = side_by_side(target.spark, STAGING_TABLES, lambda name: _load_table(reader.parse(name), target, name))
-    with step("quarantine"):
-        target.table("quarantine").replace(union_all(load.faults for load in loads.values()))
+    if not allow_missing_feeds and (missing := delivery.lacks(FEEDS)):
+        raise IncompleteDelivery(missing)
+    reader, report = RecordReader(delivery), {}
+
+    def load(name: str) -> None:
+        if name == _QUARANTINE:
+            target.table(name).replace(reader.faults().where(F.col("feed").isin(*FEEDS)))
+        else:
+            report[name] = _load_table(reader.parse(name), target, name)
+
+    side_by_side(target.spark, [*STAGING_TABLES, _QUARANTINE], load)
     with step("load_report"):
-        return target.replace("load_report", by_table({name: load.counts for name, load in loads.items()}))
-
-
-def _load_table(records: DataFrame, target: Namespace, name: str) -> _Load:
-    with persisted(records):
-        stored = target.replace(name, accepted_rows(records))
-        n_records, n_refused = records.agg(F.count("*"), sum_or_zero("refused")).first()
-        faults = durable(faulty_records(records))
-    level = logging.WARNING if n_refused or not n_records else logging.INFO
-    log.log(level, "%s: loaded %d rows, refused %d records", name, n_records - n_refused, n_refused)
-    counts = stored.agg(
-        F.lit(n_records).cast("bigint").alias("n_records"),
-        F.lit(n_refused).cast("bigint").alias("n_refused"),
-        F.count("*").alias("n_rows"),
-        sum(F.count("*") - F.count(column) for column in stored.columns).alias("n_null_values"),
-    )
-    return _Load(faults, counts)
+        counts = [(name, *report[name]) for name in STAGING_TABLES]
+        return target.replace("load_report", literal_rows(target.spark, counts, _LOAD_REPORT).coalesce(1))
+
+
+def _load_table(records: DataFrame, target: Namespace, name: str) -> tuple[int, int, int, int]:
+    """Replace one table, counting records, refusals, rows and null cells on their way into it."""
+    counts, is_accepted = Observation(), F.col("refused") == 0
+    nulls = sum(F.count_if(is_accepted & F.col(column).isNull()) for column in STAGING_TABLES[name].schema.names)
+    observed = records.observe(counts, F.count("*"), F.count_if(is_accepted), nulls)
+    target.table(name).replace(accepted_rows(observed))
+
+    n_records, n_rows, n_nulls = counts.get.values()
+    level = logging.INFO if n_rows == n_records > 0 else logging.WARNING
+    log.log(level, "%s: loaded %d rows, refused %d records", name, n_rows, n_records - n_rows)
+    return n_records, n_records - n_rows, n_rows, n_nulls

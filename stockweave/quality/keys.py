@@ -3,45 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.functions.money import line_revenue
 from stockweave.functions.numeric import flag, sum_or_zero
-from stockweave.functions.text import is_filled
+from stockweave.functions.text import is_filled, surrogate_key
 from stockweave.operators.joins import lookup
 from stockweave.operators.rows import by_table
 from stockweave.sources.schemas import WAREHOUSE_SLOTS
 
 
-def key_violations(rows: DataFrame, key: str) -> DataFrame:
-    """The values of a primary key that are null or stand on more than one row."""
-    is_null = F.col(key).isNull()
+def key_violations(rows: DataFrame, *key: str) -> DataFrame:
+    """The values of a primary key that are null or stand on more than one row.
+
+    A surrogate key is given as its parts. Rows are grouped by those, and only violations are spelled out.
+    """
+    value = F.col("key_value")
     return (
         _rows_per_key(rows, key)
-        .where(is_null | (F.col("n_rows") > 1))
-        .select(
-            F.col(key).cast("string").alias("key_value"),
-            "n_rows",
-            F.when(is_null, "null_key").otherwise("repeated_key").alias("problem"),
-        )
+        .where(F.col("is_null") | (F.col("n_rows") > 1))
+        .groupBy(surrogate_key(*key).alias("key_value"))
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .withColumn("problem", F.when(value.isNull(), "null_key").otherwise("repeated_key"))
     )
 
 
-def key_summary(rows: DataFrame, key: str) -> DataFrame:
+def key_summary(rows: DataFrame, *key: str) -> DataFrame:
     """A single row that counts a table's rows, keys and key violations."""
-    is_null = F.col(key).isNull()
+    is_null = F.col("is_null")
     return _rows_per_key(rows, key).agg(
         sum_or_zero("n_rows").alias("n_rows"),
-        F.count(key).alias("n_keys"),
+        F.count_if(~is_null).alias("n_keys"),
         sum_or_zero(F.when(is_null, F.col("n_rows"))).alias("n_null_keys"),
         F.count_if(~is_null & (F.col("n_rows") > 1)).alias("n_repeated_keys"),
     )
 
 
-def _rows_per_key(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias("n_rows"))
+def _rows_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    is_null = reduce(or_, [F.col(part).isNull() for part in key])
+    return rows.groupBy(*key).agg(F.count("*").alias("n_rows"), is_null.alias("is_null"))
 
 
 def conflicting_attributes(master: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from stockweave.sources.tables import Namespace
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break the declared keys of the five live tables."""
     star = StagedStar(spark, data_dir)
-    return by_table({model.name: keys.key_violations(star.model(model.name), model.key) for model in LIVE_MODELS})
+    return by_table({model.name: keys.key_violations(star.model(model.name), *model.key) for model in LIVE_MODELS})
 
 
 def check_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import lru_cache
+from typing import TYPE_CHECKING
 
-from stockweave.sources.tables import NULL_PARTITION, Namespace, Table
+from pyspark.sql import SparkSession
 
+from stockweave.sources.files import NULL_PARTITION
 
-def register_views(tables: Namespace, database: str) -> None:
-    """Make ``database`` if it is missing, and give it a view of each table as it is published now.
+if TYPE_CHECKING:
+    from stockweave.sources.tables import Table
 
-    A view is swapped in one step and keeps showing the same rows until it is registered again.
-    """
-    tables.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in tables.published():
-        tables.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {_as_sql(tables.table(name))}")
+
+def replace_view(database: str, name: str, table: Table) -> None:
+    """Make ``database.name`` show the rows of ``table`` as published now, in one step. The database may be new."""
+    table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    table.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {_as_sql(table)}")
+
+
+def ends_with_session(spark: SparkSession) -> bool:
+    """Whether the current catalog keeps its names only in memory."""
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    return in_memory and spark.catalog.currentCatalog() == "spark_catalog"
 
 
 def _as_sql(table: Table) -> str:
     """One SELECT for each write that still contributes, limited to its partitions that were not replaced."""
-    types = dict(table.read().dtypes)
+    types = dict(table.read([] if table.partition_by else None).dtypes)
 
     def select(available: list[str]) -> str:
         values = {name: _quoted(name) if name in available else "NULL" for name in types}
@@ -32,7 +41,7 @@ def _as_sql(table: Table) -> str:
 
     parts = []
     for write, values in partitions.items():
-        part = f"{select(table.spark.read.parquet(write).columns)} FROM parquet.{_quoted(write)}"
+        part = f"{select(_columns_of(table.spark, write))} FROM parquet.{_quoted(write)}"
         if table.partition_by:
             partition = f"coalesce(CAST({_quoted(table.partition_by[0])} AS STRING), '{NULL_PARTITION}')"
             part += f" WHERE {partition} IN ({', '.join(values)})"
@@ -40,5 +49,11 @@ def _as_sql(table: Table) -> str:
     return " UNION ALL ".join(parts) or f"{select([])} WHERE false"
 
 
+@lru_cache(maxsize=100_000)
+def _columns_of(spark: SparkSession, write: str) -> list[str]:
+    """A write never changes, so a stream looks into each only once."""
+    return spark.read.parquet(write).columns
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -1,8 +1,8 @@
 """A delivery of CSV files as raw records, each beside the header line of its own file.
 
 Spark's CSV reader applies one header to all files and forgets the text of a record once it is
-split. Headers differ from file to file here and faulty records are kept as they came, so the
-reader is only asked to find where records begin and end.
+split. Headers differ from file to file here and faulty records are kept as they came, so files
+are only cut into records at this point.
 """
 
 from __future__ import annotations
@@ -13,19 +13,19 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stockweave.functions.csv_text import has_odd_quotes
-from stockweave.operators.rows import union_all
-from stockweave.sources.csv_records import single_line_records, stitched_records, whole_file_records
+from stockweave.functions.csv_text import ends_inside_quotes, is_blank
+from stockweave.operators.rows import literal_rows, union_all
+from stockweave.sources.csv_records import large_file_records, single_line_records, small_file_records
 from stockweave.sources.files import literal_path
 
 # The largest file that one task is left to read alone because it has line breaks inside fields.
-WHOLE_FILE_BYTES = 64 * 1024**2
+WHOLE_FILE_BYTES = 16 * 1024**2
 
 _RECORD_COLUMNS = ("feed", "file_name", "header_line", "record_text")
-_BYTE_ORDER_MARK = "\ufeff"
+_HEADERS_BY_FILE = "file_path string, header_line string"
 
 
 @dataclass(frozen=True)
@@ -35,10 +35,12 @@ class Delivery:
     Attributes:
         records: ``feed``, ``file_name``, ``header_line`` and ``record_text`` of each data record.
         headers: each ``header_line`` that occurs in the records, once.
+        listed_feeds: the feeds that have a file with at least a header, if the delivery came as files.
     """
 
     records: DataFrame
     headers: DataFrame
+    listed_feeds: frozenset[str] | None = None
 
     @classmethod
     def from_records(cls, records: DataFrame) -> Delivery:
@@ -54,33 +56,38 @@ class Delivery:
         A file belongs to the feed that it or its own folder is named after, optionally with a
         number: ``sku_master.csv``, ``sku_master_0007.csv.gz`` or ``sku_master/part-3.csv``.
         """
+        named_after_feed = re.compile(rf"[/=]({'|'.join(map(re.escape, feeds))})(?:[_-]\d+)*(?:\.[^/]*|/[^/]+)\Z")
+        listed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+        wanted = [literal_path(uri) for uri in listed if named_after_feed.search(uri)]
+        # One row per file: no more than Spark's own listing holds.
+        files = sorted(_file_facts(spark, wanted).collect()) if wanted else []
+
+        groups = defaultdict(list)
+        for file in files:
+            groups[named_after_feed.search(file.file_path)[1], _reader(file, whole_file_bytes)].append(file)
         parts = [spark.range(0).select([F.lit("").alias(name) for name in _RECORD_COLUMNS])]
-        headers = set()
-        for (feed, header, read), paths in _file_groups(spark, folder, feeds, whole_file_bytes).items():
-            parts.append(read(spark, paths).withColumns({"feed": F.lit(feed), "header_line": F.lit(header)}))
-            headers.add(header)
-        listed = F.lit(sorted(headers)).cast("array<string>")
-        return cls(union_all(parts), spark.range(1, numPartitions=1).select(F.explode(listed).alias("header_line")))
-
-
-def _file_groups(
-    spark: SparkSession, folder: str, feeds: Collection[str], whole_file_bytes: int
-) -> dict[tuple[str, str, Callable], list[str]]:
-    """File paths by feed, header and the reader they need: no more than Spark's own listing holds."""
-    named_after_feed = re.compile(rf"[/=]({'|'.join(map(re.escape, feeds))})(?:[_-]\d+)*(?:\.[^/]*|/[^/]+)\Z")
-    listed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    wanted = [literal_path(uri) for uri in listed if named_after_feed.search(uri)]
-
-    groups = defaultdict(list)
-    for file in sorted(_file_facts(spark, wanted).collect()) if wanted else []:
-        if file.header.count('"') % 2:
-            raise ValueError(f"the header of {unquote(file.file_path)} does not end on its first line")
-        if not file.spans_lines:
-            read = single_line_records
-        else:
-            read = whole_file_records if file.file_size <= whole_file_bytes else stitched_records
-        groups[named_after_feed.search(file.file_path)[1], file.header, read].append(literal_path(file.file_path))
-    return groups
+        for (feed, read), group in groups.items():
+            headers = literal_rows(spark, [(file.file_path, file.header) for file in group], _HEADERS_BY_FILE)
+            records = read(spark, [literal_path(file.file_path) for file in group]).join(headers, "file_path")
+            parts.append(records.withColumn("feed", F.lit(feed)).select(*_RECORD_COLUMNS))
+        headers = literal_rows(spark, sorted({(file.header,) for file in files}), "header_line string")
+        return cls(union_all(parts), headers, frozenset(feed for feed, _ in groups))
+
+    def lacks(self, feeds: Collection[str]) -> list[str]:
+        """Those of ``feeds`` of which no file was delivered, in alphabetical order."""
+        if self.listed_feeds is not None:
+            return sorted(set(feeds) - self.listed_feeds)
+        present = self.records.where(F.col("feed").isin(*feeds)).select("feed").distinct().collect()
+        return sorted(set(feeds) - {row.feed for row in present})
+
+
+def _reader(file: Row, whole_file_bytes: int) -> Callable[[SparkSession, list[str]], DataFrame]:
+    """The cheapest of the readers that can take the file; all give the same records."""
+    if file.header_spans_lines:
+        raise ValueError(f"the header of {unquote(file.file_path)} does not end on its first line")
+    if not file.spans_lines:
+        return single_line_records
+    return small_file_records if file.file_size <= whole_file_bytes else large_file_records
 
 
 def _file_facts(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -89,12 +96,13 @@ def _file_facts(spark: SparkSession, paths: list[str]) -> DataFrame:
     return (
         spark.read.text(paths)
         .select(line, "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
-        .where((F.trim(line) != "") & (in_first_split | has_odd_quotes(line)))
+        .where(~is_blank(line) & (in_first_split | ends_inside_quotes(line)))
         .withColumn("position", F.when(in_first_split, F.monotonically_increasing_id()))
         .groupBy("file_path", "file_size")
         .agg(
-            F.ltrim(F.min_by(line, "position"), F.lit(_BYTE_ORDER_MARK)).alias("header"),
+            F.min_by(line, "position").alias("header"),
             # Unlike bool_or, a set lets Spark group by hashing although the other aggregate holds text.
-            F.array_contains(F.collect_set(F.when(has_odd_quotes(line), True)), True).alias("spans_lines"),
+            F.array_contains(F.collect_set(F.when(ends_inside_quotes(line), True)), True).alias("spans_lines"),
         )
+        .withColumn("header_spans_lines", ends_inside_quotes(F.col("header")))
     )

@@ -1,77 +1,108 @@
-"""Three ways to cut CSV files into records; each gives their ``file_name`` and unsplit ``record_text``."""
+"""Cutting CSV files into records, each with its ``file_path``, ``file_name`` and unsplit ``record_text``.
+
+The rules are the same for every file. Lines end at LF, CRLF or CR. Blank lines are skipped, and the
+first other line is the header. A quote at the start of a field carries its record on to the next
+lines, provided that it is closed before a comma or the end of a line. Otherwise it is a stray
+quote, and every line stays a record of its own.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockweave.functions.csv_text import ends_inside_quotes, has_odd_quotes, quote
-from stockweave.functions.numeric import flag
-from stockweave.operators.rows import union_all
-from stockweave.operators.running import key_total, sum_before, with_running
-from stockweave.sources.files import literal_path
+from stockweave.functions.csv_text import can_continue_quotes, ends_inside_quotes, is_blank
+from stockweave.functions.numeric import flag, or_zero, total_before
+from stockweave.operators.joins import broadcast_if_small, lookup
+from stockweave.operators.running import Running, last_before, sum_before, with_running
+from stockweave.sources.scratch import durable
+
+# A quote that stays open for more lines than this is taken to be stray.
+MAX_RECORD_LINES = 100_000
+
+_FILE = ["file_path", "file_name"]
+_FILE_METADATA = [f"_metadata.{name}" for name in _FILE]
 
 
 def single_line_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """For files without line breaks inside fields, which any number of tasks can read."""
-    records = spark.read.csv(paths, "record_text string", header=True, sep="\uffff", quote="")
-    return records.select("_metadata.file_name", "record_text")
-
-
-def whole_file_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """For any file, but each is read from start to end by one task."""
-    # A record that does not fit the one declared field is handed back whole.
-    records = spark.read.csv(
-        paths,
-        "only_field string, whole string",
-        header=True,
-        multiLine=True,
-        escape='"',
-        columnNameOfCorruptRecord="whole",
+    """For files in which no line leaves a quote open; any number of tasks can read them."""
+    # No line holds a line end, so with those as separator and quote the reader only drops the header.
+    records = spark.read.csv(paths, "record_text string", header=True, sep="\r", quote="\n")
+    return records.select(*_FILE_METADATA, "record_text")
+
+
+def small_file_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """For any file that one task can hold."""
+    body = F.regexp_replace("value", r"\A\uFEFF?+[\x00-\x20]*+[^\r\n]*+", "")
+    lines = spark.read.text(paths, wholetext=True).select(*_FILE_METADATA, F.posexplode(_lines_of(body)))
+    return _rejoined(lines.toDF(*_FILE, "number", "line"), split=False)
+
+
+def large_file_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """For files of any size: many tasks read their lines, and each split learns how many come before it."""
+    pieces = spark.read.text(paths, lineSep="\n").select(*_FILE_METADATA, "_metadata.file_block_start", "value")
+    lines = pieces.withColumn("line", F.explode(_lines_of(F.concat("value", F.lit("\n"))))).drop("value")
+    lines = durable(lines.withColumn("place", F.monotonically_increasing_id()))
+
+    in_file = Window.partitionBy("file_path")
+    shift = total_before(F.col("n_lines"), in_file.orderBy("file_block_start")) - F.col("first")
+    splits = (
+        lines.groupBy("file_path", "file_block_start")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("place").alias("first"),
+            F.min(F.when(~is_blank(F.col("line")), F.col("place"))).alias("first_filled"),
+        )
+        .withColumn("shift", shift)
+        .withColumn("header", F.min(F.col("first_filled") + F.col("shift")).over(in_file))
     )
-    text = F.coalesce(F.btrim("whole", F.lit("\r\n")), quote(F.col("only_field")), F.lit(""))
-    return records.select("_metadata.file_name", text.alias("record_text"))
+    numbered = lookup(lines, broadcast_if_small(durable(splits)), ["file_path", "file_block_start"])
+    numbered = numbered.withColumn("number", F.col("place") + F.col("shift")).where("number > header")
+    return _rejoined(numbered.select(*_FILE, "number", "line"), split=True)
+
 
+def _lines_of(text: Column) -> Column:
+    """Array of the lines of ``text``, each with its line end."""
+    return F.regexp_extract_all(text, F.lit(r"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]++"), 0)
 
-def stitched_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """For large files with line breaks inside fields: many tasks read lines, and broken records are rejoined.
 
-    A line continues a record if an odd number of quotes comes before it in its file. A stray
-    quote would mislead that count, so each line is checked against it, and files that do not
-    bear it out are read by :func:`whole_file_records` after all.
+def _bare(line: Column | str) -> Column:
+    return F.rtrim(line, F.lit("\r\n"))
+
+
+def _rejoined(lines: DataFrame, split: bool) -> DataFrame:
+    """Records from numbered lines. Only the lines of records that span several are gathered."""
+    parts = _parts_of_long_records(lines, split)
+    lines = lookup(lines, broadcast_if_small(durable(parts)) if split else parts, ["file_path", "number"])
+    in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
+    long = lines.dropna(subset="record").groupBy(*_FILE, "record").agg(F.array_join(in_order, "").alias("line"))
+    short = lines.where(F.col("record").isNull() & ~is_blank(F.col("line")))
+    return short.select(*_FILE, "line").union(long.drop("record")).select(*_FILE, _bare("line").alias("record_text"))
+
+
+def _parts_of_long_records(lines: DataFrame, split: bool) -> DataFrame:
+    """The ``number`` of each line of a record that spans several, with that of its first line as ``record``.
+
+    Whether a line ends inside quotes is either fixed, or the same as at its start, or the opposite.
+    So the state at any line follows from the last line that fixes it and the number of flips since.
     """
-    line, flips_before = F.col("value"), F.col("flips_before")
-    bare_line, flips = F.rtrim(line, F.lit("\r")), flag(has_odd_quotes(line))
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
-    lines = with_running(
-        spark.read.text(paths, lineSep="\n").select(line, "_metadata.file_path", "_metadata.file_name", position),
-        keys=["file_path"],
-        order=[F.asc("position")],
-        split=True,
-        flips_before=sum_before(flips),
-        all_flips=key_total(flips),
-        filled_before=sum_before(flag(bare_line != "")),
-    )
-    starts_inside, ends_inside = flips_before % 2 == 1, (flips_before + flips) % 2 == 1
-    as_if_first = F.when(starts_inside, F.concat(F.lit('"'), line)).otherwise(line)
-    is_header = F.col("filled_before") == 0
-    misread = (
-        (ends_inside_quotes(as_if_first) != ends_inside)
-        | (F.col("all_flips") % 2 == 1)
-        | (is_header & bare_line.contains("\r"))
-    )
-    misread_files = [uri for (uri,) in lines.where(misread).select("file_path").distinct().collect()]
-    lines = lines.where(~F.col("file_path").isin(misread_files))
-
-    is_part = starts_inside | ends_inside
-    in_order = F.sort_array(F.collect_list(F.struct("position", line)))["value"]
-    rejoined = (
-        lines.where(is_part)
-        .groupBy("file_path", "file_name", (flips_before - flips_before % 2).alias("record"))
-        .agg(F.array_join(in_order, "\n").alias("value"))
+
+    def running(rows: DataFrame, **columns: Running) -> DataFrame:
+        return with_running(rows, ["file_path"], [F.asc("number")], split, **columns)
+
+    line, number, record = _bare("line"), F.col("number"), F.col("record")
+    opens, continues, flips = F.col("opens"), F.col("continues"), F.col("flips")
+    stays_open = F.when(continues, F.col("stays_open")).otherwise(opens)
+    quoted = lines.where(F.col("line").contains('"')).select(
+        "file_path",
+        number,
+        ends_inside_quotes(line).alias("opens"),
+        can_continue_quotes(line).alias("continues"),
+        ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
     )
-    complete = lines.where(~is_part & ~is_header & (bare_line != ""))
-    parts = [records.select("file_name", bare_line.alias("record_text")) for records in (complete, rejoined)]
-    if misread_files:
-        parts.append(whole_file_records(spark, [literal_path(uri) for uri in misread_files]))
-    return union_all(parts)
+    quoted = running(quoted, flips=sum_before(flag(opens & ~stays_open)))
+    quoted = running(quoted, fixed=last_before(F.when(opens == stays_open, flag(opens) + flips)))
+    is_continued = continues & ((or_zero("fixed") + flips) % 2 == 1)
+    quoted = running(quoted, record=last_before(F.when(opens & ~is_continued, number)))
+    last_lines = quoted.where(is_continued & ~stays_open & (number - record < MAX_RECORD_LINES))
+    return last_lines.select("file_path", record, F.explode(F.sequence(record, number)).alias("number"))

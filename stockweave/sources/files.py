@@ -8,6 +8,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def literal_path(uri: str) -> str:
     """A file's address as a path in which Spark finds no wildcards."""
@@ -30,10 +33,9 @@ class Folder:
         """Sorted base names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder called ``name``."""
+        return self._file_system.exists(self._at(name))
 
     def signature(self, name: str) -> str:
         """Text that changes when the file or folder ``name`` is rewritten or added to."""
@@ -57,7 +59,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._file_system.exists(self._at(name)) or not self._file_system.rename(draft, self._at(name)):
+        if self.has(name) or not self._file_system.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _matches(self, pattern: str):

@@ -55,6 +55,7 @@ INPUT_SCHEMAS = {
     ),
     "final_sec_mh_selection": _schema(store_id=ID, product_variant_id=ID, **_SLOTS),
     "store_master_live": _schema(store_id=ID, **_SLOTS),
+    "warehouse_case_sizes": _schema(mh_id=TEXT, product_variant_id=ID, case_size=IntegerType()),
 }
 
 # Stored tables that are split into folders, so that a part can be read or rewritten alone.

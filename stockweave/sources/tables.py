@@ -15,6 +15,8 @@ Readers therefore see a change whole or not at all. Nothing is ever deleted; see
 from __future__ import annotations
 
 import json
+import logging
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -24,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockweave.sources.files import Folder
+from stockweave.sources.catalog import ends_with_session, replace_view
+from stockweave.sources.files import NULL_PARTITION, Folder
 from stockweave.sources.schemas import INPUT_SCHEMAS, PARTITION_COLUMNS, WRITTEN_AS_THEY_ARRIVE
 from stockweave.sources.scratch import scratch_path
 
-# What Spark calls the folder of a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+log = logging.getLogger(__name__)
 
 # A job's note of how far it has come, published in the same step as the rows it describes.
 Progress = Mapping[str, str | int]
@@ -46,19 +48,29 @@ class _Version:
 class Table:
     """One stored table. Its partitions are the dates or integers in its first partition column.
 
-    Rows are shuffled by partition before they are written, unless they come ``grouped`` already.
+    Rows are shuffled by partition before they are written, unless they are all new and come
+    ``grouped`` already. ``on_publish`` is called with the table after every change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), grouped: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        grouped: bool = False,
+        on_publish: Callable[[Table], None] = lambda table: None,
+    ):
         self.spark = spark
         self.partition_by = tuple(partition_by)
         self._grouped = grouped
+        self._on_publish = on_publish
+        self._seen = _Version()
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._folder.last_name("_published/*.json") is not None
+        return self._folder.has(_version_file(1))
 
     def version(self) -> int:
         """How many times the table has been published."""
@@ -86,27 +98,31 @@ class Table:
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, progress or {}, keep=None)
+        self.prepare(rows, progress)()
+
+    def prepare(self, rows: DataFrame, progress: Progress | None = None) -> Callable[[], None]:
+        """Write ``rows``, and return the step that makes them the whole table."""
+        number, folders = self.version() + 1, self._write(rows, self._grouped)
+        return lambda: self._publish(_Version(number, rows.schema.jsonValue(), folders, dict(progress or {})))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._publish(rows, progress or {}, keep=lambda folder: True)
+        self._change(rows, progress or {}, replaced=(), grouped=self._grouped)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection | None, progress: Progress | None = None
     ) -> None:
         """Put ``rows`` in place of what :meth:`read` gives for ``partitions``; all other files stay as they are."""
-        replaced = self._folder_endings(partitions)
-        self._publish(rows, progress or {}, keep=lambda folder: not folder.endswith(replaced))
+        self._change(rows, progress or {}, self._folder_endings(partitions), grouped=False)
 
-    def compact(self) -> None:
-        """Rewrite, in evenly sized files, the partitions that appends have spread over several folders."""
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite, in evenly sized files, the partitions that appends have spread over more than ``max_folders``."""
         folders = self._current().folders
         if self.partition_by:
             n_folders = Counter(folder.rpartition("=")[2] for folder in folders)
-            if scattered := [partition for partition, n in n_folders.items() if n > 1]:
-                self.replace_partitions(self._evened(self.read(scattered)), scattered)
-        elif len(folders) > 1:
+            if scattered := [partition for partition, n in n_folders.items() if n > max_folders]:
+                self.replace_partitions(self.read(scattered), scattered)
+        elif len(folders) > max_folders:
             self.replace_partitions(self._evened(self.read()), None)
 
     def folders(self, partitions: Collection | None = None) -> list[str]:
@@ -122,18 +138,20 @@ class Table:
             unused += sorted(set(self._folders_of(write)) - used) if write in used_writes else [write]
         return [f"{self.path}/{folder}" for folder in unused]
 
-    def _publish(self, rows: DataFrame, progress: Progress, keep: Callable[[str], bool] | None) -> None:
-        current, kept = self._current(), []
-        if keep and current.number:
-            kept = [folder for folder in current.folders if keep(folder)]
-            progress = {**current.progress, **progress}
+    def _change(self, rows: DataFrame, progress: Progress, replaced: tuple[str, ...], grouped: bool) -> None:
+        current = self._current()
+        if current.number:
             _require_columns(rows, StructType.fromJson(current.schema))
-        version = _Version(current.number + 1, rows.schema.jsonValue(), kept + self._write(rows), dict(progress))
-        self._folder.add_text(f"_published/{version.number:010d}.json", json.dumps(asdict(version)))
+        folders = [folder for folder in current.folders if not folder.endswith(replaced)] + self._write(rows, grouped)
+        self._publish(_Version(current.number + 1, rows.schema.jsonValue(), folders, {**current.progress, **progress}))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _publish(self, version: _Version) -> None:
+        self._folder.add_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._on_publish(self)
+
+    def _write(self, rows: DataFrame, grouped: bool) -> list[str]:
         write = f"write={uuid.uuid4()}"
-        if self.partition_by and not self._grouped:
+        if self.partition_by and not grouped:
             rows = self._evened(rows)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
         return self._folders_of(write)
@@ -158,8 +176,20 @@ class Table:
         return [f"{self.path}/{folder}" for folder in version.folders if folder.endswith(wanted)]
 
     def _current(self) -> _Version:
-        name = self._folder.last_name("_published/*.json")
-        return _Version(**json.loads(self._folder.read_text(f"_published/{name}"))) if name else _Version()
+        """Versions are numbered without gaps, so strides from the last one seen find the latest without a listing."""
+        number, stride = self._seen.number, 1
+        while stride:
+            if self._folder.has(_version_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        if number > self._seen.number:
+            self._seen = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+        return self._seen
+
+
+def _version_file(number: int) -> str:
+    return f"_published/{number:010d}.json"
 
 
 def _require_columns(rows: DataFrame, stored: StructType) -> None:
@@ -186,7 +216,24 @@ class Namespace:
 
     def table(self, name: str) -> Table:
         """The stored table ``name``, whether or not it exists yet."""
-        return Table(self.spark, f"{self.path}/{name}", PARTITION_COLUMNS.get(name, ()), name in WRITTEN_AS_THEY_ARRIVE)
+
+        def refresh_views(table: Table) -> None:
+            for database in self._folder.names("_databases/*.name"):
+                replace_view(database.removesuffix(".name"), name, table)
+
+        layout = PARTITION_COLUMNS.get(name, ()), name in WRITTEN_AS_THEY_ARRIVE
+        return Table(self.spark, f"{self.path}/{name}", *layout, refresh_views)
+
+    def register(self, database: str) -> None:
+        """Make every table readable in SQL as ``database.name``, now and whenever any later job publishes it."""
+        if not re.fullmatch(r"\w+", database):
+            raise ValueError(f"{database!r} is no valid name for a database")
+        if ends_with_session(self.spark):
+            log.warning("the catalog is in memory, so the names in %s last only for this session", database)
+        if not self._folder.has(f"_databases/{database}.name"):
+            self._folder.add_text(f"_databases/{database}.name", "")
+        for name in self.published():
+            replace_view(database, name, self.table(name))
 
     def published(self) -> list[str]:
         """Names of the tables that jobs have published here."""
@@ -216,4 +263,4 @@ class Namespace:
         return f"{self.path}/{name}: version {self.table(name).version()}"
 
     def _is_export(self, name: str) -> bool:
-        return name in INPUT_SCHEMAS and self._folder.last_name(f"{name}/_published/*.json") is None
+        return name in INPUT_SCHEMAS and not self._folder.has(f"{name}/{_version_file(1)}")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockweave.functions.local_time import local_date
 from stockweave.functions.money import line_revenue
-from stockweave.models.facts import line_facts, with_line_columns
+from stockweave.models.facts import stored_lines, with_line_columns
 from stockweave.operators.upsert import fold_in, not_yet_stored
 from stockweave.sources.schemas import ORDER_LINE
 from stockweave.sources.scratch import persisted
@@ -19,7 +19,7 @@ from stockweave.streaming.batches import feed_table
 def append_lines(orders: DataFrame, target: Namespace, every: str | None = None) -> StreamingQuery:
     """Append every arriving line to ``order_lines``."""
     table = target.table("order_lines")
-    return feed_table(line_facts(orders), table, table.append, every)
+    return feed_table(stored_lines(orders), table, table.append, every)
 
 
 def append_first_copies(orders: DataFrame, target: Namespace, every: str | None = None) -> StreamingQuery:

@@ -18,24 +18,30 @@ from stockweave.operators.upsert import fold_in, upsert
 from stockweave.sales.trends import sales_date
 from stockweave.sources.scratch import durable, persisted
 from stockweave.sources.tables import Namespace, Progress
-from stockweave.streaming.batches import feed_table, has_batch
+from stockweave.streaming.batches import feed_table, has_batch, tidy
 
 # Stores send their counts one by one, so a batch rewrites only the groups of its stores.
-STORE_GROUPS = 16
+STORE_GROUPS_SETTING = "spark.stockweave.storeGroups"
+DEFAULT_STORE_GROUPS = 16
 
 _PAIR_DAY = ["sales_date", *PAIR]
 
 
 def keep_current_stock(stock_counts: DataFrame, target: Namespace, every: str | None = None) -> StreamingQuery:
-    """Keep each pair's count of its latest date in ``current_stock``; the lowest, if there are several."""
+    """Keep each pair's count of its latest date in ``current_stock``; the lowest, if there are several.
+
+    The table keeps the number of store groups that was set when it was first written.
+    """
     table = target.table("current_stock")
+    wanted = int(target.spark.conf.get(STORE_GROUPS_SETTING, str(DEFAULT_STORE_GROUPS)))
+    n_groups = table.progress().get("store_groups", DEFAULT_STORE_GROUPS) if table.exists() else wanted
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
         with persisted(_latest_counts(batch)) as latest:
-            fold_in(table, latest, ["store_group", *PAIR], _latest_counts, progress)
+            fold_in(table, latest, ["store_group", *PAIR], _latest_counts, {**progress, "store_groups": n_groups})
 
     counts = stock_counts.dropna(subset=STOCK_KEY).select(
-        *PAIR, "snapshot_date", "closing_qty", F.pmod(F.hash("store_id"), F.lit(STORE_GROUPS)).alias("store_group")
+        *PAIR, "snapshot_date", "closing_qty", F.pmod(F.hash("store_id"), F.lit(n_groups)).alias("store_group")
     )
     return feed_table(counts, table, apply_batch, every)
 
@@ -58,6 +64,7 @@ def raise_sellout_alerts(
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
         if not has_batch(moments, progress):
             moments.append(batch, progress)
+            tidy(moments)
         touched = durable(batch.select(*_PAIR_DAY).distinct())
         days = moments.partitions_of(touched)
         sales_so_far = prefilter(moments.read(days), touched)

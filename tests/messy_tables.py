@@ -113,6 +113,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         ),
         "final_sec_mh_selection": rows(260, competing_stores, PRODUCTS, *[WAREHOUSES + [None] * 25] * 4),
         "store_master_live": rows(24, competing_stores, *[WAREHOUSES + [None] * 15] * 4),
+        "warehouse_case_sizes": rows(150, WAREHOUSES, PRODUCTS, [2, 3, 4, 6, 10, 2**31 - 1, 0, -2, None]),
     }
     return {name: drawn + CHANGE_OF_WAREHOUSE.get(name, []) for name, drawn in tables.items()}
 

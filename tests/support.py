@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
@@ -30,6 +31,8 @@ _SQL_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz
 
 def sample_dir(scale: str) -> str:
     """Folder of the sample tables at a scale such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -75,8 +78,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Columns with their Spark type names, and rows, of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         described = database.sql(f"DESCRIBE {statement}").fetchall()
         columns = [(name, _SQL_TYPES.get(sql_type, sql_type.lower())) for name, sql_type, *_ in described]
         return columns, database.sql(statement).fetchall()

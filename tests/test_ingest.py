@@ -153,15 +153,30 @@ def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, co
     assert rows_of(records, "header_line", "record_text") == in_order(("id,name,category", text) for text in texts)
 
 
-@pytest.mark.parametrize(
-    "content", ['a,b\n1,"never closed\n2,x\n', 'a,b\n1,5" nail\n2,x\n3,6" nail\n', 'a,b\r1,"x\ry"\r2,z\r']
-)
-def test_counting_quotes_is_given_up_where_it_would_misread_a_file(spark, tmp_path, content):
-    (tmp_path / "sku_master.csv").write_bytes(content.encode())
-    (tmp_path / "sku_master_2.csv").write_text('a,b\n9,"well\nformed"\n')
-    expected = records_in(spark, tmp_path)
-    assert len(expected) > 1
-    assert records_in(spark, tmp_path, whole_file_bytes=0) == expected
+@pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["small file", "large file"])
+def test_every_file_is_read_by_the_same_rules(spark, tmp_path, whole_file_bytes):
+    plain = ['"3"', '""', "1,x\uffffy,z", '\0a,"b"', "\ufeff#,\\", '2,5" nail', "a,b"]
+    records = {
+        "plain": plain,
+        "long": [*plain, '4,"x\n \n",y', '5,"\n","\n"'],
+        "unclosed": ['1,"never closed', "2,x"],
+        "stray": ['1,"stray', "2,x", '3,"well\nformed"', '4,"stray', '5,"a,b"'],
+        "return": ['1,"x\ry"', "2,z"],
+    }
+    for number, (name, texts) in enumerate(records.items()):
+        lines = ["\ufeff  ", "", name, *texts[:1], " \t", *texts[1:]]
+        (tmp_path / f"sku_master_{number}.csv").write_bytes(("\r" if name == "return" else "\n").join(lines).encode())
+    expected = in_order(("sku_master", name, text) for name, texts in records.items() for text in texts)
+    assert records_in(spark, tmp_path, whole_file_bytes=whole_file_bytes) == expected
+
+
+def test_a_stray_quote_does_not_send_a_large_file_to_one_task(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2048"})
+    texts = ['0,"stray', *(f"{n},plain" for n in range(1, 2000)), '2000,"well\nformed"']
+    (tmp_path / "sku_master.csv").write_text("\n".join(["id,name", *texts]))
+    records = Delivery.from_files(spark, str(tmp_path), FEEDS, whole_file_bytes=0).records
+    read = rows_of(records.select("record_text", F.spark_partition_id()))
+    assert [text for text, _ in read] == sorted(texts) and len({task for _, task in read}) > 8
 
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):

@@ -7,20 +7,25 @@ from datetime import date, datetime
 from pathlib import Path
 from threading import Barrier
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stockweave.cli import main
 from stockweave.functions.money import money_as_double
+from stockweave.ingest.feeds import STAGING_TABLES
 from stockweave.models.star import LIVE_MODELS
 from stockweave.plans.live_build import build_star
+from stockweave.plans.staging import IncompleteDelivery
 from stockweave.plans.steps import StepFailed, side_by_side
 from stockweave.registry import STREAMS, ready_made_queries
 from stockweave.sql_specs import load_sql
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.messy_tables import messy_tables
+from tests.support import arrow_table, assert_matches_sql, rows_of, write_tables
 
 RUN_TIME = datetime(2026, 4, 15)
 ON_REPORT_DATE = ["--date", "2026-04-14"]
+AT_RUN_TIME = ["--run-time", RUN_TIME.isoformat()]
 
 # A made-up delivery, with one misspelled quantity and one record that is too long.
 DELIVERY = {
@@ -59,7 +64,7 @@ def failing_at(name):
 
 
 def test_csv_files_become_reports_and_later_deliveries_are_merged(spark, tmp_path, target):
-    main(["run", deliver(tmp_path / "first", DELIVERY), target.path, *ON_REPORT_DATE], spark)
+    main(["run", deliver(tmp_path / "first", DELIVERY), target.path, *ON_REPORT_DATE, *AT_RUN_TIME], spark)
     assert rows_of(target.read("revenue_by_city_category")) == [("Pune", "dairy", 150)]
     assert rows_of(target.read("top_skus_per_store")) == [(1, 7, 14, 1), (1, 8, 2, 2)]
     assert rows_of(target.read("days_of_cover")) == [(1, 7, 6, 2.0, 3.0)]
@@ -68,21 +73,54 @@ def test_csv_files_become_reports_and_later_deliveries_are_merged(spark, tmp_pat
         (date(2026, 4, 14), 1, 2, 10, 140, 1),
     ]
 
+    first_run = {name: rows_of(target.read(name)) for name in target.published()}
+    main(["run", str(tmp_path / "first"), target.path, *ON_REPORT_DATE, *AT_RUN_TIME], spark)
+    assert {name: rows_of(target.read(name)) for name in target.published()} == first_run
+
     corrections = {
-        "orders_week2.csv": ["order_id,order_ts,sku_id,quantity", "1,2026-04-08 10:00:00,7,1", "x,,,"],
+        "orders_week2.csv": ["order_id,order_ts,store_id,sku_id,quantity,price", "1,2026-04-08 10:00:00,1,7,1,9", "x,,,"],
         "inventory_snapshots.csv": ["snapshot_date,store_id,sku_id,closing_qty", "2026-04-14,1,7,4"],
+        "sku_master.csv": ["sku_id,category", "8,Chilled", ",Ignored"],
     }
-    main(["merge-delivery", deliver(tmp_path / "second", corrections), target.path], spark)
+    main(["merge-delivery", deliver(tmp_path / "second", corrections), target.path, *ON_REPORT_DATE], spark)
     assert rows_of(target.read("order_lines"), "id", "quantity") == [("1__7", 1), ("2__8", 2)]
     assert rows_of(target.read("closing_inv_snapshot"), "closing_qty") == [(4,)]
     assert rows_of(target.read("merge_quarantine"), "record_text") == [("x,,,",)]
+    assert rows_of(target.read("orders"), "order_id", "total_revenue") == [(1, 9), (2, 10)]
+    assert rows_of(target.read("revenue_by_city_category")) == [("Pune", "chilled", 10), ("Pune", "dairy", 9)]
+
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("stg_orders", [(5, "2026-04-09", 1, 9, 1, "1000")]), tmp_path / "inbox/late.parquet")
+    main(["stream", "order-lines", str(tmp_path / "inbox"), target.path], spark)
+    main(["report", target.path, target.path, *ON_REPORT_DATE], spark)
+    assert rows_of(target.read("order_lines"), "order_id", "origin") == [(1, "delivery"), (2, "staging"), (5, "staging")]
+    for report, revenue in (("revenue_by_city_category", "revenue"), ("daily_sales_trend", "total_revenue")):
+        assert rows_of(target.read(report).agg(F.sum(revenue))) == [(1019,)]
+
+
+def test_an_incomplete_delivery_is_refused_before_anything_is_written(spark, tmp_path, target):
+    files = {name.replace("sku_master", "SKU_Master"): lines for name, lines in DELIVERY.items()}
+    source = deliver(tmp_path / "csv", {**files, "orders_week2.csv": [], "store_master.csv": ["store_id"]})
+    target.replace("stg_orders", spark.range(3))
+    with pytest.raises(IncompleteDelivery, match="no file of orders_week2, sku_master$"):
+        main(["run", source, target.path], spark)
+    assert (target.published(), target.table("stg_orders").version()) == (["stg_orders"], 1)
+
+
+def test_loaded_files_hold_exactly_the_rows_of_their_records(spark, messy_dir, tmp_path, target):
+    files = {}
+    for _, _, file_name, header, text in messy_tables(seed=7)["csv_records"]:
+        files.setdefault(file_name, [header]).append(text if text.strip() else f'"{text}"')
+    main(["ingest", deliver(tmp_path / "csv", files), target.path], spark)
+    for name in STAGING_TABLES:
+        assert_matches_sql(money_as_double(target.read(name)), messy_dir, load_sql(name.replace("stg_", "ingest_")))
 
 
 def test_loading_again_replaces_the_staging_tables(spark, tmp_path, target, caplog):
     source = deliver(tmp_path / "csv", {name: DELIVERY[name] for name in ("orders_week1.csv", "orders_week2.csv")})
     with caplog.at_level(logging.INFO, logger="stockweave"):
-        main(["ingest", source, target.path], spark)
-        main(["ingest", source, target.path], spark)
+        for _ in range(2):
+            main(["ingest", source, target.path, "--allow-missing-feeds"], spark)
     assert "stg_orders: loaded 3 rows, refused 1 records" in caplog.messages
     warnings = [record.message for record in caplog.records if record.levelno == logging.WARNING]
     assert "stg_sku_master: loaded 0 rows, refused 0 records" in warnings

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from stockweave.cli import main
 from stockweave.functions.money import money_as_double
-from stockweave.models.facts import line_facts, stock_facts
+from stockweave.models.facts import line_facts, stock_facts, stored_lines
 from stockweave.models.star import StagedStar
 from stockweave.plans import merges
 from stockweave.sql_specs import load_sql
-from tests.support import assert_matches_sql, frame, rows_of, write_tables
+from tests.support import AS_IF_HUGE, assert_matches_sql, frame, rows_of, write_tables
 
 RUN_TIME = datetime(2026, 4, 15)
 FIRST, SECOND, THIRD = date(2026, 4, 1), date(2026, 4, 2), date(2026, 4, 3)
@@ -89,6 +89,22 @@ def test_daily_sales_redo_only_the_days_with_new_lines(spark, tmp_path, target):
     assert (table.version(), table.folders([FIRST])) == (2, untouched)
 
 
+def test_a_line_staged_later_with_the_last_arrival_time_is_not_skipped(spark, target):
+    lines = [line(1, FIRST, loaded="2026-04-04"), line(2, SECOND), line(3, SECOND)]
+    for n_staged in (2, 3, 3):
+        merges.update_daily_sales(frame(spark, "stg_orders", lines[:n_staged]), target)
+    assert rows_of(target.read("daily_sales"), "sales_date", "total_orders") == [(FIRST, 1), (SECOND, 2)]
+    assert target.table("daily_sales").version() == 2
+
+
+def test_a_shuffled_merge_writes_few_files_per_day(spark, target, configure):
+    configure({**AS_IF_HUGE, "spark.sql.shuffle.partitions": "16"})
+    table, staged = target.table("order_lines"), [line(n, (FIRST, SECOND)[n % 2]) for n in range(200)]
+    table.replace(stored_lines(frame(spark, "stg_orders", staged)))
+    merges.merge_orders(frame(spark, "stg_orders", staged[:2]), target)
+    assert (table.read().count(), len(table.read().inputFiles())) == (200, 2)
+
+
 def test_placeholder_timestamps_at_the_ends_of_the_calendar_stop_no_merge(spark, target):
     moments = ["0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"]
     staged = frame(spark, "stg_orders", [(1, at, 1, 7, 1, "2.00", None, "2026-04-05") for at in moments])

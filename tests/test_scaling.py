@@ -54,6 +54,7 @@ def query_plan(spark, plan_of):
         "sku_mrp_history",
         "store_to_store_transfers",
         "transfer_pick_list",
+        "transfers_in_case_packs",
         "unmet_demand_causes",
     ],
 )

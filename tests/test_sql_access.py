@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockweave.cli import main
 from stockweave.plans.steps import StepFailed
+from stockweave.sources.tables import Namespace
 from tests.support import assert_matches_sql, rows_of
 
 MONDAY, TUESDAY = date(2026, 4, 6), date(2026, 4, 7)
@@ -28,12 +29,16 @@ def test_views_show_exactly_the_published_rows(spark, target):
         view, stored = spark.table(f"shop.{name}"), target.read(name)
         assert (view.dtypes, rows_of(view)) == (stored.dtypes, rows_of(stored))
 
-    target.replace("dim_store", spark.range(1))
-    assert spark.table("shop.dim_store").count() == 3
-    main(["register", target.path, "shop"], spark)
+    Namespace(spark, target.path).replace("dim_store", spark.range(1))
     assert spark.table("shop.dim_store").count() == 1
 
 
+def test_a_job_names_its_tables_and_warns_if_the_names_will_not_last(spark, messy_dir, target, caplog):
+    main(["refresh-sales", messy_dir, target.path, "--database", "sales"], spark)
+    assert rows_of(spark.sql("SELECT * FROM sales.daily_sales")) == rows_of(target.read("daily_sales"))
+    assert "the names in sales last only for this session" in caplog.text
+
+
 def test_model_files_build_on_each_other_and_stop_at_the_first_that_fails(spark, messy_dir, tmp_path, target):
     models = {
         "units": "SELECT store_id, sum(quantity) AS units FROM stg_orders GROUP BY ALL;",

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is batched, ordered, stopped or crashed."""
 
+import os
 import shutil
 from datetime import date, datetime
 from random import Random
@@ -7,13 +8,20 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stockweave.cli import main
+from stockweave.functions.local_time import local_hour
+from stockweave.functions.money import line_revenue
+from stockweave.models.dimensions import with_product, with_store
 from stockweave.models.star import StagedStar
+from stockweave.sales.trends import daily_trend
 from stockweave.sources.files import Folder
 from stockweave.sources.tables import Namespace
+from stockweave.streaming import batches
 from stockweave.streaming.batches import arriving_files
 from stockweave.streaming.lines import append_lines
+from stockweave.streaming.stock import STORE_GROUPS_SETTING, sellouts
 from tests.messy_tables import messy_tables
 from tests.support import AS_IF_HUGE, arrow_table, rows_of, write_tables
 
@@ -42,8 +50,10 @@ class Stream:
         for lookup in lookups:
             self.target.replace(lookup, StagedStar(spark, staging).model(lookup))
 
-    def deliver(self, rows):
-        pq.write_table(arrow_table(self.file_kind, rows), self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+    def deliver(self, rows, days_old=0):
+        file = self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet"
+        pq.write_table(arrow_table(self.file_kind, rows), file)
+        os.utime(file, (0, file.stat().st_mtime - days_old * 86_400))
         return self
 
     def run(self):
@@ -55,6 +65,31 @@ def line(order, at, quantity=1, loaded="2026-04-15"):
     return order, at, 1, 7, quantity, "10.00", None, loaded
 
 
+def batch_result(name, star):
+    """What a stream should have stored, worked out from all of its input at once."""
+    n_lines, units, revenue = F.count("*").alias("n_lines"), F.sum("quantity"), F.sum(line_revenue())
+    if name == "order-lines":
+        return star.model("order_lines")
+    if name == "distinct-lines":
+        return star.tables.read(ORDERS).drop("loaded_at").distinct()
+    if name == "daily-trend":
+        return daily_trend(star.lines)
+    if name == "order-totals":
+        orders = star.lines.dropna(subset="order_id").groupBy("order_id")
+        return orders.agg(F.min("order_ts").alias("first_ts"), n_lines, revenue.alias("total_revenue"))
+    if name == "hourly-revenue":
+        lines = with_product(with_store(star.lines, star.dim_store, "city"), star.dim_sku, "category")
+        hours = lines.groupBy(local_hour(F.col("order_ts")).alias("hour_ist"), "city", "category")
+        return hours.agg(n_lines, units.alias("total_units"), revenue.alias("revenue")).dropna(subset="hour_ist")
+    if name == "current-stock":
+        counts = star.model("closing_inv_snapshot").dropna(subset="id").groupBy("store_id", "sku_id")
+        return counts.agg(F.max(F.struct("snapshot_date", "closing_qty")).alias("last")).select("sku_id", "last.*")
+    sales = star.lines.where("quantity > 0").withColumnRenamed("order_date_ist", "sales_date")
+    opening = star.model("closing_inv_snapshot").where("closing_qty > 0")
+    opening = opening.selectExpr("snapshot_date + 1 AS sales_date", "store_id", "sku_id", "closing_qty AS opening_qty")
+    return sellouts(sales, opening)
+
+
 @pytest.fixture
 def stream(spark, tmp_path):
     staging = write_tables(
@@ -67,7 +102,7 @@ def stream(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_order_and_a_crash_do_not_change_the_result(spark, tmp_path, messy_dir, monkeypatch, name):
+def test_batches_order_old_files_and_a_crash_do_not_change_the_result(spark, tmp_path, messy_dir, monkeypatch, name):
     at_once, piecemeal = (Stream(spark, name, tmp_path / folder, messy_dir) for folder in ("at_once", "piecemeal"))
     rows = messy_tables(seed=7)[at_once.file_kind]
     expected = rows_of(at_once.deliver(rows).run())
@@ -83,7 +118,20 @@ def test_batches_order_and_a_crash_do_not_change_the_result(spark, tmp_path, mes
         patched.setattr(Folder, "add_text", publish_and_crash)
         piecemeal.deliver(rows[1::3]).run()
     assert len(expected) > 5
-    assert rows_of(piecemeal.deliver(rows[2::3]).run()) == expected
+    streamed = piecemeal.deliver(rows[2::3], days_old=365).run()
+    assert rows_of(streamed) == expected
+    in_one_batch = batch_result(name, StagedStar(spark, messy_dir))
+    assert rows_of(streamed, *in_one_batch.columns) == rows_of(in_one_batch)
+
+
+def test_a_stream_keeps_the_folders_of_a_day_few(spark, stream, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_FOLDERS_PER_DAY", 2)
+    lines = stream("order-lines")
+    for order in range(7):
+        lines.deliver([line(order, "2026-04-01")])
+    append_lines(arriving_files(spark, str(lines.inbox), ORDERS, bytes_per_batch=1), lines.target).awaitTermination()
+    table = lines.target.table("order_lines")
+    assert table.read().count() == 7 and len(table.folders()) <= 2
 
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, stream):
@@ -147,9 +195,11 @@ def test_a_late_line_revises_the_next_days_flag_and_its_order_counts_once(stream
     ]
 
 
-def test_an_older_count_never_replaces_a_newer_one(stream):
+def test_an_older_count_never_replaces_a_newer_one(stream, configure):
+    configure({STORE_GROUPS_SETTING: "1000"})
     stock = stream("current-stock")
     stock.deliver([("2026-04-02", 1, 7, None), ("2026-04-02", 1, 8, 6)]).run()
+    configure({STORE_GROUPS_SETTING: "3"})
     stored = stock.deliver([("2026-04-01", 1, 7, 3), ("2026-04-02", 1, 8, 4), (None, 1, 9, 1)]).run()
     assert rows_of(stored.drop("store_group")) == [(1, 7, date(2026, 4, 2), None), (1, 8, date(2026, 4, 2), 4)]
 

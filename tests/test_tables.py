@@ -90,6 +90,20 @@ def test_compacting_rewrites_only_scattered_partitions_and_keeps_the_progress(ta
         assert (table.version(), table.progress()) == (3, {"loaded": 1, "batch_id": 4})
 
 
+def test_the_latest_of_many_versions_is_found_without_listing_them(spark, table, monkeypatch):
+    first = Path(table.path, "_published/0000000001.json")
+    for number in range(2, 1001):
+        first.with_stem(f"{number:010d}").write_text(first.read_text().replace('"number": 1,', f'"number": {number},'))
+    looked_for, has = [], Folder.has
+    monkeypatch.delattr(Folder, "names")
+    monkeypatch.setattr(Folder, "has", lambda folder, name: looked_for.append(name) or has(folder, name))
+
+    reopened = Table(spark, table.path, ["day"])
+    assert reopened.version() == 1000 and len(looked_for) < 40
+    looked_for.clear()
+    assert rows_of(reopened.read()) == in_order(STORED) and len(looked_for) == 1
+
+
 def test_a_published_version_is_never_overwritten(spark, table):
     with pytest.raises(FileExistsError):
         Folder(spark, table.path).add_text("_published/0000000001.json", "{}")
