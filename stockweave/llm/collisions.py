@@ -27,8 +27,8 @@ def shared_signatures(rows: DataFrame, sign: Signer, n_signatures: int) -> DataF
     """``node`` and ``signature`` of every occurrence of a signature that occurs at least twice.
 
     ``sign`` turns batches of ``rows`` into arrays of nodes and of their unsigned 64-bit signatures,
-    about ``n_signatures`` in all. A chunk sends each signature to its slice only once. Its repeats
-    are known to be shared and go anywhere, so a very frequent signature makes no slice large.
+    about ``n_signatures`` in all. A chunk sends each signature to its slice at most twice. Further
+    repeats are known to be shared and go anywhere, so a very frequent signature makes no slice large.
     """
     n_slices = max(1, math.ceil(n_signatures / SIGNATURES_PER_SLICE))
 
@@ -42,9 +42,11 @@ def shared_signatures(rows: DataFrame, sign: Signer, n_signatures: int) -> DataF
 
 
 def _parcels(nodes: np.ndarray, signatures: np.ndarray, n_slices: int) -> Iterator[tuple[int, bool, bytes]]:
-    order = np.argsort(signatures)
-    is_repeat = np.ones(len(order), bool)
-    is_repeat[order[run_bounds(signatures[order])[:-1]]] = False
+    # A stable order makes a task that is run again choose the same occurrences.
+    repeated = np.sort(_repeated(signatures))
+    repeated = repeated[np.argsort(signatures[repeated], kind="stable")]
+    is_repeat = np.zeros(len(signatures), bool)
+    is_repeat[repeated[2:]] = signatures[repeated[2:]] == signatures[repeated[:-2]]
     if is_repeat.any():
         yield int(nodes[0]), True, _packed(nodes[is_repeat], signatures[is_repeat])
 
@@ -67,8 +69,12 @@ def _unpacked(content: bytes) -> np.ndarray:
 
 def _shared(parcels: pa.Table) -> pa.Table:
     nodes, signatures = np.hstack([_unpacked(content) for content in parcels["content"].to_pylist()])
-    order = np.argsort(signatures)
-    if not parcels["repeats"][0].as_py():
-        counts = np.diff(run_bounds(signatures[order]))
-        order = order[np.repeat(counts > 1, counts)]
-    return pa.table({"node": nodes[order], "signature": signatures[order]})
+    shared = slice(None) if parcels["repeats"][0].as_py() else _repeated(signatures)
+    return pa.table({"node": nodes[shared], "signature": signatures[shared]})
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """The positions of all values that occur more than once, equal ones together."""
+    order = np.argsort(values)
+    counts = np.diff(run_bounds(values[order]))
+    return order[np.repeat(counts > 1, counts)]
