@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockweave.operators.hot_keys import row_limit
+from stockweave.operators.rows import union_all
 from stockweave.sources.schemas import WAREHOUSE_SLOTS
 from stockweave.sources.tables import Namespace
 
@@ -51,16 +52,21 @@ class PlanningInputs:
 
         Rows without a store or a product match no pair, so they are no reason to stop.
         """
-        repeated = self.requirement.dropna(subset=PAIR).groupBy(*PAIR).count().where(F.col("count") > 1).first()
-        if repeated:
+        if repeated := self._findings.repeated:
             raise ValueError(f"the requirement table repeats store {repeated.store_id} and product {repeated[PRODUCT]}")
 
-    @cached_property
+    @property
     def has_hot_product(self) -> bool:
         """Whether a product is planned for so many stores that its edges must be split over tasks."""
-        n_edges = F.approx_count_distinct("store_id", rsd=0.2) * EDGES_PER_PAIR
-        products = self.base.groupBy(PRODUCT).agg(n_edges.alias("n_edges"))
-        return not products.where(F.col("n_edges") > row_limit(self.base.sparkSession)).isEmpty()
+        return (self._findings.n_stores or 0) * EDGES_PER_PAIR > row_limit(self.base.sparkSession)
+
+    @cached_property
+    def _findings(self) -> Row:
+        """A ``repeated`` pair of the requirement table, if any, and the most stores of one product."""
+        pairs = self.requirement.dropna(subset=PAIR).groupBy(*PAIR).count()
+        repeated = pairs.where(F.col("count") > 1).select(F.struct(*PAIR).alias("repeated"))
+        products = self.base.groupBy(PRODUCT).agg(F.approx_count_distinct("store_id", rsd=0.2).alias("n_stores"))
+        return union_all([repeated, products]).agg(*[F.max(c).alias(c) for c in ("repeated", "n_stores")]).first()
 
     @classmethod
     def read(cls, tables: Namespace, requirement: DataFrame | None = None) -> PlanningInputs:

@@ -13,6 +13,9 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 _WORD_BYTES = 8
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
+# With more keys than this in each 64 bits, a Bloom filter lets most other rows through as well.
+_KEYS_PER_BLOOM_SLOT = 32
+
 
 def lookup(rows: DataFrame, index: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to an ``index`` of any size; null matches nothing."""
@@ -59,14 +62,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop ``rows`` that match no row of ``wanted`` in its columns, as far as that takes no shuffle.
 
-    This only saves work for a later step: rows whose hash happens to match stay, and so do all
-    if the hashes of ``wanted`` do not fit a broadcast.
+    This only saves work for a later step: rows whose hash happens to match stay. If the hashes of
+    ``wanted`` do not fit a broadcast, a Bloom filter that does stands in for them, and if even that
+    would be too full to help, all rows stay.
     """
     row_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in wanted.columns])
-    hashes = wanted.select(row_hash.alias("_hash"))
-    if not fits_broadcast(hashes):
+    n_wanted, limit = wanted.count(), _broadcast_limit(rows.sparkSession)
+    if n_wanted * 2 * _WORD_BYTES <= limit:
+        return rows.join(F.broadcast(wanted.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "left_semi")
+    n_slots = limit // (3 * _WORD_BYTES)
+    if n_wanted > n_slots * _KEYS_PER_BLOOM_SLOT:
         return rows
-    return rows.join(F.broadcast(hashes), row_hash == F.col("_hash"), "left_semi")
+
+    slot = F.pmod(row_hash, F.lit(n_slots))
+    places = [F.shiftright(row_hash, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = F.broadcast(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(bloom, (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -11,7 +11,7 @@ from stockweave.allocation.two_pass import allocate
 from stockweave.defaults import REPORT_DATE
 from stockweave.ingest.records import RecordReader
 from stockweave.operators.hot_keys import ROW_LIMIT_SETTING
-from stockweave.operators.joins import lookup
+from stockweave.operators.joins import lookup, prefilter
 from stockweave.registry import ready_made_queries
 from stockweave.sources.csv_files import Delivery
 from stockweave.sources.tables import Namespace
@@ -99,6 +99,13 @@ def test_a_lookup_splits_a_hot_key_even_between_two_groupings_by_it(spark, confi
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize(("limit", "most_kept"), [("1m", 1000), ("4k", 2000), ("-1", 20_000)])
+def test_a_prefilter_keeps_every_match_and_as_few_others_as_fit(spark, configure, limit, most_kept):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    kept = {row.id for row in prefilter(spark.range(20_000), spark.range(0, 20_000, 20)).collect()}
+    assert kept >= set(range(0, 20_000, 20)) and len(kept) <= most_kept
+
+
 def test_an_ordinary_allocation_shuffles_once_for_all_its_windows(spark, plan_of):
     plan = plan_of(allocate(PlanningInputs.read(Namespace(spark, sample_dir("sf0.001"))), REPORT_DATE))
     assert re.findall(r"- (Window|Exchange) \(", plan)[:4] == ["Window", "Window", "Window", "Exchange"]
