@@ -1,20 +1,23 @@
 """Exact groups of similar items within neighbourhoods of candidates, without listing pairs.
 
 A small neighbourhood is one tile: a task compares its members and returns a spanning forest. A
-large one is cut into blocks, and first only a ring of adjacent blocks is compared. That unites a
-crowd of near copies at linear cost. Any link still missing has an end outside the largest
-component, so only those strays are then compared with every block.
+large one is cut into small blocks, and first only a ring of adjacent blocks is compared. That
+unites a crowd of near copies at linear cost. Any link still missing has an end outside the largest
+component, so only those strays are compared further: if they are many, first with one block of that
+component, and what is left of them with every block of the neighbourhood.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockweave.llm.components import LINKS, components, with_component
 from stockweave.llm.workspace import Workspace
@@ -22,12 +25,14 @@ from stockweave.operators.joins import lookup
 
 BLOCK_ROWS_SETTING = "spark.stockweave.llm.rowsPerBlock"
 DEFAULT_BLOCK_ROWS = 500
-BLOCK_BYTES = 4 * 1024**2
+BLOCK_BYTES = 2 * 1024**2
 
 # Labels the payloads of a tile so that exactly those connected by links get the same label.
 Grouper = Callable[[list[bytes]], Sequence[int]]
 
-_LINKS_PER_BATCH = 10_000
+# A block of the ring has this share of the rows of a full block, and a ring has at least so many blocks.
+_RING_SHARE, _SHORTEST_RING = 1 / 32, 6
+_ROWS_PER_BATCH = 10_000
 
 
 def linked_groups(members: DataFrame, group: Grouper, workspace: Workspace) -> DataFrame:
@@ -37,68 +42,83 @@ def linked_groups(members: DataFrame, group: Grouper, workspace: Workspace) -> D
     A node may be a member of several neighbourhoods.
     """
     members = workspace.store(members.select("node", "neighbourhood", "payload"))
-    large = workspace.store(_block_counts(members, "n_blocks").where("n_blocks > 2"))
+    forests = partial(_per_tile, compute=partial(_spanning_forest, group), columns=LINKS)
+    large = workspace.store(_block_counts(members, "n_blocks", _RING_SHARE).where(f"n_blocks >= {_SHORTEST_RING}"))
     if large.isEmpty():
-        return components(_tile_links(_in_tiles(members, F.array(F.lit(0))), group), workspace)
+        return components(forests(_in_tiles(members, F.array(F.lit(0)))), workspace)
 
     n_blocks, block = F.col("n_blocks"), _block("n_blocks")
     ring = F.when(n_blocks.isNull(), F.array(F.lit(0))).otherwise(F.array(block, (block + 1) % n_blocks))
-    stars = components(_tile_links(_in_tiles(lookup(members, large, ["neighbourhood"]), ring), group), workspace)
-
-    crowded = lookup(members, large, ["neighbourhood"], "inner")
-    strays = workspace.store(_outside_largest_component(crowded, stars))
+    members = lookup(members, large, ["neighbourhood"])
+    stars = components(forests(_in_tiles(members, ring)), workspace)
+
+    crowded = members.dropna(subset="n_blocks")
+    settled, strays = _by_largest_component(crowded, stars, workspace)
+    if strays.count() > _block_rows(members):
+        counts = workspace.store(_block_counts(settled, "n_hubs"))
+        hubs = lookup(settled, counts, ["neighbourhood"]).where(_block("n_hubs") == 0)
+        stars = components(stars.union(forests(_grid(strays, hubs, workspace))), workspace)
+        _, strays = _by_largest_component(crowded, stars, workspace)
     if strays.isEmpty():
         return stars
-    return components(stars.union(_tile_links(_grid(strays, crowded, workspace), group)), workspace)
+    return components(stars.union(forests(_grid(strays, crowded, workspace))), workspace)
+
 
+def _block_rows(members: DataFrame) -> int:
+    return int(members.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
-def _block_counts(members: DataFrame, name: str) -> DataFrame:
-    block_rows = int(members.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+def _block_counts(members: DataFrame, name: str, share: float = 1) -> DataFrame:
+    by_rows = F.ceil(F.count("*") / max(_block_rows(members) * share, 2))
     by_bytes = F.least(F.ceil(F.sum(F.length("payload")) / BLOCK_BYTES), F.count("*"))
-    return members.groupBy("neighbourhood").agg(F.greatest(by_bytes, F.ceil(F.count("*") / block_rows)).alias(name))
+    return members.groupBy("neighbourhood").agg(F.greatest(by_rows, by_bytes).alias(name))
 
 
 def _block(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(n_blocks))
+    return F.pmod(F.xxhash64(F.lit(n_blocks), "node"), F.col(n_blocks))
 
 
-def _in_tiles(members: DataFrame, tiles: Column) -> DataFrame:
-    return members.select("neighbourhood", F.explode(tiles).alias("tile"), "node", "payload")
+def _in_tiles(members: DataFrame, tiles: Column, *further: str) -> DataFrame:
+    return members.select("neighbourhood", F.explode(tiles).alias("tile"), "node", "payload", *further)
 
 
-def _outside_largest_component(members: DataFrame, stars: DataFrame) -> DataFrame:
-    labelled = with_component(members, "node", stars, "component")
-    sizes = labelled.groupBy("neighbourhood", "component").count()
+def _by_largest_component(members: DataFrame, stars: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The members in the largest component of their neighbourhood, and all others."""
+    labelled, key = with_component(members, "node", stars, "component"), ["neighbourhood", "component"]
+    sizes = labelled.groupBy(*key).count()
     largest = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-    return lookup(labelled, largest, ["neighbourhood", "component"], "left_anti")
+    largest = workspace.store(largest)
+    return lookup(labelled, largest, key, "left_semi"), workspace.store(lookup(labelled, largest, key, "left_anti"))
 
 
-def _grid(strays: DataFrame, members: DataFrame, workspace: Workspace) -> DataFrame:
-    """A tile for each block of strays and each block of the members of their neighbourhood."""
-    counts = workspace.store(_block_counts(strays, "n_stray_blocks"))
-    width, height = F.col("n_blocks"), F.col("n_stray_blocks")
-    row_start = _block("n_stray_blocks") * width
-    row = F.sequence(row_start, row_start + width - 1)
-    column = F.sequence(_block("n_blocks"), width * height - 1, width)
-    return _in_tiles(lookup(strays, counts, ["neighbourhood"], "inner"), row).union(
-        _in_tiles(lookup(members, counts, ["neighbourhood"], "inner"), column)
-    )
+def _grid(left: DataFrame, right: DataFrame, workspace: Workspace, *further: str) -> DataFrame:
+    """A tile for each block of ``left`` and each block of ``right`` in the same neighbourhood."""
+    shapes = workspace.store(_block_counts(left, "height").join(_block_counts(right, "width"), "neighbourhood"))
+    left, right = (lookup(side, shapes, ["neighbourhood"], "inner") for side in (left, right))
+    height, width = F.col("height"), F.col("width")
+    row = F.sequence(_block("height") * width, (_block("height") + 1) * width - 1)
+    column = F.sequence(_block("width"), height * width - 1, width)
+    return _in_tiles(left, row, *further).union(_in_tiles(right, column, *further))
 
 
-def _tile_links(tiles: DataFrame, group: Grouper) -> DataFrame:
-    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for _, tile in groupby(rows, itemgetter(0, 1)):
-            nodes, payloads = zip(*sorted({row[2:] for row in tile}))
-            smallest = {}
-            for node, label in zip(nodes, group(list(payloads))):
-                if smallest.setdefault(label, node) != node:
-                    yield node, smallest[label]
+def _spanning_forest(group: Grouper, tile: list[tuple[int, bytes]]) -> Iterator[tuple[int, int]]:
+    nodes, payloads = zip(*tile)
+    smallest = {}
+    for node, label in zip(nodes, group(list(payloads))):
+        if smallest.setdefault(label, node) != node:
+            yield node, smallest[label]
+
+
+def _per_tile(tiles: DataFrame, compute: Callable[[list[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
+    """What ``compute`` makes of the distinct rows of each tile. Most tiles are tiny, so they share batches."""
+    names = StructType.fromDDL(columns).names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = links(batches)
-        while part := list(islice(found, _LINKS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*part)), ["node", "parent"])
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        contents = (sorted({row[2:] for row in tile}) for _, tile in groupby(rows, itemgetter(0, 1)))
+        results = (result for tile in contents for result in compute(tile))
+        while part := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*part)), names)
 
     by_tile = tiles.repartition("neighbourhood", "tile").sortWithinPartitions("neighbourhood", "tile")
-    return by_tile.mapInArrow(run, LINKS)
+    return by_tile.mapInArrow(run, columns)
