@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from stockweave.llm.arrays import GOLDEN, bounds_of, is_first, owners, ranges, scramble, smallest_reachable, sums
 from stockweave.llm.collisions import shared_signatures
 from stockweave.llm.components import components, membership, with_component
-from stockweave.llm.linking import linked_groups
+from stockweave.llm.linking import linked_groups, linked_weights
 from stockweave.llm.partenum import PartEnum
 from stockweave.llm.texts import CHUNK_BYTES, NOT_SPACE, Texts, annotate, chunks
 from stockweave.llm.workspace import Workspace, beside_corpus, stored, temporary_workspace
@@ -33,27 +35,30 @@ _SUMMARY = "n_shingles long, digest binary, n_signatures long, n_shared_0 long,
 _SHINGLES_PER_SLAB = 2048
 
 
-def similar_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+def similar_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, count_links: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
     Words are separated by ASCII white space, with A to Z in lower case. A document's set holds its
     distinct runs of ``width`` words, or its whole sequence if that is shorter. Two documents are
     linked if their Jaccard similarity is ``threshold`` or more, and ``component_id`` is the smallest
-    id that links lead to.
+    id that links lead to. ``count_links`` adds ``n_links``, the number of other documents that each
+    is linked with; its cost grows with the square of a group of near copies, but not of exact ones.
 
     A null or blank text has an empty set and no links. A row without an id has no links and no
-    component. Rows with the same id are one document, which has the links of all their texts.
+    component. Rows with the same id are one document, which is in the components of all their texts.
     """
     with temporary_workspace(docs.sparkSession) as workspace:
-        sets, stars = _join(docs, threshold, width, workspace)
-        return stored(with_component(sets.select("doc_id", "n_shingles"), "doc_id", stars, "component_id"))
+        join = _join(docs, threshold, width, workspace)
+        groups = with_component(join.sets.select("doc_id", "n_shingles"), "doc_id", join.stars, "component_id")
+        if count_links:
+            groups = lookup(groups, _link_counts(join, workspace), ["doc_id"]).fillna(0, "n_links")
+        return stored(groups)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their :func:`similar_groups`, or no id."""
     with temporary_workspace(docs.sparkSession) as workspace:
-        _, stars = _join(docs, threshold, width, workspace)
-        surplus = stored(stars.select("node"))
+        surplus = stored(_join(docs, threshold, width, workspace).stars.select("node"))
     return docs.join(beside_corpus(surplus), docs["doc_id"] == surplus["node"], "left_anti")
 
 
@@ -77,8 +82,15 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], bounds_of(sums(is_new, bounds))
 
 
-def _join(docs: DataFrame, threshold: float, width: int, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """A summary of each row's set, and the components of the documents."""
+class _Join(NamedTuple):
+    threshold: Fraction
+    sets: DataFrame
+    equals: DataFrame
+    members: DataFrame
+    stars: DataFrame
+
+
+def _join(docs: DataFrame, threshold: float, width: int, workspace: Workspace) -> _Join:
     exact = Fraction(threshold).limit_denominator(10_000)
     scheme = PartEnum(exact)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -107,8 +119,18 @@ def _join(docs: DataFrame, threshold: float, width: int, workspace: Workspace) -
     neighbourhoods = components(_candidate_links(shared, linkable), workspace)
     candidates = docs.join(beside_corpus(workspace.store(membership(neighbourhoods, "doc_id"))), "doc_id")
     members = annotate(candidates, lambda texts: [packed_sets(texts)], "payload binary", keep_text=False)
-    similar = linked_groups(members.withColumnRenamed("doc_id", "node"), lambda tile: _groups(tile, exact), workspace)
-    return sets, components(similar.union(equals.where("node != parent")), workspace)
+    members = members.withColumnRenamed("doc_id", "node")
+    similar = linked_groups(members, lambda tile: _groups(_links(tile, exact)), workspace)
+    return _Join(exact, sets, equals, members, components(similar.union(equals.where("node != parent")), workspace))
+
+
+def _link_counts(join: _Join, workspace: Workspace) -> DataFrame:
+    """Only the first of equal sets is compared; it stands for all of them, the document itself included."""
+    equals = join.equals.distinct().toDF("doc_id", "node")
+    weights = equals.groupBy("node").agg(F.count("*").alias("weight"))
+    linked = linked_weights(join.members.join(weights, "node"), partial(_links, threshold=join.threshold), workspace)
+    per_document = lookup(equals, weights.union(linked), ["node"]).groupBy("doc_id")
+    return per_document.agg((F.max("weight") - 1).alias("n_links"))
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
@@ -136,8 +158,12 @@ def _candidate_links(shared: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _groups(packed_sets: list[bytes], threshold: Fraction) -> list[int]:
-    """Labels that are equal for sets connected by similarity. Intersections come from matrix products."""
+def _groups(is_linked: np.ndarray) -> list[int]:
+    return smallest_reachable(len(is_linked), *np.nonzero(np.triu(is_linked, 1))).tolist()
+
+
+def _links(packed_sets: list[bytes], threshold: Fraction) -> np.ndarray:
+    """Which of the sets are similar to which. Their intersections come from matrix products."""
     n_sets = len(packed_sets)
     sizes = np.array([len(packed) // 8 for packed in packed_sets])
     shingles = np.frombuffer(b"".join(packed_sets), np.uint64)
@@ -152,5 +178,4 @@ def _groups(packed_sets: list[bytes], threshold: Fraction) -> list[int]:
         holds = np.zeros((n_sets, columns.max(initial=0) + 1), np.float32)
         holds[holders, columns] = 1
         common += (holds @ holds.T).astype(np.int64)
-    is_linked = common * threshold.denominator >= (sizes[:, None] + sizes - common) * threshold.numerator
-    return smallest_reachable(n_sets, *np.nonzero(np.triu(is_linked, 1))).tolist()
+    return common * threshold.denominator >= (sizes[:, None] + sizes - common) * threshold.numerator

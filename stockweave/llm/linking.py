@@ -14,6 +14,7 @@ from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,22 @@ def linked_groups(members: DataFrame, group: Grouper, workspace: Workspace) -> D
     return components(stars.union(forests(_grid(strays, crowded, workspace))), workspace)
 
 
+def linked_weights(members: DataFrame, links: Callable[[list[bytes]], np.ndarray], workspace: Workspace) -> DataFrame:
+    """For each ``node``, the total ``weight`` of the members of its neighbourhood that it has a link with.
+
+    ``links`` gives the matrix of links between payloads. Unlike grouping, this compares all blocks with each other.
+    """
+
+    def totals(tile: list[tuple]) -> Iterator[tuple[int, int]]:
+        nodes, payloads, weights = zip(*tile)
+        linked = (links(list(payloads)) @ np.array(weights)).tolist()
+        return ((node, total) for node, weight, total in zip(nodes, weights, linked) if not weight)
+
+    members = workspace.store(members.select("node", "neighbourhood", "payload", "weight"))
+    tiles = _grid(members.withColumn("weight", F.lit(0)), members, workspace, "weight")
+    return _per_tile(tiles, totals, "node long, weight long").groupBy("node").agg(F.sum("weight").alias("weight"))
+
+
 def _block_rows(members: DataFrame) -> int:
     return int(members.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 

@@ -1,8 +1,9 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import pytest
 
@@ -16,7 +17,8 @@ def brute_force(texts, threshold, width):
     sets = [{tuple(each[n : n + width]) for n in range(max(len(each) - width + 1, bool(each)))} for each in sequences]
     filled = [(number, shingles) for number, shingles in enumerate(sets) if shingles]
     links = [(n, m) for (n, a), (m, b) in combinations(filled, 2) if len(a & b) >= Fraction(threshold) * len(a | b)]
-    return [(n, len(sets[n]), first) for n, first in smallest_connected(range(len(texts)), links).items()]
+    n_links, firsts = Counter(chain(*links)), smallest_connected(range(len(texts)), links)
+    return [(n, len(sets[n]), first, n_links[n]) for n, first in firsts.items()]
 
 
 def corpus():
@@ -46,7 +48,7 @@ def corpus():
 @pytest.mark.parametrize("threshold, width, settings", [("0.9", 3, {}), ("0.8", 5, {}), ("0.9", 3, AS_IF_HUGE_CORPUS)])
 def test_groups_equal_brute_force(spark, configure, threshold, width, settings):
     configure(settings)
-    found = similar_groups(documents(spark, corpus()), float(threshold), width)
+    found = similar_groups(documents(spark, corpus()), float(threshold), width, count_links=True)
     assert rows_of(found) == brute_force(corpus(), threshold, width)
 
 
@@ -59,13 +61,14 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 def test_odd_texts_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, ODD_TEXTS[-1] + " and a little more"]
     docs = with_clashes(documents(spark, texts), "n_shingles", "component_id")
-    assert rows_of(similar_groups(docs)) == brute_force(texts, "0.8", 5)
+    assert rows_of(similar_groups(docs, count_links=True)) == brute_force(texts, "0.8", 5)
 
 
 def test_null_and_repeated_ids(spark):
     one, other = prose(random.Random(1), 14), prose(random.Random(2), 14)
     docs = documents(spark, [(None, one), (1, one), (1, one), (2, one), (2, other), (3, other + " more")])
-    assert rows_of(similar_groups(docs), "doc_id", "component_id") == [(None, None), *[(1, 1)] * 2, *[(2, 1)] * 2, (3, 1)]
+    groups = rows_of(similar_groups(docs), "doc_id", "component_id")
+    assert groups == [(None, None), (1, 1), (1, 1), (2, 1), (2, 1), (3, 1)]
     kept = drop_near_duplicates(with_clashes(docs))
     assert rows_of(kept, "doc_id", "node") == [(None, "extra"), (1, "extra"), (1, "extra")]
 
