@@ -28,7 +28,7 @@ from stockweave.llm.components import components, membership, with_component
 from stockweave.llm.linking import linked_groups, linked_weights
 from stockweave.llm.partenum import PartEnum
 from stockweave.llm.texts import CHUNK_BYTES, NOT_SPACE, Texts, annotate, chunks
-from stockweave.llm.workspace import Workspace, beside_corpus, stored, temporary_workspace
+from stockweave.llm.workspace import Workspace, beside_corpus, fits_beside_corpus, stored, temporary_workspace
 from stockweave.operators.joins import lookup
 
 _SUMMARY = "n_shingles long, digest binary, n_signatures long, n_shared_0 long, n_shared_1 long"
@@ -113,10 +113,15 @@ def _join(docs: DataFrame, threshold: float, width: int, workspace: Workspace) -
     linkable = sets.where("doc_id IS NOT NULL AND n_shingles > 0").withColumnRenamed("doc_id", "node")
     equals = workspace.store(_equal_sets(linkable))
     copies = workspace.store(equals.select("node").join(equals.where("node = parent"), "node", "left_anti"))
-    originals = docs.dropna(subset="doc_id").join(beside_corpus(copies.toDF("doc_id")), "doc_id", "left_anti")
-
-    shared = workspace.store(shared_signatures(originals, sign, sets.agg(F.sum("n_signatures")).first()[0] or 0))
-    neighbourhoods = components(_candidate_links(shared, linkable), workspace)
+    identified, n_signatures = docs.dropna(subset="doc_id"), sets.agg(F.sum("n_signatures")).first()[0] or 0
+    if fits_beside_corpus(copies):
+        originals = identified.join(F.broadcast(copies.toDF("doc_id")), "doc_id", "left_anti")
+        shared = shared_signatures(originals, sign, n_signatures)
+    else:
+        # Signing the copies too costs less than shuffling all texts to be rid of them.
+        shared = shared_signatures(identified, sign, n_signatures).join(copies, "node", "left_anti")
+
+    neighbourhoods = components(_candidate_links(workspace.store(shared), linkable), workspace)
     candidates = docs.join(beside_corpus(workspace.store(membership(neighbourhoods, "doc_id"))), "doc_id")
     members = annotate(candidates, lambda texts: [packed_sets(texts)], "payload binary", keep_text=False)
     members = members.withColumnRenamed("doc_id", "node")
