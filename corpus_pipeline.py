@@ -6,6 +6,8 @@ Its result is stored as Parquet before the next one starts.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from stockweave.llm.language import UNDETERMINED, fit_languages, identify_langua
 from stockweave.llm.line_dedup import dedup_lines
 from stockweave.llm.mixing import mix_sources
 from stockweave.llm.queries import MIX, read_table
-from stockweave.llm.workspace import Workspace
+from stockweave.llm.workspace import stored, temporary_workspace
+from stockweave.session import get_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Low enough for a text that is split evenly between three known languages.
@@ -23,7 +26,10 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's languages, and label the others with theirs."""
+    """Drop the documents that are in none of the corpus's languages, and label the others with theirs.
+
+    The languages are learned from the documents that have a ``lang``. If none has one, none is kept.
+    """
     found = identify_languages(docs.select(*DOCUMENT_COLUMNS), fit_languages(docs))
     accepted = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE))
     return accepted.withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
@@ -62,11 +68,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made of the ``documents`` in ``sf_dir``, free of the ``benchmark`` beside them."""
-    workspace, docs = Workspace(spark), read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = workspace.store(stage(spark, docs, sf_dir))
-    return docs
+    docs = read_table(spark, sf_dir, "documents")
+    with temporary_workspace(spark) as workspace:
+        for _, stage in STAGES[:-1]:
+            docs = workspace.store(stage(spark, docs, sf_dir))
+        return stored(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Make the training mix of a corpus folder and write it to a new folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="folder to create")
+    options = parser.parse_args()
+    run(get_session("stockweave corpus"), options.corpus).write.parquet(options.target)
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()

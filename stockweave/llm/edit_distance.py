@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
-from os.path import commonprefix
+from itertools import takewhile
+from operator import eq
 
 
 def is_similar(first: list[Hashable], second: list[Hashable], similarity: float) -> bool:
@@ -13,7 +14,7 @@ def is_similar(first: list[Hashable], second: list[Hashable], similarity: float)
     if abs(len(first) - len(second)) > allowed:
         return False
     for _ in ("from the start", "from the end"):
-        n_equal = len(commonprefix([first, second]))
+        n_equal = sum(takewhile(bool, map(eq, first, second)))
         first, second = first[n_equal:][::-1], second[n_equal:][::-1]
     return max(len(first), len(second)) <= allowed or edit_distance(first, second) <= allowed
 

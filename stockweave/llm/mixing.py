@@ -80,7 +80,7 @@ def _with_targets(sources: DataFrame, weights: Weights, budget: float, max_repea
     def along(rows: DataFrame, order: list[Column], **columns: Running) -> DataFrame:
         return with_running(rows, ["corpus"], [*order, F.asc_nulls_last("source")], split, **columns)
 
-    sources = sources.withColumn("corpus", F.col("source_size") >= 0)
+    sources = sources.withColumn("corpus", F.lit("whole"))
     if isinstance(weights, Mapping):
         cases = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         sources = sources.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))

@@ -70,7 +70,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000)
     vectors = _word_vectors(docs)
     sample = labelled_sample(docs, labels, max_examples)
     pooled = annotate(sample, lambda texts: [list(map(bytes, _pooled(texts, vectors)))], "features binary", False)
-    examples = pooled.distinct().withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
+    examples = pooled.distinct().withColumn("order", F.xxhash64("features")).toArrow()
+    examples = examples.sort_by([("order", "ascending"), ("doc_id", "ascending")])
     features = np.frombuffer(b"".join(examples["features"].to_pylist())).reshape(-1, _N_FEATURES)
     targets, calibrates = examples["label"].to_numpy(), examples["order"].to_numpy() % 5 == 0
     network = _trained(features[~calibrates], targets[~calibrates])

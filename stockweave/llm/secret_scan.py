@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.llm.arrays import GOLDEN, is_first, owners, ranges, run_bounds, slice_hashes, sums, top_bits
+from stockweave.llm.arrays import GOLDEN, is_first, owners, ranges, run_bounds, slice_hashes, top_bits
 from stockweave.llm.crf import Crf, fit_crf
 from stockweave.llm.texts import Texts, Tokens, annotate, byte_class
 

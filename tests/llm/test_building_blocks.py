@@ -114,7 +114,8 @@ def test_fingerprints_differ_with_the_words():
 def test_components_of_paths_and_stars(spark, configure, links_per_task):
     configure({LINKS_PER_TASK_SETTING: links_per_task})
     nodes = random.Random(2).sample(range(-500, 500), 200)
-    links = [*zip(nodes[:79], nodes[1:80]), *[(node, nodes[80]) for node in nodes[80:160]], *zip(nodes[160:], nodes[180:])]
+    path, star = zip(nodes[:79], nodes[1:80]), [(node, nodes[80]) for node in nodes[80:160]]
+    links = [*path, *star, *zip(nodes[160:], nodes[180:])]
     random.Random(2).shuffle(links)
     stars = components(spark.createDataFrame(links, LINKS), Workspace(spark))
     assert rows_of(stars) == sorted(pair for pair in smallest_connected(nodes, links).items() if pair[0] != pair[1])

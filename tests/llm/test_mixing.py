@@ -24,7 +24,8 @@ def targets_by_resharing(sizes, weights, total, max_repeats):
     capped = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in capped}
-        shares = {source: (total - sum(capped.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        per_weight = (total - sum(capped.values())) / sum(rest.values())
+        shares = {source: per_weight * weight for source, weight in rest.items()}
         above = {source: max_repeats * sizes[source] for source in rest if shares[source] > max_repeats * sizes[source]}
         if not above:
             return capped | shares

@@ -14,7 +14,8 @@ LABELS = "doc_id long, label int"
 def examples(seed, n_texts):
     chance, made = random.Random(seed), []
     for _ in range(n_texts):
-        sequence = [chance.choice([word, word, "the", "of", f"{word}."]) for word in words(chance, chance.randint(40, 90))]
+        sequence = words(chance, chance.randint(40, 90))
+        sequence = [chance.choice([word, word, "the", "of", f"{word}."]) for word in sequence]
         junk = chance.choice([" | ".join(sequence), "### ".join(sequence), " ".join(sorted(sequence[:4] * 15))])
         made.append((" ".join(sequence), 1) if chance.random() < 0.6 else (junk, 0))
     return made

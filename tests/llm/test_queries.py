@@ -14,9 +14,10 @@ from tests.llm.support import by_id, prose, with_clashes
 from tests.support import assert_same_rows, rows_of, sample_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+WITH_SQL = ["near_duplicate_groups", "archived_pages", "benchmark_overlap", "best_inner_products"]
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "archived_pages", "benchmark_overlap", "best_inner_products"])
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_result_equals_sql(spark, name):
     data_dir = sample_dir("sf0.01")
     result = getattr(queries, name)(spark, data_dir)
@@ -45,7 +46,7 @@ def test_held_out_accuracy(spark, query, table, is_right, least):
 
 
 def test_the_digest_of_secrets_is_that_of_their_listed_spans(spark):
-    rows = queries.secret_spans(spark, sample_dir("sf0.001")).collect()
+    rows = queries.secret_spans(spark, sample_dir("sf0.01")).collect()
     for row in rows:
         matched = [span for span in row.spans.split(",") if span and not span.startswith("tagged:")]
         assert len(matched) == row.n_assign + row.n_access + row.n_hex

@@ -21,7 +21,8 @@ def brute_force(queries, candidates, k):
 @pytest.mark.parametrize("largest, block_components", [(1, 10**6), (2, 100), (1000, 400)])
 def test_result_equals_brute_force_with_ties_and_ragged_vectors(spark, largest, block_components):
     chance = random.Random(largest)
-    rows = [(n, [chance.randint(-largest, largest) for _ in range(chance.choice([0, 3, 5, 5]))]) for n in range(-90, 300)]
+    values = range(-largest, largest + 1)
+    rows = [(n, chance.choices(values, k=chance.choice([0, 3, 5, 5]))) for n in range(-90, 300)]
     queries, candidates = (with_clashes(spark.createDataFrame(part, VECTORS), "score") for part in (rows[::7], rows))
     found = top_inner_products(queries, candidates, 5, block_components)
     assert rows_of(found) == sorted(brute_force(rows[::7], rows, 5))
@@ -35,7 +36,8 @@ def test_the_walk_stops_early_when_the_bound_allows():
 
 def test_quantisation_leaves_out_unusable_embeddings(spark):
     rows = [(1, [0.999, -0.001]), (2, None), (3, [1.0, None]), (4, [float("nan")]), (5, [float("-inf")]), (6, [])]
-    assert rows_of(quantised(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))) == [(1, [255, -1]), (6, [])]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert rows_of(quantised(embeddings)) == [(1, [255, -1]), (6, [])]
 
 
 def test_odd_rows_and_scores_beyond_64_bits(spark):

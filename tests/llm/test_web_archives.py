@@ -33,10 +33,10 @@ def test_round_trip_with_revisits(spark, configure, tmp_path, settings):
     packages = write_packages(with_clashes(rows, "digest", "original"), f"{tmp_path}/a b", DATE, package_bytes=900)
 
     records = read_back(packages, split_bytes=100_000)
-    assert rows_of(records, "page_id", "url", "record_type", "original_page_id", "payload") == in_order(
-        (n, f"http://example.com/{n}", *(("revisit", 3) if n in (9, 7, None) else ("response", None)), (html or "").encode())
-        for n, html in pages
-    )
+    payloads = in_order((n, f"http://example.com/{n}", (html or "").encode()) for n, html in pages)
+    assert rows_of(records, "page_id", "url", "payload") == payloads
+    types = in_order((n, "revisit", 3) if n in (9, 7, None) else (n, "response", None) for n in ids)
+    assert rows_of(records, "page_id", "record_type", "original_page_id") == types
     assert list_packages(spark, str(tmp_path)).count() == packages.count() > 4
 
 
