@@ -78,7 +78,7 @@ def test_csv_files_become_reports_and_later_deliveries_are_merged(spark, tmp_pat
     assert {name: rows_of(target.read(name)) for name in target.published()} == first_run
 
     corrections = {
-        "orders_week2.csv": ["order_id,order_ts,store_id,sku_id,quantity,price", "1,2026-04-08 10:00:00,1,7,1,9", "x,,,"],
+        "orders_week2.csv": [DELIVERY["orders_week2.csv"][0], "1,2026-04-08 10:00:00,1,7,1,9,", "x,,,"],
         "inventory_snapshots.csv": ["snapshot_date,store_id,sku_id,closing_qty", "2026-04-14,1,7,4"],
         "sku_master.csv": ["sku_id,category", "8,Chilled", ",Ignored"],
     }
@@ -93,7 +93,8 @@ def test_csv_files_become_reports_and_later_deliveries_are_merged(spark, tmp_pat
     pq.write_table(arrow_table("stg_orders", [(5, "2026-04-09", 1, 9, 1, "1000")]), tmp_path / "inbox/late.parquet")
     main(["stream", "order-lines", str(tmp_path / "inbox"), target.path], spark)
     main(["report", target.path, target.path, *ON_REPORT_DATE], spark)
-    assert rows_of(target.read("order_lines"), "order_id", "origin") == [(1, "delivery"), (2, "staging"), (5, "staging")]
+    origins = rows_of(target.read("order_lines"), "order_id", "origin")
+    assert origins == [(1, "delivery"), (2, "staging"), (5, "staging")]
     for report, revenue in (("revenue_by_city_category", "revenue"), ("daily_sales_trend", "total_revenue")):
         assert rows_of(target.read(report).agg(F.sum(revenue))) == [(1019,)]
 
