@@ -41,10 +41,13 @@ def planted_examples(docs: DataFrame, max_lines: int = 4000) -> DataFrame:
     What the fixed patterns match in a line counts as a secret too. The same corpus always gives
     the same examples, and a corpus without lines gives examples that hold only what was planted.
     """
-    lines = docs.select(F.xxhash64("text").alias("seed"), F.split("text", "\n").alias("lines"))
-    lines = lines.select("seed", F.explode("lines").alias("line")).where(F.length("line") <= _LONGEST_LINE)
+    # Thinning the documents first keeps the final choice of lines small, however large the corpus.
+    one_in = 1 + docs.count() // max(max_lines, 1)
+    thinned = docs.select(F.xxhash64("text").alias("seed"), "text").where(F.pmod("seed", F.lit(one_in)) == 0)
+    lines = thinned.select("seed", F.explode(F.split("text", "\n")).alias("line")).distinct()
+    lines = lines.where(F.length("line") <= _LONGEST_LINE).withColumn("seed", F.xxhash64("seed", "line"))
     bare = docs.sparkSession.range(max_lines // 4).select("id", F.lit(""))
-    seeded = lines.orderBy(F.xxhash64("seed", "line")).limit(max_lines).union(bare)
+    seeded = lines.orderBy("seed").limit(max_lines).union(bare)
 
     def examples(seed_and_line: str) -> list[dict]:
         chance = random.Random(seed_and_line)
