@@ -90,8 +90,9 @@ def _credential(chance: random.Random) -> tuple[str, str]:
 
     issued = chance.choice(_KEY_PREFIXES) + _drawn(chance, _ALPHANUMERIC, 20, 48)
     signed = ".".join(start + _drawn(chance, _ALPHANUMERIC + "-_", 20, 60) for start in ("eyJ", "eyJ", ""))
-    if chance.random() < 0.25:
-        return chance.choice(("{}", "{}", '"{}"', "({})")), chance.choice((issued, issued, issued, signed))
+    if chance.random() < 0.3:
+        unmarked = _drawn(chance, _ALPHANUMERIC, 32, 48), encoded(30, 32), _drawn(chance, _HEX, 32, 64).upper()
+        return chance.choice(("{}", "{}", '"{}"', "({})")), chance.choice((issued, issued, issued, signed, *unmarked))
 
     chosen = _drawn(chance, string.ascii_lowercase, 4, 10) + _drawn(chance, string.digits, 1, 4)
     with_signs = chance.choice("!#$%&*@").join(_drawn(chance, _ALPHANUMERIC, 3, 7) for _ in range(chance.randint(2, 3)))
