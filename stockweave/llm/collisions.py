@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 
 from stockweave.llm.arrays import run_bounds, scramble
 
-# About 8 MB, however large the input: the number of slices grows with it.
+# At most about 8 MB, however large the input: the number of slices grows with it.
 SIGNATURES_PER_SLICE = 500_000
+_MIN_SLICES_PER_TASK = 2
 
 Signer = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
@@ -30,7 +31,8 @@ def shared_signatures(rows: DataFrame, sign: Signer, n_signatures: int) -> DataF
     about ``n_signatures`` in all. A chunk sends each signature to its slice at most twice. Further
     repeats are known to be shared and go anywhere, so a very frequent signature makes no slice large.
     """
-    n_slices = max(1, math.ceil(n_signatures / SIGNATURES_PER_SLICE))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = max(_MIN_SLICES_PER_TASK * n_tasks, math.ceil(n_signatures / SIGNATURES_PER_SLICE))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, signatures in sign(batches):
