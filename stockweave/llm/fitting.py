@@ -48,13 +48,18 @@ def _added_strips(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _strip_batch(strips: Mapping[tuple[str, int], np.ndarray]) -> pa.RecordBatch:
-    """Cells go with equal byte places side by side, so that the shuffle compresses their leading zeros."""
-    cells = [strip.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for strip in strips.values()]
-    return pa.record_batch([*zip(*strips), cells], ["name", "offset", "cells"])
+    return pa.record_batch([*zip(*strips), list(map(_packed, strips.values()))], ["name", "offset", "cells"])
+
+
+def _packed(cells: np.ndarray) -> bytes:
+    """The sign goes last and equal byte places side by side, so that the shuffle compresses the leading zeros."""
+    cells = cells.astype(np.int64)
+    return (cells << 1 ^ cells >> 63).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _cells(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.flatten().view(np.int64)
+    folded = np.frombuffer(packed, np.uint8).reshape(8, -1).T.flatten().view(np.int64)
+    return folded >> 1 ^ -(folded & 1)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -64,7 +69,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     """
     known = labels.where(F.col("label").cast("int").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
     per_document = known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    chosen = per_document.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # Thinning the labels first keeps the final choice small, however many there are.
+    one_in = max(per_document.count() // max(2 * max_examples, 1), 1)
+    thinned = per_document.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+    chosen = thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
