@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.ingest.feeds import FEEDS, STAGING_TABLES
-from stockweave.ingest.records import RecordReader, accepted_rows
-from stockweave.operators.rows import literal_rows
+from stockweave.ingest.records import RecordReader, accepted_rows, faulty_records
+from stockweave.operators.rows import literal_rows, union_all
 from stockweave.plans.steps import side_by_side, step
 from stockweave.sources.csv_files import Delivery
+from stockweave.sources.scratch import durable, persisted
 from stockweave.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
 
-_QUARANTINE = "quarantine"
 _LOAD_REPORT = "table_name string, n_records bigint, n_refused bigint, n_rows bigint, n_null_values bigint"
 
 
@@ -28,6 +29,11 @@ class IncompleteDelivery(ValueError):
         self.missing = missing
 
 
+class _Load(NamedTuple):
+    faults: DataFrame
+    counts: tuple[int, ...]
+
+
 def load_csv_files(spark: SparkSession, source: str, target: str, allow_missing_feeds: bool = False) -> DataFrame:
     """Load the CSV files below ``source`` into the namespace ``target``; see :func:`load_delivery`."""
     with step("finding files"):
@@ -46,28 +52,26 @@ def load_delivery(delivery: Delivery, target: Namespace, allow_missing_feeds: bo
     """
     if not allow_missing_feeds and (missing := delivery.lacks(FEEDS)):
         raise IncompleteDelivery(missing)
-    reader, report = RecordReader(delivery), {}
-
-    def load(name: str) -> None:
-        if name == _QUARANTINE:
-            target.table(name).replace(reader.faults().where(F.col("feed").isin(*FEEDS)))
-        else:
-            report[name] = _load_table(reader.parse(name), target, name)
-
-    side_by_side(target.spark, [*STAGING_TABLES, _QUARANTINE], load)
+    reader = RecordReader(delivery)
+    loads = side_by_side(target.spark, STAGING_TABLES, lambda name: _load_table(reader.parse(name), target, name))
+    with step("quarantine"):
+        target.table("quarantine").replace(union_all(load.faults for load in loads.values()))
     with step("load_report"):
-        counts = [(name, *report[name]) for name in STAGING_TABLES]
-        return target.replace("load_report", literal_rows(target.spark, counts, _LOAD_REPORT).coalesce(1))
+        report = literal_rows(target.spark, [(name, *load.counts) for name, load in loads.items()], _LOAD_REPORT)
+        return target.replace("load_report", report.coalesce(1))
 
 
-def _load_table(records: DataFrame, target: Namespace, name: str) -> tuple[int, int, int, int]:
+def _load_table(records: DataFrame, target: Namespace, name: str) -> _Load:
     """Replace one table, counting records, refusals, rows and null cells on their way into it."""
     counts, is_accepted = Observation(), F.col("refused") == 0
     nulls = sum(F.count_if(is_accepted & F.col(column).isNull()) for column in STAGING_TABLES[name].schema.names)
-    observed = records.observe(counts, F.count("*"), F.count_if(is_accepted), nulls)
-    target.table(name).replace(accepted_rows(observed))
+    # Parsing is most of the work, so its result is kept until the faults have been picked out.
+    with persisted(records):
+        observed = records.observe(counts, F.count("*"), F.count_if(is_accepted), nulls)
+        target.table(name).replace(accepted_rows(observed))
+        faults = durable(faulty_records(records))
 
     n_records, n_rows, n_nulls = counts.get.values()
     level = logging.INFO if n_rows == n_records > 0 else logging.WARNING
     log.log(level, "%s: loaded %d rows, refused %d records", name, n_rows, n_records - n_rows)
-    return n_records, n_records - n_rows, n_rows, n_nulls
+    return _Load(faults, (n_records, n_records - n_rows, n_rows, n_nulls))

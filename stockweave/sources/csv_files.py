@@ -64,14 +64,16 @@ class Delivery:
 
         groups = defaultdict(list)
         for file in files:
-            groups[named_after_feed.search(file.file_path)[1], _reader(file, whole_file_bytes)].append(file)
-        parts = [spark.range(0).select([F.lit("").alias(name) for name in _RECORD_COLUMNS])]
-        for (feed, read), group in groups.items():
-            headers = literal_rows(spark, [(file.file_path, file.header) for file in group], _HEADERS_BY_FILE)
-            records = read(spark, [literal_path(file.file_path) for file in group]).join(headers, "file_path")
-            parts.append(records.withColumn("feed", F.lit(feed)).select(*_RECORD_COLUMNS))
+            feed = named_after_feed.search(file.file_path)[1]
+            groups[feed, _reader(file, whole_file_bytes)].append(literal_path(file.file_path))
+        if not groups:
+            return cls.from_records(spark.range(0).select([F.lit("").alias(name) for name in _RECORD_COLUMNS]))
+
+        parts = [read(spark, paths).withColumn("feed", F.lit(feed)) for (feed, read), paths in groups.items()]
+        own_headers = literal_rows(spark, [(file.file_path, file.header) for file in files], _HEADERS_BY_FILE)
         headers = literal_rows(spark, sorted({(file.header,) for file in files}), "header_line string")
-        return cls(union_all(parts), headers, frozenset(feed for feed, _ in groups))
+        records = union_all(parts).join(own_headers, "file_path", "left").select(*_RECORD_COLUMNS)
+        return cls(records, headers, frozenset(feed for feed, _ in groups))
 
     def lacks(self, feeds: Collection[str]) -> list[str]:
         """Those of ``feeds`` of which no file was delivered, in alphabetical order."""

@@ -20,6 +20,11 @@ from stockweave.sources.scratch import durable
 # A quote that stays open for more lines than this is taken to be stray.
 MAX_RECORD_LINES = 100_000
 
+_QUOTED_ON_ONE_LINE = r'"[^"\r\n]*+(?:""[^"\r\n]*+)*+"'
+_QUOTED_OVER_LINES = r'"[^"]*+(?:""[^"]*+)*+"(?![^,\r\n])'
+_FIELD = rf'(?>{_QUOTED_ON_ONE_LINE}|{_QUOTED_OVER_LINES}|(?!"))[^,\r\n]*+'
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+(?![^\r\n])|[^\r\n]++"
+
 _FILE = ["file_path", "file_name"]
 _FILE_METADATA = [f"_metadata.{name}" for name in _FILE]
 
@@ -34,8 +39,11 @@ def single_line_records(spark: SparkSession, paths: list[str]) -> DataFrame:
 def small_file_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """For any file that one task can hold."""
     body = F.regexp_replace("value", r"\A\uFEFF?+[\x00-\x20]*+[^\r\n]*+", "")
-    lines = spark.read.text(paths, wholetext=True).select(*_FILE_METADATA, F.posexplode(_lines_of(body)))
-    return _rejoined(lines.toDF(*_FILE, "number", "line"), split=False)
+    files, text = spark.read.text(paths, wholetext=True), F.col("text")
+    records = files.select(*_FILE_METADATA, F.explode(F.regexp_extract_all(body, F.lit(_RECORD), 0)).alias("text"))
+    is_stray = (F.octet_length(text) > MAX_RECORD_LINES) & (F.size(_lines_of(text)) > MAX_RECORD_LINES)
+    records = records.withColumn("line", F.explode(F.when(is_stray, _lines_of(text)).otherwise(F.array(text))))
+    return records.where(~is_blank(F.col("line"))).select(*_FILE, _bare("line").alias("record_text"))
 
 
 def large_file_records(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -58,7 +66,7 @@ def large_file_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
     numbered = lookup(lines, broadcast_if_small(durable(splits)), ["file_path", "file_block_start"])
     numbered = numbered.withColumn("number", F.col("place") + F.col("shift")).where("number > header")
-    return _rejoined(numbered.select(*_FILE, "number", "line"), split=True)
+    return _rejoined(numbered.select(*_FILE, "number", "line"))
 
 
 def _lines_of(text: Column) -> Column:
@@ -70,17 +78,16 @@ def _bare(line: Column | str) -> Column:
     return F.rtrim(line, F.lit("\r\n"))
 
 
-def _rejoined(lines: DataFrame, split: bool) -> DataFrame:
+def _rejoined(lines: DataFrame) -> DataFrame:
     """Records from numbered lines. Only the lines of records that span several are gathered."""
-    parts = _parts_of_long_records(lines, split)
-    lines = lookup(lines, broadcast_if_small(durable(parts)) if split else parts, ["file_path", "number"])
+    lines = lookup(lines, broadcast_if_small(durable(_parts_of_long_records(lines))), ["file_path", "number"])
     in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
     long = lines.dropna(subset="record").groupBy(*_FILE, "record").agg(F.array_join(in_order, "").alias("line"))
     short = lines.where(F.col("record").isNull() & ~is_blank(F.col("line")))
     return short.select(*_FILE, "line").union(long.drop("record")).select(*_FILE, _bare("line").alias("record_text"))
 
 
-def _parts_of_long_records(lines: DataFrame, split: bool) -> DataFrame:
+def _parts_of_long_records(lines: DataFrame) -> DataFrame:
     """The ``number`` of each line of a record that spans several, with that of its first line as ``record``.
 
     Whether a line ends inside quotes is either fixed, or the same as at its start, or the opposite.
@@ -88,7 +95,7 @@ def _parts_of_long_records(lines: DataFrame, split: bool) -> DataFrame:
     """
 
     def running(rows: DataFrame, **columns: Running) -> DataFrame:
-        return with_running(rows, ["file_path"], [F.asc("number")], split, **columns)
+        return with_running(rows, ["file_path"], [F.asc("number")], split=True, **columns)
 
     line, number, record = _bare("line"), F.col("number"), F.col("record")
     opens, continues, flips = F.col("opens"), F.col("continues"), F.col("flips")

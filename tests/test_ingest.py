@@ -13,7 +13,7 @@ from stockweave.functions.text import clean_name
 from stockweave.ingest.feeds import FEEDS
 from stockweave.ingest.frames import align_union, clean_columns
 from stockweave.ingest.records import RecordReader
-from stockweave.sources import schemas
+from stockweave.sources import csv_records, schemas
 from stockweave.sources.csv_files import Delivery
 from tests.messy_tables import csv_line
 from tests.support import frame, in_order, rows_of
@@ -170,6 +170,12 @@ def test_every_file_is_read_by_the_same_rules(spark, tmp_path, whole_file_bytes)
     assert records_in(spark, tmp_path, whole_file_bytes=whole_file_bytes) == expected
 
 
+def test_small_and_large_files_agree_on_any_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 3)
+    (tmp_path / "sku_master.csv").write_bytes(("a,b\n" + "".join(Random(4).choices('"",,a \n\n\r', k=20_000))).encode())
+    assert records_in(spark, tmp_path) == records_in(spark, tmp_path, whole_file_bytes=0)
+
+
 def test_a_stray_quote_does_not_send_a_large_file_to_one_task(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2048"})
     texts = ['0,"stray', *(f"{n},plain" for n in range(1, 2000)), '2000,"well\nformed"']
