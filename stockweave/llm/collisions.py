@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockweave.llm.arrays import run_bounds, scramble
+from stockweave.llm.texts import map_batches
 
 # At most about 8 MB, however large the input: the number of slices grows with it.
 SIGNATURES_PER_SLICE = 500_000
@@ -39,7 +40,7 @@ def shared_signatures(rows: DataFrame, sign: Signer, n_signatures: int) -> DataF
             if len(nodes):
                 yield pa.record_batch(list(zip(*_parcels(nodes, signatures, n_slices))), schema=_PARCELS)
 
-    parcels = rows.mapInArrow(send, "slice long, repeats boolean, content binary")
+    parcels = map_batches(rows, send, "slice long, repeats boolean, content binary")
     return parcels.groupBy("slice", "repeats").applyInArrow(lambda table: _shared(table), "node long, signature long")
 
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockweave.llm.texts import map_batches
+
 Counter = Callable[[Iterable[pa.RecordBatch]], Mapping[str, np.ndarray]]
 
 _STRIP_CELLS = 4096
@@ -29,7 +31,7 @@ def summed_tables(rows: DataFrame, count: Counter) -> dict[str, np.ndarray]:
             offsets = range(0, len(table), _STRIP_CELLS)
             yield _strip_batch({(name, offset): table[offset : offset + _STRIP_CELLS] for offset in offsets})
 
-    counted = rows.mapInArrow(strips, _STRIPS)
+    counted = map_batches(rows, strips, _STRIPS)
     counted = counted.withColumn("subtotal", F.floor(F.spark_partition_id() / _TASKS_PER_SUBTOTAL))
     subtotals = counted.repartition("name", "offset", "subtotal").mapInArrow(_added_strips, _STRIPS)
     totals = defaultdict(list)

@@ -27,7 +27,7 @@ from stockweave.llm.components import membership, with_component
 from stockweave.llm.edit_distance import is_similar
 from stockweave.llm.linking import linked_groups
 from stockweave.llm.simhash import BLOCK_BYTES, fingerprints
-from stockweave.llm.texts import Texts, byte_class, chunks
+from stockweave.llm.texts import Texts, byte_class, chunks, map_batches
 from stockweave.llm.workspace import Workspace, beside_corpus, stored, temporary_workspace
 from stockweave.operators.joins import lookup, null_safe_lookup
 
@@ -55,7 +55,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     with temporary_workspace(docs.sparkSession) as workspace:
-        lines = workspace.store(keyed.mapInArrow(lambda batches: _fingerprinted(batches, n_blocks), _LINES))
+        lines = workspace.store(map_batches(keyed, lambda batches: _fingerprinted(batches, n_blocks), _LINES))
         place = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *_ROW, "line_no")
         distinct = workspace.store(
             lines.groupBy("node", "fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("count"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockweave.llm.components import LINKS, components, with_component
+from stockweave.llm.texts import map_batches
 from stockweave.llm.workspace import Workspace
 from stockweave.operators.joins import lookup
 
@@ -138,4 +139,4 @@ def _per_tile(tiles: DataFrame, compute: Callable[[list[tuple]], Iterable[tuple]
             yield pa.record_batch(list(zip(*part)), names)
 
     by_tile = tiles.repartition("neighbourhood", "tile").sortWithinPartitions("neighbourhood", "tile")
-    return by_tile.mapInArrow(run, columns)
+    return map_batches(by_tile, run, columns)

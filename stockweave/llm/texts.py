@@ -19,6 +19,9 @@ from stockweave.llm.arrays import bounds_of, run_bounds, slice_hashes
 # Working arrays take some tens of bytes per byte of text, so this bounds the memory of a task.
 CHUNK_BYTES = 1024**2
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 4 * 1024**2
+
 
 def byte_class(*patterns: bytes) -> bytes:
     """A table for ``bytes.translate``: for each byte the number, from 1, of the first pattern that it matches, or 0."""
@@ -73,6 +76,16 @@ class Texts:
         return offsets - origins - (np.searchsorted(continuations, offsets) - np.searchsorted(continuations, origins))
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for large rows. Unless the session has set a limit on the bytes of a batch, this sets one.
+
+    By default a batch of texts reaches 64 MB, of which the JVM and Python each hold several copies outside the heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, str(DEFAULT_BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Runs of rows with about ``n_bytes`` of ``text``. A text is never cut."""
     for batch in batches:
@@ -108,7 +121,7 @@ def annotate(
             results = [pa.array(values, kind) for values, kind in zip(compute(texts), added_types)]
             yield pa.record_batch(rows.columns[:-1] + results, schema.names)
 
-    return numbered.mapInArrow(run, schema).toDF(*[column.name for column in kept.values()], *added.names)
+    return map_batches(numbered, run, schema).toDF(*[column.name for column in kept.values()], *added.names)
 
 
 def lists_per_text(n_texts: int, text: np.ndarray, values) -> pa.ListArray:

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from stockweave.llm import warc, zip_directory
 from stockweave.llm.task_files import file_system
+from stockweave.llm.texts import map_batches
 from stockweave.llm.workspace import beside_corpus, stored, temporary_workspace
 from stockweave.operators.joins import lookup, null_safe_lookup
 from stockweave.operators.rows import first_per_key
@@ -73,7 +74,7 @@ def write_packages(
         firsts = digests.groupBy("digest").agg(F.min("page_id").alias("original")).dropna()
         revisits = lookup(digests, firsts, ["digest"], "inner").where("NOT page_id <=> original").distinct()
         marked = null_safe_lookup(pages, beside_corpus(workspace.store(revisits)), ["page_id", "digest"])
-        return stored(marked.mapInArrow(write, "path string"))
+        return stored(map_batches(marked, write, "path string"))
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
