@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.ingest.feeds import FEEDS, STAGING_TABLES
@@ -62,16 +62,16 @@ def load_delivery(delivery: Delivery, target: Namespace, allow_missing_feeds: bo
 
 
 def _load_table(records: DataFrame, target: Namespace, name: str) -> _Load:
-    """Replace one table, counting records, refusals, rows and null cells on their way into it."""
-    counts, is_accepted = Observation(), F.col("refused") == 0
+    """Replace one table, and count its records, refusals, rows and null cells."""
+    is_accepted = F.col("refused") == 0
     nulls = sum(F.count_if(is_accepted & F.col(column).isNull()) for column in STAGING_TABLES[name].schema.names)
-    # Parsing is most of the work, so its result is kept until the faults have been picked out.
+    # Parsing is most of the work, so its result is kept until the counts and faults have been taken from it.
     with persisted(records):
-        observed = records.observe(counts, F.count("*"), F.count_if(is_accepted), nulls)
-        target.table(name).replace(accepted_rows(observed))
+        target.table(name).replace(accepted_rows(records))
+        # An Observation of the write would save this pass, but makes Spark ML models fail later in the session.
+        n_records, n_rows, n_nulls = records.agg(F.count("*"), F.count_if(is_accepted), nulls).first()
         faults = durable(faulty_records(records))
 
-    n_records, n_rows, n_nulls = counts.get.values()
     level = logging.INFO if n_rows == n_records > 0 else logging.WARNING
     log.log(level, "%s: loaded %d rows, refused %d records", name, n_rows, n_records - n_rows)
     return _Load(faults, (n_records, n_records - n_rows, n_rows, n_nulls))
