@@ -1,63 +1,114 @@
 """Finding the few signatures that occur more than once among very many that do not.
 
 A signature is an eight-byte hash, far less than Spark spends on a row. Signatures therefore cross
-the shuffle packed into parcels, one per chunk of input and slice of the hash range.
+the shuffle packed into parcels, one per sender and slice of the hash range. Where there are so many
+slices that parcels would be nearly empty, they travel in several hops and are repacked at each.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from stockweave.llm.arrays import run_bounds, scramble
 from stockweave.llm.texts import map_batches
 
+FAN_OUT_SETTING = "spark.stockweave.llm.parcelsPerSender"
+DEFAULT_FAN_OUT = 4096
+
 # At most about 8 MB, however large the input: the number of slices grows with it.
 SIGNATURES_PER_SLICE = 500_000
 _MIN_SLICES_PER_TASK = 2
 
 Signer = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
+_COLUMNS = "slice long, repeats boolean, content binary"
 _PARCELS = pa.schema({"slice": pa.int64(), "repeats": pa.bool_(), "content": pa.binary()})
 
 
+class _Hop(NamedTuple):
+    """Takes a signature into the run of ``span`` slices that holds its own; the sender picks one of them."""
+
+    n_slices: int
+    span: int
+
+    def slices(self, signatures: np.ndarray, sender: int) -> np.ndarray:
+        runs = scramble(signatures) % self.n_slices // self.span
+        return (runs * self.span + sender % self.span).astype(np.min_scalar_type(self.n_slices))
+
+
 def shared_signatures(rows: DataFrame, sign: Signer, n_signatures: int) -> DataFrame:
     """``node`` and ``signature`` of every occurrence of a signature that occurs at least twice.
 
     ``sign`` turns batches of ``rows`` into arrays of nodes and of their unsigned 64-bit signatures,
-    about ``n_signatures`` in all. A chunk sends each signature to its slice at most twice. Further
-    repeats are known to be shared and go anywhere, so a very frequent signature makes no slice large.
+    about ``n_signatures`` in all.
+    """
+    by_slice = delivered_parcels(rows, sign, n_signatures).groupBy("slice", "repeats")
+    return by_slice.applyInArrow(lambda table: _shared(table), "node long, signature long")
+
+
+def delivered_parcels(rows: DataFrame, sign: Signer, n_signatures: int) -> DataFrame:
+    """The signatures of ``rows`` as packed ``content``, addressed to the ``slice`` that holds their equals.
+
+    A sender passes each signature on at most twice. Further ``repeats`` are known to be shared and
+    go anywhere. Since a slice hears from a bounded number of senders, no signature makes it large.
     """
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = max(_MIN_SLICES_PER_TASK * n_tasks, math.ceil(n_signatures / SIGNATURES_PER_SLICE))
+    conf = rows.sparkSession.conf
+    fewest = _MIN_SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions"))
+    n_slices = max(fewest, math.ceil(n_signatures / SIGNATURES_PER_SLICE))
+    first, *further = _route(n_slices, max(int(conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT))), 2))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, signatures in sign(batches):
             if len(nodes):
-                yield pa.record_batch(list(zip(*_parcels(nodes, signatures, n_slices))), schema=_PARCELS)
+                yield _parcels(nodes, signatures, first, xxhash.xxh32_intdigest(signatures.view(np.int64) ^ nodes))
+
+    parcels = map_batches(rows, send, _COLUMNS)
+    for hop in further:
+        parcels = _relayed(parcels, hop)
+    return parcels
+
+
+def _route(n_slices: int, fan_out: int) -> list[_Hop]:
+    """The fewest hops, all equally wide, that reach ``n_slices`` slices or a few more."""
+    n_hops = next(n for n in count(1) if fan_out**n >= n_slices)
+    width = next(n for n in count(1) if n**n_hops >= n_slices)
+    return [_Hop(width**n_hops, width**n_left) for n_left in reversed(range(n_hops))]
 
-    parcels = map_batches(rows, send, "slice long, repeats boolean, content binary")
-    return parcels.groupBy("slice", "repeats").applyInArrow(lambda table: _shared(table), "node long, signature long")
 
+def _relayed(parcels: DataFrame, hop: _Hop) -> DataFrame:
+    def repack(received: pa.Table) -> pa.Table:
+        if received["repeats"][0].as_py():
+            return received
+        nodes, signatures = _contents(received)
+        # Parcels arrive in any order, and a task that is run again must pass on the same occurrences.
+        order, sender = np.argsort(nodes), received["slice"][0].as_py()
+        return pa.Table.from_batches([_parcels(nodes[order], signatures[order].view(np.uint64), hop, sender)])
 
-def _parcels(nodes: np.ndarray, signatures: np.ndarray, n_slices: int) -> Iterator[tuple[int, bool, bytes]]:
+    return parcels.groupBy("slice", "repeats").applyInArrow(lambda table: repack(table), _COLUMNS)
+
+
+def _parcels(nodes: np.ndarray, signatures: np.ndarray, hop: _Hop, sender: int) -> pa.RecordBatch:
     # A stable order makes a task that is run again choose the same occurrences.
     repeated = np.sort(_repeated(signatures))
     repeated = repeated[np.argsort(signatures[repeated], kind="stable")]
     is_repeat = np.zeros(len(signatures), bool)
     is_repeat[repeated[2:]] = signatures[repeated[2:]] == signatures[repeated[:-2]]
-    if is_repeat.any():
-        yield int(nodes[0]), True, _packed(nodes[is_repeat], signatures[is_repeat])
+    parcels = [(sender, True, _packed(nodes[is_repeat], signatures[is_repeat]))] if is_repeat.any() else []
 
     nodes, signatures = nodes[~is_repeat], signatures[~is_repeat]
-    slices = (scramble(signatures) % n_slices).astype(np.min_scalar_type(n_slices))
+    slices = hop.slices(signatures, sender)
     order = np.argsort(slices, kind="stable")
     for part in np.split(order, run_bounds(slices[order])[1:-1]):
-        yield int(slices[part[0]]), False, _packed(nodes[part], signatures[part])
+        parcels.append((int(slices[part[0]]), False, _packed(nodes[part], signatures[part])))
+    return pa.record_batch(list(zip(*parcels)), schema=_PARCELS)
 
 
 def _packed(nodes: np.ndarray, signatures: np.ndarray) -> bytes:
@@ -70,8 +121,12 @@ def _unpacked(content: bytes) -> np.ndarray:
     return np.stack([np.cumsum(steps.reshape(8, -1).T.flatten().view(np.int64)), signatures.view(np.int64)])
 
 
+def _contents(parcels: pa.Table) -> np.ndarray:
+    return np.hstack([_unpacked(content) for content in parcels["content"].to_pylist()])
+
+
 def _shared(parcels: pa.Table) -> pa.Table:
-    nodes, signatures = np.hstack([_unpacked(content) for content in parcels["content"].to_pylist()])
+    nodes, signatures = _contents(parcels)
     shared = slice(None) if parcels["repeats"][0].as_py() else _repeated(signatures)
     return pa.table({"node": nodes[shared], "signature": signatures[shared]})
 
