@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stockweave.llm.arrays import GOLDEN, bounds_of, is_first, owners, ranges, scramble, smallest_reachable, sums
 from stockweave.llm.collisions import shared_signatures
 from stockweave.llm.components import components, membership, with_component
-from stockweave.llm.linking import linked_groups, linked_weights
+from stockweave.llm.linking import linked_groups, linked_weights, tightened
 from stockweave.llm.partenum import PartEnum
 from stockweave.llm.texts import CHUNK_BYTES, NOT_SPACE, Texts, annotate, chunks
 from stockweave.llm.workspace import Workspace, beside_corpus, fits_beside_corpus, stored, temporary_workspace
@@ -51,7 +51,7 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, coun
         join = _join(docs, threshold, width, workspace)
         groups = with_component(join.sets.select("doc_id", "n_shingles"), "doc_id", join.stars, "component_id")
         if count_links:
-            groups = lookup(groups, _link_counts(join, workspace), ["doc_id"]).fillna(0, "n_links")
+            groups = lookup(groups, _link_counts(join, width, workspace), ["doc_id"]).fillna(0, "n_links")
         return stored(groups)
 
 
@@ -84,9 +84,10 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 class _Join(NamedTuple):
     threshold: Fraction
+    docs: DataFrame
     sets: DataFrame
     equals: DataFrame
-    members: DataFrame
+    connected: DataFrame
     stars: DataFrame
 
 
@@ -95,12 +96,8 @@ def _join(docs: DataFrame, threshold: float, width: int, workspace: Workspace) -
     scheme = PartEnum(exact)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    def packed_sets(texts: Texts) -> list[bytes]:
-        shingles, bounds = shingle_sets(texts, width)
-        return [of_one_text.tobytes() for of_one_text in np.split(shingles, bounds[1:-1])]
-
     def summarise(texts: Texts) -> tuple:
-        packed = packed_sets(texts)
+        packed = _packed_sets(texts, width)
         sizes = np.array([len(shingles) // 8 for shingles in packed])
         return sizes, list(map(xxhash.xxh3_128_digest, packed)), scheme.n_signatures(sizes), *scheme.n_shared(sizes)
 
@@ -121,19 +118,31 @@ def _join(docs: DataFrame, threshold: float, width: int, workspace: Workspace) -
         # Signing the copies too costs less than shuffling all texts to be rid of them.
         shared = shared_signatures(identified, sign, n_signatures).join(copies, "node", "left_anti")
 
-    neighbourhoods = components(_candidate_links(workspace.store(shared), linkable), workspace)
-    candidates = docs.join(beside_corpus(workspace.store(membership(neighbourhoods, "doc_id"))), "doc_id")
-    members = annotate(candidates, lambda texts: [packed_sets(texts)], "payload binary", keep_text=False)
-    members = members.withColumnRenamed("doc_id", "node")
-    similar = linked_groups(members, lambda tile: _groups(_links(tile, exact)), workspace)
-    return _Join(exact, sets, equals, members, components(similar.union(equals.where("node != parent")), workspace))
+    candidates = workspace.store(_candidate_links(workspace.store(shared), linkable))
+    connected = membership(components(candidates, workspace), "node")
+    members = tightened(connected, membership(candidates, "node").toDF("node", "bucket"), workspace)
+    similar = linked_groups(_with_sets(members, docs, width), lambda tile: _groups(_links(tile, exact)), workspace)
+    stars = components(similar.union(equals.where("node != parent")), workspace)
+    return _Join(exact, docs, sets, equals, connected, stars)
+
+
+def _packed_sets(texts: Texts, width: int) -> list[bytes]:
+    shingles, bounds = shingle_sets(texts, width)
+    return [of_one_text.tobytes() for of_one_text in np.split(shingles, bounds[1:-1])]
+
+
+def _with_sets(members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``members`` with the shingles of each text of their ``node`` as ``payload``."""
+    candidates = docs.withColumnRenamed("doc_id", "node").join(beside_corpus(members), "node")
+    return annotate(candidates, lambda texts: [_packed_sets(texts, width)], "payload binary", keep_text=False)
 
 
-def _link_counts(join: _Join, workspace: Workspace) -> DataFrame:
+def _link_counts(join: _Join, width: int, workspace: Workspace) -> DataFrame:
     """Only the first of equal sets is compared; it stands for all of them, the document itself included."""
     equals = join.equals.distinct().toDF("doc_id", "node")
     weights = equals.groupBy("node").agg(F.count("*").alias("weight"))
-    linked = linked_weights(join.members.join(weights, "node"), partial(_links, threshold=join.threshold), workspace)
+    members = _with_sets(join.connected, join.docs, width).join(weights, "node")
+    linked = linked_weights(members, partial(_links, threshold=join.threshold), workspace)
     per_document = lookup(equals, weights.union(linked), ["node"]).groupBy("doc_id")
     return per_document.agg((F.max("weight") - 1).alias("n_links"))
 

@@ -25,7 +25,7 @@ from stockweave.llm.arrays import GOLDEN, bounds_of, is_first, owners, ranges, s
 from stockweave.llm.collisions import shared_signatures
 from stockweave.llm.components import membership, with_component
 from stockweave.llm.edit_distance import is_similar
-from stockweave.llm.linking import linked_groups
+from stockweave.llm.linking import linked_groups, tightened
 from stockweave.llm.simhash import BLOCK_BYTES, fingerprints
 from stockweave.llm.texts import Texts, byte_class, chunks, map_batches
 from stockweave.llm.workspace import Workspace, beside_corpus, stored, temporary_workspace
@@ -64,8 +64,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
         members = _with_texts(candidates, keyed, workspace)
         groups = linked_groups(members, lambda tile: _similar_lines(tile, n_blocks, similarity), workspace)
 
-        contested = candidates.where("count = 1").unionByName(distinct.where("count > 1"), allowMissingColumns=True)
-        contested = with_component(contested.select("node", "first"), "node", groups, "group")
+        contested = candidates.where("count = 1").select("node", "first").distinct()
+        contested = contested.union(distinct.where("count > 1").select("node", "first"))
+        contested = with_component(contested, "node", groups, "group")
         keepers = lookup(contested, contested.groupBy("group").agg(F.min("first").alias("keeper")), ["group"])
         repeats = lookup(lines, keepers.select("node", "keeper"), ["node"], "inner").where(place != F.col("keeper"))
         removals = stored(repeats.groupBy(*_ROW).agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
@@ -98,7 +99,7 @@ def _fingerprinted(batches: Iterable[pa.RecordBatch], n_blocks: int) -> Iterator
 
 
 def _candidates(distinct: DataFrame, n_blocks: int, workspace: Workspace) -> DataFrame:
-    """The lines whose fingerprint is close to another, with the ``neighbourhood`` that closeness connects."""
+    """The lines whose fingerprint is close to another, once for each ``neighbourhood`` to verify them in."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -111,9 +112,9 @@ def _candidates(distinct: DataFrame, n_blocks: int, workspace: Workspace) -> Dat
         return _labels([int.from_bytes(bits, "little") for bits in tile], lambda a, b: (a ^ b).bit_count() <= limit)
 
     prints = distinct.select("node", F.col("fingerprint").alias("payload"))
-    shared = shared_signatures(prints, sign, n_blocks * distinct.count()).toDF("node", "neighbourhood")
-    close = linked_groups(shared.join(prints, "node"), close_fingerprints, workspace)
-    return distinct.join(membership(close, "node"), "node")
+    shared = workspace.store(shared_signatures(prints, sign, n_blocks * distinct.count()))
+    close = linked_groups(shared.toDF("node", "neighbourhood").join(prints, "node"), close_fingerprints, workspace)
+    return distinct.join(tightened(membership(close, "node"), shared.toDF("node", "bucket"), workspace), "node")
 
 
 def _with_texts(candidates: DataFrame, docs: DataFrame, workspace: Workspace) -> DataFrame:

@@ -5,6 +5,9 @@ large one is cut into small blocks, and first only a ring of adjacent blocks is
 unites a crowd of near copies at linear cost. Any link still missing has an end outside the largest
 component, so only those strays are compared further: if they are many, first with one block of that
 component, and what is left of them with every block of the neighbourhood.
+
+That suits neighbourhoods in which most members are candidates for each other. Those that have
+merely grown together, as chains do, are first taken apart again by :func:`tightened`.
 """
 
 from __future__ import annotations
@@ -35,6 +38,31 @@ Grouper = Callable[[list[bytes]], Sequence[int]]
 # A block of the ring has this share of the rows of a full block, and a ring has at least so many blocks.
 _RING_SHARE, _SHORTEST_RING = 1 / 32, 6
 _ROWS_PER_BATCH = 10_000
+# A bucket belongs to the core of a neighbourhood if it holds this share of the members.
+_CORE_SHARE = 1 / 4
+
+
+def tightened(members: DataFrame, buckets: DataFrame, workspace: Workspace) -> DataFrame:
+    """``node`` and ``neighbourhood``, with the neighbourhoods that exceed a block cut up along ``buckets``.
+
+    Each node is in one neighbourhood of ``members``, and can only link with those that share a ``bucket``
+    with it. The members of a neighbourhood's largest buckets stay together as its core, so a crowd of
+    near copies moves once. Every bucket that reaches beyond the core becomes a neighbourhood of its own.
+    Comparisons thus grow with the size of buckets, not with all that overlapping buckets connect.
+    """
+    members, key = workspace.store(members.select("node", "neighbourhood")), ["neighbourhood", "bucket"]
+    sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("n_members"))
+    large = workspace.store(sizes.where(F.col("n_members") > _block_rows(members)))
+    if large.isEmpty():
+        return members
+
+    placed = workspace.store(lookup(members, large, ["neighbourhood"], "inner").join(buckets, "node"))
+    shared = placed.groupBy(*key, "n_members").count().where("count > 1")
+    dominant = shared.where(F.col("count") >= _CORE_SHARE * F.col("n_members")).select(*key)
+    core = workspace.store(lookup(placed, dominant, key, "left_semi").select(*members.columns).distinct())
+    outer = placed.join(core, "node", "left_anti").select(*key).distinct().join(shared, key, "left_semi")
+    fringe = lookup(placed, outer, key, "left_semi").select("node", F.xxhash64(*key).alias("neighbourhood"))
+    return workspace.store(core.union(fringe).unionByName(lookup(members, large, ["neighbourhood"], "left_anti")))
 
 
 def linked_groups(members: DataFrame, group: Grouper, workspace: Workspace) -> DataFrame:
