@@ -31,7 +31,9 @@ from stockweave.llm.texts import Texts, byte_class, chunks, map_batches
 from stockweave.llm.workspace import Workspace, beside_corpus, stored, temporary_workspace
 from stockweave.operators.joins import lookup, null_safe_lookup
 
-# Everything beyond ASCII counts as a letter.
+# Beyond ASCII, punctuation and spaces part words and everything else counts as a letter.
+_OTHER_SEPARATOR = r"[^\x00-\x7F\PP]|[^\x00-\x7F\PZ]"
+_IDEOGRAPH = r"\p{Han}"
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
 _IN_WORD = byte_class(_WORD.pattern)
 # Unrelated lines differ in about half of their bits.
@@ -44,9 +46,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
     """``docs`` without the lines that repeat an earlier one, in order of ``doc_id`` and line number.
 
     Lines end at line feeds. A normalised line is its sequence of lower-case words, without
-    punctuation. Lines are linked if those are equal, or if their fingerprints share one of
-    ``n_blocks`` blocks, are close, and their words have an edit similarity of ``similarity`` or more.
-    More blocks find more of the lines that differ in several words.
+    punctuation; each Han character is a word. Lines are linked if those are equal, or if their
+    fingerprints share one of ``n_blocks`` blocks, are close, and their words have an edit similarity
+    of ``similarity`` or more. More blocks find more of the lines that differ in several words.
 
     Replaces ``text``, and adds or replaces ``n_lines`` (before removal) and ``removed_lines`` (their
     numbers, from 0). Lines without words always stay. A null text stays null and has no lines; a text
@@ -73,10 +75,16 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
     return _without_lines(docs, removals)
 
 
+def _normalised(strings: pa.Array) -> pa.Array:
+    """``strings`` in lower case, with only ASCII between their words. Line feeds stay where they are."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(strings), _OTHER_SEPARATOR, " ")
+    return pc.replace_substring_regex(spaced, _IDEOGRAPH, r" \0 ")
+
+
 def _fingerprinted(batches: Iterable[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
     """A row for each line with words: where it is, the hash of its words as ``node``, and their fingerprint."""
     for rows, original in chunks(batches):
-        texts = Texts(pc.utf8_lower(original.strings))
+        texts = Texts(_normalised(original.strings))
         tokens = texts.tokens(_IN_WORD)
         line_starts = np.append(0, np.flatnonzero(np.frombuffer(texts.data, np.uint8) == ord("\n")) + 1)
         n_words = np.diff(np.searchsorted(tokens.starts, line_starts))
@@ -135,7 +143,7 @@ class _Line(NamedTuple):
 
 def _similar_lines(tile: list[bytes], n_blocks: int, similarity: float) -> list[int]:
     n_bytes = n_blocks * BLOCK_BYTES
-    lowered = pc.utf8_lower(pa.array([payload[n_bytes:] for payload in tile], pa.string())).cast(pa.binary())
+    lowered = _normalised(pa.array([payload[n_bytes:] for payload in tile], pa.string())).cast(pa.binary())
     lines = [
         _Line(int.from_bytes(bits, "little"), frozenset(enumerate(memoryview(bits).cast("I"))), _WORD.findall(text))
         for bits, text in zip([payload[:n_bytes] for payload in tile], lowered.to_pylist())

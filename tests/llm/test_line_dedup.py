@@ -25,6 +25,14 @@ def test_the_first_occurrence_stays_whatever_its_case_and_punctuation(spark):
     ]
 
 
+def test_typographic_punctuation_and_lines_without_spaces(spark):
+    chance, ideographs = random.Random(4), [chr(point) for point in range(0x4E00, 0x5600)]
+    line, other = ("".join(chance.choices(ideographs, k=40)) for _ in range(2))
+    texts = ["It's a well-known fact...", "«It’s a\u00a0well—known fact…»", line, f"{line[:20]}，龍{line[21:]}。", other]
+    removed = by_id(dedup_lines(documents(spark, [*texts, "……\n……"])), "removed_lines")
+    assert removed == {0: [], 1: [0], 2: [], 3: [0], 4: [], 5: []}
+
+
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE_CORPUS])
 def test_connected_variants_keep_one_line_and_verification_spares_the_rest(spark, configure, settings):
     configure(settings)
