@@ -17,6 +17,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 
 # What Spark spends on a row, on each of its values and on each number in an array or struct.
 _WORD_BYTES = 8
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_INPUT_BYTES_PER_FILE = 2 * 1024**2
 
 
 class Workspace:
@@ -27,7 +29,11 @@ class Workspace:
         self.path = scratch_path(spark)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and cut their lineage."""
+        """Compute ``rows`` once and cut their lineage. A task that is run again must give the same rows."""
+        return self.write(_gathered_if_small(rows))
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as a table with a file for each task that computes them."""
         path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
@@ -46,7 +52,7 @@ def temporary_workspace(spark: SparkSession) -> Iterator[Workspace]:
 
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a table that stays, for results that the caller has yet to read."""
-    return Workspace(rows.sparkSession).store(rows)
+    return Workspace(rows.sparkSession).write(rows)
 
 
 def fits_beside_corpus(rows: DataFrame) -> bool:
@@ -66,3 +72,14 @@ def fits_beside_corpus(rows: DataFrame) -> bool:
 def beside_corpus(findings: DataFrame) -> DataFrame:
     """Stored ``findings`` as the other side of a join with the corpus: broadcast if they fit, else shuffled."""
     return F.broadcast(findings) if fits_beside_corpus(findings) else findings
+
+
+def _gathered_if_small(rows: DataFrame) -> DataFrame:
+    """Where the session does not merge small partitions, keeps small inputs from yielding hundreds of tiny files."""
+    conf = rows.sparkSession.conf
+    if all(conf.get(name).lower() == "true" for name in _MERGING_SETTINGS):
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size()))
+    n_files = 1 + n_bytes // _INPUT_BYTES_PER_FILE
+    return rows.repartition(n_files) if 2 * n_files < int(conf.get("spark.sql.shuffle.partitions")) else rows
