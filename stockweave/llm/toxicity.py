@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -26,6 +28,8 @@ _STEM_LENGTHS = range(3, 11)
 # A term must be this many times as frequent in toxic texts, even so many standard errors lower.
 _MIN_ENRICHMENT, _STANDARD_ERRORS = 4.0, 2.5
 _MIN_TOXIC_TEXTS, _MIN_CLEAN_TEXTS = 2, 3
+# Votes are whole numbers, so that their sum does not depend on the order in which tasks add them.
+_FULL_VOTE = 1000
 
 
 @dataclass(frozen=True)
@@ -75,14 +79,19 @@ def fit_lexicon(
     ``labels`` has a ``doc_id`` and a ``label`` that is 1 for toxic and 0 for clean; rows with a null in
     either are ignored. Words and stems that are clearly more frequent in toxic texts become terms,
     and the phrases in which they turn out harmless become exceptions; at most ``max_terms`` of each.
-    Without examples the result is ``known``.
+    Terms that merely accompany heavier ones are dropped again. Without examples the result is ``known``.
     """
     with temporary_workspace(docs.sparkSession) as workspace:
         sample = labelled_sample(docs, labels, max_examples)
         examples = workspace.store(annotate(sample, lambda texts: [fold(texts.strings)], "text string"))
-        lexicon = replace(known, terms={**_enriched_terms(examples, max_terms, workspace), **known.terms})
-        lexicon = replace(lexicon, exceptions=(*known.exceptions, *_harmless_phrases(examples, lexicon, max_terms)))
-        return _calibrated(lexicon, examples)
+        terms = {**_enriched_terms(examples, max_terms, workspace), **known.terms}
+        phrases = _harmless_phrases(examples, replace(known, terms=terms), max_terms)
+        bystanders = _bystanders(examples, Lexicon(terms, (*known.exceptions, *phrases)), known.terms, workspace)
+
+        terms = {term: weight for term, weight in terms.items() if term not in bystanders}
+        matcher = _Matcher(Lexicon(terms))
+        needed = [phrase for phrase in phrases if matcher.matches(f" {phrase} ")]
+        return _calibrated(replace(known, terms=terms, exceptions=(*known.exceptions, *needed)), examples)
 
 
 class _Matcher:
@@ -113,7 +122,11 @@ class _Matcher:
 
 def _strength(folded: str, matches: Mapping[int, tuple[float, str]]) -> float:
     weight = max(sum(weight for weight, _ in matches.values()), 0)
-    return (100 * weight / (folded.count(" ") - 1 + _EXTRA_WORDS)) ** 0.5
+    return _per_hundred_words(weight, folded) ** 0.5
+
+
+def _per_hundred_words(amount: float, folded: str) -> float:
+    return 100 * amount / (folded.count(" ") - 1 + _EXTRA_WORDS)
 
 
 def _enriched_terms(examples: DataFrame, max_terms: int, workspace: Workspace) -> dict[str, float]:
@@ -169,6 +182,33 @@ def _harmless_phrases(examples: DataFrame, lexicon: Lexicon, max_phrases: int) -
     return [row.phrase for row in harmless.orderBy(F.desc("n_clean"), "phrase").take(max_phrases)]
 
 
+def _bystanders(examples: DataFrame, lexicon: Lexicon, trusted: Collection[str], workspace: Workspace) -> set[str]:
+    """The terms that are mostly wrong where no heavier term backs them, other than the ``trusted`` ones.
+
+    Such are the ordinary words of a toxic text that was often copied, and a stem that an insult shares
+    with harmless words. Each text votes on its heaviest term, fully from one use in a hundred words on.
+    Dropping a term leaves its texts to lighter ones, which are then judged again.
+    """
+    matcher = _Matcher(lexicon)
+
+    def ballot(text: str) -> list[dict]:
+        uses, per_use = Counter(matcher.matches(text).values()), _per_hundred_words(_FULL_VOTE, text)
+        ranked = sorted(uses.items(), reverse=True)
+        return [{"term": term, "vote": min(math.ceil(n * per_use), _FULL_VOTE)} for (_, term), n in ranked]
+
+    column = "ballot array<struct<term: string, vote: long>>"
+    ballots = annotate(examples, lambda texts: [list(map(ballot, texts.strings.tolist()))], column, keep_text=False)
+    ballots, dropped = workspace.store(ballots.where(F.size("ballot") > 0)), set()
+    while True:
+        heaviest = F.slice(F.filter("ballot", lambda choice: ~choice["term"].isin(dropped)), 1, 1)
+        per_term = ballots.select("label", F.inline(heaviest)).groupBy("term")
+        outvoted = per_term.agg(F.sum(F.col("vote") * (2 * F.col("label") - 1)).alias("lead")).where("lead < 0")
+        wrong = {row.term for row in outvoted.collect()}.difference(trusted)
+        if not wrong:
+            return dropped
+        dropped |= wrong
+
+
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     """``lexicon`` with the bias and slope of a logistic regression on the examples."""
     matcher = _Matcher(lexicon)

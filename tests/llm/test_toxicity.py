@@ -61,6 +61,18 @@ def test_a_learned_lexicon_on_held_out_texts(spark):
     assert np.mean([(scores[n] >= 0.3) == label for n, label in enumerate(labels)]) >= 0.99
 
 
+def test_words_that_only_accompany_insults_are_not_learned(spark):
+    chance, made = random.Random(3), examples(1, 600)
+    made += [(f"{prose(chance, 30)} slimecap turnip kettle", 1) for _ in range(40)]
+    made += [(f"{prose(chance, 15)} {word} {prose(chance, 15)}", 0) for word in ("turnip", "kettle") * 20]
+    texts, labels = zip(*made)
+    labels = spark.createDataFrame(list(enumerate(labels)), LABELS)
+    lexicon = fit_lexicon(documents(spark, texts), labels, Lexicon({"kettle": 0.1}))
+    assert {"slimecap", "kettle"} <= set(lexicon.terms)
+    scores = by_id(score_toxicity(documents(spark, ["turnip " * 50, "you slimecap"]), lexicon), "toxicity_score")
+    assert scores[0] < 0.1 and scores[1] > 0.5
+
+
 def test_odd_texts_and_clashing_columns(spark):
     rows = [(None, text) for text in [*ODD_TEXTS, ODD_TEXTS[-1] + " slimecap"]] * 2
     found = score_toxicity(with_clashes(documents(spark, rows), "toxicity_score"), LEXICON).collect()
