@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,20 +28,27 @@ def plan_mix(
     The sources share ``budget`` times the words of the corpus by weight. No target exceeds
     ``max_repeats`` times its source; the excess goes to the other sources, again by weight. A
     document is taken as often as the whole part of its source's rate, and once more with the
-    fraction as probability, decided by a hash of its id. Chance can throw a source with few
+    fraction as probability, decided by a hash of its id and text. Chance can throw a source with few
     documents far off, so each takes the first of 16 seeds that comes within 2%, or else the best.
 
     Also adds, or replaces, ``size`` (words between ASCII white space; 0 for null), ``source_size``
-    and ``target``. Null is a source of its own. A source without words is not taken. Rows with the
-    same id share their draw, and so do rows without one that are equal in size.
+    and ``target``. Null is a source of its own. A source without words is not taken. Ids may be null
+    or repeated: only rows that are equal in both id and text share their draw.
 
     Args:
         weights: by source, 0 for those not named; or a sequence that is dealt out again and again
             to the sources in order of their code points, null last.
+
+    Raises:
+        ValueError: if there are no weights, or a weight, ``budget`` or ``max_repeats`` is negative or not finite.
     """
+    amounts = [*(weights.values() if isinstance(weights, Mapping) else weights), budget, max_repeats]
+    if not weights or not all(0 <= amount < math.inf for amount in amounts):
+        raise ValueError("a mix needs weights, and they, the budget and the repeats must be finite and not negative")
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    lot = F.xxhash64("doc_id", "text")
     with temporary_workspace(docs.sparkSession) as workspace:
-        sizes = workspace.store(docs.select("doc_id", "source", size.alias("size")))
+        sizes = workspace.store(docs.select("source", size.alias("size"), lot.alias("lot")))
         sources = workspace.store(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
         targets = workspace.store(_with_targets(sources, weights, budget, max_repeats))
         rates = stored(_with_seeds(targets, sizes, range(seed * _N_SEEDS, (seed + 1) * _N_SEEDS)))
@@ -50,7 +58,7 @@ def plan_mix(
         "size": size,
         "source_size": plan["source_size"],
         "target": plan["target"],
-        "copies": _copies(docs["doc_id"], size, plan["rate"], plan["seed"]),
+        "copies": _copies(lot, plan["rate"], plan["seed"]),
     }
     joined = docs.join(beside_corpus(rates), docs["source"].eqNullSafe(rates["source"]))
     return joined.withColumns(results).drop(rates["source"], plan)
@@ -64,8 +72,8 @@ def mix_sources(
     return planned.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
-def _copies(doc_id: Column, size: Column, rate: Column, seed: Column) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64(seed, F.coalesce(doc_id, size)), 11) / 2.0**53
+def _copies(lot: Column, rate: Column, seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, lot), 11) / 2.0**53
     return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
 
 
@@ -109,7 +117,7 @@ def _with_seeds(targets: DataFrame, sizes: DataFrame, seeds: range) -> DataFrame
     size, target = F.col("size"), F.col("target")
 
     def trial(seed: int) -> Column:
-        taken = F.sum(size * _copies(F.col("doc_id"), size, F.col("rate"), F.lit(seed).cast("long")))
+        taken = F.sum(size * _copies(F.col("lot"), F.col("rate"), F.lit(seed).cast("long")))
         miss = F.greatest(F.abs(taken - target), _TOLERANCE * target)
         return F.struct(miss.alias("miss"), F.lit(seed).cast("long").alias("seed"))
 

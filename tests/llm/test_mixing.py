@@ -63,5 +63,17 @@ def test_odd_rows_and_a_budget_beyond_all_caps(spark):
     assert rows_of(planned, "size", "copies", "plan") == [(n, 2, "extra") for n in (0, 0, 0, 1, 2, 2, 3, 4, 150_000)]
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_under_one_id_are_drawn_one_by_one(spark, doc_id):
+    docs = spark.createDataFrame([(doc_id, "web", f"text {n}") for n in range(2000)], SCHEMA)
+    assert mix_sources(docs, (1,), budget=0.5).count() == pytest.approx(1000, rel=0.02)
+
+
+@pytest.mark.parametrize("weights, budget", [((), 1), ((1, -1), 1), ({"web": float("nan")}, 1), ((1,), -1)])
+def test_impossible_mixes_are_refused(spark, weights, budget):
+    with pytest.raises(ValueError, match="a mix needs weights"):
+        plan_mix(spark.createDataFrame([], SCHEMA), weights, budget)
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA), (1,)).collect() == []
