@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import random
+import re
 import string
 import uuid
 
@@ -21,6 +22,9 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
 _LONGEST_LINE = 240
 _EXAMPLES_PER_LINE = 2
+# A long run of both letters and digits may be a secret that nobody marked, and must not be taught as harmless.
+_DOUBTFUL = r"\b(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{20}"
+_CLOSING_MARKS = re.compile(r"\W*$")
 
 # The beginnings by which issued keys are publicly documented to be recognisable.
 _KEY_PREFIXES = ("ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "rk_live_", "AIza", "npm_")
@@ -38,14 +42,16 @@ _OTHER_HOLDERS = ("Authorization: Bearer {}", "Authorization: Basic {}", "postgr
 def planted_examples(docs: DataFrame, max_lines: int = 4000) -> DataFrame:
     """``text`` and ``spans`` of examples made of at most ``max_lines`` short lines of ``docs``, chosen by hash.
 
-    What the fixed patterns match in a line counts as a secret too. The same corpus always gives
-    the same examples, and a corpus without lines gives examples that hold only what was planted.
+    What the fixed patterns match in a line counts as a secret too, and lines with a long run of mixed
+    letters and digits are not used. The same corpus always gives the same examples, and a corpus
+    without lines gives examples that hold only what was planted.
     """
     # Thinning the documents first keeps the final choice of lines small, however large the corpus.
     one_in = 1 + docs.count() // max(max_lines, 1)
     thinned = docs.select(F.xxhash64("text").alias("seed"), "text").where(F.pmod("seed", F.lit(one_in)) == 0)
     lines = thinned.select("seed", F.explode(F.split("text", "\n")).alias("line")).distinct()
-    lines = lines.where(F.length("line") <= _LONGEST_LINE).withColumn("seed", F.xxhash64("seed", "line"))
+    is_usable = (F.length("line") <= _LONGEST_LINE) & ~F.col("line").rlike(_DOUBTFUL)
+    lines = lines.where(is_usable).withColumn("seed", F.xxhash64("seed", "line"))
     bare = docs.sparkSession.range(max_lines // 4).select("id", F.lit(""))
     seeded = lines.orderBy("seed").limit(max_lines).union(bare)
 
@@ -68,7 +74,9 @@ def _example(line: str, chance: random.Random) -> dict:
     holder, value = _credential(chance) if is_secret else _look_alike(chance, chance.choice(words) or "none")
     lead, _, tail = holder.partition("{}")
     lead = (" ".join(words[:cut]) + separator).lstrip() + lead
-    text = (lead + value + tail + chance.choice(("", "", "", ".", ",")) + separator + " ".join(words[cut:])).rstrip()
+    # What is planted ends in the line's own punctuation, or that would come to speak against a secret.
+    marks = chance.choice(("", ".", ",", *[_CLOSING_MARKS.search(word)[0] for word in chance.choices(words, k=3)]))
+    text = (lead + value + tail + marks + separator + " ".join(words[cut:])).rstrip()
 
     start, end = len(lead), len(lead) + len(value)
     spans = [span[1:] for span in pattern_spans(text) if span[2] <= start or span[1] >= end]

@@ -61,6 +61,16 @@ def test_the_tagger_adds_what_patterns_miss(spark, tagger):
     assert spans == list(cases.values())
 
 
+def test_unmarked_keys_in_the_corpus_are_not_learned_as_harmless(spark):
+    chance = random.Random(4)
+    keys = ["".join(chance.choices(HEX.upper(), k=40)) for _ in range(300)]
+    lines = [f'{prose(chance, 3)} "{key}" {prose(chance, 3)}' for key in keys] + [prose(chance, 7) for _ in range(900)]
+    docs = documents(spark, [line.replace(" ", "?! ") for line in lines])
+    found = find_secrets(docs, fit_secret_tagger(planted_examples(docs))).collect()
+    tagged = {row.text[start:end] for row in found for _, start, end in row.secrets}
+    assert tagged <= set(keys) and len(tagged) >= 0.95 * len(keys)
+
+
 def test_odd_texts_and_clashing_columns(spark, tagger):
     long = f"{ODD_TEXTS[-1]} {HEX}"
     docs = with_clashes(documents(spark, [(None, text) for text in [*ODD_TEXTS, long, long]]), "secrets")
