@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
@@ -66,20 +66,31 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     ``wanted`` do not fit a broadcast, a Bloom filter that does stands in for them, and if even that
     would be too full to help, all rows stay.
     """
+    return sifted(rows, wanted, _broadcast_limit(rows.sparkSession))[0]
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that a :func:`prefilter` of at most ``limit`` bytes keeps, and those that it drops."""
+
+    def split(sieve: DataFrame, is_match: Column) -> tuple[DataFrame, DataFrame]:
+        sieve = F.broadcast(sieve)
+        return rows.join(sieve, is_match, "left_semi"), rows.join(sieve, is_match, "left_anti")
+
     row_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in wanted.columns])
-    n_wanted, limit = wanted.count(), _broadcast_limit(rows.sparkSession)
+    n_wanted = wanted.count()
     if n_wanted * 2 * _WORD_BYTES <= limit:
-        return rows.join(F.broadcast(wanted.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "left_semi")
+        hashes = wanted.select(row_hash.alias("_hash"))
+        return split(hashes, row_hash == hashes["_hash"])
     n_slots = limit // (3 * _WORD_BYTES)
     if n_wanted > n_slots * _KEYS_PER_BLOOM_SLOT:
-        return rows
+        return rows, rows.limit(0)
 
     slot = F.pmod(row_hash, F.lit(n_slots))
     places = [F.shiftright(row_hash, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
-    bloom = F.broadcast(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits")))
-    return rows.join(bloom, (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    bloom = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    return split(bloom, (slot == bloom["_slot"]) & (bits.bitwiseAND(bloom["_bits"]) == bits))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
