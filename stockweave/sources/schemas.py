@@ -64,7 +64,7 @@ PARTITION_COLUMNS = {
     "order_lines": ("order_date_ist",),
     "order_lines_star": ("order_date_ist",),
     "distinct_order_lines": ("order_date_ist",),
-    "order_totals": ("order_date_ist",),
+    "order_totals": ("order_period",),
     "closing_inv_snapshot": ("snapshot_date",),
     "rolling_days_of_cover": ("snapshot_date",),
     "daily_sales": ("sales_date",),

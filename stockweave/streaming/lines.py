@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockweave.functions.local_time import local_date
+from stockweave.functions.local_time import local_date, local_time
 from stockweave.functions.money import line_revenue
 from stockweave.models.facts import stored_lines, with_line_columns
 from stockweave.operators.upsert import fold_in, not_yet_stored
@@ -15,6 +15,9 @@ from stockweave.sources.scratch import persisted
 from stockweave.sources.tables import Namespace, Progress
 from stockweave.streaming.batches import feed_table
 
+# A batch rewrites the periods that its orders began in. Groups of order ids would all be hit by every batch.
+_HOURS_PER_PERIOD = 3
+
 
 def append_lines(orders: DataFrame, target: Namespace, every: str | None = None) -> StreamingQuery:
     """Append every arriving line to ``order_lines``."""
@@ -37,8 +40,13 @@ def append_first_copies(orders: DataFrame, target: Namespace, every: str | None
 
 
 def keep_order_totals(orders: DataFrame, target: Namespace, every: str | None = None) -> StreamingQuery:
-    """Keep one row per order in ``order_totals``, filed under the local date of its first line."""
+    """Keep one row per order in ``order_totals``, filed under the three local hours that hold its first line.
+
+    ``order_period`` is their date and first hour, such as 2026040109. A table that is filed by date is filed anew.
+    """
     table = target.table("order_totals")
+    if table.exists() and "order_period" not in table.read().columns:
+        table.replace(table.read().withColumn("order_period", _period(F.col("first_ts"))), table.progress())
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
         with persisted(_total_by_order(batch)) as totals:
@@ -61,4 +69,11 @@ def _total_by_order(parts: DataFrame) -> DataFrame:
         F.max("last_ts").alias("last_ts"),
         *[F.sum(name).alias(name) for name in ("n_lines", "units_sold", "total_revenue")],
         local_date(F.min("first_ts")).alias("order_date_ist"),
+        _period(F.min("first_ts")).alias("order_period"),
     )
+
+
+def _period(utc: Column) -> Column:
+    moment = local_time(utc)
+    day = F.year(moment).cast("long") * 10_000 + F.month(moment) * 100 + F.day(moment)
+    return day * 100 + F.hour(moment) - F.hour(moment) % _HOURS_PER_PERIOD

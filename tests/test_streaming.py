@@ -17,7 +17,7 @@ from stockweave.models.dimensions import with_product, with_store
 from stockweave.models.star import StagedStar
 from stockweave.sales.trends import daily_trend
 from stockweave.sources.files import Folder
-from stockweave.sources.tables import Namespace
+from stockweave.sources.tables import Namespace, Table
 from stockweave.streaming import batches
 from stockweave.streaming.batches import arriving_files
 from stockweave.streaming.lines import append_lines
@@ -172,10 +172,28 @@ def test_an_earlier_line_moves_its_order_to_another_date(stream):
     totals = stream("order-totals")
     totals.deliver([line(1, "2026-04-03"), line(None, "2026-04-03")]).run()
     assert rows_of(totals.deliver([line(1, "2026-04-01", 2), line(1, None, None)]).run()) == [
-        (1, datetime(2026, 4, 1), datetime(2026, 4, 3), 3, 3, 30, date(2026, 4, 1))
+        (1, datetime(2026, 4, 1), datetime(2026, 4, 3), 3, 3, 30, date(2026, 4, 1), 2026_04_01_03)
     ]
 
 
+def test_a_batch_of_orders_leaves_the_rest_of_its_day_unwritten(stream):
+    totals = stream("order-totals")
+    totals.deliver([line(hour, f"2026-04-01 {hour:02}:00") for hour in range(1, 19)]).run()
+    table = totals.target.table("order_totals")
+    before = set(table.folders())
+    stored = totals.deliver([line(18, "2026-04-01 18:10"), line(19, "2026-04-01 18:20")]).run()
+    assert (len(before), len(before - set(table.folders()))) == (6, 1)
+    assert rows_of(stored, "order_id", "n_lines") == [(order, 1 + (order == 18)) for order in range(1, 20)]
+
+
+def test_order_totals_that_were_filed_by_date_are_taken_over(spark, stream):
+    totals = stream("order-totals")
+    stored = totals.deliver([line(1, "2026-04-01"), line(2, None)]).run()
+    by_date = Table(spark, totals.target.table("order_totals").path, ["order_date_ist"])
+    by_date.replace(stored.drop("order_period"), by_date.progress())
+    assert rows_of(totals.deliver([line(1, "2026-04-02")]).run(), "order_id", "n_lines") == [(1, 2), (2, 1)]
+
+
 def test_a_late_line_corrects_its_local_hour(stream):
     hours = stream("hourly-revenue")
     hours.deliver([line(1, "2026-03-07 20:30"), line(2, "2026-04-09 18:29")]).run()
