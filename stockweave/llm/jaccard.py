@@ -28,7 +28,7 @@ from stockweave.llm.components import components, membership, with_component
 from stockweave.llm.linking import linked_groups, linked_weights, tightened
 from stockweave.llm.partenum import PartEnum
 from stockweave.llm.texts import CHUNK_BYTES, NOT_SPACE, Texts, annotate, chunks
-from stockweave.llm.workspace import Workspace, beside_corpus, fits_beside_corpus, stored, temporary_workspace
+from stockweave.llm.workspace import Workspace, fits_beside_corpus, stored, temporary_workspace, with_findings
 from stockweave.operators.joins import lookup
 
 _SUMMARY = "n_shingles long, digest binary, n_signatures long, n_shared_0 long, n_shared_1 long"
@@ -58,8 +58,8 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, coun
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their :func:`similar_groups`, or no id."""
     with temporary_workspace(docs.sparkSession) as workspace:
-        surplus = stored(_join(docs, threshold, width, workspace).stars.select("node"))
-    return docs.join(beside_corpus(surplus), docs["doc_id"] == surplus["node"], "left_anti")
+        surplus = stored(_join(docs, threshold, width, workspace).stars.select("node").toDF("doc_id"))
+    return with_findings(docs, surplus, "doc_id", _without)
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +126,10 @@ def _join(docs: DataFrame, threshold: float, width: int, workspace: Workspace) -
     return _Join(exact, docs, sets, equals, connected, stars)
 
 
+def _without(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+
+
 def _packed_sets(texts: Texts, width: int) -> list[bytes]:
     shingles, bounds = shingle_sets(texts, width)
     return [of_one_text.tobytes() for of_one_text in np.split(shingles, bounds[1:-1])]
@@ -133,7 +137,8 @@ def _packed_sets(texts: Texts, width: int) -> list[bytes]:
 
 def _with_sets(members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """``members`` with the shingles of each text of their ``node`` as ``payload``."""
-    candidates = docs.withColumnRenamed("doc_id", "node").join(beside_corpus(members), "node")
+    docs = docs.withColumnRenamed("doc_id", "node")
+    candidates = with_findings(docs, members, "node", lambda texts, wanted: texts.join(wanted, "node"))
     return annotate(candidates, lambda texts: [_packed_sets(texts, width)], "payload binary", keep_text=False)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ from stockweave.llm.edit_distance import is_similar
 from stockweave.llm.linking import linked_groups, tightened
 from stockweave.llm.simhash import BLOCK_BYTES, fingerprints
 from stockweave.llm.texts import Texts, byte_class, chunks, map_batches
-from stockweave.llm.workspace import Workspace, beside_corpus, stored, temporary_workspace
+from stockweave.llm.workspace import Workspace, stored, temporary_workspace, with_findings
 from stockweave.operators.joins import lookup, null_safe_lookup
 
 # Beyond ASCII, punctuation and spaces part words and everything else counts as a letter.
@@ -72,7 +73,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
         keepers = lookup(contested, contested.groupBy("group").agg(F.min("first").alias("keeper")), ["group"])
         repeats = lookup(lines, keepers.select("node", "keeper"), ["node"], "inner").where(place != F.col("keeper"))
         removals = stored(repeats.groupBy(*_ROW).agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
-    return _without_lines(docs, removals)
+    return with_findings(docs, removals, "doc_id", _without_lines)
 
 
 def _normalised(strings: pa.Array) -> pa.Array:
@@ -129,7 +130,7 @@ def _with_texts(candidates: DataFrame, docs: DataFrame, workspace: Workspace) ->
     """``candidates`` with their fingerprint and their first occurrence as ``payload``."""
     candidates = candidates.select("node", "neighbourhood", "fingerprint", "first.*")
     wanted = workspace.store(candidates.select(*_ROW).distinct())
-    holders = null_safe_lookup(docs, beside_corpus(wanted), _ROW, "left_semi")
+    holders = with_findings(docs, wanted, "doc_id", partial(null_safe_lookup, on=_ROW, how="left_semi"))
     lines = holders.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     payload = F.concat("fingerprint", F.col("line").cast("binary"))
     return null_safe_lookup(lines, candidates, [*_ROW, "line_no"], "inner").withColumn("payload", payload)
@@ -183,7 +184,7 @@ def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
         "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
         "removed_lines": numbers,
     }
-    joined = docs.join(beside_corpus(removals), is_same_row, "left")
+    joined = docs.join(removals, is_same_row, "left")
     return joined.withColumns(results).drop(*[removals[name] for name in removals.columns])
 
 

@@ -15,6 +15,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 from stockweave.llm import warc, zip_directory
 from stockweave.llm.task_files import file_system
 from stockweave.llm.texts import map_batches
-from stockweave.llm.workspace import beside_corpus, stored, temporary_workspace
+from stockweave.llm.workspace import stored, temporary_workspace, with_findings
 from stockweave.operators.joins import lookup, null_safe_lookup
 from stockweave.operators.rows import first_per_key
 
@@ -73,7 +74,8 @@ def write_packages(
         digests = workspace.store(pages.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest"))
         firsts = digests.groupBy("digest").agg(F.min("page_id").alias("original")).dropna()
         revisits = lookup(digests, firsts, ["digest"], "inner").where("NOT page_id <=> original").distinct()
-        marked = null_safe_lookup(pages, beside_corpus(workspace.store(revisits)), ["page_id", "digest"])
+        mark = partial(null_safe_lookup, on=["page_id", "digest"])
+        marked = with_findings(pages, workspace.store(revisits), "page_id", mark)
         return stored(map_batches(marked, write, "path string"))
 
 

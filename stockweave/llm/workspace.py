@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.functions.numeric import or_zero
+from stockweave.operators.joins import sifted
 from stockweave.sources.scratch import scratch_path
 
 BROADCAST_SETTING = "spark.stockweave.llm.maxBroadcastBytes"
@@ -65,8 +66,7 @@ def fits_beside_corpus(rows: DataFrame) -> bool:
             sizes.append(_WORD_BYTES * (or_zero(F.array_size(name)) + 2))
         elif kind.startswith("struct"):
             sizes.append(F.lit(_WORD_BYTES * (len(rows.schema[name].dataType) + 1)))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (rows.agg(F.sum(sum(sizes))).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(sum(sizes))).first()[0] or 0) <= _broadcast_limit(rows.sparkSession)
 
 
 def beside_corpus(findings: DataFrame) -> DataFrame:
@@ -74,6 +74,26 @@ def beside_corpus(findings: DataFrame) -> DataFrame:
     return F.broadcast(findings) if fits_beside_corpus(findings) else findings
 
 
+def with_findings(
+    corpus: DataFrame, findings: DataFrame, key: str, join: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """``join(corpus, findings)``, for a join that works row by row and needs an equal ``key``, null included.
+
+    Stored findings that fit are broadcast. Beyond that a Bloom filter of their keys is, and only the
+    texts that pass it are shuffled. Only where even that filter is too large are all texts shuffled.
+    """
+    if fits_beside_corpus(findings):
+        return join(corpus, F.broadcast(findings))
+    concerned, others = sifted(corpus, findings.select(key), _broadcast_limit(corpus.sparkSession))
+    # Renaming gives the columns an identity of their own, beside those that the filter is made of.
+    findings, nothing = (rows.toDF(*rows.columns) for rows in (findings, findings.limit(0)))
+    return join(concerned, findings).union(join(others, nothing))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _gathered_if_small(rows: DataFrame) -> DataFrame:
     """Where the session does not merge small partitions, keeps small inputs from yielding hundreds of tiny files."""
     conf = rows.sparkSession.conf

@@ -15,6 +15,8 @@ from tests.support import AS_IF_HUGE
 
 # Settings under which nothing is broadcast and a handful of rows already takes several blocks and tasks.
 AS_IF_HUGE_CORPUS = {**AS_IF_HUGE, BROADCAST_SETTING: "-1", BLOCK_ROWS_SETTING: "3", LINKS_PER_TASK_SETTING: "60"}
+# Settings under which a few findings no longer fit a broadcast, but a Bloom filter of their ids does.
+AS_IF_LARGE_CORPUS = {**AS_IF_HUGE, BROADCAST_SETTING: "24"}
 
 SYLLABLES = "ba ko mi ru sel tan vo zu pe li gor nash".split()
 

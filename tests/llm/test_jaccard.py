@@ -8,7 +8,16 @@ from itertools import chain, combinations
 import pytest
 
 from stockweave.llm.jaccard import drop_near_duplicates, similar_groups
-from tests.llm.support import AS_IF_HUGE_CORPUS, ODD_TEXTS, documents, prose, smallest_connected, with_clashes, words
+from tests.llm.support import (
+    AS_IF_HUGE_CORPUS,
+    AS_IF_LARGE_CORPUS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    smallest_connected,
+    with_clashes,
+    words,
+)
 from tests.support import rows_of
 
 
@@ -64,7 +73,9 @@ def test_odd_texts_and_clashing_columns(spark):
     assert rows_of(similar_groups(docs, count_links=True)) == brute_force(texts, "0.8", 5)
 
 
-def test_null_and_repeated_ids(spark):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE_CORPUS])
+def test_null_and_repeated_ids(spark, configure, settings):
+    configure(settings)
     one, other = prose(random.Random(1), 14), prose(random.Random(2), 14)
     docs = documents(spark, [(None, one), (1, one), (1, one), (2, one), (2, other), (3, other + " more")])
     groups = rows_of(similar_groups(docs), "doc_id", "component_id")

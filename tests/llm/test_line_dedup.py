@@ -5,7 +5,16 @@ import random
 import pytest
 
 from stockweave.llm.line_dedup import dedup_lines
-from tests.llm.support import AS_IF_HUGE_CORPUS, ODD_TEXTS, by_id, documents, prose, with_clashes, words
+from tests.llm.support import (
+    AS_IF_HUGE_CORPUS,
+    AS_IF_LARGE_CORPUS,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    with_clashes,
+    words,
+)
 from tests.support import rows_of
 
 
@@ -72,5 +81,13 @@ def test_null_and_repeated_ids(spark):
     assert rows_of(dedup_lines(docs), "doc_id", "text") == expected
 
 
+def test_removals_beyond_a_broadcast_with_odd_ids_and_clashing_columns(spark, configure):
+    configure(AS_IF_LARGE_CORPUS)
+    rows = [(1, "shared line"), (None, "shared line\nown"), (2, "shared line"), (2, "shared line"), (3, None)]
+    cleaned = dedup_lines(with_clashes(documents(spark, rows), "text_hash", "_slot", "_bits"))
+    expected = [(None, "own"), (1, "shared line"), (2, ""), (2, ""), (3, None)]
+    assert rows_of(cleaned, "doc_id", "text", "numbers") == [(*row, "extra") for row in expected]
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []

@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from stockweave.llm import zip_directory
 from stockweave.llm.web_archives import list_packages, locate_records, read_records, resolve_revisits, write_packages
-from tests.llm.support import AS_IF_HUGE_CORPUS, ODD_TEXTS, with_clashes
+from tests.llm.support import AS_IF_HUGE_CORPUS, AS_IF_LARGE_CORPUS, ODD_TEXTS, with_clashes
 from tests.support import in_order, rows_of
 
 PAGES = "page_id long, url string, html string"
@@ -23,7 +23,7 @@ def read_back(packages, **options):
     return resolve_revisits(read_records(locate_records(packages), **options))
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE_CORPUS])
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE_CORPUS, AS_IF_HUGE_CORPUS])
 def test_round_trip_with_revisits(spark, configure, tmp_path, settings):
     configure(settings)
     large, small, framed = "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"

@@ -1,9 +1,13 @@
 """Intermediate tables."""
 
+from functools import partial
+
+import pytest
 from pyspark.sql import functions as F
 
-from stockweave.llm.workspace import temporary_workspace
-from tests.support import rows_of
+from stockweave.llm.workspace import BROADCAST_SETTING, temporary_workspace, with_findings
+from stockweave.operators.joins import null_safe_lookup
+from tests.support import AS_IF_HUGE, rows_of
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "10"}
 
@@ -14,3 +18,13 @@ def test_only_tables_made_of_small_inputs_are_gathered_into_few_files(spark, con
         small, large = (workspace.store(spark.range(n).groupBy(F.col("id") % 500).count()) for n in (1000, 2_000_000))
         assert (len(small.inputFiles()), len(large.inputFiles())) == (1, 10)
         assert sorted(rows_of(small)) == [(n, 2) for n in range(500)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("limit", ["100000", "4000", "480", "0"], ids=["findings", "hashes", "filter", "nothing"])
+def test_findings_reach_the_same_rows_whatever_fits_a_broadcast(spark, configure, limit, how):
+    configure({**AS_IF_HUGE, BROADCAST_SETTING: limit})
+    corpus = spark.range(3000).selectExpr("int(nullif(id % 2000, 0)) AS doc_id", "id AS _hash")
+    findings = spark.range(0, 2200, 10).selectExpr("nullif(id, 0) AS doc_id", "id AS finding")
+    join = partial(null_safe_lookup, on=["doc_id"], how=how)
+    assert rows_of(with_findings(corpus, findings, "doc_id", join)) == rows_of(join(corpus, findings))
