@@ -65,12 +65,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000)
 
     ``labels`` has a ``doc_id`` and a ``label`` that is 1 for good and 0 for poor; rows with a null in
     either are ignored. A fifth of the examples is kept from the network to find its temperature.
-    Without examples, every text scores one half.
+    Of several texts with one id, one is an example. Without examples, every text scores one half.
     """
     vectors = _word_vectors(docs)
     sample = labelled_sample(docs, labels, max_examples)
     pooled = annotate(sample, lambda texts: [list(map(bytes, _pooled(texts, vectors)))], "features binary", False)
-    examples = pooled.distinct().withColumn("order", F.xxhash64("features")).toArrow()
+    one_per_id = pooled.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
+    examples = one_per_id.withColumn("order", F.xxhash64("features")).toArrow()
     examples = examples.sort_by([("order", "ascending"), ("doc_id", "ascending")])
     features = np.frombuffer(b"".join(examples["features"].to_pylist())).reshape(-1, _N_FEATURES)
     targets, calibrates = examples["label"].to_numpy(), examples["order"].to_numpy() % 5 == 0

@@ -210,13 +210,14 @@ def _bystanders(examples: DataFrame, lexicon: Lexicon, trusted: Collection[str],
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
-    """``lexicon`` with the bias and slope of a logistic regression on the examples."""
+    """``lexicon`` with the bias and slope of a logistic regression on the strongest text of each id."""
     matcher = _Matcher(lexicon)
 
     def measure(texts: Texts) -> list[list[float]]:
         return [[_strength(text, matcher.matches(text)) for text in texts.strings.tolist()]]
 
-    measured = annotate(examples, measure, "strength double", keep_text=False).distinct().toArrow().sort_by("doc_id")
+    per_id = annotate(examples, measure, "strength double", keep_text=False).groupBy("doc_id", "label")
+    measured = per_id.agg(F.max("strength").alias("strength")).toArrow().sort_by("doc_id")
     if not len(measured):
         return lexicon
     inputs = np.column_stack([np.ones(len(measured)), measured["strength"].to_numpy()])

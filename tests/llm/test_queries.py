@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stockweave.llm import queries
+from stockweave.llm.quality import fit_quality
+from stockweave.llm.toxicity import Lexicon, fit_lexicon
 from stockweave.sql_specs import load_sql
-from tests.llm.support import by_id, prose, with_clashes
+from tests.llm.support import by_id, documents, prose, with_clashes
 from tests.support import assert_same_rows, rows_of, sample_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,6 +47,22 @@ def test_held_out_accuracy(spark, query, table, is_right, least):
     assert n_scored == queries.read_table(spark, data_dir, "documents").count() and accuracy >= least
 
 
+@pytest.mark.parametrize("fit", [fit_quality, fit_lexicon])
+def test_many_texts_under_one_id_do_not_enlarge_the_collected_sample(spark, monkeypatch, fit):
+    chance, n_collected = random.Random(1), []
+    docs = documents(spark, [(n % 3, prose(chance, 5 + n) + " slimecap" * (n % 3 == 0)) for n in range(90)])
+    to_arrow = type(docs).toArrow
+
+    def counted(rows):
+        n_collected.append(rows.count())
+        return to_arrow(rows)
+
+    monkeypatch.setattr(type(docs), "toArrow", counted)
+    known = {"known": Lexicon({"slimecap": 1})} if fit is fit_lexicon else {}
+    fit(docs, spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id long, label int"), max_examples=3, **known)
+    assert n_collected == [3]
+
+
 def test_the_digest_of_secrets_is_that_of_their_listed_spans(spark):
     rows = queries.secret_spans(spark, sample_dir("sf0.01")).collect()
     for row in rows:
