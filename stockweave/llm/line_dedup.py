@@ -1,9 +1,8 @@
 """Removal of lines that occur more than once in a corpus, literally or nearly.
 
 1. Lines are normalised, and equal ones are reduced to their first occurrence.
-2. Their SimHash fingerprints are joined on blocks: by the pigeonhole principle, fingerprints that
-   differ in fewer bits than there are blocks agree in one. Chance agreements are weeded out by
-   Hamming distance before any text is moved.
+2. They are joined on runs of words, of which any two similar lines share one. Chance agreements are
+   weeded out by fingerprints before any text is moved. Neither step loses a similar pair.
 3. The remaining candidates are verified by edit similarity, and each connected group keeps one occurrence.
 
 Normalised lines are told apart by 64-bit hashes.
@@ -12,7 +11,8 @@ Normalised lines are told apart by 64-bit hashes.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -22,12 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.llm.arrays import GOLDEN, bounds_of, is_first, owners, ranges, scramble, sums
+from stockweave.llm.arrays import GOLDEN, bounds_of, ranges, scramble, smallest_reachable, sums, top_bits
 from stockweave.llm.collisions import shared_signatures
 from stockweave.llm.components import membership, with_component
 from stockweave.llm.edit_distance import is_similar
+from stockweave.llm.edit_filters import BLOCK_BYTES, are_close, fingerprints, signatures
 from stockweave.llm.linking import linked_groups, tightened
-from stockweave.llm.simhash import BLOCK_BYTES, fingerprints
 from stockweave.llm.texts import Texts, byte_class, chunks, map_batches
 from stockweave.llm.workspace import Workspace, stored, temporary_workspace, with_findings
 from stockweave.operators.joins import lookup, null_safe_lookup
@@ -37,19 +37,18 @@ _OTHER_SEPARATOR = r"[^\x00-\x7F\PP]|[^\x00-\x7F\PZ]"
 _IDEOGRAPH = r"\p{Han}"
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
 _IN_WORD = byte_class(_WORD.pattern)
-# Unrelated lines differ in about half of their bits.
-_MAX_DIFFERING_BITS = 0.28
+_ALIASES_PER_LINE, _FEWEST_ALIASES = 16, 2**24
 _ROW = ["doc_id", "text_hash"]
-_LINES = "doc_id long, text_hash long, line_no int, node long, fingerprint binary"
+_LINES = "doc_id long, text_hash long, line_no int, node long, n_words int, fingerprint binary"
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, in order of ``doc_id`` and line number.
 
     Lines end at line feeds. A normalised line is its sequence of lower-case words, without
-    punctuation; each Han character is a word. Lines are linked if those are equal, or if their
-    fingerprints share one of ``n_blocks`` blocks, are close, and their words have an edit similarity
-    of ``similarity`` or more. More blocks find more of the lines that differ in several words.
+    punctuation; each Han character is a word. Lines are linked exactly if those have an edit similarity
+    of ``similarity`` or more. Fingerprints have ``n_blocks`` blocks of 32 bits: more of them spare
+    comparisons between lines of hundreds of words, and the result does not depend on their number.
 
     Replaces ``text``, and adds or replaces ``n_lines`` (before removal) and ``removed_lines`` (their
     numbers, from 0). Lines without words always stay. A null text stays null and has no lines; a text
@@ -60,19 +59,25 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
     with temporary_workspace(docs.sparkSession) as workspace:
         lines = workspace.store(map_batches(keyed, lambda batches: _fingerprinted(batches, n_blocks), _LINES))
         place = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *_ROW, "line_no")
-        distinct = workspace.store(
-            lines.groupBy("node", "fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-        )
-        candidates = workspace.store(_candidates(distinct, n_blocks, workspace))
+        by_words = lines.groupBy("node", "n_words", "fingerprint")
+        distinct = workspace.store(by_words.agg(F.min(place).alias("first"), F.count("*").alias("count")))
+        repeated = distinct.where("count > 1").select("node", "first")
+
+        def all_but(keepers: DataFrame) -> DataFrame:
+            repeats = lookup(lines, keepers, ["node"], "inner").where(place != F.col("keeper"))
+            return repeats.groupBy(*_ROW).agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
+
+        copies = workspace.store(all_but(repeated.toDF("node", "keeper")))
+        originals = with_findings(keyed.drop("text_hash"), copies, "doc_id", _without_lines).select("text")
+        buckets = _buckets(originals, distinct, similarity, workspace)
+        candidates = workspace.store(_candidates(distinct, buckets, similarity, workspace))
         members = _with_texts(candidates, keyed, workspace)
         groups = linked_groups(members, lambda tile: _similar_lines(tile, n_blocks, similarity), workspace)
 
-        contested = candidates.where("count = 1").select("node", "first").distinct()
-        contested = contested.union(distinct.where("count > 1").select("node", "first"))
+        contested = candidates.where("count = 1").select("node", "first").distinct().union(repeated)
         contested = with_component(contested, "node", groups, "group")
         keepers = lookup(contested, contested.groupBy("group").agg(F.min("first").alias("keeper")), ["group"])
-        repeats = lookup(lines, keepers.select("node", "keeper"), ["node"], "inner").where(place != F.col("keeper"))
-        removals = stored(repeats.groupBy(*_ROW).agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
+        removals = stored(all_but(keepers.select("node", "keeper")))
     return with_findings(docs, removals, "doc_id", _without_lines)
 
 
@@ -82,48 +87,82 @@ def _normalised(strings: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(spaced, _IDEOGRAPH, r" \0 ")
 
 
+class _Lines(NamedTuple):
+    """The lines with words in a chunk: where each is, its hash as ``node``, and its hashed words and their lengths."""
+
+    row: np.ndarray
+    line_no: np.ndarray
+    node: np.ndarray
+    words: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
+
+
+def _lines_of(original: Texts) -> _Lines:
+    texts = Texts(_normalised(original.strings))
+    tokens = texts.tokens(_IN_WORD)
+    line_starts = np.append(0, np.flatnonzero(np.frombuffer(texts.data, np.uint8) == ord("\n")) + 1)
+    n_words = np.diff(np.searchsorted(tokens.starts, line_starts))
+    line = np.flatnonzero(n_words)
+    row = np.searchsorted(texts.bounds, line_starts[line], side="right") - 1
+    line_no = line - np.searchsorted(line_starts, texts.bounds)[row]
+
+    words, bounds = texts.caseless_hashes(tokens), bounds_of(n_words[line])
+    node = sums(scramble(words + ranges(0, n_words[line]).astype(np.uint64) * GOLDEN), bounds).view(np.int64)
+    return _Lines(row, line_no.astype(np.int32), node, words, tokens.ends - tokens.starts, bounds)
+
+
 def _fingerprinted(batches: Iterable[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
     """A row for each line with words: where it is, the hash of its words as ``node``, and their fingerprint."""
-    for rows, original in chunks(batches):
-        texts = Texts(_normalised(original.strings))
-        tokens = texts.tokens(_IN_WORD)
-        line_starts = np.append(0, np.flatnonzero(np.frombuffer(texts.data, np.uint8) == ord("\n")) + 1)
-        n_words = np.diff(np.searchsorted(tokens.starts, line_starts))
-        line = np.flatnonzero(n_words)
-        if not len(line):
-            continue
-        row = np.searchsorted(texts.bounds, line_starts[line], side="right") - 1
-        line_no = line - np.searchsorted(line_starts, texts.bounds)[row]
-
-        words, bounds = texts.caseless_hashes(tokens), bounds_of(n_words[line])
-        node = sums(scramble(words + ranges(0, n_words[line]).astype(np.uint64) * GOLDEN), bounds).view(np.int64)
-        # A word votes once however often it occurs, or the most frequent words would decide all lines alike.
-        order = np.argsort(owners(bounds).astype(np.uint64) << 32 | words >> 32)
-        is_new = is_first(bounds) | (words[order] != np.roll(words[order], 1))
-        voters, lengths = order[is_new], tokens.ends - tokens.starts
-        blocks = fingerprints(words[voters], lengths[voters], bounds_of(sums(is_new, bounds)), n_blocks)
-
-        columns = [*rows.select(_ROW).take(row).columns, line_no.astype(np.int32), node, list(map(bytes, blocks))]
-        yield pa.record_batch(columns, [*_ROW, "line_no", "node", "fingerprint"])
-
-
-def _candidates(distinct: DataFrame, n_blocks: int, workspace: Workspace) -> DataFrame:
-    """The lines whose fingerprint is close to another, once for each ``neighbourhood`` to verify them in."""
+    for rows, texts in chunks(batches):
+        lines = _lines_of(texts)
+        if len(lines.node):
+            n_words, prints = np.diff(lines.bounds).astype(np.int32), fingerprints(lines.words, lines.bounds, n_blocks)
+            place = [*rows.select(_ROW).take(lines.row).columns, lines.line_no]
+            columns = [*place, lines.node, n_words, list(map(bytes, prints))]
+            yield pa.record_batch(columns, [*_ROW, "line_no", "node", "n_words", "fingerprint"])
+
+
+def _buckets(docs: DataFrame, distinct: DataFrame, similarity: float, workspace: Workspace) -> DataFrame:
+    """``node`` and ``bucket``, such that any two lines that share a signature also share a bucket.
+
+    Signatures travel with a short alias of their node, in an order that compresses well. All lines with
+    one alias enter its buckets, which adds a few candidates and loses none.
+    """
+    n_lines, n_words = distinct.agg(F.count("*"), F.sum("n_words")).first()
+    n_aliases = max(_ALIASES_PER_LINE * n_lines, _FEWEST_ALIASES)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            blocks = np.frombuffer(b"".join(batch["payload"].to_pylist()), np.uint32).reshape(-1, n_blocks)
-            numbered = blocks | np.arange(n_blocks, dtype=np.uint64) << 32
-            yield np.repeat(batch["node"].to_numpy(), n_blocks), numbered.ravel()
+        for _, texts in chunks(batches):
+            lines = _lines_of(texts)
+            line, found = signatures(lines.words, lines.lengths, lines.bounds, similarity)
+            aliases = lines.node % n_aliases
+            order = np.argsort(aliases[line] << 24 | top_bits(found, 24))
+            line, found = line[order], found[order]
+            is_new = (np.diff(line, prepend=-1) != 0) | (found != np.roll(found, 1))
+            yield aliases[line[is_new]], found[is_new]
+
+    shared = workspace.store(shared_signatures(docs, sign, n_words or 0).toDF("alias", "signature"))
+    # Lines with a common passage share many signatures. Naming a bucket by its smallest alias merges most of those.
+    names = shared.groupBy("signature").agg(F.min("alias").alias("bucket"))
+    named = lookup(shared, names, ["signature"], "inner").select("alias", "bucket").distinct()
+    nodes = distinct.select("node", F.pmod("node", F.lit(n_aliases)).alias("alias"))
+    return workspace.store(named.join(nodes, "alias").select("node", "bucket"))
+
+
+def _candidates(distinct: DataFrame, buckets: DataFrame, similarity: float, workspace: Workspace) -> DataFrame:
+    """The lines whose fingerprint is close to another, once for each ``neighbourhood`` to verify them in."""
 
     def close_fingerprints(tile: list[bytes]) -> list[int]:
-        limit = _MAX_DIFFERING_BITS * 8 * len(tile[0])
-        return _labels([int.from_bytes(bits, "little") for bits in tile], lambda a, b: (a ^ b).bit_count() <= limit)
+        return smallest_reachable(len(tile), *np.nonzero(_closeness(tile, similarity))).tolist()
 
     prints = distinct.select("node", F.col("fingerprint").alias("payload"))
-    shared = workspace.store(shared_signatures(prints, sign, n_blocks * distinct.count()))
-    close = linked_groups(shared.toDF("node", "neighbourhood").join(prints, "node"), close_fingerprints, workspace)
-    return distinct.join(tightened(membership(close, "node"), shared.toDF("node", "bucket"), workspace), "node")
+    close = linked_groups(buckets.toDF("node", "neighbourhood").join(prints, "node"), close_fingerprints, workspace)
+    return distinct.join(tightened(membership(close, "node"), buckets, workspace), "node")
+
+
+def _closeness(prints: list[bytes], similarity: float) -> np.ndarray:
+    return are_close(np.frombuffer(b"".join(prints), np.uint32).reshape(len(prints), -1), similarity)
 
 
 def _with_texts(candidates: DataFrame, docs: DataFrame, workspace: Workspace) -> DataFrame:
@@ -136,43 +175,26 @@ def _with_texts(candidates: DataFrame, docs: DataFrame, workspace: Workspace) ->
     return null_safe_lookup(lines, candidates, [*_ROW, "line_no"], "inner").withColumn("payload", payload)
 
 
-class _Line(NamedTuple):
-    bits: int
-    blocks: frozenset[tuple[int, int]]
-    words: list[bytes]
-
-
 def _similar_lines(tile: list[bytes], n_blocks: int, similarity: float) -> list[int]:
-    n_bytes = n_blocks * BLOCK_BYTES
+    """Equal labels for connected lines. A line is compared with a group only until one link is found."""
+    n_bytes = (n_blocks + 1) * BLOCK_BYTES
     lowered = _normalised(pa.array([payload[n_bytes:] for payload in tile], pa.string())).cast(pa.binary())
-    lines = [
-        _Line(int.from_bytes(bits, "little"), frozenset(enumerate(memoryview(bits).cast("I"))), _WORD.findall(text))
-        for bits, text in zip([payload[:n_bytes] for payload in tile], lowered.to_pylist())
-    ]
-
-    def is_linked(one: _Line, other: _Line) -> bool:
-        return (
-            not one.blocks.isdisjoint(other.blocks)
-            and (one.bits ^ other.bits).bit_count() <= _MAX_DIFFERING_BITS * 8 * n_bytes
-            and is_similar(one.words, other.words, similarity)
-        )
-
-    return _labels(lines, is_linked)
-
-
-def _labels(items: Sequence, is_linked: Callable) -> list[int]:
-    """Equal labels for connected items. An item is compared with a group only until one link is found."""
-    groups: list[list[int]] = []
-    for number, item in enumerate(items):
-        joined, apart = [], []
-        for group in groups:
-            if any(is_linked(item, items[member]) for member in group):
-                joined += group
-            else:
-                apart.append(group)
-        groups = [*apart, [*joined, number]]
-    label_of = {member: label for label, group in enumerate(groups) for member in group}
-    return [label_of[number] for number in range(len(items))]
+    lines = [_WORD.findall(text) for text in lowered.to_pylist()]
+    bags = list(map(Counter, lines))
+
+    def is_linked(one: int, other: int) -> bool:
+        fewest_common = int(similarity * max(len(lines[one]), len(lines[other])))
+        return (bags[one] & bags[other]).total() >= fewest_common and is_similar(lines[one], lines[other], similarity)
+
+    close, labels = _closeness([payload[:n_bytes] for payload in tile], similarity), np.arange(len(tile))
+    for number in range(1, len(tile)):
+        others = np.flatnonzero(close[number, :number])
+        while len(others):
+            other, others = others[0], others[1:]
+            if is_linked(number, other):
+                labels[labels == labels[other]] = number
+                others = others[labels[others] != number]
+    return labels.tolist()
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:

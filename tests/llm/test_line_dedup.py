@@ -1,9 +1,11 @@
 """Removal of repeated and nearly repeated lines."""
 
 import random
+from itertools import combinations
 
 import pytest
 
+from stockweave.llm.edit_distance import edit_distance
 from stockweave.llm.line_dedup import dedup_lines
 from tests.llm.support import (
     AS_IF_HUGE_CORPUS,
@@ -12,6 +14,7 @@ from tests.llm.support import (
     by_id,
     documents,
     prose,
+    smallest_connected,
     with_clashes,
     words,
 )
@@ -66,6 +69,21 @@ def test_recall_of_edited_lines_and_none_beyond_the_similarity(spark):
     assert all(recall[case] >= least for case, least in cases.items()) and recall[10, 3] == 0, recall
 
 
+def test_default_result_equals_comparing_every_pair(spark):
+    # The lines and their corrupted copies are made up for the test.
+    chance, lines = random.Random(5), []
+    for n_words in [*range(1, 32), 60, 100] * 2:
+        line = words(chance, n_words)
+        lines += [line, changed(chance, " ".join(line), n_words // 5 + 1).split()]
+        lines.append([f"other{word}" if n % 5 == 3 else word for n, word in enumerate(line)])
+        lines.append([word for n, word in enumerate(line) if n % 5 != 2])
+        lines.append([new for n, word in enumerate(line) for new in ["added"] * (n % 4 == 2) + [word]])
+    pairs = combinations(enumerate(lines), 2)
+    links = [(m, n) for (m, a), (n, b) in pairs if 5 * edit_distance(a, b) <= max(len(a), len(b))]
+    expected = {n: [] if n == first else [0] for n, first in smallest_connected(range(len(lines)), links).items()}
+    assert by_id(dedup_lines(documents(spark, map(" ".join, lines))), "removed_lines") == expected
+
+
 def test_odd_texts_and_clashing_columns(spark):
     many_lines = "\n".join(words(random.Random(3), 2) * 30_000)
     docs = documents(spark, [*ODD_TEXTS, ODD_TEXTS[-1] + " more", many_lines])
