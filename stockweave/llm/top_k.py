@@ -41,18 +41,19 @@ def top_inner_products(
 
     Both tables have a ``vec_id`` and an integer ``vector``. A query never finds the candidate with
     its own id, ties go to the smaller id, and with fewer than ``k`` candidates it gets them all.
-    Rows with a null id or vector take no part, and of rows with one id the smallest vector counts.
+    Rows with a null id or vector take no part. Every other candidate row counts, so a repeated id can
+    be found several times, and queries with one id share one ranking of all their hits.
     Missing and null components are 0. Scores beyond 64 bits are held at the largest or smallest long.
     """
     workspace = Workspace(queries.sparkSession)
-    queries, candidates = (workspace.store(_one_per_id(rows)) for rows in (queries, candidates))
+    queries, candidates = (workspace.store(_usable(rows)) for rows in (queries, candidates))
     n_queries, n_dimensions = queries.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     block_rows = max(block_components // n_dimensions, 1)
     height, width = (max(math.ceil(n_rows / block_rows), 1) for n_rows in (n_queries, candidates.count()))
 
     def in_tiles(rows: DataFrame, own_axis: str, n_own: int, other_axis: str, n_other: int) -> GroupedData:
         every_other = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-        placed = rows.withColumn(own_axis, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
+        placed = rows.withColumn(own_axis, F.pmod(F.xxhash64("slot"), F.lit(n_own)).cast("int"))
         return placed.withColumn(other_axis, every_other).groupBy("row", "column")
 
     query_tiles = in_tiles(queries, "row", height, "column", width)
@@ -99,9 +100,10 @@ class SortedLists:
         return best, np.clip(scores, _LONG.min, _LONG.max).astype(np.int64), depth
 
 
-def _one_per_id(rows: DataFrame) -> DataFrame:
+def _usable(rows: DataFrame) -> DataFrame:
+    """Each row with an id and a vector, and a ``slot`` that spreads even equal rows over the blocks."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
-    return typed.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return typed.withColumn("slot", F.monotonically_increasing_id())
 
 
 def _matrix(rows: pa.Table, n_dimensions: int) -> np.ndarray:

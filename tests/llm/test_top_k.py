@@ -44,7 +44,21 @@ def test_odd_rows_and_scores_beyond_64_bits(spark):
     rows = [(1, [2**40]), (2, [2**40]), (3, [5]), (3, [4]), (3, [4]), (4, None), (None, [9]), (5, [None, 1])]
     vectors = spark.createDataFrame(rows, VECTORS)
     found = top_inner_products(vectors.where("vec_id = 1"), vectors, k=5)
-    assert rows_of(found) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, 2**42), (1, 3, 5, 0)]
+    assert rows_of(found) == [
+        (1, 1, 2, 2**63 - 1),
+        (1, 2, 3, 5 * 2**40),
+        (1, 3, 3, 2**42),
+        (1, 4, 3, 2**42),
+        (1, 5, 5, 0),
+    ]
+
+
+@pytest.mark.parametrize("block_components", [4, 10**6])
+def test_every_vector_of_a_repeated_id_takes_part(spark, block_components):
+    rows = [(1, [1, 0]), (1, [0, 1]), (2, [1, 1]), (2, [9, 2]), (3, [5, 7]), (4, [3, 3])]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = top_inner_products(vectors.where("vec_id = 1"), vectors, 3, block_components)
+    assert rows_of(found) == [(1, 1, 2, 9), (1, 2, 3, 7), (1, 3, 3, 5)]
 
 
 def test_empty_tables(spark):
