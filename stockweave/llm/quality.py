@@ -21,8 +21,7 @@ from stockweave.llm.texts import Texts, annotate, byte_class, chunks
 
 # Tokens are runs of letters and digits, or of punctuation. Their case is kept.
 _TOKEN_CLASSES = byte_class(rb"[0-9A-Za-z\x80-\xFF]", rb"[^\x20\x09-\x0D]")
-# Tokens are hashed to a fixed number of vectors, so the model does not grow with the vocabulary.
-_VOCABULARY_BITS, _DIMENSION_BITS = 15, 6
+_DIMENSION_BITS = 6
 _N_DIMENSIONS = 2**_DIMENSION_BITS
 _N_FEATURES = _N_DIMENSIONS + 4
 _INDEX_SIGNS = (1, -1, 1, -1)
@@ -60,14 +59,22 @@ class QualityModel:
     network: Network
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, vocabulary_bits: int = 15
+) -> QualityModel:
     """Word vectors from all of ``docs``, and a network from at most ``max_examples`` labelled ones.
 
     ``labels`` has a ``doc_id`` and a ``label`` that is 1 for good and 0 for poor; rows with a null in
     either are ignored. A fifth of the examples is kept from the network to find its temperature.
     Of several texts with one id, one is an example. Without examples, every text scores one half.
+
+    Tokens are hashed to ``2 ** vocabulary_bits`` word vectors, so in a larger vocabulary several share
+    one. Each further bit halves the sharing and doubles the memory: a vector takes 512 bytes in every
+    task while fitting, several times that where the counts are collected, and 64 bytes in the model.
     """
-    vectors = _word_vectors(docs)
+    if vocabulary_bits < 1:
+        raise ValueError(f"vocabulary_bits must be at least 1, not {vocabulary_bits}")
+    vectors = _word_vectors(docs, vocabulary_bits)
     sample = labelled_sample(docs, labels, max_examples)
     pooled = annotate(sample, lambda texts: [list(map(bytes, _pooled(texts, vectors)))], "features binary", False)
     one_per_id = pooled.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
@@ -92,16 +99,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return annotate(docs, score, "quality_score double")
 
 
-def _vocabulary_rows(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _vocabulary_rows(texts: Texts, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
     tokens = texts.tokens(_TOKEN_CLASSES)
-    return top_bits(slice_hashes(texts.data, tokens.starts, tokens.ends), _VOCABULARY_BITS), tokens.bounds
+    return top_bits(slice_hashes(texts.data, tokens.starts, tokens.ends), n_bits), tokens.bounds
 
 
-def _word_vectors(docs: DataFrame) -> np.ndarray:
+def _word_vectors(docs: DataFrame, n_bits: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
-        contexts = np.zeros(_N_DIMENSIONS << _VOCABULARY_BITS, np.int64)
+        contexts = np.zeros(_N_DIMENSIONS << n_bits, np.int64)
         for _, texts in chunks(batches):
-            rows, bounds = _vocabulary_rows(texts)
+            rows, bounds = _vocabulary_rows(texts, n_bits)
             text, hashes = owners(bounds), scramble(rows).view(np.int64)
             for distance in _CONTEXT_DISTANCES:
                 left = np.flatnonzero(text[:-distance] == text[distance:])
@@ -120,7 +127,7 @@ def _word_vectors(docs: DataFrame) -> np.ndarray:
 
 def _pooled(texts: Texts, word_vectors: np.ndarray) -> np.ndarray:
     """Each text's mean word vector and its spread; how alike, and how often equal, neighbours are; its length."""
-    rows, bounds = _vocabulary_rows(texts)
+    rows, bounds = _vocabulary_rows(texts, len(word_vectors).bit_length() - 1)
     text = owners(bounds)
     totals, likeness = np.zeros((len(texts), _N_DIMENSIONS), np.int64), np.zeros(len(texts))
     for first in range(0, len(rows), _TOKENS_PER_SLAB):

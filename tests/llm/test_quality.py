@@ -38,6 +38,15 @@ def test_held_out_accuracy(spark, model):
     assert np.mean([(scores[n] > 0.5) == label for n, label in enumerate(labels)]) >= 0.97
 
 
+def test_a_larger_vocabulary_gives_more_words_their_own_vector(spark, model):
+    larger = fitted(spark, examples(1, 400), max_examples=300, vocabulary_bits=17)
+    assert len(larger.word_vectors) == 2**17
+    assert larger.word_vectors.any(axis=1).sum() > model.word_vectors.any(axis=1).sum()
+    texts, labels = zip(*examples(2, 200))
+    scores = by_id(score_quality(documents(spark, texts), larger), "quality_score")
+    assert np.mean([(scores[n] > 0.5) == label for n, label in enumerate(labels)]) >= 0.97
+
+
 def test_noisy_labels_give_calibrated_probabilities(spark):
     chance = random.Random(3)
     noisy = fitted(spark, [(text, label ^ (chance.random() < 0.2)) for text, label in examples(4, 2000)])
