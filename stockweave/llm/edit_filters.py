@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 
-from stockweave.llm.arrays import GOLDEN, bounds_of, owners, ranges, run_bounds, scramble
+from stockweave.llm.arrays import GOLDEN, bounds_of, owners, ranges, run_bounds, scramble, smallest_reachable
 
 BLOCK_BYTES = 4
 
 _WIDEST_GRAM = 4
-_PAIRS_PER_SLAB = 2**16
+_PAIRS_PER_SLAB, _TALLEST_SLAB = 2**16, 256
 
 
 def signatures(
@@ -66,13 +66,45 @@ def are_close(prints: np.ndarray, similarity: float) -> np.ndarray:
     height = max(_PAIRS_PER_SLAB // len(prints), 1)
     for top in range(0, len(prints), height):
         rows = slice(top, top + height)
-        n_edits, gap = np.maximum(allowed[rows, None], allowed[top:]), np.abs(sizes[rows, None] - sizes[top:])
-        n_flipped = np.bitwise_count(blocks[:, rows, None] ^ blocks[:, None, top:]).sum(axis=0, dtype=np.int32)
-        # The edits that make up for a gap in size change only one bit each.
-        close[rows, top:] = (gap <= n_edits) & (n_flipped + gap <= 2 * n_edits)
+        close[rows, top:] = _close_pairs(sizes, allowed, blocks, rows, slice(top, None))
     return close | close.T
 
 
+def close_groups(prints: np.ndarray, similarity: float) -> np.ndarray:
+    """Equal labels for the :func:`fingerprints` that :func:`are_close` connects, in memory linear in their number.
+
+    Each is compared only with those of about its size, and a crowd that is already connected not with itself.
+    """
+    if len(prints) ** 2 <= _PAIRS_PER_SLAB:
+        return smallest_reachable(len(prints), *np.nonzero(are_close(prints, similarity)))
+    order = np.argsort(prints[:, 0])
+    sizes, blocks = prints[order, 0].astype(np.int32), prints[order, 1:].T.copy()
+    allowed, labels, top = _allowed_edits(sizes, similarity).astype(np.int32), np.arange(len(prints)), 0
+    ends = np.searchsorted(sizes - allowed, sizes, side="right")
+    while top < len(prints):
+        within_reach = ends[top : top + _TALLEST_SLAB] - top
+        n_pairs = within_reach * np.arange(1, len(within_reach) + 1)
+        rows = np.arange(top, top + max(np.count_nonzero(n_pairs <= _PAIRS_PER_SLAB), 1))
+        others = np.arange(top, ends[rows[-1]])
+        if (labels[rows] == labels[top]).all():
+            others = others[labels[others] != labels[top]]
+        both = np.append(rows, others)
+        sides = slice(len(rows)), slice(len(rows), None)
+        close = _close_pairs(sizes[both], allowed[both], blocks.take(both, axis=1), *sides)
+        left, right = np.nonzero(close & (labels[rows, None] != labels[others]))
+        if len(left):
+            labels = smallest_reachable(len(prints), labels[rows[left]], labels[others[right]])[labels]
+        top += len(rows)
+    return labels[np.argsort(order)]
+
+
+def _close_pairs(sizes: np.ndarray, allowed: np.ndarray, blocks: np.ndarray, rows: slice, others: slice) -> np.ndarray:
+    n_edits, gap = np.maximum(allowed[rows, None], allowed[others]), np.abs(sizes[rows, None] - sizes[others])
+    n_flipped = np.bitwise_count(blocks[:, rows, None] ^ blocks[:, None, others]).sum(axis=0, dtype=np.int32)
+    # The edits that make up for a gap in size change only one bit each.
+    return (gap <= n_edits) & (n_flipped + gap <= 2 * n_edits)
+
+
 def _allowed_edits(sizes: np.ndarray, similarity: float) -> np.ndarray:
     return (sizes * (1 - similarity) + 1e-9).astype(np.int64)
 

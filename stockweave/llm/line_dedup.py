@@ -22,11 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.llm.arrays import GOLDEN, bounds_of, ranges, scramble, smallest_reachable, sums, top_bits
+from stockweave.llm.arrays import GOLDEN, bounds_of, ranges, scramble, sums, top_bits
 from stockweave.llm.collisions import shared_signatures
 from stockweave.llm.components import membership, with_component
 from stockweave.llm.edit_distance import is_similar
-from stockweave.llm.edit_filters import BLOCK_BYTES, are_close, fingerprints, signatures
+from stockweave.llm.edit_filters import BLOCK_BYTES, are_close, close_groups, fingerprints, signatures
 from stockweave.llm.linking import linked_groups, tightened
 from stockweave.llm.texts import Texts, byte_class, chunks, map_batches
 from stockweave.llm.workspace import Workspace, stored, temporary_workspace, with_findings
@@ -38,6 +38,8 @@ _IDEOGRAPH = r"\p{Han}"
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
 _IN_WORD = byte_class(_WORD.pattern)
 _ALIASES_PER_LINE, _FEWEST_ALIASES = 16, 2**24
+# This many fingerprints take about the room of one long line.
+_PRINTS_PER_LINE = 100
 _ROW = ["doc_id", "text_hash"]
 _LINES = "doc_id long, text_hash long, line_no int, node long, n_words int, fingerprint binary"
 
@@ -154,15 +156,16 @@ def _candidates(distinct: DataFrame, buckets: DataFrame, similarity: float, work
     """The lines whose fingerprint is close to another, once for each ``neighbourhood`` to verify them in."""
 
     def close_fingerprints(tile: list[bytes]) -> list[int]:
-        return smallest_reachable(len(tile), *np.nonzero(_closeness(tile, similarity))).tolist()
+        return close_groups(_stacked(tile), similarity).tolist()
 
     prints = distinct.select("node", F.col("fingerprint").alias("payload"))
-    close = linked_groups(buckets.toDF("node", "neighbourhood").join(prints, "node"), close_fingerprints, workspace)
+    members = buckets.toDF("node", "neighbourhood").join(prints, "node")
+    close = linked_groups(members, close_fingerprints, workspace, _PRINTS_PER_LINE)
     return distinct.join(tightened(membership(close, "node"), buckets, workspace), "node")
 
 
-def _closeness(prints: list[bytes], similarity: float) -> np.ndarray:
-    return are_close(np.frombuffer(b"".join(prints), np.uint32).reshape(len(prints), -1), similarity)
+def _stacked(prints: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(prints), np.uint32).reshape(len(prints), -1)
 
 
 def _with_texts(candidates: DataFrame, docs: DataFrame, workspace: Workspace) -> DataFrame:
@@ -186,7 +189,7 @@ def _similar_lines(tile: list[bytes], n_blocks: int, similarity: float) -> list[
         fewest_common = int(similarity * max(len(lines[one]), len(lines[other])))
         return (bags[one] & bags[other]).total() >= fewest_common and is_similar(lines[one], lines[other], similarity)
 
-    close, labels = _closeness([payload[:n_bytes] for payload in tile], similarity), np.arange(len(tile))
+    close, labels = are_close(_stacked([payload[:n_bytes] for payload in tile]), similarity), np.arange(len(tile))
     for number in range(1, len(tile)):
         others = np.flatnonzero(close[number, :number])
         while len(others):

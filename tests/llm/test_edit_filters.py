@@ -5,9 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from stockweave.llm.arrays import bounds_of, scramble
+from stockweave.llm.arrays import bounds_of, scramble, smallest_reachable
 from stockweave.llm.edit_distance import is_similar
-from stockweave.llm.edit_filters import are_close, fingerprints, signatures
+from stockweave.llm.edit_filters import are_close, close_groups, fingerprints, signatures
 
 
 @pytest.mark.parametrize("similarity", [0, 0.3, 0.5, 0.7, 0.75, 0.8, 0.9])
@@ -33,3 +33,15 @@ def test_unrelated_sequences_are_told_apart():
     _, found = signatures(words, np.full(9000, 5), bounds, 0.8)
     assert len(set(found)) == len(found) < len(words)
     assert np.array_equal(are_close(fingerprints(words, bounds, 8), 0.8), np.eye(300, dtype=bool))
+
+
+@pytest.mark.parametrize("similarity", [0, 0.5, 0.8, 1])
+def test_groups_of_many_fingerprints_are_those_of_the_full_matrix(similarity):
+    chance = random.Random(2)
+    lines = [chance.choices(range(5000), k=chance.randint(1, 60)) for _ in range(700)]
+    lines += [[*range(30), n] for n in range(600)]
+    for _ in range(900):
+        lines.append(chance.choice(lines) + chance.choices(range(5000), k=chance.randint(0, 9)))
+    prints = fingerprints(scramble(np.concatenate(lines)), bounds_of(list(map(len, lines))), 8)
+    _, firsts, groups = np.unique(close_groups(prints, similarity), return_index=True, return_inverse=True)
+    assert np.array_equal(firsts[groups], smallest_reachable(len(lines), *np.nonzero(are_close(prints, similarity))))

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from stockweave.llm import linking
 from stockweave.llm.edit_distance import edit_distance
 from stockweave.llm.line_dedup import dedup_lines
 from tests.llm.support import (
@@ -109,3 +110,17 @@ def test_removals_beyond_a_broadcast_with_odd_ids_and_clashing_columns(spark, co
 
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
+
+
+def test_lines_that_only_share_a_phrase_are_not_copied_for_each_other(spark, monkeypatch):
+    chance, n_moved, per_tile = random.Random(6), [], linking._per_tile
+    lines = [f"{prose(chance, 8)} copyright reserved throughout everywhere {prose(chance, 8)}" for _ in range(4000)]
+
+    def counting(tiles, **options):
+        n_moved.append(tiles.count())
+        return per_tile(tiles, **options)
+
+    monkeypatch.setattr(linking, "_per_tile", counting)
+    cleaned = dedup_lines(documents(spark, [*lines, changed(chance, lines[0], 3)]))
+    assert rows_of(cleaned.where("text = ''"), "doc_id") == [(4000,)]
+    assert sum(n_moved) < 3 * len(lines)
