@@ -37,6 +37,8 @@ _OTHER_SEPARATOR = r"[^\x00-\x7F\PP]|[^\x00-\x7F\PZ]"
 _IDEOGRAPH = r"\p{Han}"
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
 _IN_WORD = byte_class(_WORD.pattern)
+# Signatures have this many bits more than it takes to number them, so at most one in 256 is shared by chance.
+_SPARE_BITS = 8
 _ALIASES_PER_LINE, _FEWEST_ALIASES = 16, 2**24
 # This many fingerprints take about the room of one long line.
 _PRINTS_PER_LINE = 100
@@ -72,7 +74,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
         copies = workspace.store(all_but(repeated.toDF("node", "keeper")))
         originals = with_findings(keyed.drop("text_hash"), copies, "doc_id", _without_lines).select("text")
         buckets = _buckets(originals, distinct, similarity, workspace)
+        workspace.release_shuffles()
         candidates = workspace.store(_candidates(distinct, buckets, similarity, workspace))
+        workspace.release_shuffles()
         members = _with_texts(candidates, keyed, workspace)
         groups = linked_groups(members, lambda tile: _similar_lines(tile, n_blocks, similarity), workspace)
 
@@ -80,6 +84,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
         contested = with_component(contested, "node", groups, "group")
         keepers = lookup(contested, contested.groupBy("group").agg(F.min("first").alias("keeper")), ["group"])
         removals = stored(all_but(keepers.select("node", "keeper")))
+        workspace.release_shuffles()
     return with_findings(docs, removals, "doc_id", _without_lines)
 
 
@@ -129,10 +134,12 @@ def _buckets(docs: DataFrame, distinct: DataFrame, similarity: float, workspace:
     """``node`` and ``bucket``, such that any two lines that share a signature also share a bucket.
 
     Signatures travel with a short alias of their node, in an order that compresses well. All lines with
-    one alias enter its buckets, which adds a few candidates and loses none.
+    one alias enter its buckets, which adds a few candidates and loses none. The same holds for
+    shortening the signatures to the bits that their number calls for.
     """
     n_lines, n_words = distinct.agg(F.count("*"), F.sum("n_words")).first()
     n_aliases = max(_ALIASES_PER_LINE * n_lines, _FEWEST_ALIASES)
+    n_unused_bits = max(64 - (n_words or 0).bit_length() - _SPARE_BITS, 0)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for _, texts in chunks(batches):
@@ -142,9 +149,11 @@ def _buckets(docs: DataFrame, distinct: DataFrame, similarity: float, workspace:
             order = np.argsort(aliases[line] << 24 | top_bits(found, 24))
             line, found = line[order], found[order]
             is_new = (np.diff(line, prepend=-1) != 0) | (found != np.roll(found, 1))
-            yield aliases[line[is_new]], found[is_new]
+            yield aliases[line[is_new]], found[is_new] >> n_unused_bits
 
+    workspace.release_shuffles()
     shared = workspace.store(shared_signatures(docs, sign, n_words or 0).toDF("alias", "signature"))
+    workspace.release_shuffles()
     # Lines with a common passage share many signatures. Naming a bucket by its smallest alias merges most of those.
     names = shared.groupBy("signature").agg(F.min("alias").alias("bucket"))
     named = lookup(shared, names, ["signature"], "inner").select("alias", "bucket").distinct()

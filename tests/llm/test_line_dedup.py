@@ -5,9 +5,10 @@ from itertools import combinations
 
 import pytest
 
-from stockweave.llm import linking
+from stockweave.llm import line_dedup, linking
 from stockweave.llm.edit_distance import edit_distance
 from stockweave.llm.line_dedup import dedup_lines
+from stockweave.llm.workspace import Workspace
 from tests.llm.support import (
     AS_IF_HUGE_CORPUS,
     AS_IF_LARGE_CORPUS,
@@ -124,3 +125,18 @@ def test_lines_that_only_share_a_phrase_are_not_copied_for_each_other(spark, mon
     cleaned = dedup_lines(documents(spark, [*lines, changed(chance, lines[0], 3)]))
     assert rows_of(cleaned.where("text = ''"), "doc_id") == [(4000,)]
     assert sum(n_moved) < 3 * len(lines)
+
+
+def test_signatures_are_short_and_do_not_share_the_disk_with_other_shuffles(spark, monkeypatch):
+    events, find_shared = [], line_dedup.shared_signatures
+
+    def watching(rows, sign, n_signatures):
+        events.append(max(int(found.max()).bit_length() for _, found in sign(rows.toArrow().to_batches())))
+        return find_shared(rows, sign, n_signatures)
+
+    monkeypatch.setattr(line_dedup, "shared_signatures", watching)
+    monkeypatch.setattr(Workspace, "release_shuffles", lambda workspace: events.append("released"))
+    line = prose(random.Random(7), 200)
+    assert by_id(dedup_lines(documents(spark, [line, f"{line} more"])), "removed_lines") == {0: [], 1: [0]}
+    # Nine bits number the 401 words, and eight are spare.
+    assert events[:3] == ["released", 17, "released"]
