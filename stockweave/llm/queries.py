@@ -56,7 +56,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(docs, fit_secret_tagger(planted_examples(docs))).select(
+    return find_secrets(docs, fit_secret_tagger(planted_examples(docs)), whole_matches=True).select(
         "doc_id",
         *map(counted, PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),

@@ -62,17 +62,21 @@ def fit_secret_tagger(examples: DataFrame, max_examples: int = 10_000, max_chars
     return fit_crf(features, tags, tokens.bounds, 2**_FEATURE_BITS, len(_TAGS))
 
 
-def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: Crf, whole_matches: bool = False) -> DataFrame:
     """``docs`` with ``secrets``, added or replaced: ``kind``, ``start`` and ``end`` of each in the whole text.
 
     Positions are code points and ends exclusive. Spans are in order of start, then of :data:`KINDS`.
     All matches of :data:`PATTERNS` are there; a span of the tagger is added unless one of them covers
     it. Null and empty texts have none. Rows are judged one by one, so ids may be null or repeated.
+    The span of an assignment is its value, or with ``whole_matches`` all from the name to the value's end.
     """
 
     def scan(texts: Texts) -> list[list[list[dict]]]:
         may_match = pc.match_substring_regex(texts.strings, "|".join(f"(?:{each})" for each, _ in PATTERNS.values()))
-        matched = [pattern_spans(text.as_py()) if may.as_py() else [] for text, may in zip(texts.strings, may_match)]
+        matched = [
+            pattern_spans(text.as_py(), whole_matches) if may.as_py() else []
+            for text, may in zip(texts.strings, may_match)
+        ]
         for text, span in _tagged_spans(texts, tagger):
             matched[text].append(span)
         return [[list(_without_covered(spans)) for spans in matched]]
@@ -80,10 +84,10 @@ def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     return annotate(docs, scan, "secrets array<struct<kind: string, start: long, end: long>>")
 
 
-def pattern_spans(text: str) -> list[Span]:
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
     """Kind, start and end of the leftmost, non-overlapping matches of each pattern that are long enough."""
     return [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span(0 if whole_matches else match.lastindex))
         for kind, (pattern, min_length) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= min_length

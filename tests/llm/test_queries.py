@@ -72,6 +72,17 @@ def test_the_digest_of_secrets_is_that_of_their_listed_spans(spark):
     assert any(row.n_assign for row in rows)
 
 
+def test_the_reported_span_of_an_assignment_is_the_whole_match(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = ['😀 Token = "' + "0a" * 12 + '"', "my_API_KEY': abc+/= apikey=short", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = [b"assign:2:35,hex:11:35", b"assign:3:19", b""]
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans).hexdigest() for spans in expected]
+    assert [(row.n_assign, row.n_access, row.n_hex) for row in rows] == [(1, 0, 1), (1, 0, 0), (0, 0, 0)]
+
+
 def write_corpus(spark, folder, rows, items):
     with_clashes(spark.createDataFrame(rows, DOCUMENTS), "copy").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
