@@ -17,12 +17,15 @@ from stockweave.operators.rows import by_table
 from stockweave.quality import balances, completeness, keys, prices
 from stockweave.sources.scratch import durable
 from stockweave.sources.tables import Namespace
+from stockweave.sources.task_sizes import bounded_tasks
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break the declared keys of the five live tables."""
     star = StagedStar(spark, data_dir)
-    return by_table({model.name: keys.key_violations(star.model(model.name), *model.key) for model in LIVE_MODELS})
+    violations = {model.name: keys.key_violations(star.model(model.name), *model.key) for model in LIVE_MODELS}
+    with bounded_tasks(spark):
+        return durable(by_table(violations))
 
 
 def check_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
