@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from stockweave.sources.task_sizes import bounded_tasks
+
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
@@ -46,6 +48,6 @@ def side_by_side(spark: SparkSession, names: Collection[str], work: Callable[[st
         with step(name):
             return work(name)
 
-    with ThreadPoolExecutor(len(names)) as pool:
+    with bounded_tasks(spark), ThreadPoolExecutor(len(names)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
     return {name: finished.result() for name, finished in running.items()}

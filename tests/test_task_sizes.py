@@ -2,6 +2,7 @@
 
 import pytest
 
+from stockweave.plans.steps import side_by_side
 from stockweave.quality.queries import check_primary_keys
 from stockweave.sources.task_sizes import TASK_BYTES_SETTING, bounded_tasks, byte_count
 from tests.support import rows_of, write_tables
@@ -42,3 +43,8 @@ def test_the_key_check_cuts_its_input_into_bounded_tasks(spark, staged, configur
     configure({TASK_BYTES_SETTING: "16k"})
     assert rows_of(check_primary_keys(spark, staged)) == [("order_lines", "1__7919", 2, "repeated_key")]
     assert widest_stage() > 20
+
+
+def test_reports_are_made_in_bounded_tasks_and_stored_compactly(spark, target):
+    assert side_by_side(spark, ["report"], lambda name: byte_count(spark.conf.get(READ))) == {"report": 16 * 1024**2}
+    assert {file.split(".")[-2] for file in target.replace("report", spark.range(9)).inputFiles()} == {"zstd"}
