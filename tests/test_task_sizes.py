@@ -1,7 +1,9 @@
 """Jobs keep their tasks small, and move and write no more than they have to."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from stockweave.models import queries as models
 from stockweave.plans.steps import side_by_side
 from stockweave.quality.queries import check_primary_keys
 from stockweave.sources.task_sizes import TASK_BYTES_SETTING, bounded_tasks, byte_count
@@ -48,3 +50,20 @@ def test_the_key_check_cuts_its_input_into_bounded_tasks(spark, staged, configur
 def test_reports_are_made_in_bounded_tasks_and_stored_compactly(spark, target):
     assert side_by_side(spark, ["report"], lambda name: byte_count(spark.conf.get(READ))) == {"report": 16 * 1024**2}
     assert {file.split(".")[-2] for file in target.replace("report", spark.range(9)).inputFiles()} == {"zstd"}
+
+
+@pytest.fixture
+def last_written_plan(monkeypatch, capsys):
+    written, start = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: written.append(rows) or start(writer, rows))
+
+    def explain():
+        written[-1].explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+def test_closing_stock_is_shuffled_once_on_its_way_to_the_table(spark, staged, last_written_plan):
+    models.closing_inv_snapshot(spark, staged)
+    assert last_written_plan().count("Exchange") == 1
