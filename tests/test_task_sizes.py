@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stockweave.models import queries as models
+from stockweave.operators.upsert import upsert
 from stockweave.plans.steps import side_by_side
 from stockweave.quality.queries import check_primary_keys
 from stockweave.sources.task_sizes import TASK_BYTES_SETTING, bounded_tasks, byte_count
@@ -67,3 +68,18 @@ def last_written_plan(monkeypatch, capsys):
 def test_closing_stock_is_shuffled_once_on_its_way_to_the_table(spark, staged, last_written_plan):
     models.closing_inv_snapshot(spark, staged)
     assert last_written_plan().count("Exchange") == 1
+
+
+@pytest.mark.parametrize("limit", ["10m", "1k"])
+def test_an_upsert_copies_the_rows_that_stay_without_a_shuffle(spark, target, configure, last_written_plan, limit):
+    def lines(step, origin):
+        columns = "nullif(id, 0) AS order_id", "date'2026-04-01' AS order_date_ist", f"'{origin}' AS origin"
+        return spark.range(0, 20_000, step, 1).selectExpr(*columns)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    table = target.table("order_lines")
+    table.replace(lines(1, "old"))
+    upsert(table, lines(40, "new"), ["order_id"])
+    assert "Exchange" not in last_written_plan().partition("FileScan")[0]
+    expected = [(n or None, "old" if n % 40 else "new") for n in range(20_000)]
+    assert rows_of(table.read(), "order_id", "origin") == expected
