@@ -83,3 +83,17 @@ def test_an_upsert_copies_the_rows_that_stay_without_a_shuffle(spark, target, co
     assert "Exchange" not in last_written_plan().partition("FileScan")[0]
     expected = [(n or None, "old" if n % 40 else "new") for n in range(20_000)]
     assert rows_of(table.read(), "order_id", "origin") == expected
+
+
+def last_write(spark):
+    """The plan of the latest write, with the steps that Spark adds to it."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(n).physicalPlanDescription() for n in reversed(range(runs.size())))
+    return next(plan for plan in plans if "WriteFiles" in plan)
+
+
+def test_lines_are_stored_without_sorting_them_in_any_session(spark, staged, configure):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    assert models.order_lines(spark, staged).count() == 30_001
+    assert "Sort" not in last_write(spark)
