@@ -8,6 +8,8 @@ from stockweave.operators.upsert import upsert
 from stockweave.plans.steps import side_by_side
 from stockweave.quality.queries import check_primary_keys
 from stockweave.sources.task_sizes import TASK_BYTES_SETTING, bounded_tasks, byte_count
+from stockweave.streaming.batches import arriving_files
+from stockweave.streaming.lines import append_lines
 from tests.support import rows_of, write_tables
 
 READ, SHUFFLE = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -97,3 +99,10 @@ def test_lines_are_stored_without_sorting_them_in_any_session(spark, staged, con
     configure({"spark.sql.maxConcurrentOutputFileWriters": "0"})
     assert models.order_lines(spark, staged).count() == 30_001
     assert "Sort" not in last_write(spark)
+
+
+def test_streamed_lines_are_appended_without_sorting_them_in_any_session(spark, staged, target, configure):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    append_lines(arriving_files(spark, f"{staged}/stg_orders.*", "stg_orders"), target).awaitTermination()
+    assert "Sort" not in last_write(spark)
+    assert target.read("order_lines").count() == 30_001
