@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from stockweave.defaults import RUN_TIME
 from stockweave.models import queries as models
+from stockweave.models.star import LIVE_MODELS
 from stockweave.operators.upsert import upsert
+from stockweave.plans.live_build import build_star
 from stockweave.plans.steps import side_by_side
 from stockweave.quality.queries import check_primary_keys
 from stockweave.sources.task_sizes import TASK_BYTES_SETTING, bounded_tasks, byte_count
@@ -106,3 +109,10 @@ def test_streamed_lines_are_appended_without_sorting_them_in_any_session(spark,
     append_lines(arriving_files(spark, f"{staged}/stg_orders.*", "stg_orders"), target).awaitTermination()
     assert "Sort" not in last_write(spark)
     assert target.read("order_lines").count() == 30_001
+
+
+def test_named_tables_read_the_compact_files(spark, staged, target):
+    target.register("compact_tables")
+    build_star(spark, staged, target.path, RUN_TIME, models=LIVE_MODELS[2:3])
+    lines = spark.table("compact_tables.order_lines")
+    assert lines.count() == 30_001 and {file.split(".")[-2] for file in lines.inputFiles()} == {"zstd"}
