@@ -12,7 +12,7 @@ from stockweave.plans.steps import side_by_side
 from stockweave.quality.queries import check_primary_keys
 from stockweave.sources.task_sizes import TASK_BYTES_SETTING, bounded_tasks, byte_count
 from stockweave.streaming.batches import arriving_files
-from stockweave.streaming.lines import append_lines
+from stockweave.streaming.lines import append_first_copies, append_lines
 from tests.support import rows_of, write_tables
 
 READ, SHUFFLE = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -116,3 +116,9 @@ def test_named_tables_read_the_compact_files(spark, staged, target):
     build_star(spark, staged, target.path, RUN_TIME, models=LIVE_MODELS[2:3])
     lines = spark.table("compact_tables.order_lines")
     assert lines.count() == 30_001 and {file.split(".")[-2] for file in lines.inputFiles()} == {"zstd"}
+
+
+def test_no_task_holds_all_the_streamed_lines_that_it_reads_to_drop_repeats(spark, staged, target, last_written_plan):
+    append_first_copies(arriving_files(spark, f"{staged}/stg_orders.*", "stg_orders"), target).awaitTermination()
+    assert "Aggregate" not in last_written_plan().rpartition("Exchange")[2]
+    assert target.read("distinct_order_lines").count() == 30_000
