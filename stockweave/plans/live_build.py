@@ -15,6 +15,7 @@ from stockweave.operators.rows import by_table
 from stockweave.plans.steps import step
 from stockweave.quality.keys import key_summary
 from stockweave.sources.tables import Namespace
+from stockweave.sources.task_sizes import bounded_tasks
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ def build_star(
             return lambda: log.info("%s was finished by an earlier attempt", model.name)
         return table.prepare(model.build(staging.read(model.source), run_time), {"built_from": built_from})
 
-    with ThreadPoolExecutor(len(models)) as pool:
+    with bounded_tasks(spark), ThreadPoolExecutor(len(models)) as pool:
         writes = [pool.submit(inheritable_thread_target(spark)(write), model) for model in models]
         for model, written in zip(models, writes):
             with step(model.name):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from stockweave.defaults import RUN_TIME
 from stockweave.models import queries as models
-from stockweave.models.star import LIVE_MODELS
+from stockweave.models.star import LIVE_MODELS, Model
 from stockweave.operators.upsert import upsert
 from stockweave.plans.live_build import build_star
 from stockweave.plans.steps import side_by_side
@@ -122,3 +122,15 @@ def test_no_task_holds_all_the_streamed_lines_that_it_reads_to_drop_repeats(spar
     append_first_copies(arriving_files(spark, f"{staged}/stg_orders.*", "stg_orders"), target).awaitTermination()
     assert "Aggregate" not in last_written_plan().rpartition("Exchange")[2]
     assert target.read("distinct_order_lines").count() == 30_000
+
+
+def test_the_limits_hold_for_a_whole_build_and_not_only_during_a_write(spark, staged, target):
+    limits = []
+
+    def build(rows, run_time):
+        limits.append(byte_count(spark.conf.get(READ)))
+        return rows
+
+    stores = Model("stores", "stg_store_master", build, key=("store_id",))
+    build_star(spark, staged, target.path, RUN_TIME, resume=True, models=[stores])
+    assert limits == [16 * 1024**2]
