@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockweave.functions.numeric import or_zero
-from stockweave.operators.joins import broadcast_if_small, lookup
+from stockweave.functions.numeric import at_least_zero, or_zero
+from stockweave.operators.joins import broadcast_if_small, lookup, prefilter
 from stockweave.operators.rows import union_all
 from stockweave.sources.scratch import durable
 
 BLOCK_SIZE = 64
+PAIRS_PER_TASK = 2_000_000
 
 _PAIR = ["item_a", "item_b"]
 _MEMBER = ["basket", "item"]
@@ -37,11 +38,18 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
         members.groupBy("basket")
         .agg(F.count("*").alias("size"))
         .groupBy(F.when(F.col("size") > block_size, F.col("basket")).alias("basket"))
-        .agg(F.max("size").alias("size"), F.count("*").alias("n_baskets"))
+        .agg(
+            F.max("size").alias("size"),
+            F.count("*").alias("n_baskets"),
+            F.sum(F.col("size") * (F.col("size") + 1) / 2).alias("n_pairs"),
+        )
     )
     large = broadcast_if_small(census.dropna().select("basket", "size"))
 
-    in_small = lookup(members, large, ["basket"], "left_anti")
+    # Baskets are dealt out by the pairs that they will make, so that a task can count its pairs in memory.
+    n_pairs = census.where(F.col("basket").isNull()).agg(F.sum("n_pairs")).first()[0] or 0
+    n_tasks = max(members.sparkSession.sparkContext.defaultParallelism, int(n_pairs / PAIRS_PER_TASK))
+    in_small = lookup(members, large, ["basket"], "left_anti").repartition(n_tasks, "basket")
     small_baskets = in_small.groupBy("basket").agg(F.collect_set("item").alias("items"))
     in_large = _mark_sitting_out(durable(lookup(members, large, ["basket"], "inner").distinct()), min_baskets - 1)
 
@@ -95,14 +103,25 @@ def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
     return union_all([_pairs_within(blocks), across])
 
 
+def _within_reach(met: DataFrame, sat_out: DataFrame, min_baskets: int) -> DataFrame:
+    """Drop, without a shuffle, most of the pairs that lack more baskets than one of their items sat out."""
+    spare = sat_out.select("item", F.explode(F.sequence(F.lit(1), F.array_size("baskets"))).alias("n_lacking"))
+    # Pairs that lack nothing all match this one row without an item.
+    spare = durable(union_all([spare, met.sparkSession.range(1).select(F.lit(0).alias("n_lacking"))]))
+    pairs = met.withColumn("n_lacking", at_least_zero(min_baskets - F.col("n_met")))
+    for side in _PAIR:
+        pairs = prefilter(pairs.withColumn("item", F.when(F.col("n_lacking") > 0, F.col(side))), spare)
+    return pairs.select(met.columns)
+
+
 def _complete_counts(met: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
     """Add the shared baskets that either item sat out, for the pairs that this could make frequent."""
-    sat_out = in_large.where("sits_out").groupBy("item").agg(F.collect_list("basket"))
+    sat_out = in_large.where("sits_out").groupBy("item").agg(F.collect_list("basket").alias("baskets"))
     out_a, out_b = F.col("out_a"), F.col("out_b")
     most_missed = F.least(or_zero(F.array_size(out_a)), or_zero(F.array_size(out_b)))
     other_item = F.when(F.array_contains(out_a, F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
     probes = (
-        _describe_both(met, sat_out, "out")
+        _describe_both(_within_reach(met, sat_out, min_baskets), sat_out, "out")
         .where(F.col("n_met") + most_missed >= min_baskets)
         .withColumn("basket", F.explode_outer(F.array_union(out_a, out_b)))
         .select(*_PAIR, "n_met", "basket", other_item.alias("item"))

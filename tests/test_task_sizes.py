@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from stockweave.defaults import RUN_TIME
 from stockweave.models import queries as models
 from stockweave.models.star import LIVE_MODELS, Model
+from stockweave.operators import frequent_pairs
 from stockweave.operators.upsert import upsert
 from stockweave.plans.live_build import build_star
 from stockweave.plans.steps import side_by_side
@@ -134,3 +135,15 @@ def test_the_limits_hold_for_a_whole_build_and_not_only_during_a_write(spark, st
     stores = Model("stores", "stg_store_master", build, key=("store_id",))
     build_star(spark, staged, target.path, RUN_TIME, resume=True, models=[stores])
     assert limits == [16 * 1024**2]
+
+
+@pytest.mark.parametrize("limit", ["10m", "1k"])
+def test_pairs_that_cannot_become_frequent_are_dropped_before_any_join(spark, configure, monkeypatch, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    baskets = [range(100), [1, 50], [1, 50], *[[700, 900]] * 3, *[range(n, n + 10) for n in range(0, 500, 10)]]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    joined, describe = [], frequent_pairs._describe_both
+    monkeypatch.setattr(frequent_pairs, "_describe_both", lambda *given: joined.append(given[0]) or describe(*given))
+    pairs = frequent_pairs.frequent_pairs(spark.createDataFrame(rows, "basket long, item long"), 3)
+    assert rows_of(pairs, "item_a", "item_b", "n_both") == [(1, 50, 3), (700, 900, 3)]
+    assert joined[0].count() < 10
