@@ -11,8 +11,9 @@ from stockweave.operators.upsert import upsert
 from stockweave.plans.live_build import build_star
 from stockweave.plans.steps import side_by_side
 from stockweave.quality.queries import check_primary_keys
+from stockweave.sources.scratch import durable
 from stockweave.sources.task_sizes import TASK_BYTES_SETTING, bounded_tasks, byte_count
-from stockweave.streaming.batches import arriving_files
+from stockweave.streaming.batches import arriving_files, feed_table
 from stockweave.streaming.lines import append_first_copies, append_lines
 from tests.support import rows_of, write_tables
 
@@ -112,6 +113,20 @@ def test_streamed_lines_are_appended_without_sorting_them_in_any_session(spark,
     assert target.read("order_lines").count() == 30_001
 
 
+def test_a_batch_of_arriving_files_is_cut_into_bounded_tasks(spark, staged, target, configure):
+    configure({TASK_BYTES_SETTING: "16k"})
+    # After a checkpoint, the application and the session disagree about a setting that cannot be changed.
+    durable(spark.range(1))
+    orders, n_tasks = arriving_files(spark, f"{staged}/stg_orders.*", "stg_orders"), []
+
+    def count_tasks(batch, progress):
+        n_tasks.append(batch.rdd.getNumPartitions())
+
+    feed_table(orders, target.table("order_lines"), count_tasks).awaitTermination()
+    assert len(n_tasks) == 1 and n_tasks[0] > 20
+    assert orders.sparkSession is spark and byte_count(spark.conf.get(READ)) == 128 * 1024**2
+
+
 def test_named_tables_read_the_compact_files(spark, staged, target):
     target.register("compact_tables")
     build_star(spark, staged, target.path, RUN_TIME, models=LIVE_MODELS[2:3])
