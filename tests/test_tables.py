@@ -138,3 +138,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_ids_that_outgrow_a_dictionary_are_stored_as_differences(spark, target, tmp_path):
+    ids = spark.range(5_000_000_000, 5_000_200_000, numPartitions=1)
+    assert target.replace("ids", ids).toArrow()["id"].equals(ids.toArrow()["id"])
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20_000
