@@ -5,11 +5,14 @@ Many short sequences are held as one flat array; sequence ``i`` is ``values[boun
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_PAIRS_PER_STEP = 2**16
 
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -91,3 +94,21 @@ def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
     return root
+
+
+def smallest_linked(ends: np.ndarray, are_linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """:func:`smallest_reachable` where node ``i`` may have links with the later ones before ``ends[i]``.
+
+    ``are_linked`` is asked about near neighbours first, and not about pairs that earlier answers have connected.
+    """
+    root, nodes, gap = np.arange(len(ends)), np.arange(len(ends)), 1
+    while len(nodes := nodes[nodes + gap < ends[nodes]]):
+        n_gaps = min(gap, max(_PAIRS_PER_STEP // len(nodes), 1))
+        n_partners = np.minimum(ends[nodes] - nodes - gap, n_gaps)
+        left, right = np.repeat(nodes, n_partners), ranges(nodes + gap, n_partners)
+        apart = root[left] != root[right]
+        left, right = left[apart], right[apart]
+        if (linked := are_linked(left, right)).any():
+            root = smallest_reachable(len(ends), root[left[linked]], root[right[linked]])[root]
+        gap += n_gaps
+    return root

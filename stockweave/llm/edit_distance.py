@@ -7,6 +7,55 @@ from collections.abc import Hashable, Sequence
 from itertools import takewhile
 from operator import eq
 
+import numpy as np
+
+from stockweave.llm.arrays import bounds_of, ranges, run_bounds, sums
+
+_WORDS_PER_SLAB = 2**17
+
+
+def are_similar(
+    words: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: float
+) -> np.ndarray:
+    """:func:`is_similar` for many pairs of sequences of hashed ``words``, none of them empty.
+
+    A pair is similar if enough words line up, and is not if it has too few in common in any order.
+    The distance is worked out only for the pairs that neither settles.
+    """
+    sizes, similar = np.diff(bounds), np.zeros(len(left), bool)
+    longer = np.maximum(sizes[left], sizes[right])
+    n_needed = longer - (longer * (1 - similarity) + 1e-9).astype(np.int64)
+    edges = run_bounds(np.cumsum(longer) // _WORDS_PER_SLAB)
+    for pairs in map(np.arange, edges, edges[1:]):
+        both = np.stack([left[pairs], right[pairs]])
+        similar[pairs] = _n_aligned(words, bounds[both], sizes[both]) >= n_needed[pairs]
+        pairs, both = pairs[~similar[pairs]], both[:, ~similar[pairs]]
+        for pair in pairs[_n_common(words, bounds[both], sizes[both]) >= n_needed[pairs]]:
+            first, second = (words[bounds[n] : bounds[n + 1]].tolist() for n in (left[pair], right[pair]))
+            similar[pair] = is_similar(first, second, similarity)
+    return similar
+
+
+def _n_aligned(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The most words of each pair that line up when one gap is opened in its shorter sequence."""
+    shorter = sizes.min(axis=0)
+    bounds = bounds_of(shorter)
+    before_gap = np.equal(*(words[ranges(side, shorter)] for side in starts))
+    after_gap = np.equal(*(words[ranges(side, shorter)] for side in starts + sizes - shorter))
+    gains = bounds_of(before_gap.view(np.int8) - after_gap.view(np.int8))
+    best = np.maximum.reduceat(gains[1:], bounds[:-1]) - gains[bounds[:-1]]
+    return sums(after_gap, bounds) + np.maximum(best, 0)
+
+
+def _n_common(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The words that each pair has in common, repeats counted; more where hashes agree in their first half."""
+    pairs = np.arange(starts.shape[1], dtype=np.uint64) << 33
+    sides = [np.repeat(pairs | n, sizes[n]) | words[ranges(starts[n], sizes[n])] >> 32 << 1 for n in (0, 1)]
+    keys = np.sort(np.concatenate(sides))
+    runs = run_bounds(keys >> 1)
+    in_second = sums((keys & 1).view(np.int64), runs)
+    return sums(np.minimum(in_second, np.diff(runs) - in_second), np.searchsorted(runs, bounds_of(sizes.sum(axis=0))))
+
 
 def is_similar(first: list[Hashable], second: list[Hashable], similarity: float) -> bool:
     """Whether one minus the edit distance, as a share of the longer sequence, reaches ``similarity``."""

@@ -70,6 +70,14 @@ def are_close(prints: np.ndarray, similarity: float) -> np.ndarray:
     return close | close.T
 
 
+def are_close_pairs(prints: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """The entries of :func:`are_close` for the given pairs."""
+    first, second = prints.take(left, axis=0), prints.take(right, axis=0)
+    sizes, other_sizes = first[:, 0].astype(np.int32), second[:, 0].astype(np.int32)
+    n_flipped = np.einsum("ij->i", np.bitwise_count(first ^ second)[:, 1:], dtype=np.int32)
+    return _within(_allowed_edits(np.maximum(sizes, other_sizes), similarity), np.abs(sizes - other_sizes), n_flipped)
+
+
 def close_groups(prints: np.ndarray, similarity: float) -> np.ndarray:
     """Equal labels for the :func:`fingerprints` that :func:`are_close` connects, in memory linear in their number.
 
@@ -101,6 +109,10 @@ def close_groups(prints: np.ndarray, similarity: float) -> np.ndarray:
 def _close_pairs(sizes: np.ndarray, allowed: np.ndarray, blocks: np.ndarray, rows: slice, others: slice) -> np.ndarray:
     n_edits, gap = np.maximum(allowed[rows, None], allowed[others]), np.abs(sizes[rows, None] - sizes[others])
     n_flipped = np.bitwise_count(blocks[:, rows, None] ^ blocks[:, None, others]).sum(axis=0, dtype=np.int32)
+    return _within(n_edits, gap, n_flipped)
+
+
+def _within(n_edits: np.ndarray, gap: np.ndarray, n_flipped: np.ndarray) -> np.ndarray:
     # The edits that make up for a gap in size change only one bit each.
     return (gap <= n_edits) & (n_flipped + gap <= 2 * n_edits)
 

@@ -10,8 +10,6 @@ Normalised lines are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -22,11 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.llm.arrays import GOLDEN, bounds_of, ranges, scramble, sums, top_bits
+from stockweave.llm.arrays import GOLDEN, bounds_of, ranges, scramble, smallest_linked, sums, top_bits
 from stockweave.llm.collisions import shared_signatures
 from stockweave.llm.components import membership, with_component
-from stockweave.llm.edit_distance import is_similar
-from stockweave.llm.edit_filters import BLOCK_BYTES, are_close, close_groups, fingerprints, signatures
+from stockweave.llm.edit_distance import are_similar
+from stockweave.llm.edit_filters import are_close_pairs, close_groups, fingerprints, signatures
 from stockweave.llm.linking import linked_groups, tightened
 from stockweave.llm.texts import Texts, byte_class, chunks, map_batches
 from stockweave.llm.workspace import Workspace, stored, temporary_workspace, with_findings
@@ -35,13 +33,16 @@ from stockweave.operators.joins import lookup, null_safe_lookup
 # Beyond ASCII, punctuation and spaces part words and everything else counts as a letter.
 _OTHER_SEPARATOR = r"[^\x00-\x7F\PP]|[^\x00-\x7F\PZ]"
 _IDEOGRAPH = r"\p{Han}"
-_WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
-_IN_WORD = byte_class(_WORD.pattern)
+_IN_WORD = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 # Signatures have this many bits more than it takes to number them, so at most one in 256 is shared by chance.
 _SPARE_BITS = 8
 _ALIASES_PER_LINE, _FEWEST_ALIASES = 16, 2**24
 # This many fingerprints take about the room of one long line.
 _PRINTS_PER_LINE = 100
+# From this many fingerprints on, a tile is worth comparing by itself.
+_LARGE_TILE = 128
+# Fingerprints that never leave a task are this many times as wide, so that they tell long lines apart as well.
+_WIDER = 4
 _ROW = ["doc_id", "text_hash"]
 _LINES = "doc_id long, text_hash long, line_no int, node long, n_words int, fingerprint binary"
 
@@ -78,7 +79,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
         candidates = workspace.store(_candidates(distinct, buckets, similarity, workspace))
         workspace.release_shuffles()
         members = _with_texts(candidates, keyed, workspace)
-        groups = linked_groups(members, lambda tile: _similar_lines(tile, n_blocks, similarity), workspace)
+        similar = partial(_similar_lines, n_blocks=n_blocks, similarity=similarity)
+        groups = linked_groups(members, similar, workspace, batched=True)
 
         contested = candidates.where("count = 1").select("node", "first").distinct().union(repeated)
         contested = with_component(contested, "node", groups, "group")
@@ -89,9 +91,11 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
 
 
 def _normalised(strings: pa.Array) -> pa.Array:
-    """``strings`` in lower case, with only ASCII between their words. Line feeds stay where they are."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(strings), _OTHER_SEPARATOR, " ")
-    return pc.replace_substring_regex(spaced, _IDEOGRAPH, r" \0 ")
+    """``strings`` with no capitals but A to Z, and only ASCII between their words. Line feeds stay where they are."""
+    is_wide = pc.invert(pc.string_is_ascii(strings))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(strings.filter(is_wide)), _OTHER_SEPARATOR, " ")
+    spaced = pc.replace_substring_regex(spaced, _IDEOGRAPH, r" \0 ")
+    return pc.replace_with_mask(strings, is_wide, spaced)
 
 
 class _Lines(NamedTuple):
@@ -126,7 +130,8 @@ def _fingerprinted(batches: Iterable[pa.RecordBatch], n_blocks: int) -> Iterator
         if len(lines.node):
             n_words, prints = np.diff(lines.bounds).astype(np.int32), fingerprints(lines.words, lines.bounds, n_blocks)
             place = [*rows.select(_ROW).take(lines.row).columns, lines.line_no]
-            columns = [*place, lines.node, n_words, list(map(bytes, prints))]
+            prints = pa.Array.from_buffers(pa.binary(prints[0].nbytes), len(prints), [None, pa.py_buffer(prints)])
+            columns = [*place, lines.node, n_words, prints.cast(pa.binary())]
             yield pa.record_batch(columns, [*_ROW, "line_no", "node", "n_words", "fingerprint"])
 
 
@@ -163,50 +168,50 @@ def _buckets(docs: DataFrame, distinct: DataFrame, similarity: float, workspace:
 
 def _candidates(distinct: DataFrame, buckets: DataFrame, similarity: float, workspace: Workspace) -> DataFrame:
     """The lines whose fingerprint is close to another, once for each ``neighbourhood`` to verify them in."""
-
-    def close_fingerprints(tile: list[bytes]) -> list[int]:
-        return close_groups(_stacked(tile), similarity).tolist()
-
     prints = distinct.select("node", F.col("fingerprint").alias("payload"))
     members = buckets.toDF("node", "neighbourhood").join(prints, "node")
-    close = linked_groups(members, close_fingerprints, workspace, _PRINTS_PER_LINE)
+    group = partial(_close_fingerprints, similarity=similarity)
+    close = linked_groups(members, group, workspace, _PRINTS_PER_LINE, batched=True)
     return distinct.join(tightened(membership(close, "node"), buckets, workspace), "node")
 
 
-def _stacked(prints: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(prints), np.uint32).reshape(len(prints), -1)
+def _close_fingerprints(payloads: pa.Array, tiles: np.ndarray, similarity: float) -> np.ndarray:
+    """Equal labels for the fingerprints of a tile that close ones connect."""
+    prints, sizes = _stacked(payloads), np.diff(tiles)
+    is_large = sizes >= _LARGE_TILE
+    ends = np.repeat(np.where(is_large, 0, tiles[1:]), sizes)
+    labels = smallest_linked(ends, partial(are_close_pairs, prints, similarity=similarity))
+    for start, end in zip(tiles[:-1][is_large], tiles[1:][is_large]):
+        labels[start:end] = start + close_groups(prints[start:end], similarity)
+    return labels
+
+
+def _stacked(prints: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(prints.to_numpy(zero_copy_only=False)), np.uint32).reshape(len(prints), -1)
 
 
 def _with_texts(candidates: DataFrame, docs: DataFrame, workspace: Workspace) -> DataFrame:
-    """``candidates`` with their fingerprint and their first occurrence as ``payload``."""
-    candidates = candidates.select("node", "neighbourhood", "fingerprint", "first.*")
+    """``candidates`` with their first occurrence as ``payload``."""
+    candidates = candidates.select("node", "neighbourhood", "first.*")
     wanted = workspace.store(candidates.select(*_ROW).distinct())
     holders = with_findings(docs, wanted, "doc_id", partial(null_safe_lookup, on=_ROW, how="left_semi"))
     lines = holders.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    payload = F.concat("fingerprint", F.col("line").cast("binary"))
+    payload = F.col("line").cast("binary")
     return null_safe_lookup(lines, candidates, [*_ROW, "line_no"], "inner").withColumn("payload", payload)
 
 
-def _similar_lines(tile: list[bytes], n_blocks: int, similarity: float) -> list[int]:
-    """Equal labels for connected lines. A line is compared with a group only until one link is found."""
-    n_bytes = (n_blocks + 1) * BLOCK_BYTES
-    lowered = _normalised(pa.array([payload[n_bytes:] for payload in tile], pa.string())).cast(pa.binary())
-    lines = [_WORD.findall(text) for text in lowered.to_pylist()]
-    bags = list(map(Counter, lines))
-
-    def is_linked(one: int, other: int) -> bool:
-        fewest_common = int(similarity * max(len(lines[one]), len(lines[other])))
-        return (bags[one] & bags[other]).total() >= fewest_common and is_similar(lines[one], lines[other], similarity)
-
-    close, labels = are_close(_stacked([payload[:n_bytes] for payload in tile]), similarity), np.arange(len(tile))
-    for number in range(1, len(tile)):
-        others = np.flatnonzero(close[number, :number])
-        while len(others):
-            other, others = others[0], others[1:]
-            if is_linked(number, other):
-                labels[labels == labels[other]] = number
-                others = others[labels[others] != number]
-    return labels.tolist()
+def _similar_lines(payloads: pa.Array, tiles: np.ndarray, n_blocks: int, similarity: float) -> np.ndarray:
+    """Equal labels for the connected lines of a tile. Lines already known to be connected are not compared."""
+    lines = _lines_of(Texts(payloads))
+    prints = fingerprints(lines.words, lines.bounds, _WIDER * n_blocks)
+
+    def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        linked = are_close_pairs(prints, left, right, similarity)
+        close = np.flatnonzero(linked)
+        linked[close] = are_similar(lines.words, lines.bounds, left[close], right[close], similarity)
+        return linked
+
+    return smallest_linked(np.repeat(tiles[1:], np.diff(tiles)), are_linked)
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from stockweave.llm.arrays import bounds_of, scramble, smallest_reachable
-from stockweave.llm.edit_distance import is_similar
-from stockweave.llm.edit_filters import are_close, close_groups, fingerprints, signatures
+from stockweave.llm.edit_distance import are_similar, is_similar
+from stockweave.llm.edit_filters import are_close, are_close_pairs, close_groups, fingerprints, signatures
 
 
 @pytest.mark.parametrize("similarity", [0, 0.3, 0.5, 0.7, 0.75, 0.8, 0.9])
@@ -45,3 +45,20 @@ def test_groups_of_many_fingerprints_are_those_of_the_full_matrix(similarity):
     prints = fingerprints(scramble(np.concatenate(lines)), bounds_of(list(map(len, lines))), 8)
     _, firsts, groups = np.unique(close_groups(prints, similarity), return_index=True, return_inverse=True)
     assert np.array_equal(firsts[groups], smallest_reachable(len(lines), *np.nonzero(are_close(prints, similarity))))
+
+
+@pytest.mark.parametrize("similarity", [0, 0.5, 0.8, 1])
+def test_many_pairs_at_once_get_the_answers_of_single_ones(similarity):
+    chance = random.Random(3)
+    lines = [chance.choices(range(chance.choice([2, 5, 1000])), k=chance.randint(1, 40)) for _ in range(15)]
+    for _ in range(120):
+        line = list(chance.choice(lines))
+        place = chance.randint(1, len(line))
+        line[place : place + chance.randint(0, 2)] = chance.choices(range(5), k=chance.randint(0, 2))
+        lines.append(line)
+    words, bounds = scramble(np.concatenate(lines)), bounds_of(list(map(len, lines)))
+    left, right = np.indices([len(lines)] * 2).reshape(2, -1)
+    expected = [is_similar(lines[m], lines[n], similarity) for m, n in zip(left, right)]
+    assert are_similar(words, bounds, left, right, similarity).tolist() == expected
+    prints = fingerprints(words, bounds, 8)
+    assert np.array_equal(are_close_pairs(prints, left, right, similarity), are_close(prints, similarity).ravel())

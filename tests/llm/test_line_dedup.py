@@ -140,3 +140,24 @@ def test_signatures_are_short_and_do_not_share_the_disk_with_other_shuffles(spar
     assert by_id(dedup_lines(documents(spark, [line, f"{line} more"])), "removed_lines") == {0: [], 1: [0]}
     # Nine bits number the 401 words, and eight are spare.
     assert events[:3] == ["released", 17, "released"]
+
+
+@pytest.mark.parametrize("rows_per_batch, most_calls", [(10_000, 2), (7, 130)])
+def test_small_groups_of_candidates_are_verified_together(spark, monkeypatch, rows_per_batch, most_calls):
+    # The lines and their corrupted copies are made up for the test.
+    chance, steps, calls = random.Random(8), [], []
+    lines = [prose(chance, 20) for _ in range(300)]
+    texts = [f"{line}\n{changed(chance, line, 2)}\n{changed(chance, line, 4)}" for line in lines]
+    map_batches, normalised = linking.map_batches, line_dedup._normalised
+
+    def watching(tiles, run, columns):
+        steps.append((tiles.toArrow().combine_chunks(), run))
+        return map_batches(tiles, run, columns)
+
+    monkeypatch.setattr(linking, "map_batches", watching)
+    assert by_id(dedup_lines(documents(spark, texts)), "removed_lines") == dict.fromkeys(range(300), [1, 2])
+
+    monkeypatch.setattr(line_dedup, "_normalised", lambda strings: calls.append(len(strings)) or normalised(strings))
+    tiles, verify = steps[-1]
+    assert sum(map(len, verify(tiles.to_batches(rows_per_batch)))) == 600
+    assert sum(calls) == 900 and len(calls) <= most_calls
