@@ -27,9 +27,11 @@ def signatures(
     The grams left out are those whose words have the smallest ``lengths``, since short words are the common ones.
     """
     sizes = np.diff(bounds)
-    starts, places = bounds_of(sizes + 2), np.arange(len(words)) + 2 * owners(bounds) + 1
-    padded, weights = np.zeros((2, starts[-1]), np.uint64)
-    padded[places], weights[places] = words, np.minimum(lengths, 255 // _WIDEST_GRAM)
+    starts = bounds_of(sizes + 2)
+    is_word = np.ones(starts[-1], bool)
+    is_word[starts[:-1]] = is_word[starts[1:] - 1] = False
+    padded, weights = np.zeros(starts[-1], np.uint64), np.zeros(starts[-1], np.uint8)
+    padded[is_word], weights[is_word] = words, np.minimum(lengths, 255 // _WIDEST_GRAM)
 
     numbers, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     grams, gram_weights = padded, weights
@@ -38,11 +40,14 @@ def signatures(
         n_grams = sizes[signers] + 3 - width
         at, number = ranges(starts[signers], n_grams), np.repeat(signers, n_grams)
         hashes = scramble(grams[at], width)
-        ranks = number.astype(np.uint64) << 32 | (255 - gram_weights[at]) << 24 | hashes >> 40
-        is_kept = ranks <= np.repeat(np.sort(ranks)[np.cumsum(n_grams) - n_common[signers]], n_grams)
-        numbers.append(number[is_kept])
-        found.append(hashes[is_kept])
-        grams, gram_weights = grams[:-1] * GOLDEN + padded[width:], gram_weights[:-1] + weights[width:]
+        ranks = hashes >> 40
+        ranks |= (255 - gram_weights[at]).astype(np.uint32) << 24
+        ranks |= number.view(np.uint64) << 32
+        kept = np.flatnonzero(ranks <= np.repeat(np.sort(ranks)[np.cumsum(n_grams) - n_common[signers]], n_grams))
+        numbers.append(number[kept])
+        found.append(hashes[kept])
+        if width < _WIDEST_GRAM:
+            grams, gram_weights = grams[:-1] * GOLDEN + padded[width:], gram_weights[:-1] + weights[width:]
     return np.concatenate(numbers), np.concatenate(found)
 
 

@@ -21,18 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.llm.arrays import GOLDEN, bounds_of, ranges, scramble, smallest_linked, sums, top_bits
-from stockweave.llm.collisions import shared_signatures
+from stockweave.llm.collisions import Signer, named_signatures
 from stockweave.llm.components import membership, with_component
 from stockweave.llm.edit_distance import are_similar
 from stockweave.llm.edit_filters import are_close_pairs, close_groups, fingerprints, signatures
 from stockweave.llm.linking import linked_groups, tightened
 from stockweave.llm.texts import Texts, byte_class, chunks, map_batches
-from stockweave.llm.workspace import Workspace, stored, temporary_workspace, with_findings
+from stockweave.llm.workspace import Workspace, beside_corpus, stored, temporary_workspace, with_findings
 from stockweave.operators.joins import lookup, null_safe_lookup
 
 # Beyond ASCII, punctuation and spaces part words and everything else counts as a letter.
 _OTHER_SEPARATOR = r"[^\x00-\x7F\PP]|[^\x00-\x7F\PZ]"
 _IDEOGRAPH = r"\p{Han}"
+# The first bytes of those in UTF-8. Accented Latin letters and Cyrillic ones begin with others.
+_MAY_PART = byte_class(rb"[\xC2\xCD\xCE\xD5-\xFF]")
 _IN_WORD = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 # Signatures have this many bits more than it takes to number them, so at most one in 256 is shared by chance.
 _SPARE_BITS = 8
@@ -63,16 +65,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     with temporary_workspace(docs.sparkSession) as workspace:
         lines = workspace.store(map_batches(keyed, lambda batches: _fingerprinted(batches, n_blocks), _LINES))
-        place = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *_ROW, "line_no")
-        by_words = lines.groupBy("node", "n_words", "fingerprint")
-        distinct = workspace.store(by_words.agg(F.min(place).alias("first"), F.count("*").alias("count")))
-        repeated = distinct.where("count > 1").select("node", "first")
-
-        def all_but(keepers: DataFrame) -> DataFrame:
-            repeats = lookup(lines, keepers, ["node"], "inner").where(place != F.col("keeper"))
-            return repeats.groupBy(*_ROW).agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
-
-        copies = workspace.store(all_but(repeated.toDF("node", "keeper")))
+        distinct, copies = _first_occurrences(lines, workspace)
         originals = with_findings(keyed.drop("text_hash"), copies, "doc_id", _without_lines).select("text")
         buckets = _buckets(originals, distinct, similarity, workspace)
         workspace.release_shuffles()
@@ -82,10 +75,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
         similar = partial(_similar_lines, n_blocks=n_blocks, similarity=similarity)
         groups = linked_groups(members, similar, workspace, batched=True)
 
-        contested = candidates.where("count = 1").select("node", "first").distinct().union(repeated)
-        contested = with_component(contested, "node", groups, "group")
-        keepers = lookup(contested, contested.groupBy("group").agg(F.min("first").alias("keeper")), ["group"])
-        removals = stored(all_but(keepers.select("node", "keeper")))
+        numbers = F.sort_array(F.array_distinct(F.flatten(F.collect_list("numbers")))).alias("numbers")
+        removals = stored(copies.union(_later_variants(candidates, groups)).groupBy(*_ROW).agg(numbers))
         workspace.release_shuffles()
     return with_findings(docs, removals, "doc_id", _without_lines)
 
@@ -93,9 +84,11 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, n_blocks: int = 8) ->
 def _normalised(strings: pa.Array) -> pa.Array:
     """``strings`` with no capitals but A to Z, and only ASCII between their words. Line feeds stay where they are."""
     is_wide = pc.invert(pc.string_is_ascii(strings))
-    spaced = pc.replace_substring_regex(pc.utf8_lower(strings.filter(is_wide)), _OTHER_SEPARATOR, " ")
+    lower = Texts(pc.utf8_lower(strings.filter(is_wide)))
+    may_part = pa.array(np.maximum.reduceat(lower.classes(_MAY_PART), lower.bounds[:-1]).view(bool))
+    spaced = pc.replace_substring_regex(lower.strings.filter(may_part), _OTHER_SEPARATOR, " ")
     spaced = pc.replace_substring_regex(spaced, _IDEOGRAPH, r" \0 ")
-    return pc.replace_with_mask(strings, is_wide, spaced)
+    return pc.replace_with_mask(strings, is_wide, pc.replace_with_mask(lower.strings, may_part, spaced))
 
 
 class _Lines(NamedTuple):
@@ -135,8 +128,39 @@ def _fingerprinted(batches: Iterable[pa.RecordBatch], n_blocks: int) -> Iterator
             yield pa.record_batch(columns, [*_ROW, "line_no", "node", "n_words", "fingerprint"])
 
 
-def _buckets(docs: DataFrame, distinct: DataFrame, similarity: float, workspace: Workspace) -> DataFrame:
-    """``node`` and ``bucket``, such that any two lines that share a signature also share a bucket.
+def _first_occurrences(lines: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each distinct line with the place of its ``first`` occurrence, and by document the ``numbers`` of all others.
+
+    Only hashes are shuffled to find the lines that repeat. The rest are their own first occurrence.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *_ROW, "line_no")
+    placed = lines.select("node", "n_words", "fingerprint", place.alias("first"))
+    repeated = workspace.store(lines.groupBy("node").count().where("count > 1").select("node"))
+    by_node = with_findings(placed, repeated, "node", partial(lookup, on=["node"], how="left_semi")).groupBy("node")
+    firsts = workspace.store(by_node.agg(*[F.min(name).alias(name) for name in placed.columns[1:]]))
+    later = _on_node(lines, firsts.select("node", "first"), "inner").where(place != F.col("first"))
+    copies = workspace.store(later.groupBy(*_ROW).agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
+    return _on_node(placed, repeated, "left_anti").union(firsts), copies
+
+
+def _on_node(lines: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """A cheaper join than :func:`lookup`. Spark splits a frequent node here too, unless a grouping by node follows."""
+    return with_findings(lines, findings, "node", lambda left, right: left.join(right, "node", how))
+
+
+class _Buckets(NamedTuple):
+    """Rows of ``alias`` and ``bucket``. The alias of a line is the remainder of its node by ``n_aliases``."""
+
+    rows: DataFrame
+    n_aliases: int
+
+    def of(self, lines: DataFrame) -> DataFrame:
+        """``lines``, once for each ``bucket`` that they are in."""
+        return lines.withColumn("alias", F.pmod("node", F.lit(self.n_aliases))).join(self.rows, "alias").drop("alias")
+
+
+def _buckets(docs: DataFrame, distinct: DataFrame, similarity: float, workspace: Workspace) -> _Buckets:
+    """Buckets such that any two lines that share a signature also share one of them.
 
     Signatures travel with a short alias of their node, in an order that compresses well. All lines with
     one alias enter its buckets, which adds a few candidates and loses none. The same holds for
@@ -157,22 +181,31 @@ def _buckets(docs: DataFrame, distinct: DataFrame, similarity: float, workspace:
             yield aliases[line[is_new]], found[is_new] >> n_unused_bits
 
     workspace.release_shuffles()
-    shared = workspace.store(shared_signatures(docs, sign, n_words or 0).toDF("alias", "signature"))
+    shared = workspace.store(shared_signatures(docs, sign, n_words or 0))
     workspace.release_shuffles()
-    # Lines with a common passage share many signatures. Naming a bucket by its smallest alias merges most of those.
-    names = shared.groupBy("signature").agg(F.min("alias").alias("bucket"))
-    named = lookup(shared, names, ["signature"], "inner").select("alias", "bucket").distinct()
-    nodes = distinct.select("node", F.pmod("node", F.lit(n_aliases)).alias("alias"))
-    return workspace.store(named.join(nodes, "alias").select("node", "bucket"))
+    named = shared.where("NOT scattered").select(F.explode(F.array("alias", "name")), "name")
+    scattered = shared.where("scattered")
+    names = workspace.store(scattered.groupBy("name").agg(F.min("alias").alias("bucket")))
+    gathered = scattered.join(beside_corpus(names), "name").select("alias", "bucket")
+    return _Buckets(workspace.store(gathered.union(named).distinct()), n_aliases)
 
 
-def _candidates(distinct: DataFrame, buckets: DataFrame, similarity: float, workspace: Workspace) -> DataFrame:
+def shared_signatures(docs: DataFrame, sign: Signer, n_signatures: int) -> DataFrame:
+    """The :func:`named_signatures` that lines share, once for each ``alias`` and ``name``.
+
+    Lines with a common passage share many signatures. Naming each by its smallest alias merges most of those.
+    """
+    return named_signatures(docs, sign, n_signatures).withColumnRenamed("node", "alias").distinct()
+
+
+def _candidates(distinct: DataFrame, buckets: _Buckets, similarity: float, workspace: Workspace) -> DataFrame:
     """The lines whose fingerprint is close to another, once for each ``neighbourhood`` to verify them in."""
     prints = distinct.select("node", F.col("fingerprint").alias("payload"))
-    members = buckets.toDF("node", "neighbourhood").join(prints, "node")
+    members = buckets.of(prints).withColumnRenamed("bucket", "neighbourhood")
     group = partial(_close_fingerprints, similarity=similarity)
-    close = linked_groups(members, group, workspace, _PRINTS_PER_LINE, batched=True)
-    return distinct.join(tightened(membership(close, "node"), buckets, workspace), "node")
+    close = membership(linked_groups(members, group, workspace, _PRINTS_PER_LINE, batched=True), "node")
+    neighbours = tightened(close, buckets.of(close.select("node")), workspace)
+    return _on_node(distinct.select("node", "first"), neighbours, "inner")
 
 
 def _close_fingerprints(payloads: pa.Array, tiles: np.ndarray, similarity: float) -> np.ndarray:
@@ -191,13 +224,15 @@ def _stacked(prints: pa.Array) -> np.ndarray:
 
 
 def _with_texts(candidates: DataFrame, docs: DataFrame, workspace: Workspace) -> DataFrame:
-    """``candidates`` with their first occurrence as ``payload``."""
-    candidates = candidates.select("node", "neighbourhood", "first.*")
-    wanted = workspace.store(candidates.select(*_ROW).distinct())
-    holders = with_findings(docs, wanted, "doc_id", partial(null_safe_lookup, on=_ROW, how="left_semi"))
-    lines = holders.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    payload = F.col("line").cast("binary")
-    return null_safe_lookup(lines, candidates, [*_ROW, "line_no"], "inner").withColumn("payload", payload)
+    """``candidates`` with their first occurrence as ``payload``, cut out of its document before any line is moved."""
+    by_document = candidates.select("node", "neighbourhood", "first.*").groupBy(*_ROW)
+    lists = by_document.agg(F.collect_list(F.struct("node", "neighbourhood", "line_no")).alias("each"))
+    wanted = workspace.store(lists.select(*_ROW, "each.node", "each.neighbourhood", "each.line_no"))
+    holders = with_findings(docs, wanted, "doc_id", partial(null_safe_lookup, on=_ROW, how="inner"))
+    # As the argument of a function, a text is split once and not for each line that is taken from it.
+    taken = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform("line_no", lambda n: lines[n]))
+    members = holders.select(F.inline(F.arrays_zip("node", "neighbourhood", F.flatten(taken).alias("line"))))
+    return members.withColumn("payload", F.col("line").cast("binary"))
 
 
 def _similar_lines(payloads: pa.Array, tiles: np.ndarray, n_blocks: int, similarity: float) -> np.ndarray:
@@ -214,6 +249,14 @@ def _similar_lines(payloads: pa.Array, tiles: np.ndarray, n_blocks: int, similar
     return smallest_linked(np.repeat(tiles[1:], np.diff(tiles)), are_linked)
 
 
+def _later_variants(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """The first occurrence of each line whose group has an earlier one: its document, and itself as ``numbers``."""
+    grouped = with_component(candidates.select("node", "first"), "node", groups, "group")
+    keepers = grouped.groupBy("group").agg(F.min("first").alias("keeper"))
+    later = lookup(grouped, keepers, ["group"], "inner").where(F.col("first") != F.col("keeper"))
+    return later.select("first.*").select(*_ROW, F.array("line_no").alias("numbers"))
+
+
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     is_same_row = docs["doc_id"].eqNullSafe(removals["doc_id"]) & (F.xxhash64(docs["text"]) == removals["text_hash"])
     numbers, lines = F.coalesce(removals["numbers"], F.array()), F.split(docs["text"], "\n")

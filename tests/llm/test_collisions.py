@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockweave.llm.collisions import FAN_OUT_SETTING, SIGNATURES_PER_SLICE, delivered_parcels, shared_signatures
+from stockweave.llm.collisions import (
+    FAN_OUT_SETTING,
+    SIGNATURES_PER_SLICE,
+    delivered_parcels,
+    named_signatures,
+    shared_signatures,
+)
 from tests.support import rows_of
 
 N_NODES, N_SLICES, OCCURRENCE_BYTES = 1200, 60, 16
@@ -43,3 +49,25 @@ def test_a_signature_that_all_nodes_have_reaches_its_slice_twice_per_sender(node
     parcels = delivered_parcels(nodes, signer(lambda n: n * 0), N_SLICES * SIGNATURES_PER_SLICE).where("NOT repeats")
     n_slices, n_bytes = parcels.agg(F.count_distinct("slice"), F.sum(F.length("content"))).first()
     assert (n_slices, n_bytes) == (1, 2 * 4 * OCCURRENCE_BYTES)
+
+
+@pytest.mark.parametrize("fan_out", [4, 8, N_SLICES])
+def test_names_lead_every_node_to_the_smallest_one_of_each_shared_signature(nodes, configure, fan_out):
+    configure({FAN_OUT_SETTING: str(fan_out)})
+    rules = (lambda n: n * 0, lambda n: -1 - n % 500, lambda n: 1 + n // 7, lambda n: 10**6 + n)
+    found = rows_of(named_signatures(nodes, signer(*rules), N_SLICES * SIGNATURES_PER_SLICE))
+    in_all = {rule(n): n for n in reversed(range(N_NODES)) for rule in rules}
+    in_found = {name: node for node, name, scattered in sorted(found, reverse=True) if scattered}
+    links = {(node, in_found[name] if scattered else name) for node, name, scattered in found}
+    to_itself = {(n, n) for n in range(N_NODES)}
+    assert links | to_itself == {(n, in_all[rule(n)]) for n in range(N_NODES) for rule in rules}
+    assert {scattered for *_, scattered in found} == {False, True}
+
+
+def test_a_signature_that_one_node_has_from_two_senders_is_named(nodes):
+    def sign(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy() % (N_NODES - 1)
+            yield ids, ids.view(np.uint64)
+
+    assert rows_of(named_signatures(nodes, sign, N_NODES)) == [(0, 0, False)] * 2

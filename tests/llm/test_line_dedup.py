@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from stockweave.llm import line_dedup, linking
@@ -161,3 +163,39 @@ def test_small_groups_of_candidates_are_verified_together(spark, monkeypatch, ro
     tiles, verify = steps[-1]
     assert sum(map(len, verify(tiles.to_batches(rows_per_batch)))) == 600
     assert sum(calls) == 900 and len(calls) <= most_calls
+
+
+def test_long_near_copies_are_not_stored_once_for_each_signature(spark, configure, monkeypatch):
+    # The lines and their corrupted copies are made up for the test.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    chance, n_stored, write = random.Random(9), [], Workspace.write
+    lines = [prose(chance, 200) for _ in range(20)]
+
+    def counting(workspace, rows):
+        table = write(workspace, rows)
+        n_stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(Workspace, "write", counting)
+    cleaned = dedup_lines(documents(spark, lines + [changed(chance, line, 2) for line in lines]))
+    assert by_id(cleaned, "removed_lines") == {n: [0] if n >= 20 else [] for n in range(40)}
+    assert max(n_stored) < 200
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE_CORPUS])
+def test_copies_of_variants_go_with_them(spark, configure, settings):
+    # The lines and their corrupted copies are made up for the test.
+    configure(settings)
+    chance = random.Random(10)
+    line, other, own = (prose(chance, 20) for _ in range(3))
+    variant, other_variant = changed(chance, line, 2), changed(chance, other, 2)
+    twice = (2, f"{variant}\n{own}\n{other_variant}\n{variant}\n{line}")
+    rows = [(None, f"{other_variant}\n{changed(chance, own, 1)}"), twice, twice, (1, f"{line}\n\n{other}")]
+    found = rows_of(dedup_lines(documents(spark, rows)), "doc_id", "removed_lines")
+    assert found == [(None, [0, 1]), (1, []), (2, [0, 2, 3, 4]), (2, [0, 2, 3, 4])]
+
+
+def test_no_separator_or_ideograph_is_missed_by_its_first_byte():
+    characters = pa.array([chr(point) for point in range(0x80, 0x110000) if not 0xD800 <= point < 0xE000])
+    spaced = pc.replace_substring_regex(pc.utf8_lower(characters), line_dedup._OTHER_SEPARATOR, " ")
+    assert line_dedup._normalised(characters).equals(pc.replace_substring_regex(spaced, r"\p{Han}", r" \0 "))
